@@ -1,0 +1,16 @@
+"""What the graph jobs share: the choice between solving a graph inside tasks and solving it with joins.
+
+Spark reduces the trips to one edge per route. For a city's few hundred zones that graph is small at any number of
+trips, and arrays in a task beat dozens of shuffles. Nothing bounds the location ids, though, so each job measures its
+graph and has a join-based method for larger ones.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_EDGES_IN_TASK = 2_000_000
+
+
+def replicated(edges: DataFrame, copies: int) -> DataFrame:
+    """The edges once for each value of a new column `copy`, so that several tasks can each work on the whole graph."""
+    return edges.withColumn("copy", F.expr(f"explode(sequence(0, {copies - 1}))")).repartitionById(copies, "copy")
