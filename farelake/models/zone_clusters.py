@@ -1,6 +1,7 @@
 """Zones with a similar daily rhythm, by k-means on the shares of their pickups in each hour of the day."""
 
 from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +31,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, starts: int = 4) ->
     if profiles.select("profile").distinct().count() <= clusters:
         members = profiles.withColumn("cluster", F.col("profile"))
     else:
-        members = _best_model(profiles, clusters, starts).transform(profiles)
+        points = profiles.withColumn("features", array_to_vector(F.col("profile")))
+        members = _best_model(points, clusters, starts).transform(points)
     centre = f"array({', '.join(f'avg(profile[{hour}])' for hour in HOURS)})"
     centres = members.groupBy("cluster").agg(*named(cluster_id="min(pickup_location_id)", centre=centre))
     squares = "zip_with(profile, centre, (own, mean) -> (own - mean) * (own - mean))"
@@ -43,19 +45,16 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, starts: int = 4) ->
     )
 
 
-def _best_model(profiles: DataFrame, clusters: int, starts: int) -> KMeansModel:
+def _best_model(points: DataFrame, clusters: int, starts: int) -> KMeansModel:
     """Run k-means to a standstill from several seeds, and keep the tightest result that uses the most clusters."""
 
-    def fit(seed: int) -> KMeansModel:
-        k_means = KMeans(k=clusters, seed=seed, initSteps=clusters, tol=1e-12, maxIter=1_000)
-        return k_means.setFeaturesCol("profile").setPredictionCol("cluster").fit(profiles)
-
     def rated(seed: int) -> tuple[tuple[int, float], KMeansModel]:
-        model = fit(seed)
+        k_means = KMeans(k=clusters, seed=seed, initSteps=clusters, tol=1e-12, maxIter=1_000, predictionCol="cluster")
+        model = k_means.fit(points)
         in_use = sum(size > 0 for size in model.summary.clusterSizes)
         return (-in_use, model.summary.trainingCost), model
 
-    return min(side_by_side(profiles.sparkSession, rated, range(starts)), key=lambda result: result[0])[1]
+    return min(side_by_side(points.sparkSession, rated, range(starts)), key=lambda result: result[0])[1]
 
 
 @query

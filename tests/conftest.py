@@ -6,8 +6,9 @@ from pyspark.sql import SparkSession
 
 from farelake.session import configure
 from farelake.sources.lake import Lake
+from farelake.sources.trip_data import TripData
 from tests.awkward_city import awkward_tables
-from tests.support import write_tables
+from tests.support import ZONES, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -29,6 +30,11 @@ def lake(spark, tmp_path):
     return Lake(spark, str(tmp_path / "lake"))
 
 
+@pytest.fixture(scope="session")
+def zones(spark, tmp_path_factory):
+    return TripData(spark, write_tables(tmp_path_factory.mktemp("zones"), zone_lookup=ZONES)).zones()
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

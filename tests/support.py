@@ -80,6 +80,7 @@ def land(folder, month, rows, types=RAW_TYPES):
 
 def data_files(folder):
     """The Parquet files that a reader of the folder sees."""
+    folder = folder.removeprefix("file:")
     return {
         str(file.relative_to(folder))
         for file in Path(folder).rglob("*.parquet")
