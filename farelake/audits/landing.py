@@ -145,7 +145,7 @@ def bronze_month_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each raw column of each landed month, before any cleaning."""
-    return profile_columns(TripData(spark, data_dir).table("landing_trips"))
+    return profile_columns(TripData(spark, data_dir).table_in_utc("landing_trips"))
 
 
 @query

@@ -9,6 +9,7 @@ from farelake.catalog import query
 from farelake.functions.columns import named, one_row_each
 from farelake.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR, MICROS_PER_MINUTE, floor_div
 from farelake.months import DEFAULT_PERIOD, PICKUP_MONTH, Period
+from farelake.operators.joins import broadcast_if_small
 from farelake.operators.quantiles import rank_values, value_at_percent
 from farelake.operators.running import with_running
 from farelake.operators.series import fill_with_zeros
@@ -24,7 +25,8 @@ DECILES = range(10, 100, 10)
 def reporting_gaps(records: DataFrame, min_hours: int = 6) -> DataFrame:
     """The stretches of over `min_hours` between a vendor's pickups, with the other vendors' rows in between."""
     pickups = records.where("vendor_id IS NOT NULL").selectExpr("vendor_id", "unix_micros(pickup_datetime) AS instant")
-    gaps = _count_between(_silences(pickups, min_hours * MICROS_PER_HOUR), pickups)
+    silences = materialize(_silences(pickups, min_hours * MICROS_PER_HOUR))
+    gaps = _count_between(silences, _counts_around(silences, pickups))
     return gaps.selectExpr(
         "vendor_id",
         "timestamp_micros(after) AS gap_start",
@@ -43,8 +45,19 @@ def _silences(pickups: DataFrame, longer_than: int) -> DataFrame:
     return slots.select("vendor_id", previous.alias("after"), "before").where(f"before - after > {longer_than}")
 
 
-def _count_between(gaps: DataFrame, pickups: DataFrame) -> DataFrame:
-    """Count the pickups inside each gap by reading the day's running count where the gap enters and leaves the day."""
+def _counts_around(gaps: DataFrame, pickups: DataFrame) -> DataFrame:
+    """Count the pickups by the hour, and by the instant only in the few hours in which a gap starts or ends."""
+    hour = floor_div("instant", MICROS_PER_HOUR)
+    edges = gaps.selectExpr("explode(array(after, before)) AS instant").selectExpr(f"{hour} AS edge").distinct()
+    return (
+        pickups.join(broadcast_if_small(edges), F.expr(f"edge = {hour}"), "left")
+        .groupBy(*named(instant=f"IF(edge IS NULL, {hour} * {MICROS_PER_HOUR}, instant)"))
+        .count()
+    )
+
+
+def _count_between(gaps: DataFrame, counts: DataFrame) -> DataFrame:
+    """Sum the counts inside each gap by reading the day's running sum where the gap enters and leaves the day."""
     days = f"sequence({floor_div('after', MICROS_PER_DAY)}, {floor_div('(before - 1)', MICROS_PER_DAY)})"
     edges = [
         {"instant": "after", "sign": "-1"},
@@ -55,8 +68,8 @@ def _count_between(gaps: DataFrame, pickups: DataFrame) -> DataFrame:
         .select("*", one_row_each(edges))
         .where(f"instant >= day * {MICROS_PER_DAY}")
     )
-    counts = pickups.groupBy("instant").count().withColumn("day", F.expr(floor_div("instant", MICROS_PER_DAY)))
-    timeline = counts.unionByName(readings, allowMissingColumns=True)
+    dated_counts = counts.withColumn("day", F.expr(floor_div("instant", MICROS_PER_DAY)))
+    timeline = dated_counts.unionByName(readings, allowMissingColumns=True)
     minute = floor_div("instant", MICROS_PER_MINUTE)
     return (
         with_running(timeline, "sum", "coalesce(count, 0)", keys=["day"], order="instant", bucket=minute)

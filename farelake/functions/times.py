@@ -23,11 +23,25 @@ def buckets_within(value: str, width: int, before: int, after: int) -> str:
     return f"sequence({floor_div(f'({value} - {before})', width)}, {floor_div(f'({value} + {after})', width)})"
 
 
+def date_of(moment: str) -> str:
+    """The UTC date of a time, by arithmetic rather than through a calendar."""
+    return f"date_from_unix_date(int(floor(unix_seconds({moment}) / {SECONDS_PER_DAY})))"
+
+
+def hour_of(moment: str) -> str:
+    """The UTC hour of day of a time, from 0 to 23."""
+    return f"int(pmod(unix_seconds({moment}), {SECONDS_PER_DAY}) DIV {SECONDS_PER_HOUR})"
+
+
 def hour_start(moment: str) -> str:
-    """The start of a time's clock hour in UTC, by arithmetic rather than through a calendar."""
+    """The start of a time's clock hour in UTC."""
     return f"timestamp_seconds({floor_div(f'unix_seconds({moment})', SECONDS_PER_HOUR)} * {SECONDS_PER_HOUR})"
 
 
+PICKUP_DATE = date_of("pickup_datetime")
+PICKUP_HOUR = hour_of("pickup_datetime")
+IS_WEEKEND = f"(weekday({PICKUP_DATE}) >= 5)"
+
 TRIP_SECONDS = seconds_between("pickup_datetime", "dropoff_datetime")
 
 # Whole seconds never fall halfway between two hundredths of a minute, so the cheap rint equals rounding half up.

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from farelake.catalog import query
 from farelake.months import DEFAULT_PERIOD, Month, Period, count_by_month, month_of
-from farelake.operators.cleaning import SORTABLE_KEY
+from farelake.operators.cleaning import SORTABLE_KEY, first_per_trip
 from farelake.operators.messages import conform_messages, is_valid_message
 from farelake.operators.zones import checked_zones
 from farelake.plans.bronze import new_batch_id, stamp_batch
 from farelake.plans.silver import as_silver, scratch_silver
-from farelake.schema import LINEAGE_TYPES, TRIP_DETAILS, TRIP_KEY
+from farelake.schema import LINEAGE_TYPES, TRIP_KEY
 from farelake.sources.lake import Lake
 from farelake.sources.landing import with_origin
 from farelake.sources.monthly_table import MonthlyTable
@@ -34,8 +34,7 @@ def valid_messages(feed: DataFrame, period: Period) -> DataFrame:
 
 def latest_messages(messages: DataFrame) -> DataFrame:
     """Per trip, the message received last, and of those the one with the highest id."""
-    content = F.struct("received_at", "message_id", *TRIP_DETAILS, *LINEAGE_TYPES)
-    return messages.groupBy(*SORTABLE_KEY).agg(F.max(content).alias("latest")).select(*TRIP_KEY, "latest.*")
+    return first_per_trip(messages, F.desc("received_at"), F.desc("message_id"))
 
 
 def merge_feed(lake: Lake, feed: DataFrame, zones: DataFrame, period: Period = DEFAULT_PERIOD) -> list[Month]:
@@ -74,7 +73,7 @@ def silver_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver, merge the feed into it, and list every stored trip with what the merge did to it."""
     data = TripData(spark, data_dir)
     lake = scratch_silver(data)
-    merge_feed(lake, data.table("trip_feed"), data.zones(), data.period)
+    merge_feed(lake, data.table_in_utc("trip_feed"), data.zones(), data.period)
     action = "CASE WHEN message_id IS NULL THEN 'KEPT' WHEN inserted_by_feed THEN 'INSERTED' ELSE 'UPDATED' END"
     trips = merged_silver(lake).read()
     return trips.selectExpr(

@@ -152,7 +152,7 @@ def gold_refresh_changed_months(spark: SparkSession, data_dir: str) -> DataFrame
 def reissue_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips that the latest usable delivery of each month adds, removes or corrects against the first landing."""
     data = TripData(spark, data_dir)
-    reissued = data.table("reissued_trips")
+    reissued = data.table_in_utc("reissued_trips")
     latest = review_deliveries(reissued, data.period).latest
     old = data.clean_records().where(in_months(latest, LANDING_MONTH))
     new = conform(rows_of(reissued, latest), *LANDING_MONTH).where(falls_in("pickup_datetime", LANDING_MONTH))

@@ -58,6 +58,6 @@ def stray_trip_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver, merge the strays into their own months, and show what became of them."""
     data = TripData(spark, data_dir)
     lake = scratch_silver(data)
-    account = recover_strays(lake, data.table("landing_trips"), data.zones(), data.period)
+    account = recover_strays(lake, data.table_in_utc("landing_trips"), data.zones(), data.period)
     stored = lake.silver.read().groupBy(*PICKUP_MONTH).agg(*named(silver_rows="count(*)"))
     return account.join(stored, list(PICKUP_MONTH), "left").fillna(0, ["silver_rows"])

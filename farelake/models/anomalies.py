@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from farelake.catalog import query
 from farelake.functions.columns import fingerprint, named, one_row_each, text
-from farelake.models.features import IS_WEEKEND
+from farelake.functions.times import IS_WEEKEND, PICKUP_HOUR
 from farelake.operators.joins import as_lookup
 from farelake.operators.zones import checked_zones, with_pickup_names
 from farelake.schema import ROUTE, TRIP_KEY
@@ -27,9 +27,7 @@ SIGNALS = {
     "distance": Signal("ln(trip_distance)", ROUTE),
     "duration": Signal("ln(trip_duration_minutes)", ROUTE),
     "fare": Signal("log1p(fare_amount)", (*ROUTE, "pickup_year")),
-    "speed": Signal(
-        "ln(trip_distance) - ln(trip_duration_minutes)", ("pickup_borough", IS_WEEKEND, "hour(pickup_datetime)")
-    ),
+    "speed": Signal("ln(trip_distance) - ln(trip_duration_minutes)", ("pickup_borough", IS_WEEKEND, PICKUP_HOUR)),
     "price": Signal("log1p(fare_amount)", ("pickup_year", "rint(8 * ln(trip_distance))")),
     "charges": Signal("log1p(total_amount) - log1p(fare_amount)", ("pickup_borough", "rint(2 * log1p(fare_amount))")),
 }

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelake.catalog import query
 from farelake.functions.columns import named
-from farelake.models.features import IS_WEEKEND, MAX_PLAUSIBLE_MILES, log_band
+from farelake.functions.times import IS_WEEKEND, PICKUP_HOUR
+from farelake.models.features import MAX_PLAUSIBLE_MILES, log_band
 from farelake.operators.cleaning import MAX_TRIP_SECONDS
 from farelake.schema import ROUTE, TRIP_KEY
 from farelake.session import materialize, scratch_path
@@ -21,7 +22,7 @@ _LOG_MILES = log_band("trip_distance", BENDS_AT_MILES[0], MAX_PLAUSIBLE_MILES, 3
 DISTANCE_FEATURES = {
     f"beyond_bend_{number}": f"greatest({_LOG_MILES} - ln({miles}), 0)" for number, miles in enumerate(BENDS_AT_MILES)
 }
-FEATURES = DISTANCE_FEATURES | {"time_slot": f"hour(pickup_datetime) + IF({IS_WEEKEND}, 24, 0)"}
+FEATURES = DISTANCE_FEATURES | {"time_slot": f"{PICKUP_HOUR} + IF({IS_WEEKEND}, 24, 0)"}
 
 # Hashing fixes the model's size whatever ids occur, and gives unseen locations a place too.
 ZONE_BUCKETS = 1024

@@ -4,8 +4,6 @@ All features take few distinct values, so trips can be merged into weighted exam
 size of the training set then follows the number of combinations rather than the number of trips.
 """
 
-IS_WEEKEND = "(weekday(pickup_datetime) >= 5)"
-
 # Beyond this a distance is a meter fault, and says nothing about the trip.
 MAX_PLAUSIBLE_MILES = 100
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from farelake.catalog import query
 from farelake.functions.columns import named
 from farelake.functions.exact import exact_combination
+from farelake.functions.times import PICKUP_HOUR
 from farelake.models.features import MAX_PLAUSIBLE_MILES, log_band
 from farelake.operators.zones import checked_zones, with_zone_names
 from farelake.schema import TRIP_KEY
@@ -21,7 +22,7 @@ CARD_PAYMENT = 1
 # FeatureHasher treats text as a category and a number as a quantity, and skips nulls.
 FEATURES = {
     "vendor": "string(vendor_id)",
-    "hour": "string(hour(pickup_datetime))",
+    "hour": f"string({PICKUP_HOUR})",
     "origin": "concat_ws('/', pickup_borough, pickup_service_zone)",
     "destination": "concat_ws('/', dropoff_borough, dropoff_service_zone)",
     "log_miles": log_band("trip_distance", 0.05, MAX_PLAUSIBLE_MILES, 2),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from farelake.catalog import query
 from farelake.functions.columns import named
+from farelake.functions.times import PICKUP_HOUR
 from farelake.session import materialize, side_by_side
 from farelake.sources.trip_data import TripData
 
@@ -17,7 +18,7 @@ def hourly_profiles(trips: DataFrame, min_trips: int = 20) -> DataFrame:
     """Per pickup location with at least `min_trips`: its trips, and as `profile` their shares by hour."""
     shares = ", ".join(f"sum(IF(hour = {hour}, count, 0)) / sum(count)" for hour in HOURS)
     return (
-        trips.groupBy("pickup_location_id", *named(hour="hour(pickup_datetime)"))
+        trips.groupBy("pickup_location_id", *named(hour=PICKUP_HOUR))
         .count()
         .groupBy("pickup_location_id")
         .agg(*named(trips="sum(count)", profile=f"array({shares})"))

@@ -12,6 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelake.functions.times import date_of
+
 MonthColumns = tuple[str, str]
 
 PICKUP_MONTH: MonthColumns = ("pickup_year", "pickup_month")
@@ -86,7 +88,7 @@ def month_serial(columns: MonthColumns) -> str:
 def falls_in(moment: str, columns: MonthColumns) -> str:
     """SQL testing that a time lies in the month that two columns name; null for a null time."""
     year, month = columns
-    return f"(year({moment}) = {year} AND month({moment}) = {month})"
+    return f"(year({date_of(moment)}) = {year} AND month({date_of(moment)}) = {month})"
 
 
 def in_months(months: Iterable[Month], columns: MonthColumns = PICKUP_MONTH) -> str:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.times import SECONDS_PER_DAY, TRIP_SECONDS
@@ -47,9 +47,14 @@ def details_deciding(*wanted: str) -> tuple[str, ...]:
 def one_per_trip(records: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One row per trip key, with the `carry` columns of the copy that is least by them, so reruns agree.
 
-    This is an aggregate: copies collapse inside each task before the shuffle, however many one trip has.
+    Copies collapse inside each task before the shuffle, however many one trip has.
     """
     if not carry:
-        return records.select(*SORTABLE_KEY).distinct().select(*TRIP_KEY)
-    survivors = records.groupBy(*SORTABLE_KEY).agg(F.expr(f"min({ordered_values(carry)}) AS survivor"))
-    return survivors.selectExpr(*TRIP_KEY, *(f"survivor.{name} AS {name}" for name in carry))
+        return records.groupBy(*SORTABLE_KEY).count().select(*TRIP_KEY)
+    return first_per_trip(records.select(*TRIP_KEY, *carry), *map(F.asc_nulls_last, carry))
+
+
+def first_per_trip(records: DataFrame, *order: Column) -> DataFrame:
+    """Of the records with the same trip key, the first in `order`. Spark applies that limit before the shuffle too."""
+    place = F.row_number().over(Window.partitionBy(*SORTABLE_KEY).orderBy(*order))
+    return records.withColumn("_place", place).where("_place = 1").drop("_place")

@@ -8,15 +8,15 @@ from pyspark.sql.types import StructType
 
 from farelake.functions.columns import identifier
 from farelake.functions.convert import convert
-from farelake.functions.times import TRIP_MINUTES
+from farelake.functions.times import PICKUP_DATE, TRIP_MINUTES, date_of
 from farelake.schema import TRIP_COLUMNS
 
 CALENDAR_COLUMNS = {
-    "pickup_date": "to_date(pickup_datetime)",
-    "dropoff_date": "to_date(dropoff_datetime)",
-    "pickup_year": "year(pickup_datetime)",
-    "pickup_month": "month(pickup_datetime)",
-    "pickup_day": "day(pickup_datetime)",
+    "pickup_date": PICKUP_DATE,
+    "dropoff_date": date_of("dropoff_datetime"),
+    "pickup_year": f"year({PICKUP_DATE})",
+    "pickup_month": f"month({PICKUP_DATE})",
+    "pickup_day": f"day({PICKUP_DATE})",
     "trip_duration_minutes": TRIP_MINUTES,
 }
 

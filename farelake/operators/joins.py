@@ -10,6 +10,9 @@ from farelake.session import materialize
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
+# What one 64-bit key takes at most in a broadcast hash table.
+BYTES_PER_HASH = 64
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join on `keys` in which null equals null."""
@@ -25,6 +28,17 @@ def left_join_all(rows: DataFrame, others: Iterable[DataFrame], keys: Sequence[s
     return rows
 
 
+def narrowed_to(stored: DataFrame, wanted: DataFrame, keys: Sequence[str], wanted_at_most: int) -> DataFrame:
+    """`stored` without the rows that surely match no row of `wanted`, so that a join of the two shuffles little.
+
+    The hashes of the wanted keys are broadcast if `wanted_at_most` of them fit the limit; otherwise all rows stay.
+    """
+    if wanted_at_most * BYTES_PER_HASH > BROADCAST_LIMIT_BYTES:
+        return stored
+    hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias("_wanted")))
+    return stored.join(hashes, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+
+
 def size_in_bytes(schema: StructType) -> str:
     """SQL aggregate for the bytes that rows of `schema` take in memory, long texts included."""
     return f"coalesce(sum({' + '.join(_width(field.name, field.dataType) for field in schema)}), 0)"

@@ -12,8 +12,9 @@ from farelake.functions.exact import exact_total, total_value
 from farelake.months import DEFAULT_PERIOD, PICKUP_MONTH, Month, count_by_month
 from farelake.plans.bronze import new_batch_id, outcomes_of_load, to_bronze
 from farelake.plans.outcomes import MonthOutcome, StageReport, isolate_failures, unavailable
-from farelake.plans.silver import conform_groups
+from farelake.plans.silver import conform_scans
 from farelake.schema import LINEAGE_TYPES, PICKUP_MONTH_TYPES, TRIP_COLUMNS, TRIP_TYPES
+from farelake.session import side_by_side
 from farelake.sources.lake import Lake
 from farelake.sources.landing import Landing
 from farelake.sources.monthly_table import MonthlyTable
@@ -35,9 +36,9 @@ def load_conformed(lake: Lake, landing: Landing, months: Iterable[Month] = DEFAU
     inventory = landing.inventory(months)
 
     def load(batch: Sequence[Month]) -> list[MonthOutcome]:
-        records, usable, skipped = conform_groups(
-            lake.spark, inventory.groups_of(batch), lambda group: to_bronze(landing.read(group), batch_id)
-        )
+        groups = inventory.groups_of(batch)
+        scans = side_by_side(lake.spark, lambda group: (group, to_bronze(landing.read(group), batch_id)), groups)
+        records, usable, skipped = conform_scans(scans)
         if not usable:
             return skipped
         counts = count_by_month(records)

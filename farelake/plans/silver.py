@@ -1,6 +1,8 @@
 """Bronze to silver: conformed, cleaned, one row per trip, with the zone names of both ends."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,13 +15,15 @@ from farelake.operators.conform import conform, missing_columns, with_calendar
 from farelake.operators.zones import checked_zones, with_zone_names
 from farelake.plans.bronze import load_bronze, new_batch_id, to_bronze
 from farelake.plans.outcomes import NO_DATA, MonthOutcome, StageReport, Status, isolate_failures, unavailable
-from farelake.schema import LINEAGE_TYPES, SILVER_TYPES, TRIP_DETAILS
-from farelake.session import side_by_side
+from farelake.schema import LINEAGE_TYPES, PICKUP_MONTH_TYPES, RAW_TYPES, SILVER_TYPES, TRIP_DETAILS, in_utc
 from farelake.sources.lake import Lake
 from farelake.sources.landing import LandingTable
-from farelake.sources.monthly_table import ROW_POSITION
+from farelake.sources.monthly_table import ROW_POSITION, MonthlyTable
 from farelake.sources.trip_data import TripData
 
+# Months that share a schema, and their rows.
+Scan = tuple[Sequence[Month], DataFrame]
+
 
 def as_silver(trips: DataFrame, zones: DataFrame, *keep: str) -> DataFrame:
     """Distinct trips with lineage, completed to the silver layout and followed by the columns in `keep`."""
@@ -32,15 +36,24 @@ def to_silver(records: DataFrame, zones: DataFrame) -> DataFrame:
     return as_silver(one_per_trip(clean(records), (*TRIP_DETAILS, *LINEAGE_TYPES)), zones)
 
 
-def conform_groups(
-    spark: SparkSession, groups: Sequence[Sequence[Month]], read: Callable[[Sequence[Month]], DataFrame]
-) -> tuple[DataFrame | None, list[Month], list[MonthOutcome]]:
+def scan_bronze(bronze: MonthlyTable, groups: Sequence[Sequence[Month]]) -> list[Scan]:
+    """The months of `groups` in as few scans as their types allow. Spelling, order and further columns don't matter."""
+    months_by_types = defaultdict(list)
+    for group, stored in zip(groups, bronze.stored_types(groups)):
+        months_by_types[tuple((name, stored[name]) for name in RAW_TYPES if name in stored)] += group
+    return [
+        (months, replace(bronze, types=in_utc(dict(types)) | LINEAGE_TYPES | PICKUP_MONTH_TYPES).read(months))
+        for types, months in months_by_types.items()
+    ]
+
+
+def conform_scans(scans: Iterable[Scan]) -> tuple[DataFrame | None, list[Month], list[MonthOutcome]]:
     """Bring bronze rows of several schemas into one frame.
 
     Returns that frame, the months in it, and a failure for each month whose files lack a required column.
     """
     frames, usable, refused = [], [], []
-    for group, rows in zip(groups, side_by_side(spark, read, groups)):
+    for group, rows in scans:
         if lacking := missing_columns(rows.columns):
             error = f"required columns are absent: {', '.join(lacking)}"
             refused += [MonthOutcome(month, Status.BAD_SCHEMA, error, {"missing_columns": lacking}) for month in group]
@@ -61,7 +74,7 @@ def build_silver(lake: Lake, zones: DataFrame, months: Iterable[Month] = DEFAULT
     inventory = lake.bronze.inventory(months)
 
     def build(batch: Sequence[Month]) -> list[MonthOutcome]:
-        records, usable, refused = conform_groups(lake.spark, inventory.groups_of(batch), lake.bronze.read_group)
+        records, usable, refused = conform_scans(scan_bronze(lake.bronze, inventory.groups_of(batch)))
         if not usable:
             return refused
         bronze_rows = dict.fromkeys(usable, 0) | lake.bronze.row_counts(usable)
@@ -74,7 +87,7 @@ def build_silver(lake: Lake, zones: DataFrame, months: Iterable[Month] = DEFAULT
 
 def landed_records(data: TripData) -> DataFrame:
     """The conformed records, with lineage, that bronze would hold after a load."""
-    landed = LandingTable(data.table("landing_trips")).read(list(data.period))
+    landed = LandingTable(data.table_in_utc("landing_trips")).read(list(data.period))
     return conform(to_bronze(landed, new_batch_id()), *LINEAGE_TYPES, *PICKUP_MONTH)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from farelake.catalog import query
 from farelake.functions.columns import named, one_row_each
-from farelake.functions.times import MICROS_PER_MINUTE, buckets_within, hour_start
+from farelake.functions.times import MICROS_PER_MINUTE, PICKUP_DATE, PICKUP_HOUR, buckets_within, hour_start
 from farelake.months import DEFAULT_PERIOD, PICKUP_MONTH, Period
 from farelake.schema import ROUTE
 from farelake.sources.trip_data import TripData
@@ -22,7 +22,7 @@ def demand_by_weekday_and_hour(trips: DataFrame, period: Period = DEFAULT_PERIOD
     days = range((period.last_day - period.first_day).days + 1)
     dates = Counter((period.first_day + timedelta(days=offset)).isoweekday() for offset in days)
     dates_of_weekday = f"array({', '.join(str(dates[weekday]) for weekday in range(1, 8))})[weekday - 1]"
-    slot = named(weekday="weekday(pickup_datetime) + 1", pickup_hour="hour(pickup_datetime)")
+    slot = named(weekday="weekday(pickup_date) + 1", pickup_hour=PICKUP_HOUR)
     busiest_first = Window.partitionBy("pickup_location_id").orderBy(F.desc("trips"), "weekday", "pickup_hour")
     return (
         trips.select("pickup_location_id", *slot, "total_amount")
@@ -53,7 +53,7 @@ def service_gaps(
     """The runs of at least `min_days` days without a pickup in each listed zone. Copies of a trip do no harm."""
     served = (
         trips.where(period.holds("pickup_datetime"))
-        .selectExpr("pickup_location_id AS location_id", "to_date(pickup_datetime) AS day")
+        .selectExpr("pickup_location_id AS location_id", f"{PICKUP_DATE} AS day")
         .distinct()
     )
     # The day before the period counts as served everywhere, so that a leading gap follows a served day too.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from farelake.catalog import query
 from farelake.functions.columns import named, one_row_each
-from farelake.functions.times import SECONDS_PER_HOUR, TRIP_SECONDS
+from farelake.functions.times import IS_WEEKEND, PICKUP_HOUR, SECONDS_PER_HOUR, TRIP_SECONDS
 from farelake.months import DEFAULT_PERIOD, PICKUP_MONTH, Month
 from farelake.operators.joins import as_lookup
 from farelake.operators.quantiles import rank_few_values, rank_values, value_at_percent
@@ -25,7 +25,7 @@ ROUTE_SUMMARY_TYPES = {
     "trips": "bigint",
     **dict.fromkeys(("revenue", "avg_distance", "avg_minutes", "origin_share"), "double"),
 }
-AT_NIGHT = "hour(pickup_datetime) <= 5"
+AT_NIGHT = f"{PICKUP_HOUR} <= 5"
 
 
 def summarize_routes(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -84,7 +84,7 @@ def congestion_by_hour(trips: DataFrame, zones: DataFrame) -> DataFrame:
     ]
     values = with_pickup_names(trips.join(as_lookup(night), list(ROUTE)), checked_zones(zones)).select(
         "pickup_borough",
-        *named(is_weekend="weekday(pickup_datetime) >= 5", pickup_hour="hour(pickup_datetime)"),
+        *named(is_weekend=IS_WEEKEND, pickup_hour=PICKUP_HOUR),
         one_row_each(measures),
     )
     return (

@@ -111,3 +111,8 @@ SILVER_TYPES = {
 def ddl(types: Mapping[str, str]) -> str:
     """Column names and types as a schema string for Spark's readers."""
     return ", ".join(f"{name} {sql_type}" for name, sql_type in types.items())
+
+
+def in_utc(types: Mapping[str, str]) -> dict[str, str]:
+    """A read schema that takes zoneless times for UTC. Unlike a cast afterwards, that costs nothing per value."""
+    return {name: "timestamp" if sql_type == "timestamp_ntz" else sql_type for name, sql_type in types.items()}

@@ -20,16 +20,21 @@ Result = TypeVar("Result")
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 8
 
-# Trip times carry no zone and mean UTC. Stored as microseconds, they get the min/max statistics that prune scans.
-REQUIRED_SETTINGS = {
+SESSION_SETTINGS = {
+    # Trip times carry no zone and mean UTC.
     "spark.sql.session.timeZone": "UTC",
+    # Stored as microseconds, times get the min/max statistics that prune scans.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A task writes one month or a few, so it keeps their files open instead of sorting its rows by month.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # The JVM never compiles a method above this many bytes; Spark then does better with smaller pieces.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings that the library relies on to a session made elsewhere."""
-    for name, value in REQUIRED_SETTINGS.items():
+    for name, value in SESSION_SETTINGS.items():
         spark.conf.set(name, value)
     return spark
 

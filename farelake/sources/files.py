@@ -47,7 +47,8 @@ class Files:
         """The columns and physical types in a file's footer, as text to compare. Raises if it is not Parquet."""
         source = getattr(self._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
         reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-        with closing(reader.open(source.fromPath(self._path(file), self._conf))) as opened:
+        options = getattr(self._jvm, "org.apache.parquet.HadoopReadOptions").builder(self._conf).build()
+        with closing(reader.open(source.fromPath(self._path(file), self._conf), options)) as opened:
             return opened.getFileMetaData().getSchema().getFields().toString()
 
     def read_json(self, path: str) -> dict:

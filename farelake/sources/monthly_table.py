@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from farelake.functions.columns import identifier
 from farelake.months import PICKUP_MONTH, Month, MonthColumns, count_by_month, in_months, month_serial
 from farelake.schema import ddl
-from farelake.session import local_frame
+from farelake.session import local_frame, side_by_side
 from farelake.sources.files import Files, FolderContent
 from farelake.sources.month_folders import Inventory, find_month_folders, take_inventory
 
@@ -84,11 +84,11 @@ class MonthlyTable:
         rows = self.spark.read.schema(ddl(self.types)).parquet(self.path).selectExpr(*self.types)
         return rows if months is None else rows.where(in_months(months, self.month_columns))
 
-    def read_group(self, months: Sequence[Month]) -> DataFrame:
-        """Months of one `inventory` group, with the columns and types that their files have."""
-        sample = self.files.content(self.month_path(months[0])).first_file
-        reader = self.spark.read.schema(self.spark.read.parquet(sample).schema)
-        return reader.parquet(self.path).where(in_months(months, self.month_columns))
+    def stored_types(self, groups: Sequence[Sequence[Month]]) -> list[dict[str, str]]:
+        """For each group of an `inventory`: the columns that its files really have, in lower case, and their types."""
+        folders = self.stored_months()
+        samples = side_by_side(self.spark, lambda group: self.spark.read.parquet(folders[group[0]].first_file), groups)
+        return [{name.lower(): sql_type for name, sql_type in sample.dtypes} for sample in samples]
 
     def read_for_rewrite(self, months: Collection[Month]) -> DataFrame:
         """`months` with the declared columns and every other one that a file has, so that a rewrite drops none."""
@@ -153,12 +153,10 @@ class MonthlyTable:
     def _writer(self, rows: DataFrame, sizes: MonthSizes) -> DataFrameWriter:
         if self.files.exists(f"{self.path}/_spark_metadata"):
             raise ValueError(f"{self.path} belongs to a stream, whose readers would not see what a batch job writes")
-        return (
-            self._spread_over_files(rows.where(in_months(sizes, self.month_columns)), sizes)
-            .drop(ROW_POSITION)
-            .sortWithinPartitions(*self.month_columns, *self.order)
-            .write.partitionBy(*self.month_columns)
-        )
+        placed = self._spread_over_files(rows.where(in_months(sizes, self.month_columns)), sizes).drop(ROW_POSITION)
+        if self.order:
+            placed = placed.sortWithinPartitions(*self.order)
+        return placed.write.partitionBy(*self.month_columns)
 
     def _spread_over_files(self, rows: DataFrame, sizes: MonthSizes) -> DataFrame:
         """Number the files of all months consecutively and send the rows of each file to one task."""

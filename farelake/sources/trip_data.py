@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farelake.months import DEFAULT_PERIOD, LANDING_MONTH, Period, falls_in, in_months
 from farelake.operators.cleaning import clean, details_deciding, one_per_trip
 from farelake.operators.conform import conform, with_calendar
-from farelake.schema import FEED_TYPES, LANDING_TYPES, REISSUE_TYPES, ddl
+from farelake.schema import FEED_TYPES, LANDING_TYPES, REISSUE_TYPES, ddl, in_utc
 from farelake.session import configure
 from farelake.sources.landing import LandingTable
 from farelake.sources.zone_lists import read_zone_table
@@ -41,8 +41,13 @@ class TripData:
         return f"{self.folder}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
+        """A table with the types that its files have."""
         return self.spark.read.schema(ddl(SOURCE_TYPES[name])).parquet(self.path(name))
 
+    def table_in_utc(self, name: str) -> DataFrame:
+        """A table with its times read as UTC, for jobs that don't store the raw values."""
+        return self.spark.read.schema(ddl(in_utc(SOURCE_TYPES[name]))).parquet(self.path(name))
+
     def landing(self) -> LandingTable:
         """The landed rows as the bronze stage reads them: with whatever columns the files have."""
         return LandingTable(self.spark.read.parquet(self.path("landing_trips")))
@@ -53,7 +58,7 @@ class TripData:
 
     def records(self) -> DataFrame:
         """Every landed row, conformed, with its landing month."""
-        return conform(self.table("landing_trips"), *LANDING_MONTH)
+        return conform(self.table_in_utc("landing_trips"), *LANDING_MONTH)
 
     def expected_records(self) -> DataFrame:
         """The records that landed for a month of the period."""

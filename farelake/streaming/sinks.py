@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.months import count_by_month, month_of
-from farelake.operators.joins import join_null_safe
+from farelake.operators.joins import join_null_safe, narrowed_to
 from farelake.sources.monthly_table import MonthlyTable
 from farelake.streaming.runner import cached
 from farelake.streaming.spans import TimeSpan
@@ -21,8 +21,8 @@ def insert_new(table: MonthlyTable, rows: DataFrame, moment: str, span: TimeSpan
     The table itself is the deduplication state. It needs no watermark to stay bounded, so no row is ever too late.
     """
     table.recover()
-    unseen = join_null_safe(shaped_for(table, rows, moment), span.read(table, moment), table.key, "left_anti")
-    table.append(unseen, span.sizes)
+    stored = narrowed_to(span.read(table, moment), rows, table.key, span.rows)
+    table.append(join_null_safe(shaped_for(table, rows, moment), stored, table.key, "left_anti"), span.sizes)
 
 
 def upsert(table: MonthlyTable, rows: DataFrame, moment: str, obsolete: DataFrame | None = None) -> None:
@@ -42,4 +42,5 @@ def upsert(table: MonthlyTable, rows: DataFrame, moment: str, obsolete: DataFram
             changing = table.row_counts(count_by_month(displaced, table.month_columns))
         kept = join_null_safe(table.read(changing), displacing, table.key, "left_anti")
         table.append(fresh, {month: size for month, size in arriving.items() if month not in changing})
-        table.rewrite(kept.unionByName(fresh), {month: size + arriving.get(month, 0) for month, size in changing.items()})
+        merged_sizes = {month: size + arriving.get(month, 0) for month, size in changing.items()}
+        table.rewrite(kept.unionByName(fresh), merged_sizes)

@@ -39,6 +39,10 @@ class TimeSpan:
     def __bool__(self) -> bool:
         return bool(self.ranges)
 
+    @property
+    def rows(self) -> int:
+        return sum(self.sizes.values())
+
     @property
     def first(self) -> int:
         return self.ranges[0][0]
