@@ -63,8 +63,7 @@ def rows_of(reissued: DataFrame, deliveries: Mapping[Month, int], columns: Month
 
 def deliveries_in_force(lake: Lake) -> dict[Month, int]:
     """The delivery that each reissued month of the lake holds, according to the lake's log."""
-    logs = lake.files.glob(f"{lake.delivery_logs}/in_force_*.json")
-    in_force = lake.files.read_json(logs[-1])["delivered_at_micros"] if logs else {}
+    in_force = lake.files.read_latest_json(lake.delivery_logs, "in_force").get("delivered_at_micros", {})
     return {Month.parse(month): at for month, at in in_force.items()}
 
 

@@ -1,7 +1,7 @@
 """The four stages in order, with their progress stored so that a stopped run can be taken up again."""
 
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -14,7 +14,7 @@ from farelake.operators.joins import left_join_all
 from farelake.operators.summaries import DAILY, MONTHLY
 from farelake.plans.bronze import load_bronze, new_batch_id
 from farelake.plans.gold import publish_gold
-from farelake.plans.outcomes import NO_DATA, MonthOutcome, StageFailed, StageReport, Status
+from farelake.plans.outcomes import NO_DATA, MonthOutcome, Stage, StageFailed, StageReport, Status
 from farelake.plans.quality import AUDIT_DATE, read_quality_summary, validate_silver
 from farelake.plans.silver import build_silver
 from farelake.session import month_frame
@@ -23,8 +23,6 @@ from farelake.sources.landing import Landing
 from farelake.sources.month_folders import SPARK_ERRORS, error_summary
 from farelake.sources.trip_data import TripData
 
-Stage = Callable[[Sequence[Month]], StageReport]
-
 
 @dataclass(frozen=True)
 class FullRun:

@@ -6,7 +6,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.catalog import query
-from farelake.months import DEFAULT_PERIOD, LANDING_MONTH, PICKUP_MONTH, Month
+from farelake.months import DEFAULT_PERIOD, LANDING_MONTH, PICKUP_MONTH, Month, in_months
 from farelake.operators.checks import CHECKED_MONTH, evaluate_checks, summarize_checks, trip_checks
 from farelake.operators.conform import with_calendar
 from farelake.plans.outcomes import NO_DATA, MonthOutcome, StageReport, Status, isolate_failures, unavailable
@@ -44,10 +44,13 @@ REPORT_TYPES = {
 }
 
 
-def validate_silver(lake: Lake, months: Iterable[Month] = DEFAULT_PERIOD, run_date: date | None = None) -> StageReport:
+def validate_silver(
+    lake: Lake, months: Iterable[Month] = DEFAULT_PERIOD, run_date: date | None = None, *, keep_others: bool = False
+) -> StageReport:
     """Check `months` of silver in one scan, then write the report and the summary table, whatever the verdict.
 
     An absent or unreadable month is a runtime failure. The gate is open only if the returned report has no failure.
+    With `keep_others`, the summary table keeps its lines for the months that were not checked this time.
     """
     run_date = run_date or datetime.now(UTC).date()
     inventory = lake.silver.inventory(months)
@@ -62,6 +65,9 @@ def validate_silver(lake: Lake, months: Iterable[Month] = DEFAULT_PERIOD, run_da
     document = {"source": lake.silver.path, "run_date": run_date, **_findings(outcomes)}
     path = lake.files.write_dated_json(lake.quality_reports, "silver_validation_report", document)
     lines = [[result[name] for name in SUMMARY_TYPES] for result in document["results"]]
+    if keep_others:
+        checked = in_months((outcome.month for outcome in outcomes), CHECKED_MONTH)
+        lines += read_quality_summary(lake).where(f"NOT {checked}").collect()
     write_quality_summary(lake, local_frame(lake.spark, lines, ddl(SUMMARY_TYPES)))
     return StageReport("quality", outcomes, {"overall_status": document["overall_status"], "report_path": path})
 

@@ -1,17 +1,13 @@
 """The fewest vehicle runs that could serve each day's trips.
 
 Every trip that continues an earlier one saves a run, so the answer is the day's trips minus a maximum matching of
-dropoffs to later pickups. Locations are independent, and at each the best policy is a queue in which the vehicle
-that has waited longest goes first.
+dropoffs to later pickups, location by location. By König's theorem that matching is as large as the cheapest cover:
+mark some stretches of the day as short of vehicles, then count every vehicle that waits during a marked stretch and
+every pickup outside them.
 
-A queue is sequential, but this one has a linear form. Let `served` count the matches so far and `supply` be that
-plus the vehicles waiting. At an instant with `arrivals`, `departures`, and `recent` arrivals within the waiting time:
-
-    supply' = min(served + recent,                  supply + arrivals)
-    served' = min(served + min(recent, departures), supply + arrivals)
-
-This is a 2x2 matrix in min-plus algebra. Such matrices multiply associatively, so the instants are multiplied up
-second by second in parallel, and a location's day is then a product of at most 86,400 matrices however busy it is.
+Finding the cheapest marking is a sweep through the day. Within a slot no longer than the waiting time it never pays
+to open two stretches, so each slot shrinks to a few numbers, all slots in parallel. What is left of a location's day
+is at most one entry per second, however busy it is.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,70 +15,68 @@ from pyspark.sql import functions as F
 
 from farelake.catalog import query
 from farelake.functions.columns import named, one_row_each, record
-from farelake.functions.times import MICROS_PER_MINUTE, MICROS_PER_SECOND, buckets_within, floor_div
+from farelake.functions.times import MICROS_PER_DAY, MICROS_PER_MINUTE, MICROS_PER_SECOND, floor_div
 from farelake.sources.trip_data import TripData
 
-STATE = ("served", "supply")
+PLACE = ("location", "pickup_date")
 
-# A stretch of a location's timeline is this many waiting times long; it also sees the last one of the stretch before.
-STRETCH_WAITS = 4
+# The sweep keeps the cheapest cover so far that ends outside a stretch and inside one, and the vehicles waiting.
+START_OF_DAY = record(outside="0L", inside="0L", waiting="0L")
+AFTER_SLOT = record(
+    outside="slot.pickups + least(cover.outside + least(0, cover.waiting + slot.both), cover.inside + slot.closing)",
+    inside="slot.arrivals + least(cover.inside, cover.outside + cover.waiting + slot.opening)",
+    waiting="cover.waiting + slot.arrivals - slot.give_ups",
+)
 
 
 def fewest_runs(trips: DataFrame, max_wait_minutes: int = 15) -> DataFrame:
     """Per pickup date: its trips, and the fewest runs that cover them if vehicles wait where they drop off."""
-    wait = max_wait_minutes * MICROS_PER_MINUTE
-    length = STRETCH_WAITS * max(wait, MICROS_PER_MINUTE)
-    ends = [
-        {"location": "pickup_location_id", "instant": "unix_micros(pickup_datetime)", "departs": "true"},
-        {"location": "dropoff_location_id", "instant": "unix_micros(dropoff_datetime)", "departs": "false"},
-    ]
-    instants = (
-        trips.select("pickup_date", one_row_each(ends))
-        .groupBy("pickup_date", "location", "instant")
-        .agg(*named(departures="count_if(departs)", arrivals="count_if(NOT departs)"))
-    )
-    in_time = Window.partitionBy("stretch", "location", "pickup_date").orderBy("instant")
-    expired = F.sum("arrivals").over(in_time.rangeBetween(Window.unboundedPreceding, -wait - 1))
-    step = record(
-        instant="instant",
-        served_from_served="least(recent, departures)",
-        served_from_supply="arrivals",
-        supply_from_served="recent",
-        supply_from_supply="arrivals",
-    )
-    # Where no vehicle is waiting nothing can be served, and the step is left out.
-    steps = (
-        instants.selectExpr("*", f"explode({buckets_within('instant', length, 0, wait)}) AS stretch")
-        .where(f"arrivals > 0 OR instant >= stretch * {length}")
-        .withColumn("recent", F.sum("arrivals").over(in_time) - F.coalesce(expired, F.lit(0)))
-        .where(f"instant >= stretch * {length}")
-        .withColumn("step", F.expr(f"IF(recent > 0, {step}, NULL)"))
-    )
-    totals = named(departures="sum(departures)", steps="sort_array(collect_list(step))")
+    gone_after = max_wait_minutes * MICROS_PER_MINUTE + 1
+    slots = _to_slots(_to_instants(trips, gone_after), width=min(gone_after, MICROS_PER_SECOND))
+    entry = "struct(slot, pickups, arrivals, give_ups, opening, closing, both)"
     return (
-        steps.groupBy("stretch", "location", "pickup_date", *named(second=floor_div("instant", MICROS_PER_SECOND)))
-        .agg(*totals)
-        .withColumn("step", F.expr(_product("steps")))
-        .groupBy("pickup_date", "location")
-        .agg(*totals)
-        .withColumn("day", F.expr(_product("steps")))
-        .withColumn("served", F.expr("coalesce(least(day.served_from_served, day.served_from_supply), 0)"))
+        slots.groupBy(*PLACE)
+        .agg(*named(pickups="sum(pickups)", day=f"sort_array(collect_list({entry}))"))
+        .withColumn("matched", F.expr(f"aggregate(day, {START_OF_DAY}, (cover, slot) -> {AFTER_SLOT}).outside"))
         .groupBy("pickup_date")
-        .agg(*named(trips="sum(departures)", min_runs="sum(departures - served)"))
+        .agg(*named(trips="sum(pickups)", min_runs="sum(pickups - matched)"))
     )
 
 
-def _product(steps: str) -> str:
-    """The min-plus product of an array of steps in time order; null if it is empty."""
-    entries = {
-        f"{target}_from_{source}": "least({})".format(
-            ", ".join(f"later.{target}_from_{via} + earlier.{via}_from_{source}" for via in STATE)
-        )
-        for target in STATE
-        for source in STATE
+def _to_instants(trips: DataFrame, gone_after: int) -> DataFrame:
+    """Per place and instant of the day: the pickups, the vehicles that arrive, and those that give up waiting."""
+    pickup, dropoff = "unix_micros(pickup_datetime)", "unix_micros(dropoff_datetime)"
+    events = {
+        "pickups": {"location": "pickup_location_id", "instant": pickup},
+        "arrivals": {"location": "dropoff_location_id", "instant": dropoff},
+        "give_ups": {"location": "dropoff_location_id", "instant": f"{dropoff} + {gone_after}"},
+    }
+    kinds = one_row_each({**event, "kind": str(kind)} for kind, event in enumerate(events.values()))
+    return (
+        trips.select("pickup_date", kinds)
+        .where(f"instant < (unix_date(pickup_date) + 1) * {MICROS_PER_DAY}")
+        .groupBy("instant", *PLACE)
+        .agg(*named(**{name: f"count_if(kind = {kind})" for kind, name in enumerate(events)}))
+    )
+
+
+def _to_slots(instants: DataFrame, width: int) -> DataFrame:
+    """Per place and slot: its events, and the least extra cost of opening a stretch in it, closing one, or both."""
+    in_time = Window.partitionBy("slot", *PLACE).orderBy("instant").rowsBetween(Window.unboundedPreceding, 0)
+    costs = {
+        "opening": F.sum(F.expr("pickups - give_ups")).over(in_time) - F.col("pickups"),
+        "closing": F.sum(F.expr("arrivals - pickups")).over(in_time),
     }
-    product = record(instant="later.instant", **entries)
-    return f"reduce(slice({steps}, 2, size({steps})), get({steps}, 0), (earlier, later) -> {product})"
+    return (
+        instants.withColumn("slot", F.expr(floor_div("instant", width)))
+        .withColumns(costs)
+        .withColumn("both", F.min("opening").over(in_time) + F.col("closing"))
+        .groupBy("slot", *PLACE)
+        .agg(
+            *(F.sum(name).alias(name) for name in ("pickups", "arrivals", "give_ups")),
+            *(F.min(name).alias(name) for name in ("opening", "closing", "both")),
+        )
+    )
 
 
 @query

@@ -72,6 +72,11 @@ class Files:
         self.write_json(path, {**document, "created_at_utc": now.isoformat()})
         return path
 
+    def read_latest_json(self, folder: str, name: str) -> dict:
+        """The newest document that `write_dated_json` added under `name`; empty if there is none."""
+        paths = self.glob(f"{folder}/{name}_*.json")
+        return self.read_json(paths[-1]) if paths else {}
+
     @contextmanager
     def staging_area(self, parent: str) -> Iterator[tuple[str, str]]:
         """New names for a folder and for the manifest that declares it complete; the block creates both.

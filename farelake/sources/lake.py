@@ -31,6 +31,7 @@ class Lake:
         self.gold_logs = f"{self.root}/logs/gold"
         self.run_logs = f"{self.root}/logs/runs"
         self.delivery_logs = f"{self.root}/logs/deliveries"
+        self.version_logs = f"{self.root}/logs/versions"
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lake:

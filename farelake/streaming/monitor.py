@@ -12,7 +12,7 @@ from farelake.operators.messages import conform_messages, is_valid_message
 from farelake.sources.lake import Lake
 from farelake.sources.monthly_table import MonthlyTable
 from farelake.sources.trip_data import TripData
-from farelake.streaming.runner import start_batches, stream_of
+from farelake.streaming.runner import feed_of, start_batches
 from farelake.streaming.sinks import upsert
 
 LATE_AFTER_SECONDS = SECONDS_PER_HOUR
@@ -69,5 +69,5 @@ def start_monitor_stream(
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into the monitor table and return its hours, with their alerts."""
     lake = Lake.scratch(spark)
-    start_monitor_stream(lake, stream_of(TripData(spark, data_dir), "trip_feed")).awaitTermination()
+    start_monitor_stream(lake, feed_of(TripData(spark, data_dir))).awaitTermination()
     return monitor_table(lake).read().select(*MONITOR_TYPES)

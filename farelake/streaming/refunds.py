@@ -7,6 +7,7 @@ from farelake.catalog import query
 from farelake.functions.columns import named
 from farelake.functions.times import MICROS_PER_DAY, MICROS_PER_MINUTE, floor_div, seconds_between
 from farelake.months import RECEIVED_MONTH
+from farelake.operators.joins import narrowed_to
 from farelake.operators.messages import conform_messages
 from farelake.operators.refunds import IS_REFUND, charge_key
 from farelake.operators.running import with_running
@@ -14,7 +15,7 @@ from farelake.schema import TRIP_KEY, TRIP_TYPES, ddl
 from farelake.sources.lake import Lake
 from farelake.sources.monthly_table import MonthlyTable
 from farelake.sources.trip_data import TripData
-from farelake.streaming.runner import start_batches, stream_of
+from farelake.streaming.runner import cached, feed_of, start_batches
 from farelake.streaming.sinks import insert_new, upsert
 from farelake.streaming.spans import TimeSpan
 
@@ -39,11 +40,9 @@ def refund_table(lake: Lake) -> MonthlyTable:
 
 def payments(feed: DataFrame) -> DataFrame:
     """The refunds of a feed and the charges that one could reverse, each with the key of the `charge` concerned."""
-    return (
-        conform_messages(feed)
-        .where(f"{IS_REFUND} OR {IS_CHARGE}")
-        .selectExpr("message_id", "received_at", f"{IS_REFUND} AS is_refund", f"struct({', '.join(charge_key())}) AS charge")
-    )
+    charge = f"struct({', '.join(charge_key())})"
+    messages = conform_messages(feed).where(f"{IS_REFUND} OR {IS_CHARGE}")
+    return messages.select("message_id", "received_at", *named(is_refund=IS_REFUND, charge=charge))
 
 
 def match_refunds(refunds: DataFrame, charges: DataFrame) -> DataFrame:
@@ -92,9 +91,11 @@ def start_refund_stream(lake: Lake, feed: DataFrame, interval: str | None = None
             return
         insert_new(ledger, batch, "received_at", span)
         affected = span.widened(after=MATCH_WITHIN)
-        refunds = affected.read(ledger, "received_at").where("is_refund").join(batch, "charge", "left_semi")
-        charges = affected.widened(before=MATCH_WITHIN).read(ledger, "received_at").where("NOT is_refund")
-        upsert(refund_table(lake), match_refunds(refunds, charges.join(refunds, "charge", "left_semi")), "received_at")
+        stored_refunds = affected.read(ledger, "received_at").where("is_refund")
+        stored_charges = affected.widened(before=MATCH_WITHIN).read(ledger, "received_at").where("NOT is_refund")
+        with cached(narrowed_to(stored_refunds, batch, ["charge"], span.rows)) as refunds:
+            charges = narrowed_to(stored_charges, refunds, ["charge"], refunds.count())
+            upsert(refund_table(lake), match_refunds(refunds, charges), "received_at")
 
     return start_batches(payments(feed), lake, "refunds", interval, apply)
 
@@ -103,5 +104,5 @@ def start_refund_stream(lake: Lake, feed: DataFrame, interval: str | None = None
 def stream_refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into a table of refunds, each with the charge that it reverses within a day, if any."""
     lake = Lake.scratch(spark)
-    start_refund_stream(lake, stream_of(TripData(spark, data_dir), "trip_feed")).awaitTermination()
+    start_refund_stream(lake, feed_of(TripData(spark, data_dir))).awaitTermination()
     return refund_table(lake).read().select(*MATCH_TYPES)

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from farelake.schema import ddl
+from farelake.schema import FEED_TYPES, ddl, in_utc
 from farelake.session import configure
 from farelake.sources.files import Files
 from farelake.sources.lake import Lake
@@ -29,6 +29,11 @@ def stream_of(data: TripData, table: str) -> DataFrame:
     return read_stream(data.spark, data.path(table), SOURCE_TYPES[table])
 
 
+def feed_of(data: TripData) -> DataFrame:
+    """The trip feed as a stream."""
+    return read_stream(data.spark, data.path("trip_feed"), in_utc(FEED_TYPES))
+
+
 def checkpointed(stream: DataFrame, lake: Lake, name: str, interval: str | None) -> DataStreamWriter:
     """A writer that resumes where the lake's stream `name` left off.
 

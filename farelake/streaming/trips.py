@@ -17,7 +17,7 @@ from farelake.schema import PICKUP_MONTH_TYPES, TRIP_ENDS, TRIP_KEY, TRIP_TYPES
 from farelake.sources.lake import Lake
 from farelake.sources.monthly_table import MonthlyTable
 from farelake.sources.trip_data import TripData
-from farelake.streaming.runner import start_batches, stream_of
+from farelake.streaming.runner import feed_of, start_batches
 from farelake.streaming.sinks import insert_new, upsert
 from farelake.streaming.spans import TimeSpan
 
@@ -65,7 +65,7 @@ def start_daily_summary_stream(
 def stream_silver_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into a new silver table and list the stored trips."""
     data, lake = TripData(spark, data_dir), Lake.scratch(spark)
-    start_silver_stream(lake, stream_of(data, "trip_feed"), data.zones()).awaitTermination()
+    start_silver_stream(lake, feed_of(data), data.zones()).awaitTermination()
     names = [f"{end}_{name}" for end in TRIP_ENDS for name in ("borough", "zone")]
     trips = merged_silver(lake).read()
     return trips.select(
@@ -77,5 +77,5 @@ def stream_silver_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_gold_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into a daily summary and return the stored days."""
     lake = Lake.scratch(spark)
-    start_daily_summary_stream(lake, stream_of(TripData(spark, data_dir), "trip_feed")).awaitTermination()
+    start_daily_summary_stream(lake, feed_of(TripData(spark, data_dir))).awaitTermination()
     return live_daily_summary(lake).read().select("pickup_date", "total_trips", *DAILY.measures)

@@ -18,7 +18,7 @@ from farelake.schema import PICKUP_MONTH_TYPES, TRIP_KEY, TRIP_TYPES
 from farelake.sources.lake import Lake
 from farelake.sources.monthly_table import MonthlyTable
 from farelake.sources.trip_data import TripData
-from farelake.streaming.runner import start_batches, stream_of
+from farelake.streaming.runner import feed_of, start_batches
 from farelake.streaming.sinks import insert_new, upsert
 from farelake.streaming.spans import TimeSpan
 from farelake.streaming.trips import trip_ledger
@@ -141,7 +141,7 @@ def start_spell_stream(
 def stream_zone_demand_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into each zone's pickups and revenue over the last hour, every quarter of an hour."""
     lake = Lake.scratch(spark)
-    start_window_stream(lake, stream_of(TripData(spark, data_dir), "trip_feed")).awaitTermination()
+    start_window_stream(lake, feed_of(TripData(spark, data_dir))).awaitTermination()
     return window_table(lake).read().select(*WINDOW_TYPES)
 
 
@@ -149,7 +149,7 @@ def stream_zone_demand_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_zone_busy_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into each zone's unbroken spells of pickups."""
     lake = Lake.scratch(spark)
-    start_spell_stream(lake, stream_of(TripData(spark, data_dir), "trip_feed")).awaitTermination()
+    start_spell_stream(lake, feed_of(TripData(spark, data_dir))).awaitTermination()
     return spell_table(lake).read().select(*SPELL_TYPES)
 
 
