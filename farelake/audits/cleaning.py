@@ -52,7 +52,12 @@ def rule_impact(records: DataFrame) -> DataFrame:
 def repeated_trips(clean_records: DataFrame) -> DataFrame:
     """The trips with several copies: how many, in how many variants, and the range of their tips."""
     variants = clean_records.groupBy(*SORTABLE_KEY, *TRIP_DETAILS).agg(F.count("*").alias("repeats"))
-    figures = {"copies": "sum(repeats)", "variants": "count(*)", "min_tip": "min(tip_amount)", "max_tip": "max(tip_amount)"}
+    figures = {
+        "copies": "sum(repeats)",
+        "variants": "count(*)",
+        "min_tip": "min(tip_amount)",
+        "max_tip": "max(tip_amount)",
+    }
     return variants.groupBy(*SORTABLE_KEY).agg(*named(**figures)).where("copies > 1").select(*TRIP_KEY, *figures)
 
 

@@ -82,16 +82,17 @@ def _count_between(gaps: DataFrame, counts: DataFrame) -> DataFrame:
 def volume_anomalies(trips: DataFrame, zones: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Each borough's daily trips against the median of the same weekday over the eight weeks before."""
     by_location = trips.groupBy("pickup_location_id", "pickup_date").count()
-    days = with_pickup_names(by_location, zones).groupBy("pickup_borough", "pickup_date").agg(*named(trips="sum(count)"))
+    with_boroughs = with_pickup_names(by_location, zones)
+    days = with_boroughs.groupBy("pickup_borough", "pickup_date").agg(*named(trips="sum(count)"))
     series = fill_with_zeros(
         days, ["pickup_borough"], "pickup_date", first=f"DATE '{period.first_day}'", last=f"DATE '{period.last_day}'"
     )
     by_date = Window.partitionBy("pickup_borough").orderBy("pickup_date")
-    earlier = F.sort_array(F.array(*(F.lag("trips", 7 * weeks).over(by_date) for weeks in range(1, BASELINE_WEEKS + 1))))
+    earlier = F.array(*(F.lag("trips", 7 * weeks).over(by_date) for weeks in range(1, BASELINE_WEEKS + 1)))
     median = f"(earlier[{(BASELINE_WEEKS - 1) // 2}] + earlier[{BASELINE_WEEKS // 2}]) / 2"
     verdict = "CASE WHEN 2 * trips < baseline THEN 'LOW' WHEN 2 * trips > 3 * baseline THEN 'HIGH' ELSE 'NORMAL' END"
     return (
-        series.withColumn("earlier", earlier)
+        series.withColumn("earlier", F.sort_array(earlier))
         .where(f"pickup_date >= DATE '{period.first_day + timedelta(weeks=BASELINE_WEEKS)}'")
         .selectExpr("pickup_borough", "pickup_date", "trips", f"{median} AS baseline")
         .withColumn("verdict", F.expr(verdict))

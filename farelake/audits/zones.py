@@ -41,7 +41,9 @@ def validate_releases(lines: DataFrame, landed: DataFrame) -> DataFrame:
         .groupBy("released_on", "origin", "destination")
         .agg(*named(landed_rows="max(count)", both_listed="count(*) = 2", repeated="max(lines) > 1"))
         .groupBy("released_on")
-        .agg(*named(multiplied_rows="sum(IF(repeated, landed_rows, 0))", covered="sum(IF(both_listed, landed_rows, 0))"))
+        .agg(
+            *named(multiplied_rows="sum(IF(repeated, landed_rows, 0))", covered="sum(IF(both_listed, landed_rows, 0))")
+        )
     )
     located_rows = routes.selectExpr("coalesce(sum(count), 0)").scalar()
     return (

@@ -1,4 +1,4 @@
-"""The command line: one command per stage and maintenance job, and one for the named queries.
+"""The command line: stages, maintenance jobs, streams and reports on a lake, and the named queries.
 
 A stage prints its report as JSON. It tries every month and then exits with status 1 if any failed.
 """
@@ -10,9 +10,10 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from inspect import getdoc
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from farelake.catalog import all_queries
+from farelake.maintenance.catch_up import catch_up
 from farelake.maintenance.compaction import compact
 from farelake.maintenance.feed_merge import merge_feed
 from farelake.maintenance.quarantine import quarantine_rejects
@@ -21,20 +22,43 @@ from farelake.maintenance.strays import recover_strays
 from farelake.maintenance.zone_refresh import refresh_zone_names
 from farelake.months import DEFAULT_PERIOD, Month, Period
 from farelake.plans.bronze import load_bronze, new_batch_id
+from farelake.plans.drifted import load_conformed
 from farelake.plans.full_run import FullRun
 from farelake.plans.gold import publish_gold
 from farelake.plans.outcomes import StageFailed, StageReport
 from farelake.plans.partial_run import load_usable_months
 from farelake.plans.quality import validate_silver
 from farelake.plans.silver import build_silver
+from farelake.schema import FEED_TYPES, LANDING_TYPES, REISSUE_TYPES, in_utc
 from farelake.sources.lake import Lake
-from farelake.sources.landing import open_landing
+from farelake.sources.landing import LandingFolder, open_landing
 from farelake.sources.monthly_table import FileLayout
 from farelake.sources.zone_lists import read_zones
+from farelake.stored_reports import STORED_REPORTS, stored_report
+from farelake.streaming.bronze import start_bronze_stream, start_replacement_stream
+from farelake.streaming.monitor import start_monitor_stream
+from farelake.streaming.refunds import start_refund_stream
+from farelake.streaming.runner import read_stream
+from farelake.streaming.trips import start_daily_summary_stream, start_silver_stream
+from farelake.streaming.zone_demand import start_spell_stream, start_window_stream
 
 LakeCommand = Callable[[Lake, Namespace], None]
 
+MESSAGE_TYPES = in_utc(FEED_TYPES)
+
+# The streams that take a source and a period: how each is started, and the columns of its files.
+STREAMS = {
+    "bronze": (start_bronze_stream, LANDING_TYPES),
+    "month-replacement": (start_replacement_stream, REISSUE_TYPES),
+    "daily-summary": (start_daily_summary_stream, MESSAGE_TYPES),
+    "monitor": (start_monitor_stream, MESSAGE_TYPES),
+    "demand-windows": (start_window_stream, MESSAGE_TYPES),
+    "busy-spells": (start_spell_stream, MESSAGE_TYPES),
+}
+
 OPTIONS = {
+    "stream": {"choices": STREAMS},
+    "report": {"choices": STORED_REPORTS, "metavar": "NAME", "help": "one of: %(choices)s"},
     "--lake": {"required": True, "help": "root of the lake's tables and logs"},
     "--first": {"type": Month.parse, "default": DEFAULT_PERIOD.first, "help": "first month (default %(default)s)"},
     "--last": {"type": Month.parse, "default": DEFAULT_PERIOD.last, "help": "last month (default %(default)s)"},
@@ -48,9 +72,14 @@ OPTIONS = {
     "--run-id": {"help": "id of a stopped run to resume (default: start a new run)"},
     "--months-per-step": {"type": int, "help": "months that bronze and silver publish at a time (default all)"},
     "--retry-delay": {"type": float, "default": 300, "help": "seconds before a retry (default %(default)s)"},
+    "--source": {"required": True, "help": "folder in which the stream's Parquet files appear"},
+    "--interval": {"help": "time between batches, such as '1 minute' (default: work off what has arrived, then end)"},
+    "--files-per-batch": {"type": int, "help": "most files that one batch takes (default all)"},
+    "--output": {"help": "new folder for the result as Parquet (default: show its first rows)"},
 }
 COMMON_OPTIONS = ("--lake", "--files-per-month")
 PERIOD_OPTIONS = ("--first", "--last")
+STREAM_OPTIONS = ("--source", "--interval", "--files-per-batch")
 
 
 def bronze(lake: Lake, args: Namespace) -> None:
@@ -86,7 +115,21 @@ def run(lake: Lake, args: Namespace) -> None:
         retry_delay_seconds=args.retry_delay,
     )
     print(f"to resume this run, pass --run-id {full_run.run_id}", file=sys.stderr)
-    _show({"run_id": full_run.run_id, "steps": [report.as_dict() for report in full_run.execute()]})
+    _show({"run_id": full_run.run_id, "steps": [step.as_dict() for step in full_run.execute()]})
+
+
+def update(lake: Lake, args: Namespace) -> None:
+    """Redo, from a landing folder to gold, only the months whose files changed since the last update."""
+    landing, zones = LandingFolder(lake.spark, args.landing), read_zones(lake.spark, args.zones)
+    steps = catch_up(lake, landing, zones, _period(args), args.run_date)
+    _show({"steps": [step.as_dict() for step in steps]})
+    for step in steps:
+        step.raise_if_failed()
+
+
+def conform(lake: Lake, args: Namespace) -> None:
+    """Load landed files of differing schemas, uncleaned, into one table with a single schema."""
+    _conclude(load_conformed(lake, open_landing(lake.spark, args.landing), _period(args)))
 
 
 def load_usable(lake: Lake, args: Namespace) -> None:
@@ -129,12 +172,38 @@ def compact_silver(lake: Lake, _args: Namespace) -> None:
     _show_months(compact(lake.silver))
 
 
+def stream(lake: Lake, args: Namespace) -> None:
+    """Run one of the streams; it resumes where it left off."""
+    start, types = STREAMS[args.stream]
+    source = read_stream(lake.spark, args.source, types, args.files_per_batch)
+    start(lake, source, _period(args), args.interval).awaitTermination()
+
+
+def stream_silver(lake: Lake, args: Namespace) -> None:
+    """Stream trip messages into silver; it resumes where it left off."""
+    feed = read_stream(lake.spark, args.source, MESSAGE_TYPES, args.files_per_batch)
+    start_silver_stream(lake, feed, read_zones(lake.spark, args.zones), _period(args), args.interval).awaitTermination()
+
+
+def stream_refunds(lake: Lake, args: Namespace) -> None:
+    """Stream trip messages into the table of refunds and their charges; it resumes where it left off."""
+    feed = read_stream(lake.spark, args.source, MESSAGE_TYPES, args.files_per_batch)
+    start_refund_stream(lake, feed, args.interval).awaitTermination()
+
+
+def report(lake: Lake, args: Namespace) -> None:
+    """Run a report on the stored silver table."""
+    _deliver(stored_report(args.report, lake, read_zones(lake.spark, args.zones), _period(args)), args.output)
+
+
 LAKE_COMMANDS: dict[LakeCommand, tuple[str, ...]] = {
     bronze: ("--landing", *PERIOD_OPTIONS),
     silver: ("--zones", *PERIOD_OPTIONS),
     quality: ("--run-date", *PERIOD_OPTIONS),
     gold: PERIOD_OPTIONS,
     run: ("--landing", "--zones", "--run-date", "--run-id", "--months-per-step", "--retry-delay", *PERIOD_OPTIONS),
+    update: ("--landing", "--zones", "--run-date", *PERIOD_OPTIONS),
+    conform: ("--landing", *PERIOD_OPTIONS),
     load_usable: ("--landing", "--zones", *PERIOD_OPTIONS),
     reissue: ("--reissued", "--zones", *PERIOD_OPTIONS),
     merge: ("--feed", "--zones", *PERIOD_OPTIONS),
@@ -142,6 +211,10 @@ LAKE_COMMANDS: dict[LakeCommand, tuple[str, ...]] = {
     quarantine: ("--landed", *PERIOD_OPTIONS),
     rename_zones: ("--zones",),
     compact_silver: (),
+    stream: ("stream", *STREAM_OPTIONS, *PERIOD_OPTIONS),
+    stream_silver: ("--zones", *STREAM_OPTIONS, *PERIOD_OPTIONS),
+    stream_refunds: STREAM_OPTIONS,
+    report: ("report", "--zones", "--output", *PERIOD_OPTIONS),
 }
 
 
@@ -157,7 +230,7 @@ def build_parser() -> ArgumentParser:
     query = commands.add_parser("query", help="Run a named query on a folder of source tables.")
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     query.add_argument("--data", required=True, help="folder of the source tables")
-    query.add_argument("--output", help="new folder for the result as Parquet (default: show its first rows)")
+    query.add_argument("--output", **OPTIONS["--output"])
     return parser
 
 
@@ -171,7 +244,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"farelake {args.command}").getOrCreate()
     try:
         if args.command == "query":
-            _run_query(spark, args)
+            _deliver(all_queries()[args.name](spark, args.data), args.output)
         else:
             args.lake_command(Lake(spark, args.lake, FileLayout(args.files_per_month)), args)
     except StageFailed as failure:
@@ -180,10 +253,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _run_query(spark: SparkSession, args: Namespace) -> None:
-    result = all_queries()[args.name](spark, args.data)
-    if args.output:
-        result.write.parquet(args.output)
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show(truncate=40)
 
@@ -200,6 +272,6 @@ def _show_months(changed: Sequence[Month]) -> None:
     _show({"changed_months": [str(month) for month in changed]})
 
 
-def _conclude(report: StageReport) -> None:
-    _show(report.as_dict())
-    report.raise_if_failed()
+def _conclude(stage: StageReport) -> None:
+    _show(stage.as_dict())
+    stage.raise_if_failed()

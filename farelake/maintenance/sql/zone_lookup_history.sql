@@ -1,5 +1,6 @@
 WITH calendar AS (
-    SELECT released_on, lag(released_on) OVER by_date AS previous_release, lead(released_on) OVER by_date AS next_release
+    SELECT released_on, lag(released_on) OVER by_date AS previous_release,
+           lead(released_on) OVER by_date AS next_release
     FROM releases WINDOW by_date AS (ORDER BY released_on)
 ),
 marked AS (

@@ -38,7 +38,7 @@ PRIOR_SPREAD = 0.4
 
 
 def score_anomalies(trips: DataFrame) -> DataFrame:
-    """For trips with zone names: each signal in standard deviations, the length of that vector, and its largest part."""
+    """For trips with zone names: each signal in standard deviations, their combined size, and the largest one."""
     signals = one_row_each({"peers": _peer_id(name), "value": signal.value} for name, signal in SIGNALS.items())
     groups = as_lookup(
         trips.select(signals)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from farelake.catalog import query
 from farelake.functions.columns import named
+from farelake.months import Period
 from farelake.session import materialize
 from farelake.sources.trip_data import TripData
 
@@ -52,6 +53,11 @@ def forecast_demand(trips: DataFrame, start: date, days: int = HORIZON_DAYS) ->
     )
 
 
+def forecast_last_weeks(trips: DataFrame, period: Period) -> DataFrame:
+    """The forecast for the last HORIZON_DAYS of `period`, so that it can be judged against what happened."""
+    return forecast_demand(trips, period.last_day - timedelta(days=HORIZON_DAYS - 1))
+
+
 def _by_day_of_week(value: str) -> str:
     return f"array({', '.join(f'sum(IF(day_of_week = {day}, {value}, 0))' for day in range(7))})"
 
@@ -64,4 +70,4 @@ def _sum_of(values: str) -> str:
 def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each zone's daily pickups for the period's last four weeks, next to what really happened."""
     data = TripData(spark, data_dir)
-    return forecast_demand(data.trips(), data.period.last_day - timedelta(days=HORIZON_DAYS - 1))
+    return forecast_last_weeks(data.trips(), data.period)

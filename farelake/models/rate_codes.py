@@ -57,7 +57,8 @@ def fill_rate_codes(trips: DataFrame, path: str) -> DataFrame:
         scored = scored.join(known, F.expr(f"context_{level} = {_context_id(level)}"), "left")
     commonest = model.where(f"context = {_context_id(all_trips)}").select("code").scalar()
     predicted = F.coalesce(*(f"code_{level}" for level in levels), commonest).alias("predicted_code")
-    return scored.select(*trips.columns, predicted).withColumn("filled_code", F.coalesce("rate_code_id", "predicted_code"))
+    filled = F.coalesce("rate_code_id", "predicted_code")
+    return scored.select(*trips.columns, predicted).withColumn("filled_code", filled)
 
 
 def _context_id(level: int) -> str:

@@ -10,7 +10,7 @@ from farelake.sources.trip_data import TripData
 # Trips on the meter, without the absurd readings that would dominate a squared error.
 PLAUSIBLY_METERED = "rate_code_id = 1 AND trip_distance <= 50 AND trip_duration_minutes <= 180 AND fare_amount <= 300"
 
-# If 1 - r^2 of miles and minutes is below this, they are collinear but for rounding and their prices can't be told apart.
+# Where 1 - r^2 of miles and minutes is below this, they move in step and their prices can't be told apart.
 COLLINEAR_BELOW = 1e-12
 
 

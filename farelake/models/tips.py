@@ -32,7 +32,7 @@ FEATURE_BUCKETS = 4096
 
 
 def tippable_trips(trips: DataFrame) -> DataFrame:
-    """The card trips with a fare and a known tip, with `generous`. Cash tips go unrecorded, so those can't be judged."""
+    """The card trips with a fare and a known tip, with `generous`. Cash tips go unrecorded and can't be judged."""
     known = trips.where(f"payment_type = {CARD_PAYMENT} AND fare_amount > 0 AND tip_amount IS NOT NULL")
     return known.withColumn("generous", F.expr(f"{exact_combination({'tip_amount': 5, 'fare_amount': -1})} >= 0"))
 

@@ -107,7 +107,8 @@ def _search_with_joins(ties: DataFrame, all_ends: int) -> DataFrame:
     groups = members.groupBy("group").agg(*named(community_id="min(location_id)", share=f"sum(trip_ends) / {all_ends}"))
     inside = _between_groups(ties, members).selectExpr(f"sum(IF(group = target, trips, 0)) / {all_ends}").scalar()
     modularity = inside - groups.selectExpr("sum(share * share)").scalar()
-    return members.join(groups, "group").select("location_id", "trip_ends", "community_id", modularity.alias("modularity"))
+    labelled = members.join(groups, "group")
+    return labelled.select("location_id", "trip_ends", "community_id", modularity.alias("modularity"))
 
 
 def _between_groups(ties: DataFrame, members: DataFrame) -> DataFrame:
@@ -126,7 +127,8 @@ def _improve(ties: DataFrame, members: DataFrame, unit: str, all_ends: int) -> D
     sizes = members.groupBy("group").agg(*named(group_ends="sum(trip_ends)"))
     pulls = _between_groups(ties, members).groupBy(mover, "group", "target").agg(*named(pull="sum(trips)"))
     # A group that moves as a whole takes its inner ties along.
-    at_home = pulls.where("group = target" if unit == "location_id" else "false").selectExpr("mover", "pull AS home_pull")
+    left_behind = pulls.where("group = target" if unit == "location_id" else "false")
+    at_home = left_behind.selectExpr("mover", "pull AS home_pull")
     expected = f"mover_ends / {all_ends} * (target_ends - group_ends + mover_ends)"
     moves = materialize(
         pulls.where("group != target")

@@ -29,7 +29,7 @@ def observed_legs(trips: DataFrame, min_trips: int = 3) -> DataFrame:
 
 
 def fastest_paths(legs: DataFrame, max_edges_in_task: int = MAX_EDGES_IN_TASK) -> DataFrame:
-    """For every connected pair of locations: the least total time, the fewest legs that achieve it, and the direct time."""
+    """Per connected pair of locations: the least total time, the fewest legs that achieve it, and the direct time."""
     legs = materialize(legs)
     size = legs.count()
     paths = _search_in_tasks(legs, 1 + size // LEGS_PER_TASK) if size <= max_edges_in_task else _search_with_joins(legs)

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def fill_with_zeros(series: DataFrame, keys: Sequence[str], step: str, last: str, first: str | None = None) -> DataFrame:
+def fill_with_zeros(
+    series: DataFrame, keys: Sequence[str], step: str, last: str, first: str | None = None
+) -> DataFrame:
     """Give each group a row for every `step` through `last`, with zeros in the other columns where it had none.
 
     `series` has at most one row per group and step, which is a date or an integer, so the calendar bounds a group.

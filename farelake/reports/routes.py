@@ -74,6 +74,11 @@ def travel_times(trips: DataFrame, *percents: int) -> DataFrame:
     return ranked.groupBy(*ROUTE).agg(*named(trips="sum(copies)", **percentiles))
 
 
+def travel_time_buffers(trips: DataFrame) -> DataFrame:
+    """Per route: typical and bad-case seconds, and how many times the typical is enough for nine trips in ten."""
+    return travel_times(trips, 50, 90, 99).withColumn("buffer_ratio", F.expr("p90_seconds / p50_seconds"))
+
+
 def congestion_by_hour(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Per borough, kind of day and hour: the median speed, and the median of duration over the route's at night."""
     night = travel_times(trips.where(AT_NIGHT), 50).select(*ROUTE, "p50_seconds")
@@ -117,8 +122,7 @@ def top_routes_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def route_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give exact typical and bad-case travel times for every route, and the buffer that a rider should allow."""
-    times = travel_times(TripData(spark, data_dir).trips(), 50, 90, 99)
-    return times.withColumn("buffer_ratio", F.expr("p90_seconds / p50_seconds"))
+    return travel_time_buffers(TripData(spark, data_dir).trips())
 
 
 @query

@@ -1,4 +1,6 @@
-WITH daily AS (SELECT pickup_location_id, pickup_date, count(*) AS n, sum(total_amount) AS revenue FROM trips GROUP BY ALL),
+WITH daily AS (
+    SELECT pickup_location_id, pickup_date, count(*) AS n, sum(total_amount) AS revenue FROM trips GROUP BY ALL
+),
 series AS (
     SELECT pickup_location_id, pickup_date, coalesce(n, 0) AS trips, coalesce(revenue, 0) AS revenue
     FROM (SELECT pickup_location_id, min(pickup_date) AS first_date FROM daily GROUP BY ALL)

@@ -29,6 +29,8 @@ SESSION_SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     # The JVM never compiles a method above this many bytes; Spark then does better with smaller pieces.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Jobs that begin with the same steps then share generated code that is compiled already.
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 

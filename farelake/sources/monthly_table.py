@@ -156,7 +156,10 @@ class MonthlyTable:
         placed = self._spread_over_files(rows.where(in_months(sizes, self.month_columns)), sizes).drop(ROW_POSITION)
         if self.order:
             placed = placed.sortWithinPartitions(*self.order)
-        return placed.write.partitionBy(*self.month_columns)
+        # The minimum and maximum of unsorted text prune nothing, and Parquet finds them byte by byte.
+        texts = [name for name, sql_type in placed.dtypes if sql_type == "string"]
+        no_statistics = {f"parquet.column.statistics.enabled#{name}": False for name in texts}
+        return placed.write.partitionBy(*self.month_columns).options(**no_statistics)
 
     def _spread_over_files(self, rows: DataFrame, sizes: MonthSizes) -> DataFrame:
         """Number the files of all months consecutively and send the rows of each file to one task."""

@@ -53,7 +53,7 @@ class TimeSpan:
 
     def aligned(self, width: int) -> TimeSpan:
         """The span grown to whole buckets of `width` microseconds."""
-        return self._with_ranges((first - first % width, last - last % width + width - 1) for first, last in self.ranges)
+        return self._with_ranges((start - start % width, end - end % width + width - 1) for start, end in self.ranges)
 
     def widened(self, before: int = 0, after: int = 0) -> TimeSpan:
         return self._with_ranges((first - before, last + after) for first, last in self.ranges)

@@ -23,7 +23,7 @@ from farelake.streaming.spans import TimeSpan
 
 
 def trip_ledger(lake: Lake, stream: str) -> MonthlyTable:
-    """The keys of the distinct trips that a stream has seen, from which it recomputes the figures that a batch touches."""
+    """The distinct trips that a stream has seen, from which it recomputes the figures that a batch touches."""
     types = {name: TRIP_TYPES[name] for name in TRIP_KEY} | PICKUP_MONTH_TYPES
     return lake.table(f"streams/{stream}/trips", types, key=SORTABLE_KEY, order=("pickup_datetime",))
 

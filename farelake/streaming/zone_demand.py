@@ -52,7 +52,8 @@ def to_windows(slots: DataFrame) -> DataFrame:
     """The sliding windows that hold any of `slots`."""
     window = F.window("slot_start", f"{WINDOW} microseconds", f"{SLOT} microseconds")
     sums = slots.groupBy("pickup_location_id", window).agg(*named(trips="sum(trips)", revenue="sum(revenue)"))
-    return sums.selectExpr("pickup_location_id", "window.start AS window_start", "window.end AS window_end", *FIGURE_TYPES)
+    bounds = named(window_start="window.start", window_end="window.end")
+    return sums.select("pickup_location_id", *bounds, *FIGURE_TYPES)
 
 
 def to_spells(slots: DataFrame) -> DataFrame:

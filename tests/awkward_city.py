@@ -62,14 +62,16 @@ ZONE_LOOKUP = [
     )
 ]
 HEADER = "LocationID,Borough,Zone,service_zone"
+ENDLESS_LINE = "2,South,Runway" + ",x" * 30_000
 RELEASES = {
     date(2023, 3, 12): [HEADER, "1,North,Harbour,Core", '"2","South","Runway, East",Airfield', "3,North", "", "   "],
     date(2024, 1, 1): [HEADER, "1,North,Quay,Core", "1,North,Harbour,Core", "003,North,,", "3,North", "x,a,b,c", ",,,"],
     date(2024, 2, 29): [HEADER],
     date(2024, 3, 1): [HEADER, "3,North", " 4,a,b,c", "-4,a,b,c", "2147483648,a,b,c", "2,South,Run\\way,N/A"],
-    date(2025, 12, 4): [HEADER, "1,North,Harbour,Core,spare", '3,North,"",', "77, ,#1,c", "2,South,Runway" + ",x" * 30_000],
+    date(2025, 12, 4): [HEADER, "1,North,Harbour,Core,spare", '3,North,"",', "77, ,#1,c", ENDLESS_LINE],
 }
-JUNK_CELLS = [None, "", " ", "NaN", "Infinity", "1e999", "7d", "0x1F", "12,50", "1\n", "\t1", "2023", "2023-02-30 00:00:00"]
+JUNK_NUMBERS = ["NaN", "Infinity", "1e999", "7d", "0x1F", "12,50", "1\n", "\t1"]
+JUNK_CELLS = [None, "", " ", *JUNK_NUMBERS, "2023", "2023-02-30 00:00:00"]
 ODD_NUMBERS = [" 7.0 ", "+3", "-2.9", ".5", "4.", "1e1", "2147483647.5", "2147483648"]
 
 
@@ -156,7 +158,8 @@ def _drifted(chance):
     files, rows = [], []
     for month, columns in enumerate(schemas, start=1):
         described = columns and [{"column_name": name, "column_type": kind} for name, kind in columns]
-        place = {"landing_year": 2023, "landing_month": month, "file_path": f"year=2023/month={month:02d}/trips.parquet"}
+        path = f"year=2023/month={month:02d}/trips.parquet"
+        place = {"landing_year": 2023, "landing_month": month, "file_path": path}
         files.append({"file_id": 100 - month, "file_columns": described, **place})
         for _ in range(60 if columns and columns is not typed else 0):
             record = trip(datetime(2023, month, 1) + timedelta(seconds=chance.choice([-1, *OFFSETS])), airport_fee=1.25)

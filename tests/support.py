@@ -104,7 +104,9 @@ def from_views(data_dir, select):
 def rows_of(frame, *columns):
     """A DataFrame's rows as dicts, with times in UTC and without a zone whatever this machine's is."""
     table = (frame.selectExpr(*columns) if columns else frame).toArrow()
-    fields = [field.with_type(pa.timestamp("us")) if pa.types.is_timestamp(field.type) else field for field in table.schema]
+    fields = [
+        field.with_type(pa.timestamp("us")) if pa.types.is_timestamp(field.type) else field for field in table.schema
+    ]
     return table.cast(pa.schema(fields)).to_pylist()
 
 
@@ -117,7 +119,9 @@ def values_of(frame, *columns):
 def assert_same_rows(actual, expected):
     """The two lists of dicts hold the same rows in any order, up to floating-point noise."""
     assert len(actual) == len(expected)
-    names = sorted(expected[0], key=lambda name: any(isinstance(row[name], float) for row in expected)) if expected else []
+    if not expected:
+        return
+    names = sorted(expected[0], key=lambda name: any(isinstance(row[name], float) for row in expected))
 
     def order(row):
         return [_sortable(row[name]) for name in names]

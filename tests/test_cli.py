@@ -7,7 +7,10 @@ import pytest
 
 from farelake.cli import main
 from farelake.operators.summaries import MONTHLY
-from tests.support import land, trip, values_of, write_tables
+from farelake.schema import FEED_TYPES
+from farelake.streaming.monitor import monitor_table
+from farelake.streaming.refunds import refund_table
+from tests.support import land, trip, values_of, write_parquet, write_tables
 
 
 @pytest.fixture
@@ -72,3 +75,28 @@ def test_named_queries_are_listed_and_run(spark, awkward_dir, tmp_path, capsys):
     assert "zone_lookup_load: Read the CSV releases" in capsys.readouterr().out
     assert main(["query", "bronze_month_outcomes", "--data", awkward_dir, "--output", str(tmp_path / "out")]) == 0
     assert "MISSING" in values_of(spark.read.parquet(str(tmp_path / "out")), "status")
+
+
+def test_an_update_loads_what_is_new_and_a_report_reads_it(run, spark, zone_csv, tmp_path):
+    land(tmp_path / "landing", "2024-01", [trip(), trip("2024-01-11")])
+    inputs = ("--landing", tmp_path / "landing", "--first", "2024-01", "--last", "2024-02")
+
+    status, update = run("update", *inputs, "--zones", zone_csv)
+
+    assert (status, [len(step["failed_months"]) for step in update["steps"]]) == (1, [1, 0, 0])
+    assert run("conform", *inputs)[1]["successful_months"][0]["rows"] == 2
+    assert run("report", "top_routes_per_month", "--zones", zone_csv, "--output", tmp_path / "out") == (0, None)
+    assert values_of(spark.read.parquet(str(tmp_path / "out")), "pickup_borough", "trips") == [("N/A", 2)]
+
+
+def test_streams_run_until_the_files_are_worked_off(run, lake, zone_csv, tmp_path):
+    charge = trip(message_id=1, received_at=datetime(2024, 1, 10, 9))
+    refund = charge | {"message_id": 2, "fare_amount": -10.0, "total_amount": -12.0}
+    write_parquet(tmp_path / "feed" / "0.parquet", [charge, refund], FEED_TYPES)
+
+    for command in (("stream", "monitor"), ("stream-silver", "--zones", zone_csv), ("stream-refunds",)):
+        assert run(*command, "--source", tmp_path / "feed") == (0, None)
+
+    assert values_of(monitor_table(lake).read(), "messages", "invalid_messages") == [(2, 1)]
+    assert values_of(lake.silver.read(), "pickup_zone") == ["Quay, East"]
+    assert values_of(refund_table(lake).read(), "refund_message_id", "charge_message_id") == [(2, 1)]

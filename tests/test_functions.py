@@ -15,7 +15,7 @@ from tests.support import rows_of, values_of
 
 # Made-up cells, well-formed and corrupt, and what each must become.
 TEXT_CASES = {
-    "double": {" 1.5 ": 1.5, "-.5e1": -5.0, "7.": 7.0, "NaN": None, "1e999": None, "7d": None, "1,5": None, "1\n": None},
+    "double": {" 1.5 ": 1.5, "-.5e1": -5.0, "7.": 7.0, **dict.fromkeys(["NaN", "1e999", "7d", "1,5", "1\n"])},
     "int": {"7.0": 7, "-2.9": -2, "1e3": 1000, "2147483647": 2147483647, "2147483648": None, "x": None, "": None},
     "timestamp": {
         " 2024-02-29T23:59:59.1234567 ": datetime(2024, 2, 29, 23, 59, 59, 123456),

@@ -68,7 +68,11 @@ def test_the_latest_message_wins_however_the_feed_is_cut(city, pieces):
 
 
 def test_strays_are_recovered_once_and_alter_no_stored_trip(city):
-    strays = [trip(landing_month=2, tip_amount=9.0), trip("2024-01-11", landing_year=2026), trip("2024-01-11", landing_month=3)]
+    strays = [
+        trip(landing_month=2, tip_amount=9.0),
+        trip("2024-01-11", landing_year=2026),
+        trip("2024-01-11", landing_month=3),
+    ]
     data = city(landing_trips=[trip(), *strays])
     lake = scratch_silver(data)
     stored = data_files(lake.root)
@@ -76,7 +80,8 @@ def test_strays_are_recovered_once_and_alter_no_stored_trip(city):
     accounts = [values_of(recover_strays(lake, data.table("landing_trips"), data.zones())) for _ in range(2)]
 
     assert accounts == [[(2024, 1, 3, 0, 1, 1)], [(2024, 1, 3, 0, 3, 0)]]
-    assert values_of(lake.silver.read(), "pickup_day", "tip_amount", "dropoff_zone") == [(10, 0, "Runway"), (11, 0, "Runway")]
+    trips = values_of(lake.silver.read(), "pickup_day", "tip_amount", "dropoff_zone")
+    assert trips == [(10, 0, "Runway"), (11, 0, "Runway")]
     assert stored < data_files(lake.root)
 
 

@@ -95,7 +95,8 @@ def test_predicted_rate_codes_halve_the_mistakes_of_the_commonest(spark, sample_
 
     assert set(filled.predicted_code) <= seen.keys()
     assert (filled.filled_code == filled.rate_code_id.fillna(filled.predicted_code)).all()
-    assert (known.predicted_code != known.rate_code_id).sum() <= (known.rate_code_id != max(seen, key=seen.get)).sum() / 2
+    commonest = max(seen, key=seen.get)
+    assert (known.predicted_code != known.rate_code_id).sum() <= (known.rate_code_id != commonest).sum() / 2
 
 
 def test_forecast_beats_repeating_the_last_week(spark, sample_dir):
@@ -117,7 +118,8 @@ def test_forecast_ignores_the_trips_that_it_predicts(spark, awkward_dir):
 
 def explained_spread(result, data_dir):
     """Check that the clusters are a fixed point of k-means, and return their squared distances over one cluster's."""
-    pickups = pd.DataFrame(from_views(data_dir, "SELECT pickup_location_id AS id, hour(pickup_datetime) AS h FROM trips"))
+    select = "SELECT pickup_location_id AS id, hour(pickup_datetime) AS h FROM trips"
+    pickups = pd.DataFrame(from_views(data_dir, select))
     counts = pd.crosstab(pickups.id, pickups.h).loc[lambda table: table.sum(axis=1) >= 20]
     profiles = counts.div(counts.sum(axis=1), axis=0)
     zones = result.toArrow().to_pandas().set_index("pickup_location_id").sort_index()

@@ -65,7 +65,7 @@ def test_fastest_paths_chain_the_median_legs(spark, data_dir):
     durations = defaultdict(list)
     for row in from_views(data_dir, f"{ROUTES} WHERE origin != goal"):
         durations[row["origin"], row["goal"]].append(row["seconds"])
-    legs = {route: sorted(seconds)[(len(seconds) - 1) // 2] for route, seconds in durations.items() if len(seconds) >= 3}
+    legs = {route: sorted(times)[(len(times) - 1) // 2] for route, times in durations.items() if len(times) >= 3}
 
     assert values_of(fastest_zone_paths(spark, data_dir)) == floyd_warshall(legs)
 

@@ -24,7 +24,13 @@ ZONE_SCHEMA = "location_id int, borough string, zone string, service_zone string
 
 def test_cleaning_keeps_the_bounds_and_drops_what_lies_beyond(spark, tmp_path):
     kept = [{"seconds": 1}, {"seconds": 86_400}, {"fare_amount": 0.0, "total_amount": -0.0}]
-    dropped = [{"seconds": 0.9}, {"seconds": 86_401}, {"trip_distance": 0.0}, {"fare_amount": -0.01}, {"total_amount": None}]
+    dropped = [
+        {"seconds": 0.9},
+        {"seconds": 86_401},
+        {"trip_distance": 0.0},
+        {"fare_amount": -0.01},
+        {"total_amount": None},
+    ]
     rows = [trip(vendor_id=number, **values) for number, values in enumerate(kept + dropped)]
 
     trips = TripData(spark, write_tables(tmp_path, landing_trips=rows)).trips()
@@ -34,7 +40,7 @@ def test_cleaning_keeps_the_bounds_and_drops_what_lies_beyond(spark, tmp_path):
 
 def test_of_duplicates_the_least_survives_whole_with_nulls_last(spark, tmp_path):
     copies = [(None, 0.0, 0.0), (2.0, 1.0, -0.0), (1.0, None, 0.0), (1.0, 9.0, -0.0)]
-    rows = [trip(vendor_id=None, passenger_count=riders, tip_amount=tip, fare_amount=fare) for riders, tip, fare in copies]
+    rows = [trip(vendor_id=None, passenger_count=n, tip_amount=tip, fare_amount=fare) for n, tip, fare in copies]
 
     trips = TripData(spark, write_tables(tmp_path, landing_trips=rows)).trips("tip_amount")
 
@@ -54,7 +60,9 @@ def test_checks_take_the_run_date_and_rules_of_ones_own(spark, tmp_path):
 @pytest.mark.parametrize(("function", "descending"), [(sum, False), (min, True), (max, False)])
 def test_running_aggregates_cross_buckets_and_include_ties(spark, function, descending):
     chance = random.Random(2)
-    rows = [(n, chance.choice([None, 1, 2]), chance.randint(-40, 40), chance.choice([None, *range(50)])) for n in range(200)]
+    rows = [
+        (n, chance.choice([None, 1, 2]), chance.randint(-40, 40), chance.choice([None, *range(50)])) for n in range(200)
+    ]
     frame = local_frame(spark, rows, "id int, key int, time int, value int")
 
     result = with_running(
@@ -75,7 +83,7 @@ def test_quantiles_are_exact(spark, rank):
     chance = random.Random(4)
     pool = [0.0, -0.0, 1e-300, 1e300, -7.5, *(1 + step * 1e-9 for step in range(9)), *(step / 3 for step in range(9))]
     groups = {size: sorted(chance.choices(pool, k=size)) for size in range(1, 60)}
-    frame = local_frame(spark, [(size, value) for size, values in groups.items() for value in values], "n int, x double")
+    frame = local_frame(spark, [(size, x) for size, values in groups.items() for x in values], "n int, x double")
 
     quantiles = rank(frame, ["n"], "x").groupBy("n").agg(*named(p90=value_at_percent("x", 90), middle=median("x")))
 

@@ -36,7 +36,8 @@ def without(*names):
 
 def land_good_months(landing, months=FIRST_QUARTER):
     for month in months:
-        land(landing.path, str(month), [trip(f"{month}-10"), trip(f"{month}-10"), trip(f"{month}-11"), trip("2001-01-01")])
+        rows = [trip(f"{month}-10"), trip(f"{month}-10"), trip(f"{month}-11"), trip("2001-01-01")]
+        land(landing.path, str(month), rows)
 
 
 def break_pages(file):
@@ -58,7 +59,8 @@ def test_bronze_keeps_every_raw_column_and_stamps_lineage(spark, lake, landing,
 
     bronze = spark.read.parquet(lake.bronze.path)
     assert set(bronze.columns) == {*RAW_TYPES, "A.note", *LINEAGE_TYPES, "pickup_year", "pickup_month"}
-    assert values_of(bronze, "`A.note`", "source_file", "batch_id") == [(" x ", f"file:{file}", report.facts["batch_id"])] * 2
+    stamped = (" x ", f"file:{file}", report.facts["batch_id"])
+    assert values_of(bronze, "`A.note`", "source_file", "batch_id") == [stamped] * 2
     assert values_of(lake.silver.read(), *LINEAGE_TYPES) == values_of(bronze, *LINEAGE_TYPES)[:1]
     assert dict(spark.read.parquet(lake.silver.path).dtypes) == SILVER_TYPES
 
