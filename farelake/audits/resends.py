@@ -33,8 +33,13 @@ def resend_clusters(clean_records: DataFrame, tolerance_seconds: int = 30) -> Da
         .selectExpr("*", "unix_micros(pickup_datetime) AS pickup", "unix_micros(dropoff_datetime) AS dropoff")
         .selectExpr("*", f"{cell} AS cell")
     )
-    roots = broadcast_if_small(connected_components(_linked_cells(points, tolerance)))
-    members = points.join(roots, F.expr("cell = node"), "left").selectExpr(*TRIP_KEY, "coalesce(root, cell) AS cluster")
+    # As text a cell is just as distinct, and far cheaper to compare in every pass than as a nested struct.
+    links = _linked_cells(points, tolerance).selectExpr("string(a) AS a", "string(b) AS b")
+    members = (
+        points.withColumn("node", F.expr("string(cell)"))
+        .join(broadcast_if_small(connected_components(links)), "node", "left")
+        .selectExpr(*TRIP_KEY, "coalesce(root, node) AS cluster")
+    )
     clusters = (
         members.groupBy("cluster")
         .agg(*named(cluster_size="count(*)", keeper="min(struct(pickup_datetime, dropoff_datetime))"))

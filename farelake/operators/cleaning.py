@@ -45,13 +45,14 @@ def details_deciding(*wanted: str) -> tuple[str, ...]:
 
 
 def one_per_trip(records: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """One row per trip key, with the `carry` columns of the copy that is least by them, so reruns agree.
+    """One row per trip key, with the `carry` columns of the copy whose details are least, so that reruns agree.
 
     Copies collapse inside each task before the shuffle, however many one trip has.
     """
     if not carry:
         return records.groupBy(*SORTABLE_KEY).count().select(*TRIP_KEY)
-    return first_per_trip(records.select(*TRIP_KEY, *carry), *map(F.asc_nulls_last, carry))
+    details = [name for name in carry if name in TRIP_DETAILS]
+    return first_per_trip(records.select(*TRIP_KEY, *carry), *map(F.asc_nulls_last, details or carry))
 
 
 def first_per_trip(records: DataFrame, *order: Column) -> DataFrame:

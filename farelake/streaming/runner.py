@@ -47,12 +47,8 @@ def start_batches(
     stream: DataFrame, lake: Lake, name: str, interval: str | None, apply: Callable[[DataFrame], None]
 ) -> StreamingQuery:
     """Hand each batch's new or updated rows to `apply`. After a stop a batch comes again, so it must be idempotent."""
-
-    def apply_once_computed(batch: DataFrame, _batch_id: int) -> None:
-        with cached(batch):
-            apply(batch)
-
-    return checkpointed(stream, lake, name, interval).outputMode("update").foreachBatch(apply_once_computed).start()
+    writer = checkpointed(stream, lake, name, interval).outputMode("update")
+    return writer.foreachBatch(lambda batch, _batch_id: apply(batch)).start()
 
 
 @contextmanager
