@@ -4,6 +4,7 @@ A stage prints its report as JSON. It tries every month and then exits with stat
 """
 
 import json
+import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -21,6 +22,7 @@ from farelake.maintenance.reissues import apply_deliveries, review_deliveries
 from farelake.maintenance.strays import recover_strays
 from farelake.maintenance.zone_refresh import refresh_zone_names
 from farelake.months import DEFAULT_PERIOD, Month, Period
+from farelake.operators.zones import RepeatedZoneError
 from farelake.plans.bronze import load_bronze, new_batch_id
 from farelake.plans.drifted import load_conformed
 from farelake.plans.full_run import FullRun
@@ -241,13 +243,15 @@ def main(argv: Sequence[str] | None = None) -> int:
         for name, query in all_queries().items():
             print(f"{name}: {getdoc(query)}")
         return 0
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("farelake").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"farelake {args.command}").getOrCreate()
     try:
         if args.command == "query":
             _deliver(all_queries()[args.name](spark, args.data), args.output)
         else:
             args.lake_command(Lake(spark, args.lake, FileLayout(args.files_per_month)), args)
-    except StageFailed as failure:
+    except (StageFailed, RepeatedZoneError) as failure:
         print(failure, file=sys.stderr)
         return 1
     return 0

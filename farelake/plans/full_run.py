@@ -1,5 +1,6 @@
 """The four stages in order, with their progress stored so that a stopped run can be taken up again."""
 
+import logging
 import time
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -23,6 +24,8 @@ from farelake.sources.landing import Landing
 from farelake.sources.month_folders import SPARK_ERRORS, error_summary
 from farelake.sources.trip_data import TripData
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class FullRun:
@@ -92,6 +95,7 @@ class FullRun:
             report = StageReport(name, [MonthOutcome(month, Status.ERROR, error_summary(error)) for month in months])
         entry = {**report.as_dict(), "finished_months": [str(month) for month in report.good_months]}
         self.lake.files.write_dated_json(self._log_folder, name, entry)
+        log.info("%s finished %d of %d months", name, len(report.good_months), len(months))
         return report
 
 

@@ -1,4 +1,4 @@
-"""When and where riders want a ride, and where they could share one."""
+"""When and where riders want a ride."""
 
 from collections import Counter
 from datetime import timedelta
@@ -8,14 +8,10 @@ from pyspark.sql import functions as F
 
 from farelake.catalog import query
 from farelake.functions.columns import named, one_row_each
-from farelake.functions.times import MICROS_PER_MINUTE, PICKUP_DATE, PICKUP_HOUR, buckets_within, hour_start
-from farelake.months import DEFAULT_PERIOD, PICKUP_MONTH, Period
-from farelake.schema import ROUTE
+from farelake.functions.times import PICKUP_DATE, PICKUP_HOUR, hour_start
+from farelake.months import DEFAULT_PERIOD, Period
 from farelake.sources.trip_data import TripData
 
-# A stretch of a route's timeline is this many pooling distances long, so a sixth of its rows are a neighbour's.
-POOLING_STRETCH = 12
-
 
 def demand_by_weekday_and_hour(trips: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Each pickup location's trips by weekday (1 is Monday) and hour, with its one busiest slot marked."""
@@ -47,9 +43,7 @@ def net_flow(trips: DataFrame) -> DataFrame:
     )
 
 
-def service_gaps(
-    trips: DataFrame, zones: DataFrame, period: Period = DEFAULT_PERIOD, min_days: int = 7
-) -> DataFrame:
+def service_gaps(trips: DataFrame, zones: DataFrame, period: Period = DEFAULT_PERIOD, min_days: int = 7) -> DataFrame:
     """The runs of at least `min_days` days without a pickup in each listed zone. Copies of a trip do no harm."""
     served = (
         trips.where(period.holds("pickup_datetime"))
@@ -69,39 +63,6 @@ def service_gaps(
     )
 
 
-def pooling_potential(trips: DataFrame, within_minutes: int = 5) -> DataFrame:
-    """Per month and pickup location: the trips that start within `within_minutes` of another on the same route.
-
-    Pairs are counted, never listed: the trips that follow an instant closely are a difference of two running
-    counts. Each route's timeline is cut into stretches, which also see the edges of their neighbours.
-    """
-    reach = within_minutes * MICROS_PER_MINUTE
-    length = POOLING_STRETCH * reach
-    instants = trips.groupBy(*ROUTE, *PICKUP_MONTH, *named(instant="unix_micros(pickup_datetime)")).agg(
-        *named(together="count(*)", miles="sum(trip_distance)")
-    )
-    in_time = Window.partitionBy(*ROUTE, "stretch").orderBy("instant")
-
-    def trips_until(offset: int):
-        return F.sum("together").over(in_time.rangeBetween(Window.unboundedPreceding, offset))
-
-    poolable = f"together > 1 OR soon_after > 0 OR instant - previous <= {reach}"
-    return (
-        instants.selectExpr("*", f"explode({buckets_within('instant', length, reach, reach)}) AS stretch")
-        .withColumns({"soon_after": trips_until(reach) - trips_until(0), "previous": F.lag("instant").over(in_time)})
-        .where(f"instant - stretch * {length} BETWEEN 0 AND {length - 1}")
-        .groupBy(*PICKUP_MONTH, "pickup_location_id")
-        .agg(
-            *named(
-                trips="sum(together)",
-                poolable_trips=f"sum(IF({poolable}, together, 0))",
-                pairs="sum(together * (together - 1) DIV 2 + together * soon_after)",
-                poolable_miles=f"sum(IF({poolable}, miles, 0))",
-            )
-        )
-    )
-
-
 @query
 def weekday_hour_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each pickup zone's demand by weekday and hour, and mark its busiest slot."""
@@ -120,9 +81,3 @@ def zone_service_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the stretches of a week or more in which a listed zone had no pickup."""
     data = TripData(spark, data_dir)
     return service_gaps(data.clean_records(), data.zones(), data.period)
-
-
-@query
-def poolable_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how many trips could have shared a ride with another on the same route at nearly the same time."""
-    return pooling_potential(TripData(spark, data_dir).trips())

@@ -22,7 +22,7 @@ from farelake.network.communities import find_communities, zone_ties
 from farelake.network.flow_rank import rank_by_flow
 from farelake.network.paths import fastest_paths, observed_legs
 from farelake.operators.zones import checked_zones
-from farelake.reports import demand, estimates, fares, fleet, occupancy, revenue, routes
+from farelake.reports import demand, estimates, fares, fleet, occupancy, pooling, revenue, routes
 from farelake.sources.lake import Lake
 
 
@@ -51,7 +51,7 @@ STORED_REPORTS: dict[str, Callable[[Inputs], DataFrame]] = {
     "near_duplicate_clusters": lambda given: resend_clusters(given.trips),
     "payment_tip_summary": lambda given: fares.payments_and_tips(given.trips, given.zones),
     "peak_trips_in_progress": lambda given: occupancy.daily_peaks(given.trips),
-    "poolable_trips": lambda given: demand.pooling_potential(given.trips),
+    "poolable_trips": lambda given: pooling.pooling_potential(given.trips),
     "revenue_rollup": lambda given: revenue.roll_up_revenue(given.trips, given.zones),
     "route_duration_percentiles": lambda given: routes.travel_time_buffers(given.trips),
     "route_fare_outliers": lambda given: fare_outliers(given.trips),
