@@ -66,7 +66,6 @@ OPTIONS = {
     "--last": {"type": Month.parse, "default": DEFAULT_PERIOD.last, "help": "last month (default %(default)s)"},
     "--files-per-month": {"type": int, "default": FileLayout.files_per_month, "help": "default %(default)s"},
     "--landing": {"required": True, "help": "folder of year=YYYY/month=MM files, or a table of landed rows"},
-    "--landed": {"required": True, "help": "Parquet table of raw rows with landing_year and landing_month"},
     "--reissued": {"required": True, "help": "Parquet table of landed rows with delivered_at"},
     "--feed": {"required": True, "help": "Parquet table of raw rows with message_id and received_at"},
     "--zones": {"required": True, "help": "zone list, as a CSV file with a header or as Parquet"},
@@ -154,13 +153,13 @@ def merge(lake: Lake, args: Namespace) -> None:
 
 def strays(lake: Lake, args: Namespace) -> None:
     """Add to silver the trips that landed in another month's file."""
-    landed, zones = lake.spark.read.parquet(args.landed), read_zones(lake.spark, args.zones)
-    _show([month.asDict() for month in recover_strays(lake, landed, zones, _period(args)).collect()])
+    landing, zones = open_landing(lake.spark, args.landing), read_zones(lake.spark, args.zones)
+    _show([month.asDict() for month in recover_strays(lake, landing, zones, _period(args)).collect()])
 
 
 def quarantine(lake: Lake, args: Namespace) -> None:
     """Store the landed rows that never reach silver, with their reasons."""
-    counts = quarantine_rejects(lake, lake.spark.read.parquet(args.landed), _period(args))
+    counts = quarantine_rejects(lake, open_landing(lake.spark, args.landing), _period(args))
     _show({"rejected_rows": {str(month): count for month, count in sorted(counts.items())}})
 
 
@@ -209,8 +208,8 @@ LAKE_COMMANDS: dict[LakeCommand, tuple[str, ...]] = {
     load_usable: ("--landing", "--zones", *PERIOD_OPTIONS),
     reissue: ("--reissued", "--zones", *PERIOD_OPTIONS),
     merge: ("--feed", "--zones", *PERIOD_OPTIONS),
-    strays: ("--landed", "--zones", *PERIOD_OPTIONS),
-    quarantine: ("--landed", *PERIOD_OPTIONS),
+    strays: ("--landing", "--zones", *PERIOD_OPTIONS),
+    quarantine: ("--landing", *PERIOD_OPTIONS),
     rename_zones: ("--zones",),
     compact_silver: (),
     stream: ("stream", *STREAM_OPTIONS, *PERIOD_OPTIONS),

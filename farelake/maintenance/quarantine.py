@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelake.catalog import query
 from farelake.functions.columns import labels_where
-from farelake.months import DEFAULT_PERIOD, LANDING_MONTH, Month, count_by_month, falls_in, in_months
+from farelake.months import DEFAULT_PERIOD, LANDING_MONTH, Month, count_by_month, falls_in
 from farelake.operators.cleaning import CLEANING_RULES
 from farelake.operators.conform import conform
 from farelake.schema import LANDING_TYPES, TRIP_KEY
 from farelake.sources.lake import Lake
-from farelake.sources.landing import with_origin
-from farelake.sources.monthly_table import ROW_POSITION, MonthlyTable
+from farelake.sources.landing import Landing
+from farelake.sources.monthly_table import MonthlyTable
 from farelake.sources.trip_data import TripData
 
 # A missing time is a reason of its own, so the reasons that need one don't apply without it.
@@ -35,18 +35,27 @@ def quarantine_table(lake: Lake) -> MonthlyTable:
     return lake.table("quarantine/trips", types, month_columns=LANDING_MONTH)
 
 
-def quarantine_rejects(lake: Lake, landed: DataFrame, months: Iterable[Month] = DEFAULT_PERIOD) -> dict[Month, int]:
-    """Replace the quarantine of `months` with the rejected rows of a Parquet scan, and return how many each has."""
-    months, table = set(months), quarantine_table(lake)
-    raw = with_origin(landed).where(in_months(months, LANDING_MONTH))
-    rejects = (
-        conform(raw, *LANDING_MONTH, "struct(*) AS raw")
+def find_rejects(landed: DataFrame) -> DataFrame:
+    """The landed rows that ingestion or cleaning would drop, unchanged but for a new column `reasons`."""
+    return (
+        conform(landed, *LANDING_MONTH, "struct(*) AS raw")
         .where(" OR ".join(f"({condition})" for condition in REASONS.values()))
         .selectExpr("raw.*", f"{labels_where(REASONS)} AS reasons")
     )
-    counts = count_by_month(rejects, LANDING_MONTH)
-    no_longer_rejected = dict.fromkeys(months & table.stored_months().keys(), 0)
-    table.replace(rejects, no_longer_rejected | counts)
+
+
+def quarantine_rejects(lake: Lake, landing: Landing, months: Iterable[Month] = DEFAULT_PERIOD) -> dict[Month, int]:
+    """Replace the quarantine of each readable month of `months`, and return how many rejected rows each has.
+
+    As in bronze, a month keeps the column types of its own file.
+    """
+    table, counts = quarantine_table(lake), {}
+    for group in landing.inventory(months).groups:
+        rejects = find_rejects(landing.read(group))
+        rejected = count_by_month(rejects, LANDING_MONTH)
+        rejected_before = dict.fromkeys(table.stored_months().keys() & group, 0)
+        table.replace(rejects, rejected_before | rejected)
+        counts |= rejected
     return counts
 
 
@@ -54,6 +63,6 @@ def quarantine_rejects(lake: Lake, landed: DataFrame, months: Iterable[Month] =
 def rejected_trip_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the rows that ingestion or cleaning drops, and list the stored ones with their reasons."""
     lake = Lake.scratch(spark)
-    quarantine_rejects(lake, TripData(spark, data_dir).table("landing_trips"))
+    quarantine_rejects(lake, TripData(spark, data_dir).landing())
     stored = conform(quarantine_table(lake).read(), *LANDING_MONTH, "reasons")
     return stored.select(*LANDING_MONTH, *TRIP_KEY, "reasons")

@@ -1,27 +1,32 @@
 """Recovering trips that landed in another month's file, which bronze drops."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from farelake.catalog import query
 from farelake.functions.columns import named
 from farelake.months import DEFAULT_PERIOD, LANDING_MONTH, PICKUP_MONTH, Period, count_by_month, falls_in
 from farelake.operators.cleaning import IS_CLEAN, SORTABLE_KEY, ordered_values
 from farelake.operators.conform import conform, with_calendar
-from farelake.operators.joins import join_null_safe
+from farelake.operators.joins import join_null_safe, narrowed_to
 from farelake.operators.zones import checked_zones
 from farelake.plans.bronze import new_batch_id, stamp_batch
 from farelake.plans.silver import as_silver, scratch_silver
 from farelake.schema import LINEAGE_TYPES, TRIP_DETAILS, TRIP_KEY
 from farelake.session import materialize
 from farelake.sources.lake import Lake
-from farelake.sources.landing import with_origin
+from farelake.sources.landing import Landing
 from farelake.sources.trip_data import TripData
 
 
-def find_strays(landed: DataFrame, period: Period) -> DataFrame:
+def find_strays(landing: Landing, period: Period) -> DataFrame:
     """One row per trip key picked up in `period` but outside its landing month, with its `copies` and `valid`."""
-    records = conform(stamp_batch(with_origin(landed), new_batch_id()), *LINEAGE_TYPES, *LANDING_MONTH)
+    batch_id = new_batch_id()
+    scans = [conform(stamp_batch(rows, batch_id), *LINEAGE_TYPES, *LANDING_MONTH) for rows in landing.read_all()]
+    if not scans:
+        raise FileNotFoundError("the landing holds no readable file")
+    records = reduce(DataFrame.unionByName, scans)
     strays = records.where(f"{period.holds('pickup_datetime')} AND NOT {falls_in('pickup_datetime', LANDING_MONTH)}")
     carried = (*TRIP_DETAILS, *LINEAGE_TYPES)
     return with_calendar(
@@ -31,16 +36,16 @@ def find_strays(landed: DataFrame, period: Period) -> DataFrame:
     )
 
 
-def recover_strays(lake: Lake, landed: DataFrame, zones: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def recover_strays(lake: Lake, landing: Landing, zones: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Add to silver the clean strays that it lacks, and account for the strays of each pickup month.
 
-    `landed` is a Parquet scan with landing_year and landing_month. Stored files are never altered, and a second
-    recovery inserts nothing.
+    Stored files are never altered, and a second recovery inserts nothing.
     """
     lake.silver.recover()
-    stored = lake.silver.read(period).select(*TRIP_KEY, F.lit(True).alias("known"))
+    found = materialize(find_strays(landing, period))
+    stored = narrowed_to(lake.silver.read(period), found, TRIP_KEY, found.count())
     # Settled before the table changes, because afterwards every valid stray is known.
-    strays = materialize(join_null_safe(find_strays(landed, period), stored, SORTABLE_KEY, "left"))
+    strays = materialize(join_null_safe(found, stored.selectExpr(*TRIP_KEY, "true AS known"), SORTABLE_KEY, "left"))
     recovered = strays.where("valid AND known IS NULL")
     lake.silver.append(as_silver(recovered, checked_zones(zones)), count_by_month(recovered))
     return strays.groupBy(*PICKUP_MONTH).agg(
@@ -58,6 +63,6 @@ def stray_trip_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver, merge the strays into their own months, and show what became of them."""
     data = TripData(spark, data_dir)
     lake = scratch_silver(data)
-    account = recover_strays(lake, data.table_in_utc("landing_trips"), data.zones(), data.period)
+    account = recover_strays(lake, data.landing(), data.zones(), data.period)
     stored = lake.silver.read().groupBy(*PICKUP_MONTH).agg(*named(silver_rows="count(*)"))
     return account.join(stored, list(PICKUP_MONTH), "left").fillna(0, ["silver_rows"])

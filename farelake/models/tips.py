@@ -44,7 +44,7 @@ def train_tip_model(trips: DataFrame, path: str) -> None:
     prior = local_frame(trips.sparkSession, [(0.0, 1), (1.0, 1)], "label double, trips bigint")
     stages = [
         FeatureHasher(inputCols=list(FEATURES), numFeatures=FEATURE_BUCKETS, outputCol="features"),
-        LogisticRegression(weightCol="trips", regParam=1e-2, probabilityCol="chances"),
+        LogisticRegression(weightCol="trips", regParam=1e-2, tol=1e-4, probabilityCol="chances"),
     ]
     Pipeline(stages=stages).fit(materialize(observed.unionByName(prior, allowMissingColumns=True))).save(path)
 

@@ -5,27 +5,18 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 from datetime import UTC, datetime
-from typing import NamedTuple
+from functools import cache, partial
 
 from pyspark.sql import SparkSession
 
-# Spark's readers skip names that start with an underscore or a dot.
-DATA_FILES = "[^_.]*"
-
-
-class FolderContent(NamedTuple):
-    path: str
-    file_count: int
-    first_file: str
-
 
 class Files:
     """File metadata through Hadoop's client, so that paths mean what they mean to Spark: local, HDFS or a bucket."""
 
     def __init__(self, spark: SparkSession) -> None:
-        self._jvm = spark._jvm
+        self._class = cache(partial(getattr, spark._jvm))
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._class("org.apache.hadoop.fs.Path")
 
     def exists(self, path: str) -> bool:
         system, located = self._locate(path)
@@ -36,19 +27,18 @@ class Files:
         return system.exists(located) and system.getFileStatus(located).isFile()
 
     def glob(self, pattern: str) -> list[str]:
-        return sorted(status.getPath().toString() for status in self._matches(pattern))
-
-    def content(self, folder: str) -> FolderContent | None:
-        """How many data files a folder holds and which comes first; None if it holds none."""
-        matches = self._matches(f"{folder}/{DATA_FILES}")
-        return FolderContent(folder, len(matches), matches[0].getPath().toString()) if matches else None
+        """The matching paths in order. They leave the JVM as one text, since a call per path would be slow."""
+        system, located = self._locate(pattern)
+        if not (matches := system.globStatus(located)):
+            return []
+        paths = self._class("org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        return sorted(self._class("scala.Predef").genericWrapArray(paths).mkString("\n").split("\n"))
 
     def parquet_layout(self, file: str) -> str:
         """The columns and physical types in a file's footer, as text to compare. Raises if it is not Parquet."""
-        source = getattr(self._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
-        reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-        options = getattr(self._jvm, "org.apache.parquet.HadoopReadOptions").builder(self._conf).build()
-        with closing(reader.open(source.fromPath(self._path(file), self._conf), options)) as opened:
+        source = self._class("org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(self._path(file), self._conf)
+        options = self._class("org.apache.parquet.HadoopReadOptions").builder(self._conf).build()
+        with closing(self._class("org.apache.parquet.hadoop.ParquetFileReader").open(source, options)) as opened:
             return opened.getFileMetaData().getSchema().getFields().toString()
 
     def read_json(self, path: str) -> dict:
@@ -93,7 +83,3 @@ class Files:
     def _locate(self, path: str):
         located = self._path(path)
         return located.getFileSystem(self._conf), located
-
-    def _matches(self, pattern: str):
-        system, located = self._locate(pattern)
-        return system.globStatus(located) or []

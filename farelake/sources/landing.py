@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from farelake.months import LANDING_MONTH, Month, in_months
 from farelake.session import configure
 from farelake.sources.files import Files
-from farelake.sources.month_folders import Inventory, find_month_folders, take_inventory
+from farelake.sources.month_folders import FolderContent, Inventory, find_month_folders, take_inventory
 from farelake.sources.monthly_table import ROW_POSITION
 
 FOLDER_COLUMNS = ("year", "month")
@@ -22,6 +22,9 @@ class Landing(Protocol):
     def read(self, months: Sequence[Month]) -> DataFrame:
         """The rows landed for months of one inventory group."""
 
+    def read_all(self) -> list[DataFrame]:
+        """Every readable row, whatever month it landed for, as one frame per schema."""
+
 
 def with_origin(rows: DataFrame) -> DataFrame:
     """Add the file that each row of a Parquet scan comes from, and its position there."""
@@ -35,17 +38,21 @@ class LandingFolder:
         self.spark = configure(spark)
         self.path = path
         self._files = Files(spark)
-        self._folders = {}
 
     def inventory(self, months: Iterable[Month]) -> Inventory:
-        self._folders = find_month_folders(self._files, self.path, FOLDER_COLUMNS)
-        return take_inventory(self._files, self._folders, months)
+        return take_inventory(self._files, self._folders(), months)
 
     def read(self, months: Sequence[Month]) -> DataFrame:
-        reader = self.spark.read.options(basePath=self.path, mergeSchema=True)
-        rows = reader.parquet(*(self._folders[month].path for month in months))
+        folders, reader = self._folders(), self.spark.read.options(basePath=self.path, mergeSchema=True)
+        rows = reader.parquet(*(folders[month].path for month in months))
         return with_origin(rows).drop(*LANDING_MONTH).withColumnsRenamed(dict(zip(FOLDER_COLUMNS, LANDING_MONTH)))
 
+    def read_all(self) -> list[DataFrame]:
+        return [self.read(group) for group in self.inventory(self._folders()).groups]
+
+    def _folders(self) -> dict[Month, FolderContent]:
+        return find_month_folders(self._files, self.path, FOLDER_COLUMNS)
+
 
 class LandingTable:
     """A Parquet scan with one schema, whose columns landing_year and landing_month name each row's monthly file."""
@@ -59,6 +66,9 @@ class LandingTable:
     def read(self, months: Sequence[Month]) -> DataFrame:
         return self._rows.where(in_months(months, LANDING_MONTH))
 
+    def read_all(self) -> list[DataFrame]:
+        return [self._rows]
+
 
 def open_landing(spark: SparkSession, path: str) -> Landing:
     """The landing at `path`: a table if it is a file or directly holds Parquet data, else a folder of months."""

@@ -1,18 +1,31 @@
 """Finding the month folders under a root, and telling which of them can be read together."""
 
+import logging
 import re
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from farelake.months import Month, MonthColumns
-from farelake.sources.files import Files, FolderContent
+from farelake.sources.files import Files
+
+log = logging.getLogger(__name__)
 
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
+# Spark's readers skip names that start with an underscore or a dot.
+DATA_FILES = "[^_.]*"
+
+
+class FolderContent(NamedTuple):
+    path: str
+    file_count: int
+    first_file: str
+
 
 @dataclass(frozen=True)
 class Inventory:
@@ -40,11 +53,14 @@ def error_summary(error: Exception) -> str:
 def find_month_folders(files: Files, root: str, columns: MonthColumns) -> dict[Month, FolderContent]:
     """The folders `root/<year column>=Y/<month column>=M` that hold data files, in month order."""
     year, month = columns
-    found = {}
-    for folder in files.glob(f"{root}/{year}=*/{month}=*"):
-        numbers = re.search(rf"/{year}=(-?\d+)/{month}=(\d+)$", folder)
-        if numbers and (content := files.content(folder)):
-            found[Month(*map(int, numbers.groups()))] = content
+    folders = defaultdict(list)
+    for file in files.glob(f"{root}/{year}=*/{month}=*/{DATA_FILES}"):
+        folders[file.rpartition("/")[0]].append(file)
+    found = {
+        Month(*map(int, numbers.groups())): FolderContent(folder, len(content), content[0])
+        for folder, content in folders.items()
+        if (numbers := re.search(rf"/{year}=(-?\d+)/{month}=(\d+)$", folder))
+    }
     return dict(sorted(found.items()))
 
 
@@ -59,6 +75,7 @@ def take_inventory(files: Files, folders: Mapping[Month, FolderContent], months:
             layout = files.parquet_layout(folders[month].first_file)
         except SPARK_ERRORS as error:
             unreadable[month] = error_summary(error)
+            log.warning("%s can't be read: %s", month, unreadable[month])
         else:
             groups[layout].append(month)
     return Inventory(list(groups.values()), missing, unreadable)

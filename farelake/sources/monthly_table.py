@@ -20,8 +20,8 @@ from farelake.functions.columns import identifier
 from farelake.months import PICKUP_MONTH, Month, MonthColumns, count_by_month, in_months, month_serial
 from farelake.schema import ddl
 from farelake.session import local_frame, side_by_side
-from farelake.sources.files import Files, FolderContent
-from farelake.sources.month_folders import Inventory, find_month_folders, take_inventory
+from farelake.sources.files import Files
+from farelake.sources.month_folders import FolderContent, Inventory, find_month_folders, take_inventory
 
 # The position of a row in its source file. It spreads identical rows evenly over files and is not stored.
 ROW_POSITION = "_row_position"

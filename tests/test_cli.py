@@ -59,8 +59,8 @@ def test_a_full_run_followed_by_every_maintenance_command(run, lake, zone_csv, t
     assert run("run", "--landing", landed, *zones, "--first", "2024-01", "--last", "2024-01")[0] == 0
     assert run("reissue", "--reissued", f"{folder}/reissued_trips.parquet", *zones) == (0, january)
     assert run("merge", "--feed", f"{folder}/trip_feed.parquet", *zones) == (0, january)
-    assert run("strays", "--landed", landed, *zones)[1][0]["recovered_trips"] == 1
-    assert run("quarantine", "--landed", landed) == (0, {"rejected_rows": {"2024-01": 1, "2024-02": 1}})
+    assert run("strays", "--landing", landed, *zones)[1][0]["recovered_trips"] == 1
+    assert run("quarantine", "--landing", landed) == (0, {"rejected_rows": {"2024-01": 1, "2024-02": 1}})
     assert run("compact-silver", "--files-per-month", 1) == (0, january)
     assert run("rename-zones", "--zones", f"{folder}/zone_lookup.parquet")[1][0]["changed_rows"] == 3
     assert values_of(lake.silver.read(), "pickup_day", "pickup_zone") == [(11, None), (12, None), (13, None)]

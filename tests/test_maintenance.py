@@ -14,8 +14,10 @@ from farelake.months import Month
 from farelake.operators.summaries import BY_ZONE, DAILY, MONTHLY
 from farelake.plans.gold import publish_gold
 from farelake.plans.silver import scratch_silver
+from farelake.schema import RAW_TYPES
+from farelake.sources.landing import LandingFolder
 from farelake.sources.trip_data import TripData
-from tests.support import ZONES, assert_matches_sql, data_files, trip, values_of, write_tables
+from tests.support import ZONES, assert_matches_sql, data_files, land, trip, values_of, write_tables
 
 
 @pytest.fixture
@@ -77,7 +79,7 @@ def test_strays_are_recovered_once_and_alter_no_stored_trip(city):
     lake = scratch_silver(data)
     stored = data_files(lake.root)
 
-    accounts = [values_of(recover_strays(lake, data.table("landing_trips"), data.zones())) for _ in range(2)]
+    accounts = [values_of(recover_strays(lake, data.landing(), data.zones())) for _ in range(2)]
 
     assert accounts == [[(2024, 1, 3, 0, 1, 1)], [(2024, 1, 3, 0, 3, 0)]]
     trips = values_of(lake.silver.read(), "pickup_day", "tip_amount", "dropoff_zone")
@@ -87,13 +89,24 @@ def test_strays_are_recovered_once_and_alter_no_stored_trip(city):
 
 def test_quarantine_keeps_raw_values_and_is_replaced_by_a_rerun(lake, city):
     too_large = trip("2024-02-10", pickup_location_id=2**40)
-    quarantine_rejects(lake, city(landing_trips=[trip(seconds=0), too_large]).table("landing_trips"))
+    quarantine_rejects(lake, city(landing_trips=[trip(seconds=0), too_large]).landing())
 
-    quarantine_rejects(lake, city(landing_trips=[trip(), too_large]).table("landing_trips"))
+    quarantine_rejects(lake, city(landing_trips=[trip(), too_large]).landing())
 
     assert values_of(quarantine_table(lake).read(), "pulocationid", "reasons") == [(2**40, ["no_pickup_location"])]
 
 
+def test_strays_and_rejects_are_found_in_files_of_any_schema_and_month(spark, lake, zones, tmp_path):
+    as_text = {name: str(value) for name, value in trip("2024-01-11").items()}
+    land(tmp_path / "landing", "2024-01", [trip(), trip(seconds=0)])
+    land(tmp_path / "landing", "2024-02", [as_text], dict.fromkeys(map(str.upper, RAW_TYPES), "string"))
+    land(tmp_path / "landing", "2030-01", [trip("2024-01-11"), trip("2024-01-12")])
+    landing = LandingFolder(spark, str(tmp_path / "landing"))
+
+    assert quarantine_rejects(lake, landing) == {Month(2024, 1): 1, Month(2024, 2): 1}
+    assert values_of(recover_strays(lake, landing, zones), "stray_rows", "recovered_trips") == [(3, 2)]
+
+
 def test_zone_releases_can_be_merged_in_any_order_and_again(spark, lake, awkward_dir):
     lines = TripData(spark, awkward_dir).table("zone_csv_lines")
 
