@@ -11,6 +11,7 @@ from farelake.operators.zones import checked_zones
 from farelake.plans.bronze import new_batch_id, stamp_batch
 from farelake.plans.silver import as_silver, scratch_silver
 from farelake.schema import LINEAGE_TYPES, TRIP_KEY
+from farelake.session import widen_shuffles_for
 from farelake.sources.lake import Lake
 from farelake.sources.landing import with_origin
 from farelake.sources.monthly_table import MonthlyTable
@@ -46,6 +47,7 @@ def merge_feed(lake: Lake, feed: DataFrame, zones: DataFrame, period: Period = D
     table.recover()
     messages = valid_messages(feed, period)
     arriving = count_by_month(messages, month_of("pickup_datetime"))
+    widen_shuffles_for(lake.spark, table.stored_bytes(arriving))
     incoming = as_silver(latest_messages(messages), checked_zones(zones), "message_id", "received_at")
 
     # A key has at most two versions here, the stored one and the incoming one.

@@ -16,23 +16,27 @@ def with_running(
     order: str,
     bucket: str,
     descending: bool = False,
+    subtotals_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add `running`, the aggregate of `value` over a group's rows up to this one and its ties, and `overall`.
 
     A plain window would sort each group in a single task. Here a group is cut into buckets, which are sorted
     apart; each is preceded by one extra row that carries in the aggregate of the buckets before it.
 
-    `order` names a column without nulls, and `bucket` is SQL that never decreases as that column rises.
+    `order` names a column without nulls, and `bucket` is SQL that never decreases as that column rises. The
+    buckets' subtotals take a second pass over `rows`, unless `subtotals_from` offers cheaper rows that give the same.
     """
     aggregate = getattr(F, function)
     direction = F.desc_nulls_first if descending else F.asc_nulls_first
-    bucketed = rows.selectExpr("*", f"{bucket} AS _bucket", f"{value} AS _value")
+    with_bucket = ("*", f"{bucket} AS _bucket", f"{value} AS _value")
 
     across = Window.partitionBy(*keys).orderBy(direction("_bucket"))
     earlier = across.rowsBetween(Window.unboundedPreceding, -1)
     whole = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     carried_in = (
-        bucketed.groupBy(*keys, "_bucket")
+        (subtotals_from or rows)
+        .selectExpr(*with_bucket)
+        .groupBy(*keys, "_bucket")
         .agg(aggregate("_value").alias("_subtotal"))
         .select(
             *keys,
@@ -42,9 +46,10 @@ def with_running(
         )
     )
 
-    within = Window.partitionBy(*keys, "_bucket").orderBy(direction(order))
+    within = Window.partitionBy("_bucket", *keys).orderBy(direction(order))
     return (
-        bucketed.unionByName(carried_in, allowMissingColumns=True)
+        rows.selectExpr(*with_bucket)
+        .unionByName(carried_in, allowMissingColumns=True)
         .withColumns({"running": aggregate("_value").over(within), "overall": F.first("_overall").over(within)})
         .where(f"{order} IS NOT NULL")
         .drop("_bucket", "_value", "_overall")

@@ -16,6 +16,7 @@ from farelake.operators.zones import checked_zones, with_zone_names
 from farelake.plans.bronze import load_bronze, new_batch_id, to_bronze
 from farelake.plans.outcomes import NO_DATA, MonthOutcome, StageReport, Status, isolate_failures, unavailable
 from farelake.schema import LINEAGE_TYPES, PICKUP_MONTH_TYPES, RAW_TYPES, SILVER_TYPES, TRIP_DETAILS, in_utc
+from farelake.session import widen_shuffles_for
 from farelake.sources.lake import Lake
 from farelake.sources.landing import LandingTable
 from farelake.sources.monthly_table import ROW_POSITION, MonthlyTable
@@ -72,6 +73,7 @@ def build_silver(lake: Lake, zones: DataFrame, months: Iterable[Month] = DEFAULT
     """
     zones = checked_zones(zones)
     inventory = lake.bronze.inventory(months)
+    widen_shuffles_for(lake.spark, lake.bronze.stored_bytes(inventory.readable))
 
     def build(batch: Sequence[Month]) -> list[MonthOutcome]:
         records, usable, refused = conform_scans(scan_bronze(lake.bronze, inventory.groups_of(batch)))

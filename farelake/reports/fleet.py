@@ -7,10 +7,12 @@ every pickup outside them.
 
 Finding the cheapest marking is a sweep through the day. Within a slot no longer than the waiting time it never pays
 to open two stretches, so each slot shrinks to a few numbers, all slots in parallel. What is left of a location's day
-is at most one entry per second, however busy it is.
+is at most three slots per second, however busy it is.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelake.catalog import query
@@ -20,6 +22,13 @@ from farelake.sources.trip_data import TripData
 
 PLACE = ("location", "pickup_date")
 
+# A slot has its turn in the sweep, its events, and the least extra cost of opening a stretch in it, closing one, or
+# both. Turns count half instants, because a vehicle gives up just after the last instant at which it could be hired.
+EMPTY_SLOT = {
+    "turn": "2 * instant",
+    **dict.fromkeys(("pickups", "arrivals", "give_ups", "opening", "closing", "both"), "0L"),
+}
+
 # The sweep keeps the cheapest cover so far that ends outside a stretch and inside one, and the vehicles waiting.
 START_OF_DAY = record(outside="0L", inside="0L", waiting="0L")
 AFTER_SLOT = record(
@@ -31,54 +40,69 @@ AFTER_SLOT = record(
 
 def fewest_runs(trips: DataFrame, max_wait_minutes: int = 15) -> DataFrame:
     """Per pickup date: its trips, and the fewest runs that cover them if vehicles wait where they drop off."""
-    gone_after = max_wait_minutes * MICROS_PER_MINUTE + 1
-    slots = _to_slots(_to_instants(trips, gone_after), width=min(gone_after, MICROS_PER_SECOND))
-    entry = "struct(slot, pickups, arrivals, give_ups, opening, closing, both)"
+    wait, ends = max_wait_minutes * MICROS_PER_MINUTE, _trip_ends(trips)
+    on_the_second = F.pmod("instant", MICROS_PER_SECOND) == 0
+    slots = _instant_slots(ends.where(on_the_second), wait).unionByName(_merged_slots(ends.where(~on_the_second), wait))
     return (
         slots.groupBy(*PLACE)
-        .agg(*named(pickups="sum(pickups)", day=f"sort_array(collect_list({entry}))"))
+        .agg(F.sum("pickups").alias("pickups"), F.sort_array(F.collect_list(F.struct(*EMPTY_SLOT))).alias("day"))
         .withColumn("matched", F.expr(f"aggregate(day, {START_OF_DAY}, (cover, slot) -> {AFTER_SLOT}).outside"))
         .groupBy("pickup_date")
         .agg(*named(trips="sum(pickups)", min_runs="sum(pickups - matched)"))
     )
 
 
-def _to_instants(trips: DataFrame, gone_after: int) -> DataFrame:
-    """Per place and instant of the day: the pickups, the vehicles that arrive, and those that give up waiting."""
-    pickup, dropoff = "unix_micros(pickup_datetime)", "unix_micros(dropoff_datetime)"
-    events = {
-        "pickups": {"location": "pickup_location_id", "instant": pickup},
-        "arrivals": {"location": "dropoff_location_id", "instant": dropoff},
-        "give_ups": {"location": "dropoff_location_id", "instant": f"{dropoff} + {gone_after}"},
-    }
-    kinds = one_row_each({**event, "kind": str(kind)} for kind, event in enumerate(events.values()))
+def _trip_ends(trips: DataFrame) -> DataFrame:
+    """The pickups, and the arrivals that come before the day is over."""
+    ends = [
+        {"location": "pickup_location_id", "instant": "unix_micros(pickup_datetime)", "pickups": "1"},
+        {"location": "dropoff_location_id", "instant": "unix_micros(dropoff_datetime)", "pickups": "0"},
+    ]
     return (
-        trips.select("pickup_date", kinds)
+        trips.select("pickup_date", one_row_each(ends))
         .where(f"instant < (unix_date(pickup_date) + 1) * {MICROS_PER_DAY}")
-        .groupBy("instant", *PLACE)
-        .agg(*named(**{name: f"count_if(kind = {kind})" for kind, name in enumerate(events)}))
+        .withColumn("arrivals", 1 - F.col("pickups"))
     )
 
 
-def _to_slots(instants: DataFrame, width: int) -> DataFrame:
-    """Per place and slot: its events, and the least extra cost of opening a stretch in it, closing one, or both."""
-    in_time = Window.partitionBy("slot", *PLACE).orderBy("instant").rowsBetween(Window.unboundedPreceding, 0)
-    costs = {
-        "opening": F.sum(F.expr("pickups - give_ups")).over(in_time) - F.col("pickups"),
-        "closing": F.sum(F.expr("arrivals - pickups")).over(in_time),
-    }
+def _instant_slots(ends: DataFrame, wait: int) -> DataFrame:
+    """A slot for each instant and one for its vehicles giving up. Most times are whole seconds and need no more."""
+    surplus = "arrivals - pickups"
+    slots = [
+        EMPTY_SLOT | {"pickups": "pickups", "arrivals": "arrivals", "closing": surplus, "both": surplus},
+        EMPTY_SLOT | {"turn": f"2 * (instant + {wait}) + 1", "give_ups": "arrivals"},
+    ]
+    instants = ends.groupBy("instant", *PLACE).agg(*_each(F.sum, "pickups", "arrivals"))
+    return instants.select(*PLACE, one_row_each(slots)).where("pickups + arrivals + give_ups > 0")
+
+
+def _merged_slots(ends: DataFrame, wait: int) -> DataFrame:
+    """One slot for all the instants within a second."""
+    events = [
+        {"instant": "instant", "pickups": "pickups", "arrivals": "arrivals", "give_ups": "0"},
+        {"instant": f"instant + {wait}", "pickups": "0", "arrivals": "0", "give_ups": "arrivals"},
+    ]
+    counts = _each(F.sum, "pickups", "arrivals", "give_ups")
+    so_far = Window.partitionBy("slot", *PLACE).orderBy("instant").rowsBetween(Window.unboundedPreceding, 0)
+    passed_over = F.expr("pickups - give_ups")
     return (
-        instants.withColumn("slot", F.expr(floor_div("instant", width)))
-        .withColumns(costs)
-        .withColumn("both", F.min("opening").over(in_time) + F.col("closing"))
+        ends.select(*PLACE, one_row_each(events))
+        .groupBy("instant", *PLACE)
+        .agg(*counts)
+        .select("*", *named(turn=EMPTY_SLOT["turn"], slot=floor_div("instant", MICROS_PER_SECOND if wait else 1)))
+        .withColumn("opening", F.sum(passed_over).over(so_far) - passed_over)
+        .withColumn("closing", F.sum(F.expr("arrivals - pickups")).over(so_far))
+        .withColumn("both", F.min("opening").over(so_far) + F.col("closing"))
         .groupBy("slot", *PLACE)
-        .agg(
-            *(F.sum(name).alias(name) for name in ("pickups", "arrivals", "give_ups")),
-            *(F.min(name).alias(name) for name in ("opening", "closing", "both")),
-        )
+        .agg(*counts, *_each(F.min, "turn", "opening", "closing", "both"))
+        .drop("slot")
     )
 
 
+def _each(aggregate: Callable[[str], Column], *names: str) -> list[Column]:
+    return [aggregate(name).alias(name) for name in names]
+
+
 @query
 def minimum_fleet_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the fewest vehicle runs that could serve each day's trips, with waits of up to a quarter of an hour."""

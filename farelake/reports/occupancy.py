@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from farelake.catalog import query
 from farelake.functions.columns import named, one_row_each
-from farelake.functions.times import MICROS_PER_DAY, MICROS_PER_MINUTE, SECONDS_PER_DAY, SECONDS_PER_HOUR, floor_div
+from farelake.functions.times import (
+    MICROS_PER_DAY,
+    MICROS_PER_MINUTE,
+    SECONDS_PER_DAY,
+    SECONDS_PER_HOUR,
+    floor_div,
+    hour_of,
+)
 from farelake.operators.running import with_running
 from farelake.sources.trip_data import TripData
 
@@ -29,7 +36,7 @@ def daily_peaks(trips: DataFrame) -> DataFrame:
         .withColumn("midnight", F.col("day") * MICROS_PER_DAY)
         .select("midnight", one_row_each(events))
         .where(f"instant < midnight + {MICROS_PER_DAY}")
-        .groupBy("midnight", "instant")
+        .groupBy("instant", "midnight")
         .agg(*named(change="sum(change)", carried="count_if(carried)"))
         .selectExpr("*", "change AS high", f"{floor_div('instant', MICROS_PER_MINUTE)} AS minute")
     )
@@ -89,17 +96,21 @@ def waits_for_next_fare(trips: DataFrame) -> DataFrame:
         {"location": "pickup_location_id", "second": "unix_seconds(pickup_datetime)", "is_pickup": "true"},
         {"location": "dropoff_location_id", "second": "unix_seconds(dropoff_datetime)", "is_pickup": "false"},
     ]
-    timeline = (
-        trips.select(one_row_each(ends))
-        .groupBy("location", "second")
-        .agg(*named(arrivals="count_if(NOT is_pickup)", pickup="min(IF(is_pickup, second, NULL))"))
+    events = trips.select(one_row_each(ends)).withColumn("pickup", F.expr("IF(is_pickup, second, NULL)"))
+    timeline = with_running(
+        events.groupBy("second", "location").agg(*named(arrivals="count_if(NOT is_pickup)", pickup="min(pickup)")),
+        "min",
+        "pickup",
+        keys=["location"],
+        order="second",
+        bucket=floor_div("second", SECONDS_PER_DAY),
+        descending=True,
+        subtotals_from=events,
     )
-    day = floor_div("second", SECONDS_PER_DAY)
     return (
-        with_running(timeline, "min", "pickup", keys=["location"], order="second", bucket=day, descending=True)
-        .where("arrivals > 0")
+        timeline.where("arrivals > 0")
         .withColumn("wait", F.expr("running - second"))
-        .groupBy(*named(dropoff_location_id="location", dropoff_hour="hour(timestamp_seconds(second))"))
+        .groupBy(*named(dropoff_location_id="location", dropoff_hour=hour_of("timestamp_seconds(second)")))
         .agg(
             *named(
                 dropoffs="sum(arrivals)",

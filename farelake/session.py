@@ -20,6 +20,11 @@ Result = TypeVar("Result")
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 8
 
+SHUFFLE_WIDTH_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+# This much Parquet is under a million trips, which a task can aggregate or sort without spilling.
+STORED_BYTES_PER_PARTITION = 16 * 1024 * 1024
+MAX_SHUFFLE_WIDTH = 100_000
+
 SESSION_SETTINGS = {
     # Trip times carry no zone and mean UTC.
     "spark.sql.session.timeZone": "UTC",
@@ -41,6 +46,16 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def widen_shuffles_for(spark: SparkSession, stored_bytes: int) -> None:
+    """Let shuffles start with enough partitions for an input of this size, if the session's are too few.
+
+    Adaptive execution merges them again wherever a shuffle turns out to be small.
+    """
+    needed = min(stored_bytes // STORED_BYTES_PER_PARTITION, MAX_SHUFFLE_WIDTH)
+    if needed > int(spark.conf.get(SHUFFLE_WIDTH_SETTING, None) or spark.conf.get("spark.sql.shuffle.partitions")):
+        spark.conf.set(SHUFFLE_WIDTH_SETTING, needed)
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path that nothing has used yet, inside the folder that all executors share."""
     context = spark.sparkContext

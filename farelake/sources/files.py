@@ -26,6 +26,11 @@ class Files:
         system, located = self._locate(path)
         return system.exists(located) and system.getFileStatus(located).isFile()
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of everything in a folder."""
+        system, located = self._locate(path)
+        return system.getContentSummary(located).getLength()
+
     def glob(self, pattern: str) -> list[str]:
         """The matching paths in order. They leave the JVM as one text, since a call per path would be slow."""
         system, located = self._locate(pattern)

@@ -74,6 +74,9 @@ class MonthlyTable:
         """The months that were written, including those stored empty."""
         return find_month_folders(self.files, self.path, self.month_columns)
 
+    def stored_bytes(self, months: Collection[Month]) -> int:
+        return sum(self.files.size(folder.path) for month, folder in self.stored_months().items() if month in months)
+
     def inventory(self, months: Iterable[Month]) -> Inventory:
         return take_inventory(self.files, self.stored_months(), months)
 

@@ -8,7 +8,8 @@ from farelake.months import DEFAULT_PERIOD, LANDING_MONTH, Period, falls_in, in_
 from farelake.operators.cleaning import clean, details_deciding, one_per_trip
 from farelake.operators.conform import conform, with_calendar
 from farelake.schema import FEED_TYPES, LANDING_TYPES, REISSUE_TYPES, ddl, in_utc
-from farelake.session import configure
+from farelake.session import configure, widen_shuffles_for
+from farelake.sources.files import Files
 from farelake.sources.landing import LandingTable
 from farelake.sources.zone_lists import read_zone_table
 
@@ -42,11 +43,11 @@ class TripData:
 
     def table(self, name: str) -> DataFrame:
         """A table with the types that its files have."""
-        return self.spark.read.schema(ddl(SOURCE_TYPES[name])).parquet(self.path(name))
+        return self._scan(name, SOURCE_TYPES[name])
 
     def table_in_utc(self, name: str) -> DataFrame:
         """A table with its times read as UTC, for jobs that don't store the raw values."""
-        return self.spark.read.schema(ddl(in_utc(SOURCE_TYPES[name]))).parquet(self.path(name))
+        return self._scan(name, in_utc(SOURCE_TYPES[name]))
 
     def landing(self) -> LandingTable:
         """The landed rows as the bronze stage reads them: with whatever columns the files have."""
@@ -75,3 +76,8 @@ class TripData:
     def trips(self, *details: str) -> DataFrame:
         """Silver's trips without zone names: the key, the calendar columns and any `details` asked for."""
         return with_calendar(one_per_trip(self.clean_records(), details_deciding(*details)))
+
+    def _scan(self, name: str, types: Mapping[str, str]) -> DataFrame:
+        rows = self.spark.read.schema(ddl(types)).parquet(self.path(name))
+        widen_shuffles_for(self.spark, Files(self.spark).size(self.path(name)))
+        return rows

@@ -23,6 +23,7 @@ from farelake.network.flow_rank import rank_by_flow
 from farelake.network.paths import fastest_paths, observed_legs
 from farelake.operators.zones import checked_zones
 from farelake.reports import demand, estimates, fares, fleet, occupancy, pooling, revenue, routes
+from farelake.session import widen_shuffles_for
 from farelake.sources.lake import Lake
 
 
@@ -74,4 +75,5 @@ STORED_REPORTS: dict[str, Callable[[Inputs], DataFrame]] = {
 
 def stored_report(name: str, lake: Lake, zones: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """The report `name` over the silver trips of `period`."""
+    widen_shuffles_for(lake.spark, lake.silver.stored_bytes(list(period)))
     return STORED_REPORTS[name](Inputs(lake.silver.read(period), checked_zones(zones), period))
