@@ -3,5 +3,5 @@ SELECT landing_year, landing_month, vendor_id, count(*) AS landed_rows,
        count(DISTINCT trip_key) FILTER (in_month AND is_clean) AS usable_trips,
        landed_rows - misplaced_rows - invalid_rows - usable_trips AS duplicate_rows,
        usable_trips / landed_rows AS usable_share
-FROM landed WHERE landing_year BETWEEN 2023 AND 2025
+FROM landed WHERE is_expected
 GROUP BY landing_year, landing_month, vendor_id

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelake.catalog import query
-from farelake.functions.columns import named
-from farelake.functions.times import seconds_between
+from farelake.functions.columns import named, one_row_each, text
+from farelake.functions.times import PICKUP_DATE, seconds_between
 from farelake.months import DEFAULT_PERIOD, LANDING_MONTH, PICKUP_MONTH, Period, falls_in, month_serial
 from farelake.operators.cleaning import IS_CLEAN, SORTABLE_KEY, clean
 from farelake.operators.conform import with_calendar
@@ -15,6 +15,13 @@ from farelake.sources.trip_data import TripData
 
 DELAY_PERCENTS = (50, 90, 99)
 
+# The values that have a meaning in each coded column.
+DOCUMENTED_CODES = {
+    "rate_code_id": ("1", "2", "3", "5", "99"),
+    "payment_type": ("0", "1", "2", "3", "4"),
+    "store_and_forward_flag": ("N", "Y"),
+}
+
 
 def score_vendors(records: DataFrame) -> DataFrame:
     """Per landing month and vendor: its conformed records, split into misplaced, invalid, repeated and usable ones."""
@@ -37,6 +44,24 @@ def score_vendors(records: DataFrame) -> DataFrame:
     )
 
 
+def find_undocumented_codes(records: DataFrame) -> DataFrame:
+    """Per vendor, coded column and value outside DOCUMENTED_CODES: the records that use it, and when."""
+    cells = one_row_each(
+        {
+            "column_name": text(name),
+            "code": f"string({name})",
+            "documented": f"string({name}) IN ({', '.join(map(text, codes))})",
+        }
+        for name, codes in DOCUMENTED_CODES.items()
+    )
+    return (
+        records.select("vendor_id", "pickup_datetime", cells)
+        .where("NOT documented")
+        .groupBy("vendor_id", "column_name", "code")
+        .agg(*named(row_count="count(*)", first_date=f"min({PICKUP_DATE})", last_date=f"max({PICKUP_DATE})"))
+    )
+
+
 def completeness_by_lag(records: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Per pickup month: the clean trips that first landed so many months later, and the share known by then.
 
@@ -76,6 +101,12 @@ def vendor_data_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_vendors(TripData(spark, data_dir).expected_records())
 
 
+@query
+def undocumented_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the rate codes, payment types and flags in bronze that have no known meaning; cleaning lets them pass."""
+    return find_undocumented_codes(TripData(spark, data_dir).bronze_records())
+
+
 @query
 def month_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many months it takes until all trips of a pickup month have landed."""

@@ -13,6 +13,7 @@ from inspect import getdoc
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farelake.audits.agreement import compare_gold_with_silver
 from farelake.catalog import all_queries
 from farelake.maintenance.catch_up import catch_up
 from farelake.maintenance.compaction import compact
@@ -173,6 +174,12 @@ def compact_silver(lake: Lake, _args: Namespace) -> None:
     _show_months(compact(lake.silver))
 
 
+def audit_gold(lake: Lake, args: Namespace) -> None:
+    """List the gold months that differ from what silver holds now."""
+    months = compare_gold_with_silver(lake, _period(args)).where("stale_rows + missing_rows + surplus_rows > 0")
+    _show([month.asDict() for month in sorted(months.collect())])
+
+
 def stream(lake: Lake, args: Namespace) -> None:
     """Run one of the streams; it resumes where it left off."""
     start, types = STREAMS[args.stream]
@@ -212,6 +219,7 @@ LAKE_COMMANDS: dict[LakeCommand, tuple[str, ...]] = {
     quarantine: ("--landing", *PERIOD_OPTIONS),
     rename_zones: ("--zones",),
     compact_silver: (),
+    audit_gold: PERIOD_OPTIONS,
     stream: ("stream", *STREAM_OPTIONS, *PERIOD_OPTIONS),
     stream_silver: ("--zones", *STREAM_OPTIONS, *PERIOD_OPTIONS),
     stream_refunds: STREAM_OPTIONS,

@@ -10,4 +10,4 @@ SELECT landing_year, landing_month, unnest(trip_key),
            if(seconds > 86400, 'too_long', NULL),
            if(pickup_location_id IS NULL, 'no_pickup_location', NULL),
            if(dropoff_location_id IS NULL, 'no_dropoff_location', NULL)] IF reason IS NOT NULL] AS reasons
-FROM landed WHERE landing_year BETWEEN 2023 AND 2025 AND NOT (in_month AND is_clean)
+FROM landed WHERE is_expected AND NOT (in_month AND is_clean)

@@ -9,5 +9,5 @@ FROM (
                min(trip_distance) <= 0, min(fare_amount) < 0, min(total_amount) < 0,
                min(seconds) <= 0, max(seconds) > 86400, max(pickup_date) > DATE '2026-06-01',
                bool_or(pickup_datetime IS NOT NULL AND NOT in_month)] IF broken]) AS failed
-    FROM landed WHERE landing_year BETWEEN 2023 AND 2025 GROUP BY landing_year, landing_month
+    FROM landed WHERE is_expected GROUP BY landing_year, landing_month
 )

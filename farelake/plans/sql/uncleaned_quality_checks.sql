@@ -18,5 +18,5 @@ FROM (
            count(*) FILTER (seconds > 86400) AS duration_reasonable,
            count(*) FILTER (pickup_date > DATE '2026-06-01') AS no_future_pickup_dates,
            count(pickup_datetime) FILTER (NOT in_month) AS expected_year_month
-    FROM landed WHERE landing_year BETWEEN 2023 AND 2025 GROUP BY landing_year, landing_month
+    FROM landed WHERE is_expected GROUP BY landing_year, landing_month
 ) UNPIVOT (failed_count FOR rule_name IN (COLUMNS(* EXCLUDE (year, month, row_count))))

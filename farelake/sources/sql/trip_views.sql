@@ -28,6 +28,7 @@ judged AS NOT MATERIALIZED (
            dropoff_second - pickup_second AS seconds,
            round(seconds / 60, 2) AS trip_duration_minutes,
            try_cast(total_amount AS decimal(30, 6)) AS exact_total,
+           landing_year BETWEEN 2023 AND 2025 AND landing_month BETWEEN 1 AND 12 AS is_expected,
            coalesce(pickup_year BETWEEN 2023 AND 2025, false) AS in_period,
            coalesce(pickup_year = landing_year AND pickup_month = landing_month, false) AS in_month,
            coalesce(trip_distance > 0 AND fare_amount >= 0 AND total_amount >= 0 AND seconds BETWEEN 1 AND 86400

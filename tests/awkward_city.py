@@ -82,7 +82,7 @@ def awkward_tables(seed=7):
     landing += [trip("2023-05-31", landing_month=6), trip("2023-08-09", trip_distance=0.0)]
     files, rows = _drifted(chance)
     return {
-        "landing_trips": landing,
+        "landing_trips": [*landing, trip(landing_month=13)],
         "reissued_trips": _reissues(chance, landing),
         "trip_feed": _feed(chance, landing),
         "zone_lookup": ZONE_LOOKUP,

@@ -2,10 +2,12 @@
 
 import json
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
-from farelake.cli import main
+from farelake.catalog import all_queries
+from farelake.cli import LAKE_COMMANDS, main
 from farelake.operators.summaries import MONTHLY
 from farelake.schema import FEED_TYPES
 from farelake.streaming.monitor import monitor_table
@@ -64,6 +66,8 @@ def test_a_full_run_followed_by_every_maintenance_command(run, lake, zone_csv, t
     assert run("compact-silver", "--files-per-month", 1) == (0, january)
     assert run("rename-zones", "--zones", f"{folder}/zone_lookup.parquet")[1][0]["changed_rows"] == 3
     assert values_of(lake.silver.read(), "pickup_day", "pickup_zone") == [(11, None), (12, None), (13, None)]
+    differences = [(line["stale_rows"], line["missing_rows"], line["surplus_rows"]) for line in run("audit-gold")[1]]
+    assert differences == [(0, 2, 0), (1, 0, 0), (0, 1, 1)]
 
 
 def test_a_failing_run_ends_with_status_one(run, zone_csv, tmp_path):
@@ -100,3 +104,11 @@ def test_streams_run_until_the_files_are_worked_off(run, lake, zone_csv, tmp_pat
     assert values_of(monitor_table(lake).read(), "messages", "invalid_messages") == [(2, 1)]
     assert values_of(lake.silver.read(), "pickup_zone") == ["Quay, East"]
     assert values_of(refund_table(lake).read(), "refund_message_id", "charge_message_id") == [(2, 1)]
+
+
+def test_the_documentation_names_every_command_and_query():
+    root = Path(__file__).parents[1]
+    readme, catalogue = (root / "README.md").read_text(), (root / "docs" / "queries.md").read_text()
+
+    assert [command for command in LAKE_COMMANDS if f"`{command.__name__.replace('_', '-')}" not in readme] == []
+    assert [name for name in all_queries() if f"`{name}`" not in catalogue] == []
