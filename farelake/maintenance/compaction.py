@@ -8,14 +8,16 @@ from farelake.session import local_frame
 from farelake.sources.monthly_table import MonthlyTable
 
 
-def compact(table: MonthlyTable) -> list[Month]:
-    """Rewrite each month that has more files than the table's layout allows, and return those months.
+def compact(table: MonthlyTable, spare_files: int = 0) -> list[Month]:
+    """Rewrite each month that has more files than the table's layout and `spare_files` allow; return those months.
 
     No row or value changes. A stop loses nothing: the next job on the table completes the rewrite.
     """
     table.recover()
-    file_counts = {month: content.file_count for month, content in table.stored_months().items()}
+    file_counts = {month: content.file_count - spare_files for month, content in table.stored_months().items()}
     crowded = [month for month, count in file_counts.items() if count > table.layout.files_per_month]
+    if not crowded:
+        return []
     sizes = dict.fromkeys(crowded, 0) | table.row_counts(crowded)
     fragmented = {month: rows for month, rows in sizes.items() if file_counts[month] > table.layout.files_for(rows)}
     table.rewrite(table.read_for_rewrite(fragmented), fragmented)

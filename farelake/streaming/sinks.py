@@ -3,12 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelake.maintenance.compaction import compact
 from farelake.months import count_by_month, month_of
 from farelake.operators.joins import join_null_safe, narrowed_to
 from farelake.sources.monthly_table import MonthlyTable
 from farelake.streaming.runner import cached
 from farelake.streaming.spans import TimeSpan
 
+# Each batch adds files to the months that it touches. A month is compacted once it has this many too many.
+SPARE_FILES = 200
+
 
 def shaped_for(table: MonthlyTable, rows: DataFrame, moment: str) -> DataFrame:
     """The table's columns of `rows`, with the partition columns taken from the time `moment`."""
@@ -23,6 +27,7 @@ def insert_new(table: MonthlyTable, rows: DataFrame, moment: str, span: TimeSpan
     table.recover()
     stored = narrowed_to(span.read(table, moment), rows, table.key, span.rows)
     table.append(join_null_safe(shaped_for(table, rows, moment), stored, table.key, "left_anti"), span.sizes)
+    compact(table, SPARE_FILES)
 
 
 def upsert(table: MonthlyTable, rows: DataFrame, moment: str, obsolete: DataFrame | None = None) -> None:
@@ -44,3 +49,4 @@ def upsert(table: MonthlyTable, rows: DataFrame, moment: str, obsolete: DataFram
         table.append(fresh, {month: size for month, size in arriving.items() if month not in changing})
         merged_sizes = {month: size + arriving.get(month, 0) for month, size in changing.items()}
         table.rewrite(kept.unionByName(fresh), merged_sizes)
+    compact(table, SPARE_FILES)

@@ -15,6 +15,7 @@ from farelake.plans.bronze import bronze_ingestion
 from farelake.plans.silver import build_silver, silver_transformation
 from farelake.schema import FEED_TYPES, LANDING_TYPES, LINEAGE_TYPES, REISSUE_TYPES, TRIP_KEY
 from farelake.sources.trip_data import TripData
+from farelake.streaming import sinks
 from farelake.streaming.bronze import delivered_bronze, start_bronze_stream, start_replacement_stream
 from farelake.streaming.monitor import monitor_table, start_monitor_stream, stream_quality_monitor
 from farelake.streaming.refunds import refund_table, start_refund_stream, stream_refund_matching
@@ -165,6 +166,16 @@ def test_a_month_holds_its_newest_usable_delivery_whole(lake, deliver):
     assert values_of(delivered_bronze(lake).read(), "delivered_at") == [datetime(2024, 6, 3)] * 3
 
 
+def test_a_stream_compacts_the_files_that_its_batches_leave(lake, deliver, zones, monkeypatch):
+    monkeypatch.setattr(sinks, "SPARE_FILES", 0)
+    pieces = [[trip(seconds=60 + number, message_id=number, received_at=datetime(2024, 2, 1))] for number in range(6)]
+
+    deliver(pieces, FEED_TYPES, lambda feed: start_silver_stream(lake, feed, zones))
+
+    assert values_of(merged_silver(lake).read(), "message_id") == list(range(6))
+    assert len(data_files(lake.silver.path)) == 2
+
+
 def test_a_running_stream_takes_one_file_per_batch(spark, lake, tmp_path):
     for number in range(3):
         message = trip(message_id=number, received_at=datetime(2024, 1, 10, 9))
