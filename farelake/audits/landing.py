@@ -120,6 +120,7 @@ def schema_changes(files: DataFrame, rows: DataFrame) -> DataFrame:
     )
     return (
         files.select("file_id", F.posexplode("file_columns").alias("position", "entry"))
+        .where("entry.column_name IS NOT NULL")
         .join(filled, ["file_id", "position"], "left")
         .join(sides, "file_id")
         .groupBy(*LANDING_MONTH, F.lower("entry.column_name").alias("column_name"))

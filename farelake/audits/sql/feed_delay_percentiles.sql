@@ -1,5 +1,5 @@
 WITH first_messages AS (
-    SELECT vendor_id, trip_key, min(floor(epoch(received_at))::bigint - dropoff_second) AS delay
+    SELECT vendor_id, trip_key, min(epoch(date_trunc('second', received_at))::bigint - dropoff_second) AS delay
     FROM messages WHERE in_period AND is_clean GROUP BY ALL
 ),
 vendors AS (SELECT vendor_id, count(*) AS trips, list(delay ORDER BY delay) AS delays FROM first_messages GROUP BY ALL)

@@ -23,8 +23,8 @@ judged AS NOT MATERIALIZED (
            pickup_datetime::date AS pickup_date,
            year(pickup_datetime)::int AS pickup_year,
            month(pickup_datetime)::int AS pickup_month,
-           floor(epoch(pickup_datetime))::bigint AS pickup_second,
-           floor(epoch(dropoff_datetime))::bigint AS dropoff_second,
+           epoch(date_trunc('second', pickup_datetime))::bigint AS pickup_second,
+           epoch(date_trunc('second', dropoff_datetime))::bigint AS dropoff_second,
            dropoff_second - pickup_second AS seconds,
            round(seconds / 60, 2) AS trip_duration_minutes,
            try_cast(total_amount AS decimal(30, 6)) AS exact_total,
