@@ -4,7 +4,7 @@ Beyond", 2014), which need a number of passes that grows with the logarithm of a
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.session import materialize
+from farelake.session import materialize, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -14,7 +14,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     links = materialize(edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct())
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        earlier, links = links, materialize(_small_star(_large_star(links)))
+        release(earlier)
     return links
 
 

@@ -2,9 +2,11 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -13,11 +15,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from farelake.months import PICKUP_MONTH, Month, MonthColumns
+from farelake.sources.files import Files
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 MAX_CONCURRENT_JOBS = 8
 
 SHUFFLE_WIDTH_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
@@ -38,6 +42,9 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.useIdInClassName": "false",
 }
 
+# The folders that `materialize` has made, by the DataFrame that reads each.
+_step_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings that the library relies on to a session made elsewhere."""
@@ -76,7 +83,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, "step")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    step = spark.read.schema(rows.schema).parquet(path)
+    _step_folders[step] = path
+    return step
+
+
+def release(*steps: DataFrame) -> None:
+    """Delete results of `materialize` that nothing will read again. Any other DataFrame is left alone."""
+    for step in steps:
+        if folder := _step_folders.pop(step, None):
+            Files(step.sparkSession).discard(folder)
+
+
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, each action frees its shuffle files as it ends instead of at some later garbage collection."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

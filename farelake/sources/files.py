@@ -22,6 +22,11 @@ class Files:
         system, located = self._locate(path)
         return system.exists(located)
 
+    def uri(self, path: str) -> str:
+        """The path with its scheme, for readers that don't know the session's default file system."""
+        system, located = self._locate(path)
+        return system.makeQualified(located).toUri().toASCIIString()
+
     def is_file(self, path: str) -> bool:
         system, located = self._locate(path)
         return system.exists(located) and system.getFileStatus(located).isFile()
@@ -81,9 +86,13 @@ class Files:
         folder = f"{parent}/{uuid.uuid4().hex}"
         manifest = f"{folder}.json"
         yield folder, manifest
-        for made_here in (manifest, folder):
-            system, located = self._locate(made_here)
-            system.delete(located, True)
+        self.discard(manifest)
+        self.discard(folder)
+
+    def discard(self, made_here: str) -> None:
+        """Delete a file or folder that this run has made under a name of its own."""
+        system, located = self._locate(made_here)
+        system.delete(located, True)
 
     def _locate(self, path: str):
         located = self._path(path)
