@@ -63,7 +63,8 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame, family: SeedFamily
     Columns: the document's `key`, `item_id`, `first_word` and `end_word` (from 0, exclusive) around the verified
     windows, `overlap_words` inside them, and the fewest `substitutions` in any of them.
     """
-    item_seeds = _seeds(benchmark.select(F.col("item_id").alias("key"), "text"), family)
+    items = benchmark.select(F.col("item_id").alias("key"), "text")
+    item_seeds = _seeds(items, family).where(F.col("n_words") >= family.min_words)
     candidates = _probably_among(_seeds(documents.select(row_key(documents).alias("key"), "text"), family), item_seeds)
     around = F.slice("stretch", F.col("offset") + 1, 2 * family.window - 1)
     hits = candidates.select("seed", "key", "word", around.alias("around")).join(
