@@ -1,27 +1,20 @@
 """Service areas: groups of zones that keep most trips inside them, found by raising modularity.
 
 A grouping is final when neither moving one zone nor merging two groups raises its modularity, as in Blondel et al.,
-"Fast unfolding of communities in large networks" (2008). The boroughs are always among the starting points, so the
-result is never worse than they are.
+"Fast unfolding of communities in large networks" (2008). Two searches share each pass: one starts from single zones,
+and so can split a borough; the other from the boroughs, so that the result is never worse than they are.
 """
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelake.catalog import query
 from farelake.functions.columns import named, one_row_each
-from farelake.network.graphs import replicated
 from farelake.operators.joins import join_null_safe
 from farelake.schema import ROUTE
-from farelake.session import materialize
+from farelake.session import materialize, release
 from farelake.sources.trip_data import TripData
 
-COMMUNITY_SCHEMA = "location_id int, trip_ends bigint, community_id int, modularity double"
-
-# Inside a task the graph is a dense matrix: 32 MB at this size.
-MAX_ZONES_IN_TASK = 2_000
 MIN_GAIN = 1e-9
 
 
@@ -38,117 +31,98 @@ def zone_ties(trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def find_communities(ties: DataFrame, starts: int = 4, max_zones_in_task: int = MAX_ZONES_IN_TASK) -> DataFrame:
+def find_communities(ties: DataFrame) -> DataFrame:
     """Each zone's trip ends and community, named by its lowest location id, and the modularity of the whole."""
     ties = materialize(ties)
-    zones, all_ends = ties.selectExpr("count(DISTINCT location_id)", "sum(trips)").first()
-    return _search_in_tasks(ties, starts) if zones <= max_zones_in_task else _search_with_joins(ties, all_ends)
-
-
-def _search_in_tasks(ties: DataFrame, starts: int) -> DataFrame:
-    """One task improves on the boroughs, the others on single zones in different orders; the best result wins."""
-
-    def search(copy: tuple[pa.Scalar, ...], edges: pa.Table) -> pa.Table:
-        start = copy[0].as_py()
-        locations, first_edge, near = np.unique(edges["location_id"].to_numpy(), return_index=True, return_inverse=True)
-        size = len(locations)
-        trips = np.zeros((size, size))
-        trips[near, np.searchsorted(locations, edges["neighbour"].to_numpy())] = edges["trips"].to_numpy()
-        ends = trips.sum(axis=1)
-        # What each ordered pair of zones adds to the modularity by being in the same group.
-        worth = (trips - np.outer(ends, ends) / ends.sum()) / ends.sum()
-        between = worth - np.diag(np.diag(worth))
-        boroughs = edges["borough"].take(first_edge).combine_chunks().dictionary_encode(null_encoding="encode")
-        group = np.array(boroughs.indices) if start == 0 else np.arange(size)
-        order = np.random.default_rng(start).permutation(size)
-
-        def move_zones() -> bool:
-            moved = False
-            for zone in order:
-                pull = np.bincount(group, between[zone], size)
-                if pull.max() - pull[group[zone]] > MIN_GAIN:
-                    group[zone], moved = pull.argmax(), True
-            return moved
-
-        def merge_groups() -> bool:
-            pull = np.bincount((group[:, None] * size + group).ravel(), between.ravel(), size * size)
-            pull[:: size + 1] = 0
-            kept, absorbed = divmod(pull.argmax(), size)
-            if worthwhile := pull.max() > MIN_GAIN:
-                group[group == absorbed] = kept
-            return worthwhile
-
-        while move_zones() or merge_groups():
-            pass
-        together = group[:, None] == group
-        return pa.table(
-            {
-                "location_id": locations,
-                "trip_ends": ends.astype(np.int64),
-                "community_id": locations[together.argmax(axis=1)],
-                "modularity": np.full(size, worth[together].sum()),
-                "start": pa.repeat(copy[0], size),
-            }
-        )
-
-    results = replicated(ties, starts).groupBy("copy").applyInArrow(search, f"{COMMUNITY_SCHEMA}, start int")
-    best = results.groupBy("location_id", "trip_ends").agg(*named(best="max(struct(modularity, start, community_id))"))
-    return best.select("location_id", "trip_ends", "best.community_id", "best.modularity")
-
-
-def _search_with_joins(ties: DataFrame, all_ends: int) -> DataFrame:
-    """Improve on the boroughs in passes: moves of single zones for as long as any helps, then of whole groups."""
-    zones = ties.groupBy("location_id", "borough").agg(*named(trip_ends="sum(trips)"))
-    boroughs = zones.groupBy("borough").agg(*named(group="min(location_id)"))
-    members = materialize(join_null_safe(zones, boroughs, ["borough"]).drop("borough"))
-    while improved := _improve(ties, members, "location_id", all_ends) or _improve(ties, members, "group", all_ends):
-        members = improved
+    all_ends = ties.selectExpr("sum(trips)").first()[0] or 1
+    members = materialize(_starting_groups(ties))
+    while not (moves := materialize(_compatible(_best_moves(ties, members, all_ends), all_ends))).isEmpty():
+        earlier, members = members, materialize(_after(moves, members))
+        release(earlier, moves)
+    release(moves)
+
+    inside = "sum(IF(group = target, trips, 0))"
+    groups = materialize(
+        _between_groups(ties, members)
+        .groupBy("start", "group")
+        .agg(*named(community_id="min(location_id)", worth=f"{inside} / {all_ends} - pow(sum(trips) / {all_ends}, 2)"))
+    )
+    release(ties)
+    results = groups.groupBy("start").agg(*named(modularity="sum(worth)")).collect()
+    start, modularity = max(results, key=lambda result: (round(result.modularity, 9), result.start), default=("", 0.0))
+    chosen = members.join(groups, ["start", "group"]).where(F.col("start") == start)
+    return chosen.select("location_id", "trip_ends", "community_id", F.lit(modularity).alias("modularity"))
 
-    groups = members.groupBy("group").agg(*named(community_id="min(location_id)", share=f"sum(trip_ends) / {all_ends}"))
-    inside = _between_groups(ties, members).selectExpr(f"sum(IF(group = target, trips, 0)) / {all_ends}").scalar()
-    modularity = inside - groups.selectExpr("sum(share * share)").scalar()
-    labelled = members.join(groups, "group")
-    return labelled.select("location_id", "trip_ends", "community_id", modularity.alias("modularity"))
+
+def _starting_groups(ties: DataFrame) -> DataFrame:
+    zones = ties.groupBy("location_id", "borough").agg(*named(trip_ends="sum(trips)"))
+    boroughs = zones.groupBy("borough").agg(*named(first_zone="min(location_id)"))
+    starts = [{"start": "'zones'", "group": "location_id"}, {"start": "'boroughs'", "group": "first_zone"}]
+    return join_null_safe(zones, boroughs, ["borough"]).select("location_id", "trip_ends", one_row_each(starts))
 
 
 def _between_groups(ties: DataFrame, members: DataFrame) -> DataFrame:
-    """The ties with the `group` of their own zone and the `target` group of the neighbour."""
-    targets = members.selectExpr("location_id AS neighbour", "group AS target")
-    return ties.join(members.select("location_id", "group"), "location_id").join(targets, "neighbour")
+    """The ties in each search, with the `group` of their own zone and the `target` group of the neighbour."""
+    targets = members.selectExpr("start", "location_id AS neighbour", "group AS target")
+    return ties.join(members, "location_id").join(targets, ["start", "neighbour"])
+
+
+def _best_moves(ties: DataFrame, members: DataFrame, all_ends: int) -> DataFrame:
+    """For each `mover`, a zone or a `whole` group, that gains by joining another: its best `target` and the gain."""
+    sizes = members.groupBy("start", "group").agg(*named(group_ends="sum(trip_ends)"))
+    movers = [
+        {"whole": "false", "mover": "location_id", "zone_ends": "trip_ends"},
+        {"whole": "true", "mover": "group", "zone_ends": "NULL"},
+    ]
+    own = Window.partitionBy("start", "whole", "mover")
+    # A group that moves as a whole takes its inner ties along.
+    left_behind = F.sum(F.expr("IF(group = target AND NOT whole, pull, 0)")).over(own)
+    expected = F.expr(f"mover_ends / {all_ends} * (target_ends - group_ends + mover_ends)")
+    return (
+        _between_groups(ties, members)
+        .select("start", "group", "target", "trips", one_row_each(movers))
+        .groupBy("start", "whole", "mover", "zone_ends", "group", "target")
+        .agg(*named(pull="sum(trips)"))
+        .join(sizes, ["start", "group"])
+        .join(sizes.toDF("start", "target", "target_ends"), ["start", "target"])
+        .withColumn("mover_ends", F.coalesce("zone_ends", "group_ends"))
+        .withColumn("gain", (F.col("pull") - left_behind - expected) / all_ends)
+        .where(f"group != target AND gain > {MIN_GAIN}")
+        .withColumn("choice", F.row_number().over(own.orderBy(F.desc("gain"), "target")))
+        .where("choice = 1")
+    )
 
 
-def _improve(ties: DataFrame, members: DataFrame, unit: str, all_ends: int) -> DataFrame | None:
-    """The members after moving each `unit` (a zone, or a whole group) that gains by it; None if none does.
+def _compatible(moves: DataFrame, all_ends: int) -> DataFrame:
+    """As many of the moves as surely raise the modularity when made together. The best of all is always among them.
 
-    A move is made only if it is the best one for both groups that it touches, so the gains of one pass add up.
+    In one pass a group only takes, only gives zones, or moves whole, as the best move that touches it has it. No tie
+    that a move counts on is then broken by another. What remains is that movers to or from the same group make it
+    larger or smaller for each other, and a move must still gain with that charged for all better ones.
     """
-    mover = F.col(unit).alias("mover")
-    movers = members.groupBy(mover, "group").agg(*named(mover_ends="sum(trip_ends)"))
-    sizes = members.groupBy("group").agg(*named(group_ends="sum(trip_ends)"))
-    pulls = _between_groups(ties, members).groupBy(mover, "group", "target").agg(*named(pull="sum(trips)"))
-    # A group that moves as a whole takes its inner ties along.
-    left_behind = pulls.where("group = target" if unit == "location_id" else "false")
-    at_home = left_behind.selectExpr("mover", "pull AS home_pull")
-    expected = f"mover_ends / {all_ends} * (target_ends - group_ends + mover_ends)"
-    moves = materialize(
-        pulls.where("group != target")
-        .join(at_home, "mover", "left")
-        .join(movers, ["mover", "group"])
-        .join(sizes, "group")
-        .join(sizes.toDF("target", "target_ends"), "target")
-        .withColumn("gain", F.expr(f"(pull - coalesce(home_pull, 0) - {expected}) / {all_ends}"))
-        .where(f"gain > {MIN_GAIN}")
-        .selectExpr("struct(gain, mover, target) AS move", "explode(array(group, target)) AS touched")
-        .groupBy("touched")
-        .agg(*named(move="max(move)"))
-        .groupBy("move.mover", "move.target")
-        .count()
-        .where("count = 2")
+    roles = [{"touched": "target", "role": "'takes'"}, {"touched": "group", "role": "IF(whole, 'moves', 'gives')"}]
+    best_first = Window.partitionBy("start", "touched").orderBy(F.desc("gain"), "target", "whole", "mover")
+    better = best_first.rowsBetween(Window.unboundedPreceding, -1)
+    move = ("start", "whole", "mover", "target", "mover_ends", "gain")
+    return (
+        moves.select(*move, one_row_each(roles))
+        .withColumn("fits", F.col("role") == F.first("role").over(best_first))
+        .withColumn("crowd", F.sum(F.expr("IF(fits, mover_ends, 0)")).over(better))
+        .groupBy(*move)
+        .agg(*named(fits="every(fits)", crowd="coalesce(sum(crowd), 0)"))
+        .where(f"fits AND gain - (mover_ends / {all_ends}) * (crowd / {all_ends}) > {MIN_GAIN}")
+        .select("start", "whole", "mover", "target")
+    )
+
+
+def _after(moves: DataFrame, members: DataFrame) -> DataFrame:
+    of_zones = moves.where("NOT whole").selectExpr("start", "mover AS location_id", "target AS zone_target")
+    of_groups = moves.where("whole").selectExpr("start", "mover AS group", "target AS group_target")
+    return (
+        members.join(of_zones, ["start", "location_id"], "left")
+        .join(of_groups, ["start", "group"], "left")
+        .selectExpr("start", "location_id", "trip_ends", "coalesce(zone_target, group_target, group) AS group")
     )
-    if moves.isEmpty():
-        return None
-    moved = members.join(moves, F.col(unit) == F.col("mover"), "left")
-    return materialize(moved.selectExpr("location_id", "trip_ends", "coalesce(target, group) AS group"))
 
 
 @query

@@ -1,89 +1,113 @@
-"""PageRank over passenger flows: where a vehicle that keeps following trips spends its time, year by year."""
+"""PageRank over passenger flows: where a vehicle that keeps following trips spends its time, year by year.
+
+Every jump starts the walk afresh at a random location. So the scores are proportional to the visits of walks that start
+once at each location and end at their first jump. Each pass, a join and an aggregate, moves the weight that is still
+`walking` one trip on and books it as `visits`.
+
+Left alone, that weight shrinks by only 15% a pass. After every few passes the job therefore cuts lineage, measures what
+is left, and mixes the passes' results so that their leftovers cancel as far as they can (reduced rank extrapolation;
+Sidi, "Vector extrapolation methods with applications to ... PageRank computations", 2008).
+"""
+
+from collections.abc import Mapping
+from itertools import product
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.catalog import query
 from farelake.functions.columns import named, one_row_each
-from farelake.network.graphs import MAX_EDGES_IN_TASK
-from farelake.session import materialize
+from farelake.session import local_frame, materialize, release
 from farelake.sources.trip_data import TripData
 
-RANK_SCHEMA = "pickup_year int, location_id int, score double, departures bigint, arrivals bigint"
+NODE = ["pickup_year", "location_id"]
+PASSES_PER_ROUND = 6
 
 
-def rank_by_flow(
-    trips: DataFrame, follow: float = 0.85, tolerance: float = 1e-12, max_edges_in_task: int = MAX_EDGES_IN_TASK
-) -> DataFrame:
+def rank_by_flow(trips: DataFrame, follow: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
     """Per year and location: the long-run share of a walker's steps, and the trips that start and end there.
 
     The walker takes a random trip from where it is with probability `follow`, and otherwise, or if none starts there,
-    jumps to a random location. Iteration stops when a year's scores move by less than `tolerance` in all.
+    jumps to a random location. Iteration stops when a further pass would move a year's scores by less than `tolerance`.
     """
-    ends = named(origin="pickup_location_id", destination="dropoff_location_id")
-    flows = materialize(trips.groupBy("pickup_year", *ends).agg(*named(trips="count(*)")))
-    method = _rank_in_tasks if flows.count() <= max_edges_in_task else _rank_with_joins
-    return method(flows, follow, tolerance)
-
-
-def _rank_in_tasks(flows: DataFrame, follow: float, tolerance: float) -> DataFrame:
-    def rank_year(year: tuple[pa.Scalar, ...], edges: pa.Table) -> pa.Table:
-        ends = np.stack([edges["origin"].to_numpy(), edges["destination"].to_numpy()])
-        locations, numbered = np.unique(ends, return_inverse=True)
-        origin, destination = numbered.reshape(2, -1)
-        trips, size = edges["trips"].to_numpy(), len(locations)
-        departures = np.bincount(origin, trips, size)
-        chance = follow * trips / departures[origin]
-        score, moved = np.full(size, 1 / size), np.inf
-        while moved >= tolerance:
-            inflow = np.bincount(destination, score[origin] * chance, size)
-            updated = inflow + (1 - inflow.sum()) / size
-            score, moved = updated, np.abs(updated - score).sum()
-        return pa.table(
-            {
-                "pickup_year": pa.repeat(year[0], size),
-                "location_id": locations,
-                "score": score,
-                "departures": departures.astype(np.int64),
-                "arrivals": np.bincount(destination, trips, size).astype(np.int64),
-            }
-        )
-
-    return flows.groupBy("pickup_year").applyInArrow(rank_year, RANK_SCHEMA)
-
-
-def _rank_with_joins(flows: DataFrame, follow: float, tolerance: float) -> DataFrame:
-    node = ["pickup_year", "location_id"]
+    route = named(location_id="pickup_location_id", destination="dropoff_location_id")
+    flows = materialize(trips.groupBy("pickup_year", *route).agg(*named(trips="count(*)")))
     ends = [
-        {"location_id": "origin", "departures": "trips", "arrivals": "0L"},
+        {"location_id": "location_id", "departures": "trips", "arrivals": "0L"},
         {"location_id": "destination", "departures": "0L", "arrivals": "trips"},
     ]
-    ranks = materialize(
-        flows.select("pickup_year", one_row_each(ends))
-        .groupBy(node)
-        .agg(*named(score="0D", departures="sum(departures)", arrivals="sum(arrivals)", moved="1D"))
+    counts = named(departures="sum(departures)", arrivals="sum(arrivals)")
+    nodes = materialize(flows.select("pickup_year", one_row_each(ends)).groupBy(NODE).agg(*counts))
+    chance = named(chance=f"{follow}D * trips / departures")
+    edges = materialize(flows.join(nodes, NODE).select(*NODE, "destination", *chance))
+    release(flows)
+
+    walks = stored = nodes.select(*NODE, *named(visits="0D", walking="array(1D)"))
+    while True:
+        for _ in range(PASSES_PER_ROUND):
+            walks = _follow_trips(walks, edges)
+        earlier, stored = stored, materialize(walks)
+        release(earlier)
+        walks, left = _extrapolate(stored)
+        if left < tolerance:
+            break
+    release(edges)
+    # One row per calendar year.
+    years = F.broadcast(walks.groupBy("pickup_year").agg(*named(all_visits="sum(visits)")))
+    scored = nodes.join(walks, NODE).join(years, "pickup_year")
+    return scored.select(*NODE, *named(score="visits / all_visits"), "departures", "arrivals")
+
+
+def _follow_trips(walks: DataFrame, edges: DataFrame) -> DataFrame:
+    """Append to each location's `walking` the weight that arrives there in one more pass."""
+    # Each row sends weight to its edge's destination, and carries its own location's state along.
+    messages = [
+        {"location_id": "destination", "arriving": "chance * element_at(walking, -1)", "state": "NULL"},
+        {"location_id": "location_id", "arriving": "0D", "state": "struct(visits, walking)"},
+    ]
+    return (
+        walks.join(edges, NODE, "left")
+        .select("pickup_year", one_row_each(messages))
+        .where("location_id IS NOT NULL")
+        .groupBy(NODE)
+        .agg(*named(state="first(state, true)", arriving="sum(arriving)"))
+        .select(*NODE, "state.visits", *named(walking="concat(state.walking, array(arriving))"))
     )
-    while not ranks.groupBy("pickup_year").agg(*named(moved="sum(moved)")).where(f"moved >= {tolerance}").isEmpty():
-        inflows = (
-            flows.withColumnRenamed("origin", "location_id")
-            .join(ranks, node)
-            .groupBy("pickup_year", F.col("destination").alias("location_id"))
-            .agg(*named(inflow=f"sum({follow}D * score * trips / departures)"))
-        )
-        # What doesn't follow a trip is spread evenly. This is one row per calendar year.
-        jumps = ranks.groupBy("pickup_year").agg(
-            *named(jump=f"(1 - {follow}D * sum(IF(departures > 0, score, 0))) / count(*)")
-        )
-        updated = F.expr("jump + coalesce(inflow, 0)")
-        ranks = materialize(
-            ranks.join(inflows, node, "left")
-            .join(F.broadcast(jumps), "pickup_year")
-            .withColumns({"score": updated, "moved": F.abs(updated - F.col("score"))})
-            .select(ranks.columns)
-        )
-    return ranks.drop("moved")
+
+
+def _extrapolate(walks: DataFrame) -> tuple[DataFrame, float]:
+    """The best mix of the states before and after each pass, and the most that a year has left walking per location.
+
+    Only a few dozen sums per year leave the cluster.
+    """
+    passes = range(PASSES_PER_ROUND + 1)
+    products = ", ".join(f"sum(walking[{one}] * walking[{other}])" for one, other in product(passes, passes))
+    sums = named(products=f"array({products})", last=f"sum(abs(walking[{PASSES_PER_ROUND}]))", locations="count(*)")
+    mixes = {year["pickup_year"]: _best_mix(year) for year in walks.groupBy("pickup_year").agg(*sums).collect()}
+
+    # The state after k passes has booked the first k entries of `walking`, and has the next one left.
+    lines = [(year, mix.tolist(), (1 - mix.cumsum()).tolist()) for year, (mix, _) in mixes.items()]
+    weights = local_frame(walks.sparkSession, lines, "pickup_year int, unbooked array<double>, booked array<double>")
+    booked, left = (" + ".join(f"{name}[{one}] * walking[{one}]" for one in passes) for name in ("booked", "unbooked"))
+    mixed = walks.join(F.broadcast(weights), "pickup_year").select(
+        *NODE, *named(visits=f"visits + {booked}", walking=f"array({left})")
+    )
+    return mixed, max((rest for _, rest in mixes.values()), default=0.0)
+
+
+def _best_mix(year: Mapping) -> tuple[np.ndarray, float]:
+    """Weights that add up to 1 and leave no more walking than the last pass alone, and a bound on that per location."""
+    products = np.reshape(year["products"], (PASSES_PER_ROUND + 1, -1))
+    last_alone = np.eye(len(products))[-1]
+    if not year["last"]:
+        return last_alone, 0.0
+    # The sums are only so precise; the ridge keeps the solution from leaning on their rounding errors.
+    products = products + 1e-12 * np.diag(np.diag(products))
+    mix = np.linalg.solve(products, np.ones(len(products)))
+    mix /= mix.sum()
+    bound, plain = np.sqrt(abs(mix @ products @ mix) / year["locations"]), year["last"] / year["locations"]
+    return (mix, bound) if bound < plain else (last_alone, plain)
 
 
 @query

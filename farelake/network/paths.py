@@ -1,23 +1,14 @@
 """The fastest chain of observed routes between every two zones."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.catalog import query
 from farelake.functions.columns import named
-from farelake.network.graphs import MAX_EDGES_IN_TASK, replicated
 from farelake.reports.routes import travel_times
-from farelake.session import materialize
+from farelake.session import materialize, release
 from farelake.sources.trip_data import TripData
 
 PAIR = ["from_location_id", "to_location_id"]
-PATH_SCHEMA = "from_location_id int, to_location_id int, path_seconds bigint, legs int"
-
-# The origins are divided among one more task for each of this many legs.
-LEGS_PER_TASK = 5_000
 
 
 def observed_legs(trips: DataFrame, min_trips: int = 3) -> DataFrame:
@@ -28,47 +19,12 @@ def observed_legs(trips: DataFrame, min_trips: int = 3) -> DataFrame:
     )
 
 
-def fastest_paths(legs: DataFrame, max_edges_in_task: int = MAX_EDGES_IN_TASK) -> DataFrame:
-    """Per connected pair of locations: the least total time, the fewest legs that achieve it, and the direct time."""
-    legs = materialize(legs)
-    size = legs.count()
-    paths = _search_in_tasks(legs, 1 + size // LEGS_PER_TASK) if size <= max_edges_in_task else _search_with_joins(legs)
-    return paths.join(legs, PAIR, "left")
-
-
-def _search_in_tasks(legs: DataFrame, tasks: int) -> DataFrame:
-    """Bellman-Ford from each origin; every task has all legs and its share of the origins."""
+def fastest_paths(legs: DataFrame) -> DataFrame:
+    """Per connected pair of locations: the least total time, the fewest legs that achieve it, and the direct time.
 
-    def search(copy: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        edges = pa.Table.from_batches(batches)
-        locations, numbered = np.unique(np.stack([edges[end].to_numpy() for end in PAIR]), return_inverse=True)
-        tail, head = numbered.reshape(2, -1)
-        size, unreached = len(locations), np.iinfo(np.int64).max
-        # A path has fewer legs than there are locations, so this one number orders by time and then by legs.
-        cost = edges["direct_seconds"].to_numpy() * size + 1
-        for origin in range(copy[0].as_py(), size, tasks):
-            best = np.full(size, unreached)
-            best[origin] = 0
-            improved = best == 0
-            while (active := improved[tail]).any():
-                before = best.copy()
-                np.minimum.at(best, head[active], before[tail[active]] + cost[active])
-                improved = best < before
-            reached = (best > 0) & (best < unreached)
-            yield pa.record_batch(
-                {
-                    "from_location_id": np.full(reached.sum(), locations[origin]),
-                    "to_location_id": locations[reached],
-                    "path_seconds": best[reached] // size,
-                    "legs": (best[reached] % size).astype(np.int32),
-                }
-            )
-
-    return replicated(legs, tasks).groupBy("copy").applyInArrow(search, PATH_SCHEMA)
-
-
-def _search_with_joins(legs: DataFrame) -> DataFrame:
-    """Bellman-Ford from all origins at once; each pass extends only the paths that the pass before improved."""
+    This is Bellman-Ford from all origins at once; each pass extends only the paths that the pass before improved.
+    """
+    legs = materialize(legs)
     onward = legs.toDF("via", "to_location_id", "seconds")
     paths = legs.selectExpr(*PAIR, "direct_seconds AS path_seconds", "1 AS legs", "true AS improved")
     while not (frontier := paths.where("improved")).isEmpty():
@@ -80,8 +36,9 @@ def _search_with_joins(legs: DataFrame) -> DataFrame:
         )
         known = paths.selectExpr(*PAIR, "path_seconds", "legs", "false AS improved")
         best = known.unionByName(longer).groupBy(PAIR).agg(*named(best="min(struct(path_seconds, legs, improved))"))
-        paths = materialize(best.select(*PAIR, "best.*"))
-    return paths.drop("improved")
+        earlier, paths = paths, materialize(best.select(*PAIR, "best.*"))
+        release(earlier)
+    return paths.drop("improved").join(legs, PAIR, "left")
 
 
 @query

@@ -1,4 +1,4 @@
-"""The graph jobs against textbook methods, both inside tasks and with joins."""
+"""The graph jobs against textbook methods."""
 
 import random
 from collections import Counter, defaultdict
@@ -40,8 +40,8 @@ def test_flow_rank_is_the_stationary_distribution(spark, data_dir):
     assert_stationary(zone_flow_rank(spark, data_dir), data_dir, follow=0.85, tolerance=1e-10)
 
 
-def test_flow_rank_with_joins(spark, awkward_dir):
-    ranks = rank_by_flow(TripData(spark, awkward_dir).trips(), follow=0.3, tolerance=1e-6, max_edges_in_task=0)
+def test_flow_rank_with_other_settings(spark, awkward_dir):
+    ranks = rank_by_flow(TripData(spark, awkward_dir).trips(), follow=0.3, tolerance=1e-6)
     assert_stationary(ranks, awkward_dir, follow=0.3, tolerance=1e-6)
 
 
@@ -70,14 +70,13 @@ def test_fastest_paths_chain_the_median_legs(spark, data_dir):
     assert values_of(fastest_zone_paths(spark, data_dir)) == floyd_warshall(legs)
 
 
-@pytest.mark.parametrize("max_edges_in_task", [0, 1000])
-def test_equally_fast_paths_take_the_fewest_legs(spark, max_edges_in_task):
+def test_equally_fast_paths_take_the_fewest_legs(spark):
     chance = random.Random(3)
     legs = {tuple(chance.sample(range(-5, 15), 2)): chance.randint(1, 3) for _ in range(45)}
     schema = "from_location_id int, to_location_id int, direct_seconds bigint"
     frame = local_frame(spark, [(*pair, seconds) for pair, seconds in legs.items()], schema)
 
-    assert values_of(fastest_paths(frame, max_edges_in_task)) == floyd_warshall(legs)
+    assert values_of(fastest_paths(frame)) == floyd_warshall(legs)
 
 
 def assert_local_optimum(communities, data_dir):
@@ -114,15 +113,14 @@ def test_communities_cannot_be_improved_by_a_move_or_a_merge(spark, data_dir):
     assert_local_optimum(zone_communities(spark, data_dir), data_dir)
 
 
-@pytest.mark.parametrize("max_zones_in_task", [0, 1000])
-def test_communities_follow_the_trips_where_boroughs_mislead(spark, tmp_path, max_zones_in_task):
-    boroughs = ["West", "West", None, None, "West", "East", "East", "East"]
+@pytest.mark.parametrize("boroughs", [["West", "West", None, None, "West", "East", "East", "East"], ["West"] * 8])
+def test_communities_follow_the_trips_where_boroughs_mislead_or_hold_two_cliques(spark, tmp_path, boroughs):
     zones = [{"locationid": location, "borough": borough} for location, borough in enumerate(boroughs)]
     routes = [(a, b) for a in range(8) for b in range(8) if a // 4 == b // 4] + [(0, 1), (2, 3)] * 3 + [(3, 4)]
     rows = [trip(seconds=60 + n, pickup_location_id=a, dropoff_location_id=b) for n, (a, b) in enumerate(routes)]
     data = TripData(spark, write_tables(tmp_path, landing_trips=rows, zone_lookup=zones))
 
-    communities = find_communities(zone_ties(data.trips(), data.zones()), max_zones_in_task=max_zones_in_task)
+    communities = find_communities(zone_ties(data.trips(), data.zones()))
 
     assert [row[1] for row in values_of(communities, "location_id", "community_id")] == [0, 0, 0, 0, 4, 4, 4, 4]
     assert_local_optimum(communities, data.folder)
