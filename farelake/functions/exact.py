@@ -1,59 +1,72 @@
 """Sums of money and miles that are exact at six decimals, and so the same however the rows are partitioned.
 
-Casting every double to a decimal would cost a string conversion per value. Instead each value becomes a whole
-number of millionths, added up in plain longs inside generated code; decimals appear only once per group.
+Casting every double to a decimal would cost a string conversion per value. So an ordinary value becomes a whole number
+of millionths, added up in plain longs; only those of a billion or more, where that arithmetic could slip, are cast.
 
-A *total* is a struct of `micros`, the exact sum in millionths, and `excess`, the floating-point sum of the values
-of a billion or more. A double that large no longer holds six decimals, and keeping such values apart means that
-an absurd amount can neither overflow the sum nor vanish from it. `excess` is null if there was no value at all.
+A *total* is a struct. `exact` is the sum as a decimal(38, 6). `beyond` is the floating-point sum of any values too
+large for that type, kept apart so that an absurd amount can neither overflow the sum nor vanish from it. `rough` is the
+floating-point sum of everything, and counts only if the exact sum overflows. All are null if there was no value.
 """
 
 from collections.abc import Mapping
 
 from farelake.functions.columns import record
 
-EXACT_BELOW = "1e9"
+DECIMAL = "decimal(38, 6)"
+TOTAL_TYPE = f"struct<exact: {DECIMAL}, beyond: double, rough: double>"
+LONGS_BELOW = "1e9"
+DECIMALS_BELOW = "9e31"
 
 
 def exact_total(value: str, weight: str | None = None) -> str:
     """Aggregate: the total of a double column, each value counted `weight` times."""
     times = f" * {weight}" if weight else ""
+    fits = f"abs({value}{times}) < {DECIMALS_BELOW}"
     units = f"sum(({_micros(value)} DIV 1000000){times})"
     fractions = f"sum(({_micros(value)} % 1000000){times})"
+    large = f"try_sum(IF(abs({value}) >= {LONGS_BELOW} AND {fits}, try_cast({value} AS {DECIMAL}){times}, 0))"
     return record(
-        micros=f"CAST({units} AS decimal(19, 0)) * 1000000 + {fractions}",
-        excess=f"sum({_excess(value)}{times})",
+        exact=f"try_add({units} + {fractions} * 0.000001BD, {large})",
+        beyond=f"sum(IF({fits}, 0, {value}{times}))",
+        rough=f"sum({value}{times})",
     )
 
 
 def merged_total(total: str) -> str:
     """Aggregate: the total of a column of totals."""
-    return record(micros=f"CAST(sum({total}.micros) AS decimal(28, 0))", excess=f"sum({total}.excess)")
+    return record(
+        exact=f"IF(count({total}.exact) = count({total}.rough), try_sum({total}.exact), NULL)",
+        beyond=f"sum({total}.beyond)",
+        rough=f"sum({total}.rough)",
+    )
 
 
 def total_value(total: str) -> str:
     """A total as a double."""
-    return f"(CAST({total}.micros AS double) / 1e6 + {total}.excess)"
+    return f"coalesce(double({total}.exact) + {total}.beyond, {total}.rough)"
 
 
 def to_cents(total: str, divisor: str = "1") -> str:
-    """A total, or with `divisor` a mean, rounded half up to two decimals."""
-    micros = f"({total}.micros + CAST(try_cast({total}.excess AS decimal(21, 6)) * 1000000 AS decimal(21, 0)))"
-    half_cent = f"IF({micros} < 0, -5000L, 5000L) * {divisor}"
-    exact = f"(({micros} + {half_cent}) DIV (10000L * {divisor})) / 1e2"
-    return f"coalesce({exact}, round({total_value(total)} / {divisor}, 2))"
+    """A total, or with `divisor` a mean, rounded half up to two decimals.
+
+    The sum is first rounded to a multiple of `divisor` cents, so that the division leaves nothing to round again.
+    """
+    shifted = f"try_add({total}.exact, IF({total}.exact < 0, -0.005BD, 0.005BD) * {divisor})"
+    exact = f"double(({shifted} - {shifted} % (0.01BD * {divisor})) / {divisor})"
+    return f"coalesce(IF({total}.beyond = 0, {exact}, NULL), {total_value(total)} / {divisor})"
 
 
 def exact_combination(terms: Mapping[str, int]) -> str:
     """Within one row: the sum of each value times its whole factor, exact at six decimals. Nulls count as 0."""
-    micros = " + ".join(f"{factor} * {_micros(value)}" for value, factor in terms.items())
-    excess = " + ".join(f"{factor} * coalesce({_excess(value)}, 0)" for value, factor in terms.items())
-    return f"(({micros}) / 1e6 + ({excess}))"
+    values = {f"coalesce({value}, 0D)": factor for value, factor in terms.items()}
+    ordinary = " AND ".join(f"abs({value}) < {LONGS_BELOW}" for value in values)
+    reach = " + ".join(f"abs({factor} * {value})" for value, factor in values.items())
+    in_longs = " + ".join(f"{factor} * {_micros(value)}" for value, factor in values.items())
+    in_decimals = " + ".join(f"{factor} * try_cast({value} AS {DECIMAL})" for value, factor in values.items())
+    in_doubles = " + ".join(f"{factor} * {value}" for value, factor in values.items())
+    return f"""CASE WHEN {ordinary} THEN ({in_longs}) / 1e6
+                    WHEN {reach} < {DECIMALS_BELOW} THEN double({in_decimals}) ELSE {in_doubles} END"""
 
 
 def _micros(value: str) -> str:
-    return f"CAST(IF(abs({value}) < {EXACT_BELOW}, {value} * 1e6 + signum({value}) * 5e-1, 0) AS bigint)"
-
-
-def _excess(value: str) -> str:
-    return f"IF(abs({value}) < {EXACT_BELOW}, 0, {value})"
+    return f"CAST(IF(abs({value}) < {LONGS_BELOW}, {value} * 1e6 + signum({value}) * 5e-1, 0) AS bigint)"

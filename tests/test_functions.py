@@ -102,6 +102,21 @@ def test_neither_absurd_amounts_nor_trillions_of_rows_overflow(spark, amounts, w
     assert values_of(total, total_value("total"), to_cents("total")) == [(expected, expected)]
 
 
+@pytest.mark.parametrize("partitions", [1, 4, 16])
+def test_sums_of_huge_amounts_are_exact_however_they_are_partitioned(spark, partitions):
+    rows = spark.range(100_000, numPartitions=partitions).selectExpr(
+        "1000000000.01D AS billions", "CASE id WHEN 0 THEN 1e30 WHEN 99999 THEN -1e30 ELSE 0.01D END AS mixed"
+    )
+    totals = rows.select(named(billions=exact_total("billions"), mixed=exact_total("mixed"), over=exact_total("1e31")))
+    figures = values_of(totals, to_cents("billions"), to_cents("mixed"), to_cents("over"))
+    assert figures == [(100_000_000_001_000.0, 999.98, pytest.approx(1e36))]
+
+
+def test_combination_of_huge_amounts_is_exact_too(spark):
+    row = spark.sql("SELECT 30000000000.03D AS total, 10000000000.01D AS part")
+    assert values_of(row, exact_combination({"total": 1, "part": -3})) == [0.0]
+
+
 def test_combination_is_free_of_binary_noise(spark):
     row = spark.sql("SELECT 0.3D AS total, 0.1D AS part, double(NULL) AS unknown")
     assert rows_of(row, f"{exact_combination({'total': 1, 'part': -3, 'unknown': 1})} AS gap") == [{"gap": 0.0}]
