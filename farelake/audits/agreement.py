@@ -10,17 +10,7 @@ from farelake.catalog import query
 from farelake.functions.columns import named, text
 from farelake.functions.times import PICKUP_DATE
 from farelake.maintenance.strays import recover_strays
-from farelake.months import (
-    DEFAULT_PERIOD,
-    LANDING_MONTH,
-    PICKUP_MONTH,
-    Month,
-    Period,
-    count_by_month,
-    falls_in,
-    in_months,
-    month_of,
-)
+from farelake.months import DEFAULT_PERIOD, LANDING_MONTH, PICKUP_MONTH, Month, Period, falls_in, in_months
 from farelake.operators.cleaning import MEETS_RULES, SORTABLE_KEY
 from farelake.operators.conform import conform
 from farelake.operators.messages import conform_messages, is_valid_message
@@ -32,46 +22,59 @@ from farelake.session import materialize, month_frame
 from farelake.sources.lake import Lake
 from farelake.sources.trip_data import TripData
 
-# A delivery with under this share of the clean rows that first landed was probably cut short.
-COMPLETE_FROM_PERCENT = 80
 
+def judge_deliveries(
+    reissued: DataFrame,
+    clean_records: DataFrame,
+    period: Period = DEFAULT_PERIOD,
+    min_rows_percent: float = 80,
+    max_uncovered_percent: float = 2,
+) -> DataFrame:
+    """Per delivery: its rows and days next to those that first landed for its month, and a verdict.
 
-def judge_deliveries(reissued: DataFrame, clean_records: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Per delivery: its rows next to those that first landed for its month, and a verdict.
-
-    A reissue replaces its month as soon as one row belongs there, so this is the place to notice a truncated file.
+    A reissue replaces its month as soon as one row belongs there, so this is the place to notice a truncated file. It
+    is SHORT if it has under `min_rows_percent` as many clean rows as the first landing, or if its `missing_days`, those
+    on which only the first landing has clean rows, hold over `max_uncovered_percent` of them. An ordinary day holds 3%.
     """
-    in_month = falls_in("pickup_datetime", LANDING_MONTH)
+    in_month, day = falls_in("pickup_datetime", LANDING_MONTH), f"day({PICKUP_DATE})"
     counts = named(
         delivered_rows="count(*)",
         in_month_rows=f"count_if({in_month})",
         clean_rows=f"count_if({in_month} AND {MEETS_RULES})",
         last_pickup=f"max(IF({in_month}, pickup_datetime, NULL))",
+        day_bits=f"bit_or(IF({in_month} AND {MEETS_RULES}, shiftleft(1L, {day}), 0))",
+    )
+    first_landing = (
+        clean_records.groupBy(*LANDING_MONTH, *named(day=day))
+        .count()
+        .groupBy(*LANDING_MONTH)
+        .agg(*named(first_clean_rows="sum(count)", first_days="collect_list(struct(day, count))"))
     )
+    missing = "filter(coalesce(first_days, array()), first -> getbit(day_bits, first.day) = 0)"
+    uncovered_rows = f"aggregate({missing}, 0L, (total, first) -> total + first.count)"
     verdict = f"""CASE WHEN NOT {in_months(period, LANDING_MONTH)} THEN 'UNEXPECTED'
                        WHEN in_month_rows = 0 THEN 'WRONG_MONTH'
                        WHEN clean_rows = 0 THEN 'NO_TRIPS'
-                       WHEN clean_rows * 100 < first_clean_rows * {COMPLETE_FROM_PERCENT} THEN 'SHORT'
+                       WHEN clean_rows * 100 < first_clean_rows * {min_rows_percent} THEN 'SHORT'
+                       WHEN {uncovered_rows} * 100 > first_clean_rows * {max_uncovered_percent} THEN 'SHORT'
                        ELSE 'OK' END"""
-    first_landing = clean_records.groupBy(*LANDING_MONTH).agg(*named(first_clean_rows="count(*)"))
     return (
         conform(reissued, *LANDING_MONTH, "CAST(delivered_at AS timestamp) AS delivered_at")
         .groupBy(*LANDING_MONTH, "delivered_at")
         .agg(*counts)
         .join(first_landing, list(LANDING_MONTH), "left")
         .fillna(0, ["first_clean_rows"])
-        .withColumn("verdict", F.expr(verdict))
+        .select("*", *named(missing_days=f"size({missing})", verdict=verdict))
+        .drop("day_bits", "first_days")
     )
 
 
 def compare_feed_with_files(feed: DataFrame, clean_records: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Per pickup date that the feed has a trip for: the trips known to both it and the files, and to only one."""
+    """Per pickup date with a trip in either: the trips known to both the feed and the files, and to only one."""
     messages = conform_messages(feed).where(is_valid_message(period))
-    concerned = count_by_month(messages, month_of(PICKUP_DATE))
-    filed = clean_records.where(in_months(concerned, LANDING_MONTH))
     return (
         messages.selectExpr(*SORTABLE_KEY, "true AS is_message")
-        .unionByName(filed.selectExpr(*SORTABLE_KEY, "false AS is_message"))
+        .unionByName(clean_records.selectExpr(*SORTABLE_KEY, "false AS is_message"))
         .groupBy(*SORTABLE_KEY)
         .agg(*named(in_feed="any(is_message)", in_files="any(NOT is_message)"))
         .groupBy(*named(pickup_date=PICKUP_DATE))
@@ -83,7 +86,6 @@ def compare_feed_with_files(feed: DataFrame, clean_records: DataFrame, period: P
                 feed_only_revenue="sum(IF(in_files, 0, total_amount))",
             )
         )
-        .where("shared_trips + feed_only_trips > 0")
     )
 
 
@@ -119,7 +121,7 @@ def compare_gold_with_silver(lake: Lake, months: Iterable[Month] = DEFAULT_PERIO
 
 @query
 def reissue_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each reissued file before it replaces a month: is it for that month, and about as full as the first?"""
+    """Judge each reissued file before it replaces a month: is it for that month, and as complete as the first?"""
     data = TripData(spark, data_dir)
     return judge_deliveries(data.table_in_utc("reissued_trips"), data.clean_records(), data.period)
 
