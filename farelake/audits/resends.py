@@ -19,6 +19,7 @@ from farelake.session import materialize
 from farelake.sources.trip_data import TripData
 
 TIMELESS_KEY = ", ".join(name for name in TRIP_KEY if not name.endswith("_datetime"))
+TOLERANCES_PER_SLOT = 16
 
 # Steps in cells along the pickup and dropoff axes; with their opposites they reach all eight neighbours.
 NEIGHBOUR_STEPS = ((0, 1), (1, -1), (1, 0), (1, 1))
@@ -29,7 +30,7 @@ def resend_clusters(clean_records: DataFrame, tolerance_seconds: int = 30) -> Da
     tolerance = tolerance_seconds * MICROS_PER_SECOND
     cell = _cell(f"struct({TIMELESS_KEY})", floor_div("pickup", tolerance), floor_div("dropoff", tolerance))
     points = materialize(
-        one_per_trip(_with_close_neighbour(clean_records, tolerance))
+        close_trips(clean_records, tolerance)
         .selectExpr("*", "unix_micros(pickup_datetime) AS pickup", "unix_micros(dropoff_datetime) AS dropoff")
         .selectExpr("*", f"{cell} AS cell")
     )
@@ -58,20 +59,25 @@ def _cell(alike: str, pickup_step: str, dropoff_step: str) -> str:
     return record(alike=alike, pickup=pickup_step, dropoff=dropoff_step)
 
 
-def _with_close_neighbour(records: DataFrame, tolerance: int) -> DataFrame:
-    """Rule out, with a narrow aggregate, the great majority of records that can't be linked to any other trip.
+def close_trips(records: DataFrame, tolerance: int) -> DataFrame:
+    """One row per trip, without the great majority that a narrow aggregate shows to be linked to no other.
 
-    Two pickups within the tolerance share a slot in at least one of two staggered grids of twice that width. A hash
-    collision only lets a few more records through.
+    Pickups are cut into slots of many tolerances. Only a record near the end of its slot also counts in the next one,
+    and a slot that it makes shared vouches for the record's own. A hash collision only lets a few more trips through.
     """
-    slots = ", ".join(
-        f"xxhash64({shift}L, {floor_div(f'(unix_micros(pickup_datetime) + {shift})', 2 * tolerance)}, {TIMELESS_KEY})"
-        for shift in (0, tolerance)
-    )
-    slotted = records.selectExpr(*TRIP_KEY, f"explode(array({slots})) AS slot")
+    width = TOLERANCES_PER_SLOT * tolerance
+    slot = f"(shiftright(xxhash64({TIMELESS_KEY}), 1) + {floor_div('unix_micros(pickup_datetime)', width)})"
+    near_the_end = f"pmod(unix_micros(pickup_datetime), {width}) >= {width - tolerance}"
     times_differ = "min(pickup_datetime) < max(pickup_datetime) OR min(dropoff_datetime) < max(dropoff_datetime)"
-    shared = slotted.groupBy("slot").agg(*named(shared=times_differ)).where("shared").select("slot")
-    return slotted.join(as_lookup(shared), "slot", "left_semi")
+    shared = (
+        records.selectExpr("*", f"explode(sequence(0, int({near_the_end}))) AS ahead")
+        .groupBy(*named(slot=f"{slot} + ahead"))
+        .agg(*named(shared=times_differ, ahead="max(ahead)"))
+        .where("shared")
+        .selectExpr("explode(sequence(slot - ahead, slot)) AS shared_slot")
+    )
+    # If the slots are broadcast, Spark filters before it removes copies; otherwise copies collapse before the join.
+    return one_per_trip(records).join(as_lookup(shared), F.expr(f"{slot} = shared_slot"), "left_semi")
 
 
 def _linked_cells(points: DataFrame, tolerance: int) -> DataFrame:

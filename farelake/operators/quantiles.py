@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farelake.operators.joins import as_lookup, join_null_safe
 from farelake.operators.running import with_running
 
 # Values within about a thousandth of each other share a band, whatever their magnitude.
@@ -17,9 +18,8 @@ def rank_values(rows: DataFrame, keys: Sequence[str], value: str, *aggregates: C
     `running` is the highest ascending rank that the value holds and `overall` the size of the group. The values
     must be neither null nor NaN. Each row counts `weight` times.
     """
-    band = f"rint(signum({value}) * log1p(abs({value})) * {BANDS_PER_E_FOLD})"
     histogram = rows.groupBy(*keys, value).agg(F.expr(f"sum({weight}) AS copies"), *aggregates)
-    return with_running(histogram, "sum", "copies", keys=keys, order=value, bucket=band)
+    return with_running(histogram, "sum", "copies", keys=keys, order=value, bucket=_band(value))
 
 
 def rank_few_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -30,6 +30,28 @@ def rank_few_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFra
     return rows.groupBy(*keys, value).agg(F.count("*").alias("copies")).withColumns(places)
 
 
+def select_percentile(rows: DataFrame, keys: Sequence[str], value: str, percent: int) -> DataFrame:
+    """Per group: its size `overall` and the `value` at rank n * percent / 100, rounded up. Reads `rows` twice.
+
+    Counts per band show which band holds that rank, and only the values in that one band are shuffled and sorted.
+    """
+    banded = rows.selectExpr(*keys, value, f"{_band(value)} AS _band")
+    wanted = f"overall * {percent}"
+    bands = (
+        rank_few_values(banded, keys, "_band")
+        .where(f"(running - copies) * 100 < {wanted} AND running * 100 >= {wanted}")
+        .selectExpr(*keys, "_band", "running - copies AS _below", "overall AS _size")
+    )
+    inside = join_null_safe(banded, as_lookup(bands), [*keys, "_band"])
+    return (
+        rank_few_values(inside, [*keys, "_below", "_size"], value)
+        .withColumns({"running": F.col("running") + F.col("_below"), "overall": F.col("_size")})
+        .groupBy(*keys, "_below", "overall")
+        .agg(F.expr(value_at_percent(value, percent)).alias(value))
+        .drop("_below")
+    )
+
+
 def value_at_percent(value: str, percent: int) -> str:
     """Aggregate over ranked values: the one at rank n * percent / 100, rounded up."""
     return f"min(IF(running * 100 >= overall * {percent}, {value}, NULL))"
@@ -38,3 +60,7 @@ def value_at_percent(value: str, percent: int) -> str:
 def median(value: str) -> str:
     """Aggregate over ranked values: the middle one, or the mean of the two middle ones."""
     return f"({value_at_percent(value, 50)} / 2 + min(IF(running * 2 > overall, {value}, NULL)) / 2)"
+
+
+def _band(value: str) -> str:
+    return f"rint(signum({value}) * log1p(abs({value})) * {BANDS_PER_E_FOLD})"

@@ -6,8 +6,8 @@ mark some stretches of the day as short of vehicles, then count every vehicle th
 every pickup outside them.
 
 Finding the cheapest marking is a sweep through the day. Within a slot no longer than the waiting time it never pays
-to open two stretches, so each slot shrinks to a few numbers, all slots in parallel. What is left of a location's day
-is at most three slots per second, however busy it is.
+to open two stretches, so each slot shrinks to a few numbers, all slots in parallel. Instants are merged into seconds
+and those into slots of the waiting time, so a location's day ends up as about a hundred slots, however busy it is.
 """
 
 from collections.abc import Callable
@@ -21,12 +21,13 @@ from farelake.functions.times import MICROS_PER_DAY, MICROS_PER_MINUTE, MICROS_P
 from farelake.sources.trip_data import TripData
 
 PLACE = ("location", "pickup_date")
+EVENTS = ("pickups", "arrivals", "give_ups")
 
 # A slot has its turn in the sweep, its events, and the least extra cost of opening a stretch in it, closing one, or
 # both. Turns count half instants, because a vehicle gives up just after the last instant at which it could be hired.
 EMPTY_SLOT = {
     "turn": "2 * instant",
-    **dict.fromkeys(("pickups", "arrivals", "give_ups", "opening", "closing", "both"), "0L"),
+    **dict.fromkeys((*EVENTS, "opening", "closing", "both"), "0L"),
 }
 
 # The sweep keeps the cheapest cover so far that ends outside a stretch and inside one, and the vehicles waiting.
@@ -40,11 +41,9 @@ AFTER_SLOT = record(
 
 def fewest_runs(trips: DataFrame, max_wait_minutes: int = 15) -> DataFrame:
     """Per pickup date: its trips, and the fewest runs that cover them if vehicles wait where they drop off."""
-    wait, ends = max_wait_minutes * MICROS_PER_MINUTE, _trip_ends(trips)
-    on_the_second = F.pmod("instant", MICROS_PER_SECOND) == 0
-    slots = _instant_slots(ends.where(on_the_second), wait).unionByName(_merged_slots(ends.where(~on_the_second), wait))
     return (
-        slots.groupBy(*PLACE)
+        day_slots(trips, max_wait_minutes * MICROS_PER_MINUTE)
+        .groupBy(*PLACE)
         .agg(F.sum("pickups").alias("pickups"), F.sort_array(F.collect_list(F.struct(*EMPTY_SLOT))).alias("day"))
         .withColumn("matched", F.expr(f"aggregate(day, {START_OF_DAY}, (cover, slot) -> {AFTER_SLOT}).outside"))
         .groupBy("pickup_date")
@@ -52,6 +51,20 @@ def fewest_runs(trips: DataFrame, max_wait_minutes: int = 15) -> DataFrame:
     )
 
 
+def day_slots(trips: DataFrame, wait: int) -> DataFrame:
+    """The slots of each location's day, for vehicles that wait so many microseconds."""
+    ends = _trip_ends(trips)
+    if not wait:
+        # No vehicle outlasts its instant, so the instants' cheapest covers simply add up.
+        least_extra = F.sum(F.least(F.lit(0), "both")).alias("both")
+        whole_days = _instant_slots(ends, wait).groupBy(*PLACE).agg(*_each(F.sum, *EVENTS), least_extra)
+        return whole_days.select("*", *named(turn="0L", opening="0L", closing="0L"))
+    # Most times are whole seconds, and can skip the first merge.
+    on_the_second = F.pmod("instant", MICROS_PER_SECOND) == 0
+    in_between = _merged(_instant_slots(ends.where(~on_the_second), wait), MICROS_PER_SECOND)
+    return _merged(_instant_slots(ends.where(on_the_second), wait).unionByName(in_between), wait)
+
+
 def _trip_ends(trips: DataFrame) -> DataFrame:
     """The pickups, and the arrivals that come before the day is over."""
     ends = [
@@ -66,7 +79,7 @@ def _trip_ends(trips: DataFrame) -> DataFrame:
 
 
 def _instant_slots(ends: DataFrame, wait: int) -> DataFrame:
-    """A slot for each instant and one for its vehicles giving up. Most times are whole seconds and need no more."""
+    """A slot for each instant and one for its vehicles giving up."""
     surplus = "arrivals - pickups"
     slots = [
         EMPTY_SLOT | {"pickups": "pickups", "arrivals": "arrivals", "closing": surplus, "both": surplus},
@@ -76,25 +89,19 @@ def _instant_slots(ends: DataFrame, wait: int) -> DataFrame:
     return instants.select(*PLACE, one_row_each(slots)).where("pickups + arrivals + give_ups > 0")
 
 
-def _merged_slots(ends: DataFrame, wait: int) -> DataFrame:
-    """One slot for all the instants within a second."""
-    events = [
-        {"instant": "instant", "pickups": "pickups", "arrivals": "arrivals", "give_ups": "0"},
-        {"instant": f"instant + {wait}", "pickups": "0", "arrivals": "0", "give_ups": "arrivals"},
-    ]
-    counts = _each(F.sum, "pickups", "arrivals", "give_ups")
-    so_far = Window.partitionBy("slot", *PLACE).orderBy("instant").rowsBetween(Window.unboundedPreceding, 0)
-    passed_over = F.expr("pickups - give_ups")
+def _merged(slots: DataFrame, width: int) -> DataFrame:
+    """One slot for all those within `width` microseconds. Their costs are first counted from its beginning."""
+    in_turn = Window.partitionBy("slot", *PLACE).orderBy("turn")
+    earlier = in_turn.rowsBetween(Window.unboundedPreceding, -1)
+    passed_over = F.coalesce(F.sum(F.expr("pickups - give_ups")).over(earlier), F.lit(0))
+    surplus = F.coalesce(F.sum(F.expr("arrivals - pickups")).over(earlier), F.lit(0))
+    offsets = {"opening": passed_over, "closing": surplus, "both": passed_over + surplus}
     return (
-        ends.select(*PLACE, one_row_each(events))
-        .groupBy("instant", *PLACE)
-        .agg(*counts)
-        .select("*", *named(turn=EMPTY_SLOT["turn"], slot=floor_div("instant", MICROS_PER_SECOND if wait else 1)))
-        .withColumn("opening", F.sum(passed_over).over(so_far) - passed_over)
-        .withColumn("closing", F.sum(F.expr("arrivals - pickups")).over(so_far))
-        .withColumn("both", F.min("opening").over(so_far) + F.col("closing"))
+        slots.withColumn("slot", F.expr(floor_div("turn", 2 * width)))
+        .withColumns({name: F.col(name) + offset for name, offset in offsets.items()})
+        .withColumn("both", F.least("both", F.min("opening").over(earlier) + F.col("closing")))
         .groupBy("slot", *PLACE)
-        .agg(*counts, *_each(F.min, "turn", "opening", "closing", "both"))
+        .agg(*_each(F.sum, *EVENTS), *_each(F.min, "turn", "opening", "closing", "both"))
         .drop("slot")
     )
 

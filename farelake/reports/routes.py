@@ -10,9 +10,10 @@ from farelake.functions.columns import named, one_row_each
 from farelake.functions.times import IS_WEEKEND, PICKUP_HOUR, SECONDS_PER_HOUR, TRIP_SECONDS
 from farelake.months import DEFAULT_PERIOD, PICKUP_MONTH, Month
 from farelake.operators.joins import as_lookup
-from farelake.operators.quantiles import rank_few_values, rank_values, value_at_percent
+from farelake.operators.quantiles import rank_few_values, select_percentile, value_at_percent
 from farelake.operators.zones import checked_zones, with_pickup_names, with_zone_names
 from farelake.schema import PICKUP_MONTH_TYPES, ROUTE
+from farelake.session import materialize
 from farelake.sources.lake import Lake
 from farelake.sources.monthly_table import MonthlyTable
 from farelake.sources.trip_data import TripData
@@ -93,13 +94,13 @@ def congestion_by_hour(trips: DataFrame, zones: DataFrame) -> DataFrame:
         one_row_each(measures),
     )
     return (
-        rank_values(values, [*slot, "is_speed"], "value")
+        select_percentile(values, [*slot, "is_speed"], "value", 50)
         .groupBy(slot)
         .agg(
             *named(
                 trips="max(overall)",
-                congestion_index=value_at_percent("IF(is_speed, NULL, value)", 50),
-                median_mph=value_at_percent("IF(is_speed, value, NULL)", 50),
+                congestion_index="max(IF(is_speed, NULL, value))",
+                median_mph="max(IF(is_speed, value, NULL))",
             )
         )
     )
@@ -129,4 +130,6 @@ def route_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_congestion_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure by borough and hour how much longer trips take than the same routes take at night."""
     data = TripData(spark, data_dir)
-    return congestion_by_hour(data.trips(), data.zones())
+    # The report reads the trips three times, and removing copies is its only large shuffle.
+    trips = materialize(data.trips().select(*ROUTE, "pickup_datetime", "dropoff_datetime", "trip_distance"))
+    return congestion_by_hour(trips, data.zones())

@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from farelake.reports.fleet import fewest_runs, minimum_fleet_size
+from farelake.reports.fleet import day_slots, fewest_runs, minimum_fleet_size
 from farelake.sources.trip_data import TripData
 from tests.support import from_views, trip, values_of, write_tables
 
@@ -65,3 +65,16 @@ def test_runs_in_dense_traffic_with_many_instants_per_second(spark, tmp_path, ma
     runs = fewest_runs(TripData(spark, folder).trips(), max_wait_minutes)
 
     assert values_of(runs) == expected_runs(folder, max_wait_minutes)
+
+
+def test_the_busiest_day_of_a_location_comes_down_to_about_a_hundred_slots(spark):
+    trips = spark.range(0, 86_000 * 10**6, 1_500_000).selectExpr(
+        "DATE '1970-01-01' AS pickup_date",
+        "timestamp_micros(id) AS pickup_datetime",
+        "timestamp_micros(id + 60000000) AS dropoff_datetime",
+        "1 AS pickup_location_id",
+        "1 AS dropoff_location_id",
+    )
+
+    assert day_slots(trips, wait=15 * 60 * 10**6).count() == 97
+    assert values_of(fewest_runs(trips), "min_runs") == [40]
