@@ -1,18 +1,20 @@
-"""Keeping a lake current by redoing only the months whose input files changed.
+"""Keeping a lake current by redoing only the months whose input files or zone names changed.
 
 A daily run that reloads years of history spends nearly all its time on months that nobody touched. Here each stage
 logs a version of every month that it has read, and next time takes up only those whose version differs. A month that
-fails is not logged, so it is tried again; it holds up no other month.
+fails is not logged, so it is tried again.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.catalog import query
-from farelake.functions.columns import named
+from farelake.functions.columns import fingerprint, named
 from farelake.maintenance.feed_merge import merge_feed
+from farelake.maintenance.zone_refresh import refresh_zone_names
 from farelake.months import DEFAULT_PERIOD, PICKUP_MONTH, Month, MonthColumns, in_months
 from farelake.operators.summaries import MONTHLY
 from farelake.plans.bronze import load_bronze
@@ -20,6 +22,7 @@ from farelake.plans.gold import publish_gold
 from farelake.plans.outcomes import Stage, StageReport, Status
 from farelake.plans.quality import AUDIT_DATE, validate_silver
 from farelake.plans.silver import build_silver, scratch_silver
+from farelake.schema import ZONE_NAMES
 from farelake.sources.lake import Lake
 from farelake.sources.landing import FOLDER_COLUMNS, LandingFolder
 from farelake.sources.month_folders import find_month_folders
@@ -32,17 +35,31 @@ def catch_up(
     zones: DataFrame,
     months: Iterable[Month] = DEFAULT_PERIOD,
     run_date: date | None = None,
+    *,
+    all_or_nothing: bool = False,
 ) -> list[StageReport]:
-    """Take the months whose landed files are new or changed through to gold, and report on each stage.
+    """Take new and changed landed files, and a changed zone list, through to gold, and report on each stage reached.
 
-    A month that never landed fails in bronze every time. The first call on a lake takes up every month.
+    A month that never landed fails in bronze every time. The first call on a lake takes up every month, but undoes no
+    reissue or rollback; only a file that changes from then on does. A failing month holds up no other, unless the job
+    is to be `all_or_nothing`: then, as in a full run, each stage starts only if every month passed the one before.
     """
     months = list(months)
     landed = dict.fromkeys(months) | month_versions(lake, landing.path, months, FOLDER_COLUMNS)
-    bronze = _redo_changed(lake, "bronze", landed, lambda changed: load_bronze(lake, landing, changed))
-    loaded = month_versions(lake, lake.bronze.path, months)
-    silver = _redo_changed(lake, "silver", loaded, lambda changed: build_silver(lake, zones, changed))
-    return [bronze, silver, refresh_gold(lake, months, run_date)]
+    seen_before = _logged_versions(lake, "bronze")
+    bronze = _redo_changed(lake, "bronze", landed, partial(load_bronze, lake, landing, overrule=seen_before))
+    if all_or_nothing and bronze.failures:
+        return [bronze]
+    silver = _refresh_silver(lake, zones, months)
+    if not all_or_nothing:
+        return [bronze, silver, refresh_gold(lake, months, run_date)]
+    if silver.failures:
+        return [bronze, silver]
+    validation = validate_silver(lake, months, run_date)
+    if validation.failures:
+        return [bronze, silver, validation]
+    stored = month_versions(lake, lake.silver.path, months)
+    return [bronze, silver, validation, _redo_changed(lake, "gold", stored, partial(publish_gold, lake))]
 
 
 def refresh_gold(lake: Lake, months: Iterable[Month] = DEFAULT_PERIOD, run_date: date | None = None) -> StageReport:
@@ -69,17 +86,45 @@ def month_versions(
     return {Month(year, month): version for year, month, version in versions.collect()}
 
 
+def _refresh_silver(lake: Lake, zones: DataFrame, months: Sequence[Month]) -> StageReport:
+    """Rebuild the months that changed in bronze, and rename in place those that were named after another zone list."""
+    lake.bronze.recover()
+    lake.silver.recover()
+    loaded = month_versions(lake, lake.bronze.path, months)
+    rebuilt = _redo_changed(lake, "silver", loaded, partial(build_silver, lake, zones))
+
+    zone_list = zones.selectExpr(f"coalesce(bit_xor({fingerprint('location_id', *ZONE_NAMES)}), 0)").first()[0]
+    named_after = _logged_versions(lake, "zones")
+    outdated = [month for month in lake.silver.stored_months().keys() & months if named_after.get(month) != zone_list]
+    renamed = []
+    if in_doubt := [month for month in outdated if month not in rebuilt.good_months]:
+        changes = refresh_zone_names(lake, zones, in_doubt).where("changed_rows > 0").collect()
+        renamed = sorted(str(Month(line.pickup_year, line.pickup_month)) for line in changes)
+    _log_versions(lake, "zones", dict.fromkeys(outdated, zone_list))
+    return StageReport("silver", rebuilt.outcomes, {"renamed_months": renamed})
+
+
 def _redo_changed(lake: Lake, name: str, versions: Mapping[Month, int | None], stage: Stage) -> StageReport:
-    logged = lake.files.read_latest_json(lake.version_logs, name).get("versions", {})
-    changed = sorted(month for month, now in versions.items() if now is None or now != logged.get(str(month)))
+    logged = _logged_versions(lake, name)
+    changed = sorted(month for month, now in versions.items() if month not in logged or now != logged[month])
     if not changed:
         return StageReport(name, [])
     report = stage(changed)
-    if done := {str(month): versions[month] for month in report.good_months}:
-        lake.files.write_dated_json(lake.version_logs, name, {"versions": logged | done})
+    _log_versions(lake, name, {month: versions[month] for month in report.good_months})
     return report
 
 
+def _logged_versions(lake: Lake, name: str) -> dict[Month, int | None]:
+    logged = lake.files.read_latest_json(lake.version_logs, name).get("versions", {})
+    return {Month.parse(month): version for month, version in logged.items()}
+
+
+def _log_versions(lake: Lake, name: str, done: Mapping[Month, int | None]) -> None:
+    if done:
+        versions = {str(month): version for month, version in sorted({**_logged_versions(lake, name), **done}.items())}
+        lake.files.write_dated_json(lake.version_logs, name, {"versions": versions})
+
+
 @query
 def gold_catch_up_after_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish gold, merge the feed into silver, and let gold find and redo just the months that the merge changed."""

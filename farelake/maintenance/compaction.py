@@ -19,7 +19,11 @@ def compact(table: MonthlyTable, spare_files: int = 0) -> list[Month]:
     if not crowded:
         return []
     sizes = dict.fromkeys(crowded, 0) | table.row_counts(crowded)
-    fragmented = {month: rows for month, rows in sizes.items() if file_counts[month] > table.layout.files_for(rows)}
+    # A task that gets a few rows more than one file may hold writes two.
+    per_task = 2 if table.layout.max_rows_per_file else 1
+    fragmented = {
+        month: rows for month, rows in sizes.items() if file_counts[month] > per_task * table.layout.files_for(rows)
+    }
     table.rewrite(table.read_for_rewrite(fragmented), fragmented)
     return list(fragmented)
 

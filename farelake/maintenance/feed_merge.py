@@ -1,17 +1,18 @@
 """Merging new and corrected trip messages into stored silver, the latest message winning."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.catalog import query
-from farelake.months import DEFAULT_PERIOD, Month, Period, count_by_month, month_of
+from farelake.months import DEFAULT_PERIOD, Month, Period, count_by_month
 from farelake.operators.cleaning import SORTABLE_KEY, first_per_trip
+from farelake.operators.joins import broadcast_if_small, join_null_safe, narrowed_to
 from farelake.operators.messages import conform_messages, is_valid_message
 from farelake.operators.zones import checked_zones
 from farelake.plans.bronze import new_batch_id, stamp_batch
 from farelake.plans.silver import as_silver, scratch_silver
 from farelake.schema import LINEAGE_TYPES, TRIP_KEY
-from farelake.session import widen_shuffles_for
+from farelake.session import materialize, release, shuffles_sized_for
 from farelake.sources.lake import Lake
 from farelake.sources.landing import with_origin
 from farelake.sources.monthly_table import MonthlyTable
@@ -39,37 +40,43 @@ def latest_messages(messages: DataFrame) -> DataFrame:
 
 
 def merge_feed(lake: Lake, feed: DataFrame, zones: DataFrame, period: Period = DEFAULT_PERIOD) -> list[Month]:
-    """Merge a Parquet scan of messages into silver and return the months rewritten: those with a valid message.
+    """Merge a Parquet scan of messages into silver and return the months concerned: those with a valid message.
 
-    Merging the same messages again, or in pieces in any order, leaves the same trips.
+    Only the stored trips that a message names are weighed against it. A month is written again, once, only if one of
+    its trips loses; new trips alone are appended. Merging the same messages again, or in pieces in any order, leaves
+    the same trips.
     """
     table = merged_silver(lake)
     table.recover()
-    messages = valid_messages(feed, period)
-    arriving = count_by_month(messages, month_of("pickup_datetime"))
-    widen_shuffles_for(lake.spark, table.stored_bytes(arriving))
-    incoming = as_silver(latest_messages(messages), checked_zones(zones), "message_id", "received_at")
-
-    # A key has at most two versions here, the stored one and the incoming one.
-    newest_first = Window.partitionBy(*SORTABLE_KEY).orderBy(F.desc("received_at"), F.desc("message_id"))
-    both = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    merged = (
-        table.read_for_rewrite(arriving)
-        .unionByName(incoming.withColumn("inserted_by_feed", F.lit(True)), allowMissingColumns=True)
-        .withColumns(
-            {
-                "inserted_by_feed": F.every(F.expr("inserted_by_feed <=> true")).over(both),
-                "version": F.row_number().over(newest_first),
-            }
-        )
-        .where("version = 1")
-        .drop("version")
-    )
-    stored = table.row_counts(arriving)
-    table.rewrite(merged, {month: count + stored.get(month, 0) for month, count in arriving.items()})
+    messages = latest_messages(valid_messages(feed, period))
+    incoming = materialize(as_silver(messages, checked_zones(zones), "message_id", "received_at"))
+    arriving = count_by_month(incoming)
+    with shuffles_sized_for(lake.spark, table.stored_bytes(arriving)):
+        named_trips = narrowed_to(table.read(arriving), incoming, TRIP_KEY, sum(arriving.values()))
+        winners = materialize(_newer_than(named_trips, incoming))
+        adding = count_by_month(winners)
+        changing = table.row_counts(count_by_month(winners.where("displaces")))
+        displaced = broadcast_if_small(winners.where("displaces").select(*SORTABLE_KEY))
+        kept = join_null_safe(table.read_for_rewrite(changing), displaced, SORTABLE_KEY, "left_anti")
+        fresh, merged_sizes = winners.drop("displaces"), {month: changing[month] + adding[month] for month in changing}
+        table.replace(kept.unionByName(fresh, allowMissingColumns=True), merged_sizes)
+        table.append(fresh, {month: rows for month, rows in adding.items() if month not in changing})
+    release(incoming, winners)
     return sorted(arriving)
 
 
+def _newer_than(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The incoming trips that are new, or that a later message sent than the stored trip's, which each `displaces`."""
+    rivals = stored.selectExpr(*SORTABLE_KEY, "struct(received_at, message_id) AS rival", "inserted_by_feed")
+    return (
+        join_null_safe(incoming, rivals, SORTABLE_KEY, "left")
+        .where("rival.message_id IS NULL OR struct(received_at, message_id) > rival")
+        .withColumn("inserted_by_feed", F.expr("rival IS NULL OR inserted_by_feed <=> true"))
+        .withColumn("displaces", F.expr("rival IS NOT NULL"))
+        .drop("rival")
+    )
+
+
 @query
 def silver_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver, merge the feed into it, and list every stored trip with what the merge did to it."""

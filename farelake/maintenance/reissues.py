@@ -4,7 +4,7 @@ A delivery is the rows that share a landing month and a delivered_at time. It is
 inside the month. Applying deliveries in time order ends with the latest usable one in force, so only that is loaded.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,7 @@ from farelake.operators.cleaning import SORTABLE_KEY, clean, ordered_values
 from farelake.operators.conform import conform
 from farelake.operators.joins import left_join_all
 from farelake.operators.summaries import DAILY
-from farelake.plans.bronze import load_bronze, picked_up_in_landing_month
+from farelake.plans.bronze import DELIVERY, load_bronze, picked_up_in_landing_month
 from farelake.plans.gold import publish_gold
 from farelake.plans.outcomes import NO_DATA
 from farelake.plans.silver import build_silver, scratch_bronze_and_silver, scratch_silver
@@ -33,11 +33,20 @@ DELIVERY_MICROS = "unix_micros(CAST(delivered_at AS timestamp))"
 
 @dataclass(frozen=True)
 class Deliveries:
-    """Per month: the time of its latest usable delivery, if it has one, and how many deliveries were unusable."""
+    """Per month: the times of its usable deliveries in order, and how many deliveries were unusable."""
 
-    latest: dict[Month, int]
+    usable: dict[Month, list[int]]
     refused: dict[Month, int]
 
+    @property
+    def latest(self) -> dict[Month, int]:
+        return {month: times[-1] for month, times in self.usable.items() if times}
+
+    def one_by_one(self) -> Iterator["Deliveries"]:
+        """Each month's first delivery, then each month's second, and so on: applied so, every one leaves a version."""
+        for turn in range(max(map(len, self.usable.values()), default=0)):
+            yield Deliveries({month: times[turn : turn + 1] for month, times in self.usable.items()}, self.refused)
+
 
 def review_deliveries(reissued: DataFrame, months: Iterable[Month] = DEFAULT_PERIOD) -> Deliveries:
     """Judge the deliveries for `months`, reading only their pickup times."""
@@ -46,11 +55,11 @@ def review_deliveries(reissued: DataFrame, months: Iterable[Month] = DEFAULT_PER
         .groupBy(*LANDING_MONTH, "delivered_at")
         .agg(*named(usable=f"count_if({picked_up_in_landing_month(reissued)}) > 0"))
         .groupBy(*LANDING_MONTH)
-        .agg(*named(latest=f"max(IF(usable, {DELIVERY_MICROS}, NULL))", refused="count_if(NOT usable)"))
+        .agg(*named(times=f"collect_list(IF(usable, {DELIVERY_MICROS}, NULL))", refused="count_if(NOT usable)"))
         .collect()
     )
     return Deliveries(
-        latest={Month(year, month): latest for year, month, latest, _ in lines if latest is not None},
+        usable={Month(year, month): sorted(times) for year, month, times, _ in lines},
         refused={Month(year, month): refused for year, month, _, refused in lines},
     )
 
@@ -62,9 +71,8 @@ def rows_of(reissued: DataFrame, deliveries: Mapping[Month, int], columns: Month
 
 
 def deliveries_in_force(lake: Lake) -> dict[Month, int]:
-    """The delivery that each reissued month of the lake holds, according to the lake's log."""
-    in_force = lake.files.read_latest_json(lake.delivery_logs, "in_force").get("delivered_at_micros", {})
-    return {Month.parse(month): at for month, at in in_force.items()}
+    """The delivery that each reissued month holds. The record lies in the bronze month, and is replaced with it."""
+    return {month: note[DELIVERY] for month, note in lake.bronze.notes().items() if DELIVERY in note}
 
 
 def apply_deliveries(
@@ -72,21 +80,38 @@ def apply_deliveries(
 ) -> list[Month]:
     """Reload, from bronze up, the months for which a newer usable delivery has come, and return them.
 
-    Other months keep their files. The log moves on only when every table is done, so a stopped job can be run again.
+    Other months keep their files, and a delivery that a rollback has withdrawn stays withdrawn. A version is logged
+    only when every table has it, so a stopped job can be run again.
     """
-    in_force = deliveries_in_force(lake)
-    newer = {month: at for month, at in deliveries.latest.items() if month not in in_force or at > in_force[month]}
-    changed = sorted(newer)
-    if changed:
-        load_bronze(lake, LandingTable(rows_of(reissued, newer).drop("delivered_at")), changed).raise_if_failed()
+    lake.bronze.recover()
+    offered = deliveries.latest
+    seen = _newest_applied(lake, offered)
+    if newer := {month: at for month, at in offered.items() if month not in seen or at > seen[month]}:
+        landing = LandingTable(rows_of(reissued, newer).drop("delivered_at"))
+        load_bronze(lake, landing, sorted(newer), deliveries=newer).raise_if_failed()
+
+    finished = lake.files.read_latest_json(lake.delivery_logs, "finished").get("versions", {})
+    numbers = lake.bronze.numbers_in_force()
+    reissued_months = offered.keys() & deliveries_in_force(lake).keys()
+    if changed := sorted(month for month in reissued_months if numbers[month] > finished.get(str(month), 0)):
         build_silver(lake, zones, changed).raise_if_failed()
         if refresh_gold:
             publish_gold(lake, changed).raise_if_failed()
-        times = {str(month): at for month, at in sorted((in_force | newer).items())}
-        lake.files.write_dated_json(lake.delivery_logs, "in_force", {"delivered_at_micros": times})
+        versions = finished | {str(month): numbers[month] for month in changed}
+        lake.files.write_dated_json(lake.delivery_logs, "finished", {"versions": versions})
     return changed
 
 
+def _newest_applied(lake: Lake, months: Collection[Month]) -> dict[Month, int]:
+    """Per month, the newest delivery that is in force or was withdrawn in favour of the version in force."""
+    numbers = lake.bronze.numbers_in_force()
+    return {
+        version.month: at
+        for version in lake.bronze.versions(numbers.keys() & months)
+        if version.number >= numbers[version.month] and (at := lake.bronze.note_of(version).get(DELIVERY)) is not None
+    }
+
+
 def trip_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The trips that differ between two sets of clean records: INSERTED, DELETED or UPDATED, and in which columns.
 

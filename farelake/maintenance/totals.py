@@ -7,7 +7,7 @@ from farelake.functions.exact import exact_total, to_cents
 from farelake.months import PICKUP_MONTH
 
 
-def silver_totals(trips: DataFrame) -> DataFrame:
-    """silver_rows and total_revenue of each month that has trips."""
-    sums = trips.groupBy(*PICKUP_MONTH).agg(*named(silver_rows="count(*)", revenue=exact_total("total_amount")))
-    return sums.selectExpr(*PICKUP_MONTH, "silver_rows", f"{to_cents('revenue')} AS total_revenue")
+def silver_totals(trips: DataFrame, *keys: str) -> DataFrame:
+    """silver_rows and total_revenue of each month that has trips, and within it of each value of `keys`."""
+    sums = trips.groupBy(*PICKUP_MONTH, *keys).agg(*named(silver_rows="count(*)", revenue=exact_total("total_amount")))
+    return sums.selectExpr(*PICKUP_MONTH, *keys, "silver_rows", f"{to_cents('revenue')} AS total_revenue")

@@ -1,10 +1,13 @@
 """Giving stored silver the names of a new zone list, without loading the trips again."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.catalog import query
 from farelake.functions.columns import named
 from farelake.months import PICKUP_MONTH, Month
+from farelake.operators.joins import is_broadcast
 from farelake.operators.zones import checked_zones, with_zone_names
 from farelake.plans.silver import scratch_silver
 from farelake.schema import ROUTE, TRIP_ENDS, ZONE_NAMES
@@ -36,16 +39,23 @@ def name_changes(trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def refresh_zone_names(lake: Lake, zones: DataFrame) -> DataFrame:
+def refresh_zone_names(lake: Lake, zones: DataFrame, months: Iterable[Month] | None = None) -> DataFrame:
     """Rewrite the six zone columns in the months in which any differs from `zones`, and return the `name_changes`."""
     silver, zones = lake.silver, checked_zones(zones)
     silver.recover()
-    changes = name_changes(silver.read(), zones)
-    months = changes.collect()
-    stale = {Month(line.pickup_year, line.pickup_month): line.trips for line in months if line.changed_rows}
+    changes = name_changes(silver.read(months), zones)
+    lines = changes.collect()
+    stale = {Month(line.pickup_year, line.pickup_month): line.trips for line in lines if line.changed_rows}
     stored = silver.read_for_rewrite(stale)
-    silver.rewrite(with_zone_names(stored, zones).select(stored.columns), stale)
-    return local_frame(lake.spark, months, changes.schema.toDDL())
+
+    def renamed(trips: DataFrame) -> DataFrame:
+        return with_zone_names(trips, zones).select(stored.columns)
+
+    if is_broadcast(zones):
+        silver.replace(stored, stale, finish=renamed)
+    else:
+        silver.replace(renamed(stored), stale)
+    return local_frame(lake.spark, lines, changes.schema.toDDL())
 
 
 @query

@@ -54,6 +54,11 @@ def broadcast_if_small(rows: DataFrame, measured_bytes: int | None = None) -> Da
     return F.broadcast(rows) if measured_bytes <= BROADCAST_LIMIT_BYTES else rows
 
 
+def is_broadcast(rows: DataFrame) -> bool:
+    """Whether `broadcast_if_small` has found `rows` small, so that joining them moves no row of the other side."""
+    return rows._jdf.logicalPlan().nodeName() == "ResolvedHint"
+
+
 def as_lookup(rows: DataFrame) -> DataFrame:
     """Compute an aggregate once, ready to be joined back to the many rows that it came from."""
     return broadcast_if_small(materialize(rows))

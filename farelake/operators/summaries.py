@@ -6,11 +6,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from farelake.functions.columns import named
-from farelake.functions.exact import exact_total, merged_total, to_cents
+from farelake.functions.exact import TOTAL_TYPE, exact_total, merged_total, to_cents
 from farelake.months import PICKUP_MONTH
 from farelake.schema import PICKUP_MONTH_TYPES, PICKUP_ZONE_NAMES, SILVER_TYPES
 
 MEASURED_COLUMNS = ("total_amount", "fare_amount", "trip_distance", "trip_duration_minutes")
+SUBTOTAL_TYPES = {
+    "trips": "bigint",
+    **{f"{name}_sum": TOTAL_TYPE for name in MEASURED_COLUMNS},
+    **{f"{name}_count": "bigint" for name in MEASURED_COLUMNS},
+}
 
 # The published measures, from the subtotals of the measured columns.
 MEASURES = {

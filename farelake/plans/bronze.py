@@ -1,14 +1,14 @@
 """Landing to bronze: every raw column as it came, stamped with lineage and stored by pickup month."""
 
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.catalog import query
-from farelake.months import DEFAULT_PERIOD, LANDING_MONTH, PICKUP_MONTH, Month, count_by_month, falls_in
+from farelake.months import DEFAULT_PERIOD, LANDING_MONTH, PICKUP_MONTH, Month, falls_in
 from farelake.operators.conform import conversions
 from farelake.plans.outcomes import NO_DATA, MonthOutcome, StageReport, Status, isolate_failures, unavailable
 from farelake.session import side_by_side
@@ -17,6 +17,12 @@ from farelake.sources.landing import Landing
 from farelake.sources.monthly_table import MonthlyTable
 from farelake.sources.trip_data import TripData
 
+# In a month's note: the time of the reissued file that the month holds, in microseconds since 1970.
+DELIVERY = "delivered_at_micros"
+
+# About what a landed trip takes in Parquet. It only decides whether a month is worth more than one file.
+BYTES_PER_LANDED_ROW = 20
+
 
 def new_batch_id() -> str:
     return str(uuid.uuid4())
@@ -48,24 +54,50 @@ def outcomes_of_load(table: MonthlyTable, months: Iterable[Month], counts: Mappi
     ]
 
 
+def superseded_months(lake: Lake, months: Collection[Month]) -> set[Month]:
+    """The months that hold something meant to stand instead of their landed file: a reissue, or a restored version."""
+    reissued = {month for month, note in lake.bronze.notes().items() if DELIVERY in note and month in months}
+    newest = {version.month: version for version in lake.bronze.versions(lake.bronze.stored_months().keys() & months)}
+    return reissued | {month for month, version in newest.items() if not version.in_force}
+
+
+def next_notes(lake: Lake, months: Collection[Month], deliveries: Mapping[Month, int]) -> dict[Month, dict]:
+    """The notes for the next version of each month. A first version from the landing needs none."""
+    notes = {version.month: {"version": version.number + 1} for version in lake.bronze.versions(months)}
+    return notes | {month: {**notes.get(month, {}), DELIVERY: at} for month, at in deliveries.items()}
+
+
 def load_bronze(
-    lake: Lake, landing: Landing, months: Iterable[Month] = DEFAULT_PERIOD, batch_id: str | None = None
+    lake: Lake,
+    landing: Landing,
+    months: Iterable[Month] = DEFAULT_PERIOD,
+    batch_id: str | None = None,
+    *,
+    overrule: Collection[Month] = (),
+    deliveries: Mapping[Month, int] | None = None,
 ) -> StageReport:
-    """Replace each of `months` in bronze with its landed rows, in one write per distinct file schema.
+    """Replace each of `months` in bronze with its landed rows, in one scan and write per distinct file schema.
 
-    A month that is missing, unreadable or without a pickup of its own fails and keeps what it held before.
+    A month that is missing, unreadable or without a pickup of its own fails and keeps what it held before. One that a
+    reissue or a rollback has superseded is kept and reported so, unless it is among `overrule`. If the landing is made
+    of reissued files, `deliveries` gives their times.
     """
-    batch_id = batch_id or new_batch_id()
+    months, batch_id, deliveries = list(months), batch_id or new_batch_id(), deliveries or {}
+    lake.bronze.recover()
+    kept = superseded_months(lake, months) - {*overrule, *deliveries}
+    notes = next_notes(lake, months, deliveries)
 
     def load(group: Sequence[Month]) -> list[MonthOutcome]:
-        rows = to_bronze(landing.read(group), batch_id)
-        counts = count_by_month(rows)
-        lake.bronze.replace(rows, counts)
-        return outcomes_of_load(lake.bronze, group, counts)
-
-    inventory = landing.inventory(months)
-    loaded = side_by_side(lake.spark, lambda group: isolate_failures(group, load), inventory.groups)
-    return StageReport("bronze", [*unavailable(inventory), *chain(*loaded)], {"batch_id": batch_id})
+        sizes = dict.fromkeys(group, landing.stored_bytes(group) // len(group) // BYTES_PER_LANDED_ROW)
+        loaded = lake.bronze.replace(to_bronze(landing.read(group), batch_id), sizes, notes=notes, store_empty=False)
+        return outcomes_of_load(lake.bronze, group, lake.bronze.row_counts(loaded))
+
+    inventory = landing.inventory(month for month in months if month not in kept)
+    outcomes = side_by_side(lake.spark, lambda group: isolate_failures(group, load), inventory.groups)
+    if kept:
+        unchanged = outcomes_of_load(lake.bronze, kept, lake.bronze.row_counts(kept))
+        outcomes.append([MonthOutcome(held.month, facts={**held.facts, "superseded": True}) for held in unchanged])
+    return StageReport("bronze", [*unavailable(inventory), *chain(*outcomes)], {"batch_id": batch_id})
 
 
 @query

@@ -33,7 +33,8 @@ class FullRun:
 
     Executing a run with the `run_id` of an earlier one resumes it: months that a stage finished are not processed
     again. The id is also bronze's batch id. Bronze and silver publish `months_per_step` months at a time, by default
-    all at once; smaller steps bound the shuffle space in use and the work that a stop can lose.
+    all at once; smaller steps bound the shuffle space in use and the work that a stop can lose. A month that holds a
+    reissued file or a restored version keeps it.
     """
 
     lake: Lake

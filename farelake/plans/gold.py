@@ -13,7 +13,7 @@ from farelake.months import DEFAULT_PERIOD, Month
 from farelake.operators.summaries import BY_ZONE, DAILY, GOLD_SUMMARIES, MONTHLY, Summary, roll_up, subtotals
 from farelake.plans.outcomes import NO_DATA, MonthOutcome, StageReport, Status, isolate_failures, unavailable
 from farelake.plans.silver import scratch_silver
-from farelake.session import local_frame, materialize, month_frame, side_by_side
+from farelake.session import local_frame, materialize, month_frame, release, side_by_side
 from farelake.sources.lake import Lake
 from farelake.sources.trip_data import TripData
 
@@ -31,7 +31,9 @@ def publish_gold(
         parts = subtotals(lake.silver.read(batch), summaries)
         if len(summaries) > 1:
             parts = materialize(parts)
-        return list(chain(*side_by_side(lake.spark, lambda summary: _publish(lake, summary, parts, batch), summaries)))
+        published = side_by_side(lake.spark, lambda summary: _publish(lake, summary, parts, batch), summaries)
+        release(parts)
+        return list(chain(*published))
 
     outcomes = []
     for outcome in unavailable(inventory) + isolate_failures(inventory.readable, publish):
@@ -104,7 +106,8 @@ def _for_table(outcome: MonthOutcome, summary: Summary) -> MonthOutcome:
 
 
 def _write_log(lake: Lake, summaries: Sequence[Summary], report: StageReport) -> str:
-    document = {"source": lake.silver.path, "targets": {summary.name: lake.gold(summary).path for summary in summaries}}
+    targets = {summary.name: lake.gold(summary).path for summary in summaries}
+    document = {"layer": "gold", "source": lake.silver.path, "targets": targets}
     for summary in summaries:
         written, failed = (
             [outcome.as_dict() for outcome in outcomes if outcome.facts["table"] == summary.name]

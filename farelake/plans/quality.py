@@ -29,7 +29,9 @@ SUMMARY_TYPES = {
     "failed_checks": "bigint",
 }
 CHECK_TYPES = {"rule_name": "string", "status": "string", "failed_count": "bigint", "description": "string"}
+RESULT_TYPES = SUMMARY_TYPES | {"checks": f"array<struct<{ddl(CHECK_TYPES)}>>", "validated_at_utc": "timestamp"}
 REPORT_TYPES = {
+    "layer": "string",
     "source": "string",
     "run_date": "date",
     "overall_status": "string",
@@ -39,7 +41,7 @@ REPORT_TYPES = {
     "months_failed": "bigint",
     "total_rows_validated": "bigint",
     "runtime_failures": "array<struct<year int, month int, status string, error string>>",
-    "results": f"array<struct<{ddl(SUMMARY_TYPES)}, checks array<struct<{ddl(CHECK_TYPES)}>>>>",
+    "results": f"array<struct<{ddl(RESULT_TYPES)}>>",
     "created_at_utc": "timestamp",
 }
 
@@ -58,11 +60,12 @@ def validate_silver(
     def check(batch: Sequence[Month]) -> list[MonthOutcome]:
         expected = month_frame(lake.spark, batch, CHECKED_MONTH)
         results = evaluate_checks(lake.silver.read(batch), PICKUP_MONTH, trip_checks(run_date), expected)
-        return [_verdict(line.asDict(recursive=True)) for line in summarize_checks(results).collect()]
+        lines, stamp = summarize_checks(results).collect(), {"validated_at_utc": datetime.now(UTC).isoformat()}
+        return [_verdict(line.asDict(recursive=True) | stamp) for line in lines]
 
     outcomes = unavailable(inventory) + isolate_failures(inventory.readable, check)
     outcomes.sort(key=lambda outcome: outcome.month)
-    document = {"source": lake.silver.path, "run_date": run_date, **_findings(outcomes)}
+    document = {"layer": "silver", "source": lake.silver.path, "run_date": run_date, **_findings(outcomes)}
     path = lake.files.write_dated_json(lake.quality_reports, "silver_validation_report", document)
     lines = [[result[name] for name in SUMMARY_TYPES] for result in document["results"]]
     if keep_others:

@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 from farelake.catalog import query
 from farelake.months import DEFAULT_PERIOD, PICKUP_MONTH, Month, count_by_month, falls_in
 from farelake.operators.cleaning import clean, one_per_trip
-from farelake.operators.conform import conform, missing_columns, with_calendar
+from farelake.operators.conform import CALENDAR_COLUMNS, conform, missing_columns, with_calendar
+from farelake.operators.joins import is_broadcast
 from farelake.operators.zones import checked_zones, with_zone_names
 from farelake.plans.bronze import load_bronze, new_batch_id, to_bronze
 from farelake.plans.outcomes import NO_DATA, MonthOutcome, StageReport, Status, isolate_failures, unavailable
 from farelake.schema import LINEAGE_TYPES, PICKUP_MONTH_TYPES, RAW_TYPES, SILVER_TYPES, TRIP_DETAILS, in_utc
-from farelake.session import widen_shuffles_for
+from farelake.session import shuffles_sized_for
 from farelake.sources.lake import Lake
 from farelake.sources.landing import LandingTable
-from farelake.sources.monthly_table import ROW_POSITION, MonthlyTable
+from farelake.sources.monthly_table import ROW_POSITION, MonthlyTable, MonthSizes, Notes
 from farelake.sources.trip_data import TripData
 
 # Months that share a schema, and their rows.
@@ -34,7 +35,19 @@ def as_silver(trips: DataFrame, zones: DataFrame, *keep: str) -> DataFrame:
 
 def to_silver(records: DataFrame, zones: DataFrame) -> DataFrame:
     """The silver rows of conformed records with lineage."""
-    return as_silver(one_per_trip(clean(records), (*TRIP_DETAILS, *LINEAGE_TYPES)), zones)
+    return as_silver(_distinct_trips(records), zones)
+
+
+def store_silver(lake: Lake, records: DataFrame, zones: DataFrame, sizes: MonthSizes, notes: Notes) -> None:
+    """Replace the months in `sizes` with `to_silver` of the records.
+
+    Names and calendar columns would double a row's width, so they are added only in the tasks that write the files.
+    """
+    if not is_broadcast(zones):
+        lake.silver.replace(to_silver(records, zones), sizes, notes=notes)
+        return
+    trips = _distinct_trips(records).withColumns({name: F.expr(CALENDAR_COLUMNS[name]) for name in PICKUP_MONTH})
+    lake.silver.replace(trips, sizes, lambda placed: as_silver(placed, zones), notes)
 
 
 def scan_bronze(bronze: MonthlyTable, groups: Sequence[Sequence[Month]]) -> list[Scan]:
@@ -72,19 +85,22 @@ def build_silver(lake: Lake, zones: DataFrame, months: Iterable[Month] = DEFAULT
     and keeps what it held before.
     """
     zones = checked_zones(zones)
+    lake.bronze.recover()
     inventory = lake.bronze.inventory(months)
-    widen_shuffles_for(lake.spark, lake.bronze.stored_bytes(inventory.readable))
+    # A silver month bears the number of the bronze version that it was built from.
+    notes = {month: {"version": number} for month, number in lake.bronze.numbers_in_force().items() if number > 1}
 
     def build(batch: Sequence[Month]) -> list[MonthOutcome]:
         records, usable, refused = conform_scans(scan_bronze(lake.bronze, inventory.groups_of(batch)))
         if not usable:
             return refused
         bronze_rows = dict.fromkeys(usable, 0) | lake.bronze.row_counts(usable)
-        lake.silver.replace(to_silver(records.where(falls_in("pickup_datetime", PICKUP_MONTH)), zones), bronze_rows)
+        store_silver(lake, records.where(falls_in("pickup_datetime", PICKUP_MONTH)), zones, bronze_rows, notes)
         silver_rows = lake.silver.row_counts(usable)
         return refused + [_reconciled(lake, month, bronze_rows[month], silver_rows.get(month, 0)) for month in usable]
 
-    return StageReport("silver", unavailable(inventory) + isolate_failures(inventory.readable, build))
+    with shuffles_sized_for(lake.spark, lake.bronze.stored_bytes(inventory.readable)):
+        return StageReport("silver", unavailable(inventory) + isolate_failures(inventory.readable, build))
 
 
 def landed_records(data: TripData) -> DataFrame:
@@ -97,7 +113,8 @@ def scratch_silver(data: TripData) -> Lake:
     """A new lake whose silver table is written straight from the landed rows, for jobs that need no stored bronze."""
     lake = Lake.scratch(data.spark)
     records = landed_records(data)
-    lake.silver.replace(to_silver(records, data.zones()), count_by_month(records))
+    with shuffles_sized_for(data.spark, lake.files.size(data.path("landing_trips"))):
+        store_silver(lake, records, checked_zones(data.zones()), count_by_month(records), notes={})
     return lake
 
 
@@ -115,6 +132,10 @@ def silver_transformation(spark: SparkSession, data_dir: str) -> DataFrame:
     return scratch_bronze_and_silver(TripData(spark, data_dir)).silver.read()
 
 
+def _distinct_trips(records: DataFrame) -> DataFrame:
+    return one_per_trip(clean(records), (*TRIP_DETAILS, *LINEAGE_TYPES))
+
+
 def _reconciled(lake: Lake, month: Month, bronze_rows: int, silver_rows: int) -> MonthOutcome:
     counts = {"bronze_rows": bronze_rows, "silver_rows": silver_rows, "rejected_rows": bronze_rows - silver_rows}
     return MonthOutcome(month, facts={**counts, "output_path": lake.silver.month_path(month)})

@@ -2,9 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 from weakref import WeakKeyDictionary
 
@@ -53,14 +53,35 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def widen_shuffles_for(spark: SparkSession, stored_bytes: int) -> None:
-    """Let shuffles start with enough partitions for an input of this size, if the session's are too few.
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def shuffles_sized_for(spark: SparkSession, stored_bytes: int) -> AbstractContextManager[None]:
+    """Inside the block, shuffles start with enough partitions for an input of this size, if the session's are too few.
 
     Adaptive execution merges them again wherever a shuffle turns out to be small.
     """
     needed = min(stored_bytes // STORED_BYTES_PER_PARTITION, MAX_SHUFFLE_WIDTH)
-    if needed > int(spark.conf.get(SHUFFLE_WIDTH_SETTING, None) or spark.conf.get("spark.sql.shuffle.partitions")):
-        spark.conf.set(SHUFFLE_WIDTH_SETTING, needed)
+    present = int(spark.conf.get(SHUFFLE_WIDTH_SETTING, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+    return settings(spark, {SHUFFLE_WIDTH_SETTING: needed} if needed > present else {})
+
+
+def shuffles_released(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block, each action frees its shuffle files as it ends instead of at some later garbage collection."""
+    return settings(spark, {SHUFFLE_CLEANUP_SETTING: True})
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -75,14 +96,14 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared.rstrip('/')}/farelake-{context.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute `rows` once into the shared folder and read them back.
 
     The result has no lineage, outlives any executor and, being a table, tells the optimizer its true size.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "step")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     step = spark.read.schema(rows.schema).parquet(path)
     _step_folders[step] = path
     return step
@@ -95,17 +116,6 @@ def release(*steps: DataFrame) -> None:
             Files(step.sparkSession).discard(folder)
 
 
-@contextmanager
-def shuffles_released(spark: SparkSession) -> Iterator[None]:
-    """Inside the block, each action frees its shuffle files as it ends instead of at some later garbage collection."""
-    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
-
-
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few status rows as a DataFrame. Going through Arrow makes it a local relation that needs no Python worker."""
     struct = StructType.fromDDL(schema)

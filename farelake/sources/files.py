@@ -89,6 +89,13 @@ class Files:
         self.discard(manifest)
         self.discard(folder)
 
+    def move(self, source: str, target: str) -> None:
+        """Give a file or folder a new path that nothing has yet."""
+        system, located = self._locate(target)
+        system.mkdirs(located.getParent())
+        if system.exists(located) or not system.rename(self._path(source), located):
+            raise OSError(f"could not move {source} to {target}")
+
     def discard(self, made_here: str) -> None:
         """Delete a file or folder that this run has made under a name of its own."""
         system, located = self._locate(made_here)

@@ -12,6 +12,7 @@ from farelake.schema import BRONZE_TYPES, SILVER_TYPES
 from farelake.session import configure, scratch_path
 from farelake.sources.files import Files
 from farelake.sources.monthly_table import FileLayout, MonthlyTable
+from farelake.sources.versioned_table import VersionedTable
 
 
 class Lake:
@@ -22,10 +23,13 @@ class Lake:
         self.root = root.rstrip("/")
         self.layout = layout
         self.files = Files(spark)
-        self.bronze = self.table("bronze/trips", BRONZE_TYPES)
-        self.silver = self.table("silver/trips", SILVER_TYPES, key=SORTABLE_KEY, order=("pickup_datetime",))
+        self.bronze = VersionedTable(spark, f"{self.root}/bronze/trips", BRONZE_TYPES, layout=layout)
+        self.silver = VersionedTable(
+            spark, f"{self.root}/silver/trips", SILVER_TYPES, key=SORTABLE_KEY, order=SORTABLE_KEY[:1], layout=layout
+        )
         self.quality_reports = f"{self.root}/quality/reports"
         self.quality_summary = f"{self.root}/quality/summary"
+        self.quality_history = f"{self.root}/quality/history"
         self.zone_releases = f"{self.root}/zones/releases"
         self.zone_history = f"{self.root}/zones/history"
         self.gold_logs = f"{self.root}/logs/gold"

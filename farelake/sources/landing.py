@@ -13,6 +13,7 @@ from farelake.sources.month_folders import FolderContent, Inventory, find_month_
 from farelake.sources.monthly_table import ROW_POSITION
 
 FOLDER_COLUMNS = ("year", "month")
+MONTH_IN_PATH = r"/(?:landing_)?year=(\d+)/(?:landing_)?month=(\d+)/"
 
 
 class Landing(Protocol):
@@ -22,6 +23,9 @@ class Landing(Protocol):
     def read(self, months: Sequence[Month]) -> DataFrame:
         """The rows landed for months of one inventory group."""
 
+    def stored_bytes(self, months: Sequence[Month]) -> int:
+        """The size of the files in which the rows of `months` lie."""
+
     def read_all(self) -> list[DataFrame]:
         """Every readable row, whatever month it landed for, as one frame per schema."""
 
@@ -31,6 +35,21 @@ def with_origin(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"source_file": F.col("_metadata.file_path"), ROW_POSITION: F.col("_metadata.row_index")})
 
 
+def with_landing_month(rows: DataFrame) -> DataFrame:
+    """Fill the landing month of a scan over either form from its folders' names, where the files don't hold it.
+
+    A row that has it in neither place fails the job, since it would otherwise be dropped as belonging to no month.
+    """
+    path = F.col("_metadata.file_path")
+    unknown = F.raise_error(F.concat(F.lit("no landing month in the columns or the year=/month= folders of "), path))
+    return rows.withColumns(
+        {
+            name: F.coalesce(name, F.regexp_extract(path, MONTH_IN_PATH, group).try_cast("int"), unknown)
+            for group, name in enumerate(LANDING_MONTH, start=1)
+        }
+    )
+
+
 class LandingFolder:
     """Parquet files under `year=YYYY/month=MM`. Each month may have a schema of its own."""
 
@@ -47,6 +66,9 @@ class LandingFolder:
         rows = reader.parquet(*(folders[month].path for month in months))
         return with_origin(rows).drop(*LANDING_MONTH).withColumnsRenamed(dict(zip(FOLDER_COLUMNS, LANDING_MONTH)))
 
+    def stored_bytes(self, months: Sequence[Month]) -> int:
+        return sum(self._files.size(folder.path) for month, folder in self._folders().items() if month in months)
+
     def read_all(self) -> list[DataFrame]:
         return [self.read(group) for group in self.inventory(self._folders()).groups]
 
@@ -66,6 +88,10 @@ class LandingTable:
     def read(self, months: Sequence[Month]) -> DataFrame:
         return self._rows.where(in_months(months, LANDING_MONTH))
 
+    def stored_bytes(self, months: Sequence[Month]) -> int:
+        scan = self._rows._jdf.queryExecution().analyzed().collectLeaves().head()
+        return int(scan.stats().sizeInBytes())
+
     def read_all(self) -> list[DataFrame]:
         return [self._rows]
 

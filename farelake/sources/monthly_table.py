@@ -8,7 +8,7 @@ from __future__ import annotations
 import dataclasses
 import math
 import secrets
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import accumulate
@@ -29,21 +29,28 @@ ROW_POSITION = "_row_position"
 # The months that a write concerns, each with about how many rows it gets.
 MonthSizes = Mapping[Month, int]
 
+# Adds columns to rows that are already in the tasks that will write them. It must not shuffle.
+Finish = Callable[[DataFrame], DataFrame]
+
+# A month's folder may hold a small document on where its rows came from. Readers of the table skip it.
+NOTE = "_note.json"
+Notes = Mapping[Month, Mapping[str, object]]
+
 
 @dataclass(frozen=True)
 class FileLayout:
-    """How many files a month gets: up to `files_per_month`, and more only where these would grow too large.
+    """How a month is cut into files: by default into at most `files_per_month`, however large it is.
 
-    Without that exception, a month of terabytes would be written by four tasks.
+    Four tasks can't write a month of terabytes. For such months, `max_rows_per_file` lifts the limit on their number.
     """
 
     files_per_month: int = 4
+    max_rows_per_file: int | None = None
     min_rows_per_file: int = 250_000
-    max_rows_per_file: int = 25_000_000
 
     def files_for(self, rows: int) -> int:
         worthwhile = min(self.files_per_month, rows // self.min_rows_per_file)
-        return max(1, worthwhile, math.ceil(rows / self.max_rows_per_file))
+        return max(1, worthwhile, math.ceil(rows / self.max_rows_per_file) if self.max_rows_per_file else 0)
 
 
 @dataclass(frozen=True)
@@ -62,6 +69,11 @@ class MonthlyTable:
     def files(self) -> Files:
         return Files(self.spark)
 
+    @property
+    def staging(self) -> str:
+        """Where files wait, outside the table, until they are complete."""
+        return f"{self.path}_staging"
+
     def with_columns(self, types: Mapping[str, str]) -> MonthlyTable:
         """The same table with further declared columns, which read as null from files that lack them."""
         return dataclasses.replace(self, types={**self.types, **types})
@@ -74,6 +86,13 @@ class MonthlyTable:
         """The months that were written, including those stored empty."""
         return find_month_folders(self.files, self.path, self.month_columns)
 
+    def notes(self) -> dict[Month, dict]:
+        """The notes of the months that have one."""
+        return {
+            Month(*(int(name.partition("=")[2]) for name in path.split("/")[-3:-1])): self.files.read_json(path)
+            for path in self.files.glob(f"{self.path}/*=*/*=*/{NOTE}")
+        }
+
     def stored_bytes(self, months: Collection[Month]) -> int:
         return sum(self.files.size(folder.path) for month, folder in self.stored_months().items() if month in months)
 
@@ -119,50 +138,75 @@ class MonthlyTable:
         """
         if not sizes:
             return
-        with self.files.staging_area(f"{self.path}/_rewrites") as (folder, manifest):
+        notes = {month: note for month, note in self.notes().items() if month in sizes}
+        with self.files.staging_area(f"{self.staging}/rewrites") as (folder, manifest):
             rows.write.parquet(folder)
-            self.files.write_json(manifest, {"months": [[*month, size] for month, size in sizes.items()]})
+            months = [[*month, size, notes.get(month)] for month, size in sizes.items()]
+            self.files.write_json(manifest, {"months": months})
             self._replace(self.spark.read.schema(rows.schema).parquet(folder), sizes)
+            self._store_notes(notes, sizes)
 
     def recover(self) -> None:
         """Finish any rewrite that an earlier job staged but did not publish. Call it before reading rows to change."""
-        for manifest in self.files.glob(f"{self.path}/_rewrites/*.json"):
-            folder = manifest.removesuffix(".json")
-            if not self.files.exists(f"{folder}.published"):
-                sizes = {Month(year, month): size for year, month, size in self.files.read_json(manifest)["months"]}
-                self._replace(self.spark.read.parquet(folder), sizes)
-                self.files.write_json(f"{folder}.published", {"months": [str(month) for month in sizes]})
+        for folder in self._pending_rewrites():
+            months = self.files.read_json(f"{folder}.json")["months"]
+            sizes = {Month(year, month): size for year, month, size, _ in months}
+            self._replace(self.spark.read.parquet(folder), sizes)
+            self._store_notes({Month(year, month): note for year, month, _, note in months}, sizes)
+            self.files.write_json(f"{folder}.published", {"months": [str(month) for month in sizes]})
+
+    def is_settled(self) -> bool:
+        """Whether no job is, or was stopped, in the middle of publishing, so that readers see every month whole."""
+        return not self._pending_rewrites()
 
     def append(self, rows: DataFrame, sizes: MonthSizes) -> None:
         """Add `rows` to the months in `sizes` as new files."""
         self.recover()
         if sizes:
             # Under the default attempt id, Hadoop's committer would also publish the task output of a killed job.
-            writer = self._writer(rows, sizes).option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-            writer.mode("append").parquet(self.path)
+            attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+            self._writer(self.as_written(rows, sizes)).options(**attempt).mode("append").parquet(self.path)
+
+    def as_written(
+        self, rows: DataFrame, sizes: MonthSizes, finish: Finish | None = None, in_place: bool = False
+    ) -> DataFrame:
+        """What goes to the writer: `rows` moved to their files' tasks unless `in_place`, then finished and sorted."""
+        placed = rows.where(in_months(sizes, self.month_columns))
+        placed = (placed if in_place else self._spread_over_files(placed, sizes)).drop(ROW_POSITION)
+        if finish:
+            placed = finish(placed)
+        return placed.sortWithinPartitions(*self.order) if self.order else placed
+
+    def _pending_rewrites(self) -> list[str]:
+        folders = [manifest.removesuffix(".json") for manifest in self.files.glob(f"{self.staging}/rewrites/*.json")]
+        return [folder for folder in folders if not self.files.exists(f"{folder}.published")]
 
     def _replace(self, rows: DataFrame, sizes: MonthSizes) -> None:
         if not sizes:
             return
-        before = self.stored_months()
-        self._writer(rows, sizes).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        before, written = self.stored_months(), self.as_written(rows, sizes)
+        self._writer(written).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
         after = self.stored_months()
         # File names are unique to a write, so a month that lists as before is one that got no rows.
-        for month in sizes:
-            if after.get(month) == before.get(month):
-                no_rows = rows.drop(ROW_POSITION, *self.month_columns).where("false")
-                no_rows.write.mode("overwrite").parquet(self.month_path(month))
+        self._store_empty(written, [month for month in sizes if after.get(month) == before.get(month)])
+
+    def _store_empty(self, written: DataFrame, months: Iterable[Month]) -> None:
+        for month in months:
+            written.drop(*self.month_columns).where("false").write.mode("overwrite").parquet(self.month_path(month))
+
+    def _store_notes(self, notes: Notes, months: Iterable[Month]) -> None:
+        for month in months:
+            if note := notes.get(month):
+                self.files.write_json(f"{self.month_path(month)}/{NOTE}", note)
 
-    def _writer(self, rows: DataFrame, sizes: MonthSizes) -> DataFrameWriter:
+    def _writer(self, written: DataFrame) -> DataFrameWriter:
         if self.files.exists(f"{self.path}/_spark_metadata"):
-            raise ValueError(f"{self.path} belongs to a stream, whose readers would not see what a batch job writes")
-        placed = self._spread_over_files(rows.where(in_months(sizes, self.month_columns)), sizes).drop(ROW_POSITION)
-        if self.order:
-            placed = placed.sortWithinPartitions(*self.order)
+            raise ValueError(f"{self.path} belongs to a file sink, whose readers would not see what this job writes")
         # The minimum and maximum of unsorted text prune nothing, and Parquet finds them byte by byte.
-        texts = [name for name, sql_type in placed.dtypes if sql_type == "string"]
+        texts = [name for name, sql_type in written.dtypes if sql_type == "string"]
         no_statistics = {f"parquet.column.statistics.enabled#{name}": False for name in texts}
-        return placed.write.partitionBy(*self.month_columns).options(**no_statistics)
+        writer = written.write.partitionBy(*self.month_columns).options(**no_statistics)
+        return writer.option("maxRecordsPerFile", self.layout.max_rows_per_file or 0)
 
     def _spread_over_files(self, rows: DataFrame, sizes: MonthSizes) -> DataFrame:
         """Number the files of all months consecutively and send the rows of each file to one task."""

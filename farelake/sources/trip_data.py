@@ -8,8 +8,7 @@ from farelake.months import DEFAULT_PERIOD, LANDING_MONTH, Period, falls_in, in_
 from farelake.operators.cleaning import clean, details_deciding, one_per_trip
 from farelake.operators.conform import conform, with_calendar
 from farelake.schema import FEED_TYPES, LANDING_TYPES, REISSUE_TYPES, ddl, in_utc
-from farelake.session import configure, widen_shuffles_for
-from farelake.sources.files import Files
+from farelake.session import configure
 from farelake.sources.landing import LandingTable
 from farelake.sources.zone_lists import read_zone_table
 
@@ -78,6 +77,4 @@ class TripData:
         return with_calendar(one_per_trip(self.clean_records(), details_deciding(*details)))
 
     def _scan(self, name: str, types: Mapping[str, str]) -> DataFrame:
-        rows = self.spark.read.schema(ddl(types)).parquet(self.path(name))
-        widen_shuffles_for(self.spark, Files(self.spark).size(self.path(name)))
-        return rows
+        return self.spark.read.schema(ddl(types)).parquet(self.path(name))

@@ -22,8 +22,8 @@ from farelake.network.communities import find_communities, zone_ties
 from farelake.network.flow_rank import rank_by_flow
 from farelake.network.paths import fastest_paths, observed_legs
 from farelake.operators.zones import checked_zones
+from farelake.plans.outcomes import MonthOutcome, StageReport, Status, unavailable
 from farelake.reports import demand, estimates, fares, fleet, occupancy, pooling, revenue, routes
-from farelake.session import widen_shuffles_for
 from farelake.sources.lake import Lake
 
 
@@ -73,7 +73,17 @@ STORED_REPORTS: dict[str, Callable[[Inputs], DataFrame]] = {
 }
 
 
-def stored_report(name: str, lake: Lake, zones: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """The report `name` over the silver trips of `period`."""
-    widen_shuffles_for(lake.spark, lake.silver.stored_bytes(list(period)))
+def stored_report(
+    name: str, lake: Lake, zones: DataFrame, period: Period = DEFAULT_PERIOD, *, allow_missing: bool = False
+) -> DataFrame:
+    """The report `name` over the silver trips of `period`.
+
+    To a report an absent month looks like one without trips. So this raises StageFailed if silver lacks a month, unless
+    that is allowed, or if a month is unreadable or a write is only half published.
+    """
+    failures = unavailable(lake.silver.inventory(period))
+    if not lake.silver.is_settled():
+        error = "a write is only half published; the next job that writes silver completes it"
+        failures.append(MonthOutcome(period.first, Status.ERROR, error))
+    StageReport("report", failures).raise_if_failed(tolerate=[Status.MISSING] if allow_missing else [])
     return STORED_REPORTS[name](Inputs(lake.silver.read(period), checked_zones(zones), period))

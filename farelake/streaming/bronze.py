@@ -9,27 +9,33 @@ from farelake.functions.columns import named
 from farelake.functions.convert import finite
 from farelake.functions.exact import exact_total, total_value
 from farelake.maintenance.reissues import DELIVERY_MICROS, rows_of
-from farelake.months import DEFAULT_PERIOD, LANDING_MONTH, PICKUP_MONTH, Month, Period, in_months
-from farelake.plans.bronze import new_batch_id, to_bronze
+from farelake.months import DEFAULT_PERIOD, LANDING_MONTH, PICKUP_MONTH, Month, Period, count_by_month, in_months
+from farelake.plans.bronze import new_batch_id, next_notes, to_bronze
 from farelake.sources.lake import Lake
-from farelake.sources.landing import with_origin
+from farelake.sources.landing import with_landing_month, with_origin
 from farelake.sources.monthly_table import ROW_POSITION, MonthlyTable
 from farelake.sources.trip_data import TripData
-from farelake.streaming.runner import checkpointed, start_batches, stream_of
+from farelake.sources.versioned_table import VersionedTable
+from farelake.streaming.runner import start_batches, start_named_batches, stream_of
+from farelake.streaming.sinks import compact_if_crowded
 
 
 def start_bronze_stream(
     lake: Lake, landed: DataFrame, period: Period = DEFAULT_PERIOD, interval: str | None = None
 ) -> StreamingQuery:
-    """Append landed rows to bronze, each exactly once thanks to the commit log of Spark's file sink.
+    """Append landed rows to bronze, each exactly once. The source is a table, or a folder of year=YYYY/month=MM files.
 
-    That log makes the stream the table's only writer; the silver stage reads it like any other bronze table.
+    A batch adds few files to a month, and a month that has gathered many is compacted.
     """
-    rows = _bronze_rows(landed, period).drop(ROW_POSITION)
-    return checkpointed(rows, lake, "bronze", interval).partitionBy(*PICKUP_MONTH).start(lake.bronze.path, "parquet")
 
+    def apply(rows: DataFrame, batch: str) -> None:
+        lake.bronze.append(rows, count_by_month(rows), once=batch)
+        compact_if_crowded(lake.bronze)
 
-def delivered_bronze(lake: Lake) -> MonthlyTable:
+    return start_named_batches(_bronze_rows(landed, period), lake, "bronze", interval, apply)
+
+
+def delivered_bronze(lake: Lake) -> VersionedTable:
     """Bronze with each row's delivery time, and with its position in its file, by which repeats are told apart."""
     return lake.bronze.with_columns({"delivered_at": "timestamp_ntz", "source_row": "bigint"})
 
@@ -46,7 +52,7 @@ def start_replacement_stream(
         newer = {month: size for month, (at, size) in offered.items() if month not in held or at > held[month]}
         continued = {month: size for month, (at, size) in offered.items() if at == held.get(month)}
         newest = rows_of(rows, {month: at for month, (at, _) in offered.items()}, PICKUP_MONTH)
-        table.replace(newest, newer)
+        table.replace(newest, newer, notes=next_notes(lake, newer, {month: offered[month][0] for month in newer}))
         unseen = newest.join(table.read(continued), ["source_file", "source_row"], "left_anti")
         table.append(unseen.select(newest.columns), continued)
 
@@ -78,7 +84,7 @@ def stream_month_replacement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _bronze_rows(landed: DataFrame, period: Period) -> DataFrame:
-    return to_bronze(with_origin(landed).where(in_months(period, LANDING_MONTH)), new_batch_id())
+    return to_bronze(with_origin(with_landing_month(landed)).where(in_months(period, LANDING_MONTH)), new_batch_id())
 
 
 def _newest_deliveries(rows: DataFrame) -> dict[Month, tuple[int, int]]:

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from farelake.months import LANDING_MONTH
 from farelake.schema import FEED_TYPES, ddl, in_utc
 from farelake.session import configure
 from farelake.sources.files import Files
@@ -18,6 +19,9 @@ def read_stream(
 ) -> DataFrame:
     """The Parquet files that appear under `path`, or the one file that it names."""
     reader = configure(spark).readStream.schema(ddl(types))
+    if LANDING_MONTH[0] in types:
+        # Month folders may first appear while the stream runs, so their names are read from each file's path.
+        reader = reader.option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # Spark streams folders and patterns only, so a single file is given as a pattern that matches just itself.
@@ -51,6 +55,18 @@ def start_batches(
     return writer.foreachBatch(lambda batch, _batch_id: apply(batch)).start()
 
 
+def start_named_batches(
+    stream: DataFrame, lake: Lake, name: str, interval: str | None, apply: Callable[[DataFrame, str], None]
+) -> StreamingQuery:
+    """Like `start_batches`, with a name that a batch keeps when it comes again and that no other batch ever has."""
+
+    def apply_named(batch: DataFrame, number: int) -> None:
+        stream_id = lake.files.read_json(f"{lake.stream_checkpoint(name)}/metadata")["id"]
+        apply(batch, f"{stream_id}-{number}")
+
+    return checkpointed(stream, lake, name, interval).outputMode("update").foreachBatch(apply_named).start()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for the length of a block. Their lineage stays, so a lost part is computed again."""

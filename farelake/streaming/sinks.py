@@ -14,6 +14,10 @@ from farelake.streaming.spans import TimeSpan
 SPARE_FILES = 200
 
 
+def compact_if_crowded(table: MonthlyTable) -> None:
+    compact(table, SPARE_FILES)
+
+
 def shaped_for(table: MonthlyTable, rows: DataFrame, moment: str) -> DataFrame:
     """The table's columns of `rows`, with the partition columns taken from the time `moment`."""
     return rows.withColumns(dict(zip(table.month_columns, map(F.expr, month_of(moment))))).selectExpr(*table.types)
@@ -27,7 +31,7 @@ def insert_new(table: MonthlyTable, rows: DataFrame, moment: str, span: TimeSpan
     table.recover()
     stored = narrowed_to(span.read(table, moment), rows, table.key, span.rows)
     table.append(join_null_safe(shaped_for(table, rows, moment), stored, table.key, "left_anti"), span.sizes)
-    compact(table, SPARE_FILES)
+    compact_if_crowded(table)
 
 
 def upsert(table: MonthlyTable, rows: DataFrame, moment: str, obsolete: DataFrame | None = None) -> None:
@@ -49,4 +53,4 @@ def upsert(table: MonthlyTable, rows: DataFrame, moment: str, obsolete: DataFram
         table.append(fresh, {month: size for month, size in arriving.items() if month not in changing})
         merged_sizes = {month: size + arriving.get(month, 0) for month, size in changing.items()}
         table.rewrite(kept.unionByName(fresh), merged_sizes)
-    compact(table, SPARE_FILES)
+    compact_if_crowded(table)

@@ -1,24 +1,24 @@
 """The trip feed into silver and into the daily summary. However late a message is, it counts, and only once."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farelake.catalog import query
-from farelake.functions.times import MICROS_PER_DAY
 from farelake.maintenance.feed_merge import latest_messages, merged_silver, valid_messages
 from farelake.months import DEFAULT_PERIOD, Period
 from farelake.operators.cleaning import SORTABLE_KEY, one_per_trip
 from farelake.operators.conform import with_calendar
 from farelake.operators.messages import conform_messages, is_valid_message
-from farelake.operators.summaries import DAILY, summarize
+from farelake.operators.summaries import DAILY, SUBTOTAL_TYPES, roll_up, subtotals
 from farelake.operators.zones import checked_zones
 from farelake.plans.silver import as_silver
 from farelake.schema import PICKUP_MONTH_TYPES, TRIP_ENDS, TRIP_KEY, TRIP_TYPES
 from farelake.sources.lake import Lake
 from farelake.sources.monthly_table import MonthlyTable
 from farelake.sources.trip_data import TripData
-from farelake.streaming.runner import feed_of, start_batches
-from farelake.streaming.sinks import insert_new, upsert
+from farelake.streaming.runner import cached, feed_of, start_batches, start_named_batches
+from farelake.streaming.sinks import compact_if_crowded, insert_new
 from farelake.streaming.spans import TimeSpan
 
 
@@ -45,20 +45,36 @@ def live_daily_summary(lake: Lake) -> MonthlyTable:
     return lake.table("streams/daily_summary/days", DAILY.types, key=DAILY.keys)
 
 
+def daily_subtotals(lake: Lake) -> MonthlyTable:
+    """What each batch has added to each day."""
+    types = {"pickup_date": "date", "batch": "string", **SUBTOTAL_TYPES, **PICKUP_MONTH_TYPES}
+    return lake.table("streams/daily_summary/subtotals", types, key=("pickup_date", "batch"))
+
+
 def start_daily_summary_stream(
     lake: Lake, feed: DataFrame, period: Period = DEFAULT_PERIOD, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the daily summary of the feed's trips current; a late trip corrects its own day."""
-    ledger = trip_ledger(lake, "daily_summary")
-
-    def apply(messages: DataFrame) -> None:
-        if span := TimeSpan.of(messages, "pickup_datetime"):
-            insert_new(ledger, one_per_trip(messages), "pickup_datetime", span)
-            trips = span.aligned(MICROS_PER_DAY).read(ledger, "pickup_datetime")
-            upsert(live_daily_summary(lake), summarize(with_calendar(trips), DAILY), "pickup_date")
+    """Keep the daily summary of the feed's trips current; a late trip corrects its own day.
+
+    A batch sums only the trips that it is the first to see, and stores exact subtotals for each of their days. The
+    summary is rolled up from those, so no trip is summed twice however many batches touch its day.
+    """
+    ledger, parts = trip_ledger(lake, "daily_summary").with_columns({"batch": "string"}), daily_subtotals(lake)
+
+    def apply(messages: DataFrame, batch: str) -> None:
+        with cached(one_per_trip(messages).withColumn("batch", F.lit(batch))) as trips:
+            if not (span := TimeSpan.of(trips, "pickup_datetime")):
+                return
+            insert_new(ledger, trips, "pickup_datetime", span)
+        # Read back from the ledger, a batch's new trips are the same when it comes again, and so are its subtotals.
+        new_trips = span.read(ledger, "pickup_datetime").where(F.col("batch") == batch)
+        months = dict.fromkeys(span.sizes, 0)
+        parts.append(subtotals(with_calendar(new_trips), [DAILY]).withColumn("batch", F.lit(batch)), months)
+        live_daily_summary(lake).replace(roll_up(parts.read(months).distinct(), DAILY), months)
+        compact_if_crowded(parts)
 
     valid = conform_messages(feed).where(is_valid_message(period)).select(*TRIP_KEY)
-    return start_batches(valid, lake, "daily_summary", interval, apply)
+    return start_named_batches(valid, lake, "daily_summary", interval, apply)
 
 
 @query

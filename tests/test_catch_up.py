@@ -7,7 +7,7 @@ import pytest
 from farelake.maintenance.catch_up import catch_up, refresh_gold
 from farelake.maintenance.feed_merge import merge_feed
 from farelake.months import Month
-from farelake.operators.summaries import MONTHLY
+from farelake.operators.summaries import BY_ZONE, MONTHLY
 from farelake.plans.quality import read_quality_summary
 from farelake.schema import FEED_TYPES
 from farelake.sources.landing import LandingFolder
@@ -54,3 +54,27 @@ def test_a_replaced_file_that_fails_the_checks_stays_out_of_gold_until_mended(sp
 
     assert refresh_gold(lake).good_months == [JANUARY]
     assert values_of(lake.gold(MONTHLY).read(), "total_revenue") == [30.0]
+
+
+def test_a_renamed_zone_reaches_every_month_of_silver_and_gold_in_one_update(lake, landing, zones):
+    catch_up(lake, landing, zones, MONTHS)
+    land(landing.path, "2024-02", [trip("2024-02-10")])
+
+    _, silver, _ = catch_up(lake, landing, zones.replace("Harbour", "Marina"), MONTHS)
+
+    assert (silver.good_months, silver.facts["renamed_months"]) == ([FEBRUARY], ["2024-01"])
+    for table in (lake.silver, lake.gold(BY_ZONE)):
+        assert values_of(table.read(), "pickup_month", "pickup_zone") == [(1, "Marina"), (2, "Marina")]
+
+
+def test_an_all_or_nothing_update_holds_every_month_back_until_all_pass(lake, landing, zones):
+    def stages_reached():
+        return [report.stage for report in catch_up(lake, landing, zones, MONTHS, all_or_nothing=True)]
+
+    assert stages_reached() == ["bronze"]
+    land(landing.path, "2024-02", [trip("2024-02-10", trip_distance=0.0)])
+    assert stages_reached() == ["bronze", "silver", "quality"]
+    land(landing.path, "2024-02", [trip("2024-02-10"), trip("2024-02-11")])
+    assert stages_reached() == ["bronze", "silver", "quality", "gold"]
+
+    assert values_of(lake.gold(MONTHLY).read(), "pickup_month", "total_trips") == [(1, 1), (2, 2)]

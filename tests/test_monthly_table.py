@@ -9,15 +9,24 @@ from pyspark.errors import PySparkException
 from farelake.maintenance.compaction import compact
 from farelake.months import Month
 from farelake.schema import PICKUP_MONTH_TYPES
-from farelake.sources.monthly_table import ROW_POSITION, FileLayout, MonthlyTable
+from farelake.sources.files import Files
+from farelake.sources.monthly_table import NOTE, ROW_POSITION, FileLayout, MonthlyTable
+from farelake.sources.versioned_table import VersionedTable
 from tests.support import data_files, values_of, write_parquet
 
 JANUARY, FEBRUARY, MARCH = Month(2024, 1), Month(2024, 2), Month(2024, 3)
 
 
+@pytest.fixture(params=[MonthlyTable, VersionedTable])
+def table(request, spark, tmp_path):
+    return request.param(spark, str(tmp_path / "numbers"), {"id": "bigint"} | PICKUP_MONTH_TYPES, key=["id"])
+
+
 @pytest.fixture
-def table(lake):
-    return lake.table("numbers", {"id": "bigint"} | PICKUP_MONTH_TYPES, key=["id"])
+def versioned(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "numbers"), {"id": "bigint"} | PICKUP_MONTH_TYPES, key=["id"])
+    table.replace(numbers(spark, JANUARY, 0, 1).union(numbers(spark, FEBRUARY, 1, 2)), {JANUARY: 1, FEBRUARY: 1})
+    return table
 
 
 def numbers(spark, month, start, end):
@@ -54,11 +63,21 @@ def test_a_failed_replace_leaves_the_month_as_it_was(spark, table):
     assert values_of(table.read(), "id") == [0, 1, 2]
 
 
-@pytest.mark.parametrize(("rows", "files"), [(0, 1), (600_000, 2), (100_000_000, 4), (10**11, 4_000)])
-def test_a_month_gets_over_four_files_only_when_they_would_be_huge(rows, files):
+@pytest.mark.parametrize(("rows", "files"), [(0, 1), (600_000, 2), (100_000_001, 4), (10**9, 4)])
+def test_by_default_a_month_gets_at_most_four_files_at_any_size(rows, files):
     assert FileLayout().files_for(rows) == files
 
 
+def test_a_limit_on_rows_per_file_lifts_that_on_files(spark, table):
+    table = dataclasses.replace(table, layout=FileLayout(max_rows_per_file=10))
+
+    table.replace(numbers(spark, JANUARY, 0, 100), {JANUARY: 100})
+
+    sizes = values_of(spark.read.parquet(table.path).groupBy("_metadata.file_path").count(), "count")
+    assert (sum(sizes), max(sizes)) == (100, 10)
+    assert FileLayout(max_rows_per_file=25_000_000).files_for(10**9) == 40
+
+
 def test_identical_rows_are_spread_evenly_over_a_months_files(spark, table):
     table = dataclasses.replace(table, layout=FileLayout(min_rows_per_file=10))
     copies = numbers(spark, JANUARY, 0, 4_000).selectExpr("0L AS id", *PICKUP_MONTH_TYPES, f"id AS {ROW_POSITION}")
@@ -92,12 +111,13 @@ def test_compaction_keeps_every_column_and_has_nothing_to_do_the_second_time(spa
     assert data_files(table.path) == compacted
     assert file_counts(table) == {JANUARY: 1, FEBRUARY: 1}
     assert values_of(table.with_columns({"note": "string"}).read(), "note") == [None] * 6 + ["kept"]
-    assert list(Path(table.path, "_rewrites").iterdir()) == []
+    assert list(Path(table.staging, "rewrites").iterdir()) == []
 
 
 def test_a_compaction_stopped_in_mid_commit_is_completed_once(spark, table, monkeypatch):
     for number in range(5):
         table.append(numbers(spark, JANUARY, number, number + 1), {JANUARY: 1})
+    table.files.write_json(f"{table.month_path(JANUARY)}/{NOTE}", {"version": 7})
     publish = MonthlyTable._replace
 
     def lose_the_month_and_stop(self, rows, sizes):
@@ -108,9 +128,70 @@ def test_a_compaction_stopped_in_mid_commit_is_completed_once(spark, table, monk
         patch.setattr(MonthlyTable, "_replace", lose_the_month_and_stop)
         compact(table)
 
+    assert not table.is_settled()
     compact(table)
     assert values_of(table.read(), "id") == [0, 1, 2, 3, 4]
+    assert table.is_settled() and table.notes() == {JANUARY: {"version": 7}}
 
     table.append(numbers(spark, JANUARY, 5, 6), {JANUARY: 1})
     table.recover()
     assert values_of(table.read(), "id") == [0, 1, 2, 3, 4, 5]
+
+
+def stop_after(patch, method, calls):
+    """Let a method of `Files` succeed so many times, and then end the job as a kill would."""
+    original, allowed = getattr(Files, method), iter(range(calls))
+
+    def until_stopped(*arguments):
+        if next(allowed, None) is None:
+            raise KeyboardInterrupt
+        return original(*arguments)
+
+    patch.setattr(Files, method, until_stopped)
+
+
+def everything_in(table):
+    """All files in the table, hidden folders included, but for the local file system's checksums."""
+    files = [path for path in Path(table.path).rglob("*") if path.is_file() and path.suffix != ".crc"]
+    return {str(path.relative_to(table.path)) for path in files}
+
+
+@pytest.mark.parametrize(
+    ("method", "calls", "ids"),
+    [("write_json", 0, [0, 1]), ("move", 0, [5, 6]), ("move", 1, [5, 6]), ("move", 3, [5, 6])],
+)
+def test_a_stopped_write_counts_wholly_or_not_at_all_and_leaves_nothing_in_the_table(
+    spark, versioned, monkeypatch, method, calls, ids
+):
+    rows = numbers(spark, JANUARY, 5, 6).union(numbers(spark, FEBRUARY, 6, 7))
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        stop_after(patch, method, calls)
+        versioned.replace(rows, {JANUARY: 1, FEBRUARY: 1})
+
+    versioned.recover()
+
+    assert values_of(versioned.read(), "id") == ids
+    assert versioned.is_settled() and everything_in(versioned) == data_files(versioned.path)
+
+
+def test_a_named_append_counts_once_even_across_a_stop(spark, versioned, monkeypatch):
+    rows, sizes = numbers(spark, JANUARY, 5, 6).union(numbers(spark, MARCH, 6, 7)), {JANUARY: 1, MARCH: 1}
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        stop_after(patch, "move", 1)
+        versioned.append(rows, sizes, once="first")
+
+    for name in ("first", "second", "second"):
+        versioned.append(rows, sizes, once=name)
+
+    assert values_of(versioned.read(), "id") == [0, 1, 5, 5, 6, 6]
+
+
+def test_replaced_versions_stay_readable_and_can_be_restored(spark, versioned):
+    first_files = data_files(versioned.path)
+    versioned.replace(numbers(spark, JANUARY, 5, 6), {JANUARY: 1}, notes={JANUARY: {"version": 2}})
+
+    versioned.restore(versioned.versions([JANUARY])[:1])
+
+    assert data_files(versioned.path) == first_files
+    assert [(version.number, version.in_force) for version in versioned.versions([JANUARY])] == [(1, True), (2, False)]
+    assert values_of(versioned.read_versions(versioned.versions([JANUARY])), "version", "id") == [(1, 0), (2, 5)]

@@ -2,19 +2,28 @@
 
 import re
 import uuid
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
 
+from farelake.audits.resends import close_trips
+from farelake.maintenance.feed_merge import merge_feed
 from farelake.months import Month, Period
 from farelake.operators import joins
 from farelake.operators.joins import narrowed_to
+from farelake.operators.quantiles import select_percentile
 from farelake.operators.summaries import DAILY, summarize
 from farelake.plans.full_run import FullRun
-from farelake.plans.silver import landed_records, scratch_silver, to_silver
+from farelake.plans.partial_run import load_usable_months
+from farelake.plans.silver import scratch_silver
+from farelake.schema import FEED_TYPES
+from farelake.session import settings
+from farelake.sources.lake import Lake
 from farelake.sources.landing import LandingFolder
+from farelake.sources.monthly_table import FileLayout, MonthlyTable
 from farelake.sources.trip_data import TripData
-from tests.support import land, physical_plan, trip, values_of
+from tests.support import land, physical_plan, trip, values_of, write_parquet
 
 
 def shuffles(plan):
@@ -29,13 +38,63 @@ def test_trips_take_one_shuffle_and_read_only_their_key(spark, awkward_dir):
     assert "tip_amount" not in plan
 
 
-def test_silver_drops_copies_before_its_shuffle_and_broadcasts_the_zones(spark, awkward_dir):
-    data = TripData(spark, awkward_dir)
-    plan = physical_plan(to_silver(landed_records(data), data.zones()))
+@pytest.fixture
+def written_plans(spark, zones, tmp_path, monkeypatch):
+    """Load one month in a layout, and give the lake and the plans of the frames that went to the writer."""
+    plans, writer = [], MonthlyTable._writer
 
+    def recording(table, written):
+        plans.append(physical_plan(written))
+        return writer(table, written)
+
+    def load(layout):
+        lake, landing = Lake(spark, str(tmp_path / "lake"), layout), LandingFolder(spark, str(tmp_path / "landing"))
+        land(landing.path, "2024-01", [trip(), trip(), trip("2024-01-11")])
+        load_usable_months(lake, landing, zones, [Month(2024, 1)]).raise_if_failed()
+        return lake, plans
+
+    monkeypatch.setattr(MonthlyTable, "_writer", recording)
+    return load
+
+
+@pytest.mark.parametrize(("layout", "placing"), [(FileLayout(), 1), (FileLayout(max_rows_per_file=10**6), 0)])
+def test_writes_shuffle_only_to_drop_copies_and_to_keep_to_four_files_and_never_a_name(written_plans, layout, placing):
+    _, (bronze, silver) = written_plans(layout)
+
+    assert (shuffles(bronze), shuffles(silver)) == (placing, placing + 1)
+    assert re.search(r"Exchange .*\n.*WindowGroupLimit .* Partial", silver)
+    after_the_last_shuffle = re.split(r"\bExchange ", silver)[0]
+    assert after_the_last_shuffle.count("BroadcastHashJoin") == silver.count("Join") == 2
+
+
+def test_a_merge_writes_a_month_once_and_sends_its_untouched_rows_through_no_shuffle(written_plans, zones, tmp_path):
+    lake, plans = written_plans(FileLayout(max_rows_per_file=10**6))
+    correction = trip(message_id=1, received_at=datetime(2024, 3, 1))
+
+    merge_feed(lake, lake.spark.read.parquet(write_parquet(tmp_path / "feed", [correction], FEED_TYPES)), zones)
+
+    [merged] = plans[2:]
+    assert shuffles(merged) == 0 and "Window" not in merged
+
+
+def test_resends_are_narrowed_before_their_one_shuffle_or_else_after_copies_collapse(spark, awkward_dir, monkeypatch):
+    records = TripData(spark, awkward_dir).clean_records()
+
+    assert re.search(r"(?s)Exchange .*BroadcastHashJoin .*LeftSemi", plan := physical_plan(close_trips(records, 10**8)))
     assert shuffles(plan) == 1
-    assert re.search(r"Exchange .*\n.*WindowGroupLimit .* Partial", plan)
-    assert plan.count("BroadcastHashJoin") == 2
+
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert re.search(r"(?s)LeftSemi.*HashAggregate.*Exchange ", physical_plan(close_trips(records, 10**8)))
+
+
+def test_a_percentile_shuffles_only_the_band_that_holds_it(spark):
+    rows = spark.range(1, 20_001).selectExpr("nullif(id % 2, 0) AS parity", "id / 7 AS value")
+
+    medians = select_percentile(rows, ["parity"], "value", 50)
+
+    assert values_of(medians) == [(None, 10_000, 10_000 / 7), (1, 10_000, 9_999 / 7)]
+    assert "BroadcastHashJoin" in re.split(r"\bExchange ", physical_plan(medians))[-1]
 
 
 def test_stored_silver_is_in_time_order_and_read_by_month_and_column(spark, awkward_dir):

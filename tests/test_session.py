@@ -1,5 +1,6 @@
 """Shuffle width and the shared scratch folder."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -9,19 +10,32 @@ from farelake.session import (
     MAX_SHUFFLE_WIDTH,
     SHUFFLE_WIDTH_SETTING,
     STORED_BYTES_PER_PARTITION,
+    materialize,
+    release,
     scratch_path,
-    widen_shuffles_for,
+    shuffles_sized_for,
 )
 
 
-def test_shuffles_widen_with_the_input_and_never_narrow(spark):
+def test_shuffles_widen_with_the_input_only_for_the_length_of_a_block(spark):
     session, widths = spark.newSession(), []
 
-    for partitions in (2, 50, 20, 10 * MAX_SHUFFLE_WIDTH):
-        widen_shuffles_for(session, partitions * STORED_BYTES_PER_PARTITION)
-        widths.append(session.conf.get(SHUFFLE_WIDTH_SETTING, None))
+    for partitions in (2, 50, 10 * MAX_SHUFFLE_WIDTH):
+        with shuffles_sized_for(session, partitions * STORED_BYTES_PER_PARTITION):
+            widths.append(session.conf.get(SHUFFLE_WIDTH_SETTING, None))
+        assert session.conf.get(SHUFFLE_WIDTH_SETTING, None) is None
 
-    assert widths == [None, "50", "50", str(MAX_SHUFFLE_WIDTH)]
+    assert widths == [None, "50", str(MAX_SHUFFLE_WIDTH)]
+
+
+def test_only_materialized_steps_are_released(spark):
+    step = materialize(spark.range(3))
+    folder = Path(step.inputFiles()[0].removeprefix("file://")).parent
+
+    release(spark.read.parquet(str(folder)))
+    assert folder.exists()
+    release(step)
+    assert not folder.exists()
 
 
 def test_on_a_cluster_scratch_space_is_the_shared_folder_or_an_error():

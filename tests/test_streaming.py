@@ -22,6 +22,7 @@ from farelake.streaming.refunds import refund_table, start_refund_stream, stream
 from farelake.streaming.runner import read_stream
 from farelake.streaming.spans import MAX_RANGES, TimeSpan
 from farelake.streaming.trips import (
+    daily_subtotals,
     live_daily_summary,
     start_daily_summary_stream,
     start_silver_stream,
@@ -151,8 +152,23 @@ def test_streamed_bronze_equals_the_batch_load_and_feeds_silver(lake, awkward_di
     assert_matches_sql(lake.bronze.read(), bronze_ingestion, awkward_dir, LINEAGE_TYPES)
     unstated = [*LINEAGE_TYPES, "silver_processed_timestamp"]
     assert_matches_sql(lake.silver.read(), silver_transformation, awkward_dir, unstated)
-    with pytest.raises(ValueError, match="belongs to a stream"):
-        lake.bronze.replace(lake.bronze.read(), {Month(2024, 1): 1})
+
+
+def test_streamed_bronze_keeps_a_bounded_number_of_files(lake, deliver, monkeypatch):
+    monkeypatch.setattr(sinks, "SPARE_FILES", 0)
+
+    deliver([[trip()]] * 6, LANDING_TYPES, lambda landed: start_bronze_stream(lake, landed))
+
+    assert (lake.bronze.row_counts(), len(data_files(lake.bronze.path))) == ({Month(2024, 1): 6}, 2)
+
+
+def test_a_batch_sums_only_its_own_new_trips(lake, deliver):
+    feed = [trip(seconds=60 + number, message_id=number, received_at=datetime(2024, 2, 1)) for number in range(4)]
+
+    deliver([feed[:3], feed[2:]], FEED_TYPES, lambda stream: start_daily_summary_stream(lake, stream))
+
+    assert values_of(daily_subtotals(lake).read().distinct(), "trips") == [1, 3]
+    assert values_of(live_daily_summary(lake).read(), "total_trips", "total_revenue") == [(4, 48.0)]
 
 
 def test_a_month_holds_its_newest_usable_delivery_whole(lake, deliver):
