@@ -11,15 +11,18 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from inspect import getdoc
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.audits.agreement import compare_gold_with_silver
+from farelake.audits.run_history import load_run_history
 from farelake.catalog import all_queries
 from farelake.maintenance.catch_up import catch_up
 from farelake.maintenance.compaction import compact
 from farelake.maintenance.feed_merge import merge_feed
 from farelake.maintenance.quarantine import quarantine_rejects
 from farelake.maintenance.reissues import apply_deliveries, review_deliveries
+from farelake.maintenance.rollback import roll_back, version_overview
 from farelake.maintenance.strays import recover_strays
 from farelake.maintenance.zone_refresh import refresh_zone_names
 from farelake.months import DEFAULT_PERIOD, Month, Period
@@ -32,7 +35,10 @@ from farelake.plans.outcomes import StageFailed, StageReport
 from farelake.plans.partial_run import load_usable_months
 from farelake.plans.quality import validate_silver
 from farelake.plans.silver import build_silver
+from farelake.plans.star_schema import publish_star
 from farelake.schema import FEED_TYPES, LANDING_TYPES, REISSUE_TYPES, in_utc
+from farelake.session import shuffles_sized_for
+from farelake.sources.files import Files
 from farelake.sources.lake import Lake
 from farelake.sources.landing import LandingFolder, open_landing
 from farelake.sources.monthly_table import FileLayout
@@ -66,6 +72,7 @@ OPTIONS = {
     "--first": {"type": Month.parse, "default": DEFAULT_PERIOD.first, "help": "first month (default %(default)s)"},
     "--last": {"type": Month.parse, "default": DEFAULT_PERIOD.last, "help": "last month (default %(default)s)"},
     "--files-per-month": {"type": int, "default": FileLayout.files_per_month, "help": "default %(default)s"},
+    "--max-rows-per-file": {"type": int, "help": "cut months into any number of files this large (default: off)"},
     "--landing": {"required": True, "help": "folder of year=YYYY/month=MM files, or a table of landed rows"},
     "--reissued": {"required": True, "help": "Parquet table of landed rows with delivered_at"},
     "--feed": {"required": True, "help": "Parquet table of raw rows with message_id and received_at"},
@@ -73,20 +80,24 @@ OPTIONS = {
     "--run-date": {"type": date.fromisoformat, "help": "last day on which a pickup may lie (default today)"},
     "--run-id": {"help": "id of a stopped run to resume (default: start a new run)"},
     "--months-per-step": {"type": int, "help": "months that bronze and silver publish at a time (default all)"},
+    "--overrule": {"action": "store_true", "help": "load the landed file even over a reissue or a restored version"},
+    "--all-or-nothing": {"action": "store_true", "help": "start a stage only if every month passed the one before"},
+    "--allow-missing": {"action": "store_true", "help": "take months that silver lacks for months without trips"},
     "--retry-delay": {"type": float, "default": 300, "help": "seconds before a retry (default %(default)s)"},
     "--source": {"required": True, "help": "folder in which the stream's Parquet files appear"},
     "--interval": {"help": "time between batches, such as '1 minute' (default: work off what has arrived, then end)"},
     "--files-per-batch": {"type": int, "help": "most files that one batch takes (default all)"},
     "--output": {"help": "new folder for the result as Parquet (default: show its first rows)"},
 }
-COMMON_OPTIONS = ("--lake", "--files-per-month")
+COMMON_OPTIONS = ("--lake", "--files-per-month", "--max-rows-per-file")
 PERIOD_OPTIONS = ("--first", "--last")
 STREAM_OPTIONS = ("--source", "--interval", "--files-per-batch")
 
 
 def bronze(lake: Lake, args: Namespace) -> None:
     """Load the landed files into bronze."""
-    _conclude(load_bronze(lake, open_landing(lake.spark, args.landing), _period(args)))
+    landing, months = open_landing(lake.spark, args.landing), list(_period(args))
+    _conclude(load_bronze(lake, landing, months, overrule=months if args.overrule else ()))
 
 
 def silver(lake: Lake, args: Namespace) -> None:
@@ -121,9 +132,9 @@ def run(lake: Lake, args: Namespace) -> None:
 
 
 def update(lake: Lake, args: Namespace) -> None:
-    """Redo, from a landing folder to gold, only the months whose files changed since the last update."""
+    """Redo, from a landing folder to gold, only the months whose files or zone names changed since the last update."""
     landing, zones = LandingFolder(lake.spark, args.landing), read_zones(lake.spark, args.zones)
-    steps = catch_up(lake, landing, zones, _period(args), args.run_date)
+    steps = catch_up(lake, landing, zones, _period(args), args.run_date, all_or_nothing=args.all_or_nothing)
     _show({"steps": [step.as_dict() for step in steps]})
     for step in steps:
         step.raise_if_failed()
@@ -146,6 +157,28 @@ def reissue(lake: Lake, args: Namespace) -> None:
     _show_months(apply_deliveries(lake, reissued, zones, review_deliveries(reissued, _period(args))))
 
 
+def rollback(lake: Lake, args: Namespace) -> None:
+    """Put months that fail validation back to their last good version, and publish gold if all months then pass."""
+    _show_months(roll_back(lake, _period(args), args.run_date))
+    validate_silver(lake, _period(args), args.run_date).raise_if_failed()
+    publish_gold(lake, _period(args)).raise_if_failed()
+
+
+def versions(lake: Lake, args: Namespace) -> None:
+    """List the stored versions of each month."""
+    _deliver(version_overview(lake, _period(args), args.run_date), args.output)
+
+
+def history(lake: Lake, args: Namespace) -> None:
+    """Gather all validation reports and gold logs into the history table."""
+    _deliver(load_run_history(lake), args.output)
+
+
+def warehouse(lake: Lake, args: Namespace) -> None:
+    """Publish silver as trip facts with date, zone and code dimensions."""
+    _conclude(publish_star(lake, read_zones(lake.spark, args.zones), _period(args)))
+
+
 def merge(lake: Lake, args: Namespace) -> None:
     """Merge new and corrected trip messages into silver."""
     feed, zones = lake.spark.read.parquet(args.feed), read_zones(lake.spark, args.zones)
@@ -201,19 +234,25 @@ def stream_refunds(lake: Lake, args: Namespace) -> None:
 
 def report(lake: Lake, args: Namespace) -> None:
     """Run a report on the stored silver table."""
-    _deliver(stored_report(args.report, lake, read_zones(lake.spark, args.zones), _period(args)), args.output)
+    zones, period = read_zones(lake.spark, args.zones), _period(args)
+    with shuffles_sized_for(lake.spark, lake.silver.stored_bytes(list(period))):
+        _deliver(stored_report(args.report, lake, zones, period, allow_missing=args.allow_missing), args.output)
 
 
 LAKE_COMMANDS: dict[LakeCommand, tuple[str, ...]] = {
-    bronze: ("--landing", *PERIOD_OPTIONS),
+    bronze: ("--landing", "--overrule", *PERIOD_OPTIONS),
     silver: ("--zones", *PERIOD_OPTIONS),
     quality: ("--run-date", *PERIOD_OPTIONS),
     gold: PERIOD_OPTIONS,
     run: ("--landing", "--zones", "--run-date", "--run-id", "--months-per-step", "--retry-delay", *PERIOD_OPTIONS),
-    update: ("--landing", "--zones", "--run-date", *PERIOD_OPTIONS),
+    update: ("--landing", "--zones", "--run-date", "--all-or-nothing", *PERIOD_OPTIONS),
     conform: ("--landing", *PERIOD_OPTIONS),
     load_usable: ("--landing", "--zones", *PERIOD_OPTIONS),
     reissue: ("--reissued", "--zones", *PERIOD_OPTIONS),
+    rollback: ("--run-date", *PERIOD_OPTIONS),
+    versions: ("--run-date", "--output", *PERIOD_OPTIONS),
+    history: ("--output",),
+    warehouse: ("--zones", *PERIOD_OPTIONS),
     merge: ("--feed", "--zones", *PERIOD_OPTIONS),
     strays: ("--landing", "--zones", *PERIOD_OPTIONS),
     quarantine: ("--landing", *PERIOD_OPTIONS),
@@ -223,7 +262,7 @@ LAKE_COMMANDS: dict[LakeCommand, tuple[str, ...]] = {
     stream: ("stream", *STREAM_OPTIONS, *PERIOD_OPTIONS),
     stream_silver: ("--zones", *STREAM_OPTIONS, *PERIOD_OPTIONS),
     stream_refunds: STREAM_OPTIONS,
-    report: ("report", "--zones", "--output", *PERIOD_OPTIONS),
+    report: ("report", "--zones", "--allow-missing", "--output", *PERIOD_OPTIONS),
 }
 
 
@@ -255,10 +294,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"farelake {args.command}").getOrCreate()
     try:
         if args.command == "query":
-            _deliver(all_queries()[args.name](spark, args.data), args.output)
+            with shuffles_sized_for(spark, Files(spark).size(args.data)):
+                _deliver(all_queries()[args.name](spark, args.data), args.output)
         else:
-            args.lake_command(Lake(spark, args.lake, FileLayout(args.files_per_month)), args)
-    except (StageFailed, RepeatedZoneError) as failure:
+            args.lake_command(Lake(spark, args.lake, FileLayout(args.files_per_month, args.max_rows_per_file)), args)
+    except (StageFailed, RepeatedZoneError, StreamingQueryException) as failure:
         print(failure, file=sys.stderr)
         return 1
     return 0

@@ -6,10 +6,14 @@ from pathlib import Path
 
 import pytest
 
+from farelake.audits.run_history import load_run_history
 from farelake.catalog import all_queries
 from farelake.cli import LAKE_COMMANDS, main
 from farelake.operators.summaries import MONTHLY
-from farelake.schema import FEED_TYPES
+from farelake.plans.bronze import load_bronze
+from farelake.schema import FEED_TYPES, LINEAGE_TYPES, RAW_TYPES, REISSUE_TYPES
+from farelake.sources.lake import Lake
+from farelake.sources.landing import LandingFolder
 from farelake.streaming.monitor import monitor_table
 from farelake.streaming.refunds import refund_table
 from tests.support import land, trip, values_of, write_parquet, write_tables
@@ -89,10 +93,71 @@ def test_an_update_loads_what_is_new_and_a_report_reads_it(run, spark, zone_csv,
 
     assert (status, [len(step["failed_months"]) for step in update["steps"]]) == (1, [1, 0, 0])
     assert run("conform", *inputs)[1]["successful_months"][0]["rows"] == 2
-    assert run("report", "top_routes_per_month", "--zones", zone_csv, "--output", tmp_path / "out") == (0, None)
+    report = ("report", "top_routes_per_month", "--zones", zone_csv, "--output", tmp_path / "out")
+    assert run(*report) == (1, None)
+    assert run(*report, "--allow-missing") == (0, None)
     assert values_of(spark.read.parquet(str(tmp_path / "out")), "pickup_borough", "trips") == [("N/A", 2)]
 
 
+@pytest.mark.parametrize("load", ["run", "update"])
+def test_a_later_load_undoes_no_reissue_unless_told_to(run, lake, zone_csv, tmp_path, load):
+    land(tmp_path / "landing", "2024-01", [trip()])
+    delivery = [trip(f"2024-01-{day}", delivered_at=datetime(2024, 3, 1)) for day in (20, 21)]
+    landed = ("--landing", tmp_path / "landing", "--first", "2024-01", "--last", "2024-01")
+    zones = ("--zones", zone_csv)
+    reissue = ("reissue", "--reissued", write_parquet(tmp_path / "reissued.parquet", delivery, REISSUE_TYPES), *zones)
+
+    for command in (("run", *landed, *zones), reissue, (load, *landed, *zones), reissue):
+        assert run(*command)[0] == 0
+
+    assert values_of(lake.silver.read(), "pickup_day") == [20, 21]
+    assert values_of(lake.gold(MONTHLY).read(), "total_trips") == [2]
+    assert run("bronze", *landed, "--overrule")[1]["successful_months"][0]["rows"] == 1
+    assert run(*reissue) == (0, {"changed_months": ["2024-01"]})
+
+
+def test_a_bad_delivery_is_rolled_back_for_good(run, lake, zone_csv, tmp_path):
+    land(tmp_path / "landing", "2024-01", [trip()])
+    delivery = [trip(trip_distance=0.0, delivered_at=datetime(2024, 3, 1))]
+    january, zones = ("--first", "2024-01", "--last", "2024-01"), ("--zones", zone_csv)
+    reissue = ("reissue", "--reissued", write_parquet(tmp_path / "reissued.parquet", delivery, REISSUE_TYPES), *zones)
+    run("load-usable", "--landing", tmp_path / "landing", *zones, *january)
+    first_files = [data_files(table.path) for table in (lake.bronze, lake.silver)]
+    run(*reissue)
+
+    rollback = ("rollback", *january)
+    changes = [run(*command)[1]["changed_months"] for command in (rollback, reissue, rollback)]
+
+    assert changes == [["2024-01"], [], []]
+    assert [data_files(table.path) for table in (lake.bronze, lake.silver)] == first_files
+    assert values_of(lake.gold(MONTHLY).read(), "total_trips") == [1]
+    for command, *options in (("versions", *january), ("history",)):
+        assert run(command, *options, "--output", tmp_path / command) == (0, None)
+    versions = lake.spark.read.parquet(str(tmp_path / "versions"))
+    assert values_of(versions, "version", "in_force") == [(1, True), (2, False)]
+    [first, second] = values_of(load_run_history(lake), "run_no", "gold_logged", "validated_at_utc")
+    assert (first[:2], second[:2]) == ((1, True), (2, True)) and first[2] < second[2]
+
+
+def test_streaming_a_landing_folder_stores_what_loading_it_does(run, spark, lake, tmp_path):
+    land(tmp_path / "landing", "2024-01", [trip(), trip("2024-01-11"), trip("2024-02-01")])
+    land(tmp_path / "landing", "2024-02", [trip("2024-02-10")])
+    loaded = Lake(spark, str(tmp_path / "loaded"))
+    load_bronze(loaded, LandingFolder(spark, str(tmp_path / "landing")))
+
+    assert run("stream", "bronze", "--source", tmp_path / "landing") == (0, None)
+
+    streamed, expected = (values_of(table.read().drop(*LINEAGE_TYPES)) for table in (lake.bronze, loaded.bronze))
+    assert streamed == expected and len(expected) == 3
+
+
+def test_a_stream_fails_on_files_that_belong_to_no_month(run, lake, tmp_path):
+    write_parquet(tmp_path / "landing" / "trips.parquet", [trip()], RAW_TYPES)
+
+    assert run("stream", "bronze", "--source", tmp_path / "landing") == (1, None)
+    assert not list(Path(lake.stream_checkpoint("bronze")).glob("commits/[0-9]*"))
+
+
 def test_streams_run_until_the_files_are_worked_off(run, lake, zone_csv, tmp_path):
     charge = trip(message_id=1, received_at=datetime(2024, 1, 10, 9))
     refund = charge | {"message_id": 2, "fare_amount": -10.0, "total_amount": -12.0}
