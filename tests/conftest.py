@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -8,28 +9,66 @@ from farelake.session import configure
 from farelake.sources.lake import Lake
 from farelake.sources.trip_data import TripData
 from tests.awkward_city import awkward_tables
-from tests.support import ZONES, write_tables
+from tests.support import DATA_DIRS, ZONES, write_tables
+
+JVM_OPTIONS = (
+    # On small inputs the JVM's optimizing compiler costs more time than it saves.
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+    # Without its native library, Hadoop starts a process to set the permissions of each file.
+    "-Djdk.lang.Process.launchMechanism=VFORK",
+)
 
 
 @pytest.fixture(scope="session")
 def spark():
     session = (
         SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.shuffle.partitions", "3")
+        .config("spark.default.parallelism", "3")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "20")
         .config("spark.driver.memory", "3g")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.artifact.isolation.enabled", "false")
-        # On small inputs the JVM's optimizing compiler costs more time than it saves.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.sql.ui.explainMode", "simple")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        .config("spark.buffer.pageSize", "1m")
+        .config("spark.sql.codegen.aggregate.fastHashMap.capacityBit", "10")
+        .config("spark.driver.extraJavaOptions", " ".join(JVM_OPTIONS))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
     return configure(session)
 
 
+@pytest.fixture(scope="module")
+def started_cases():
+    pool = ThreadPoolExecutor(min(6, os.cpu_count()))
+    yield pool, {}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def concurrently(request, started_cases):
+    """Gives a parametrized test the outcome of `check(**its parameters)`.
+
+    The first case starts the checks of all selected cases on a few threads, as a small Spark job uses only one core.
+    """
+    pool, outcomes = started_cases
+
+    def outcome_of(check):
+        if request.node.nodeid not in outcomes:
+            cases = [item for item in request.session.items if item.function is request.function]
+            outcomes.update({item.nodeid: pool.submit(check, **item.callspec.params) for item in cases})
+        outcomes[request.node.nodeid].result()
+
+    return outcome_of
+
+
 @pytest.fixture
 def lake(spark, tmp_path):
     return Lake(spark, str(tmp_path / "lake"))
@@ -62,7 +101,12 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(scope="session", params=["sample_dir", "awkward_dir", "empty_dir"])
+@pytest.fixture(scope="session")
+def data_dirs(request):
+    return {folder: request.getfixturevalue(folder) for folder in DATA_DIRS}
+
+
+@pytest.fixture(scope="session", params=DATA_DIRS)
 def data_dir(request):
     """Each folder of source tables in turn: the sample data, rows built to sit on every edge, and no rows at all."""
     return request.getfixturevalue(request.param)

@@ -26,6 +26,9 @@ ARROW_TYPES = {
 }
 RAW_NAMES = {column.name: column.raw_name for column in TRIP_COLUMNS}
 
+# The fixtures that hold a folder of source tables.
+DATA_DIRS = ("sample_dir", "awkward_dir", "empty_dir")
+
 ZONES = [
     {"locationid": 1, "borough": "North", "zone": "Harbour", "service_zone": "Core"},
     {"locationid": 2, "borough": "South", "zone": "Runway", "service_zone": "Airfield"},

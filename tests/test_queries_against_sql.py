@@ -4,7 +4,7 @@ import pytest
 
 from farelake.catalog import all_queries, plain_sql
 from farelake.schema import LINEAGE_TYPES
-from tests.support import assert_matches_sql
+from tests.support import DATA_DIRS, assert_matches_sql
 
 # The columns that depend on the clock, on wording or on a model. Other tests cover them.
 UNSTATED = {
@@ -15,6 +15,8 @@ UNSTATED = {
     "gold_daily_trip_summary": ["gold_processed_timestamp"],
     "gold_monthly_revenue_summary": ["gold_processed_timestamp"],
     "gold_zone_trip_summary": ["gold_processed_timestamp"],
+    "run_report_history": ["validated_at_utc"],
+    "trip_star_schema": ["trip_key", "code_key"],
     "trip_duration_prediction": ["predicted_minutes"],
     "generous_tip_prediction": ["probability"],
     "zone_demand_forecast": ["forecast_trips"],
@@ -23,6 +25,10 @@ UNSTATED = {
 
 
 @pytest.mark.parametrize("name", [name for name, query in all_queries().items() if plain_sql(query)])
-def test_query_matches_its_sql(spark, data_dir, name):
-    query = all_queries()[name]
-    assert_matches_sql(query(spark, data_dir), query, data_dir, UNSTATED.get(name, ()))
+@pytest.mark.parametrize("folder", DATA_DIRS)
+def test_query_matches_its_sql(spark, data_dirs, concurrently, folder, name):
+    def check(folder, name):
+        query = all_queries()[name]
+        assert_matches_sql(query(spark, data_dirs[folder]), query, data_dirs[folder], UNSTATED.get(name, ()))
+
+    concurrently(check)

@@ -3,6 +3,7 @@
 import pytest
 
 from farelake.catalog import all_queries, plain_sql
+from farelake.plans.outcomes import StageFailed
 from farelake.plans.silver import scratch_silver
 from farelake.sources.trip_data import TripData
 from farelake.stored_reports import STORED_REPORTS, stored_report
@@ -15,9 +16,21 @@ def loaded(spark, awkward_dir):
 
 
 @pytest.mark.parametrize("name", STORED_REPORTS)
-def test_report_on_stored_silver_equals_the_named_query(spark, awkward_dir, loaded, name):
-    query = all_queries()[name]
-    statement = plain_sql(query)
-    expected = run_duckdb(awkward_dir, statement).to_pylist() if statement else rows_of(query(spark, awkward_dir))
+def test_report_on_stored_silver_equals_the_named_query(spark, awkward_dir, loaded, concurrently, name):
+    def check(name):
+        query = all_queries()[name]
+        statement = plain_sql(query)
+        expected = run_duckdb(awkward_dir, statement).to_pylist() if statement else rows_of(query(spark, awkward_dir))
+        report = stored_report(name, loaded, TripData(spark, awkward_dir).zones(), allow_missing=True)
+        assert_same_rows(rows_of(report), expected)
 
-    assert_same_rows(rows_of(stored_report(name, loaded, TripData(spark, awkward_dir).zones())), expected)
+    concurrently(check)
+
+
+def test_a_report_refuses_absent_months_and_a_half_published_write(lake, zones):
+    with pytest.raises(StageFailed, match="2023-01 MISSING"):
+        stored_report("zone_service_gaps", lake, zones)
+
+    lake.files.write_json(f"{lake.silver.staging}/pending/stopped.json", {"moves": []})
+    with pytest.raises(StageFailed, match="half published"):
+        stored_report("zone_service_gaps", lake, zones, allow_missing=True)
