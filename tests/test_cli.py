@@ -16,7 +16,7 @@ from farelake.sources.lake import Lake
 from farelake.sources.landing import LandingFolder
 from farelake.streaming.monitor import monitor_table
 from farelake.streaming.refunds import refund_table
-from tests.support import land, trip, values_of, write_parquet, write_tables
+from tests.support import data_files, land, trip, values_of, write_parquet, write_tables
 
 
 @pytest.fixture
