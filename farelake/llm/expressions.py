@@ -36,7 +36,8 @@ def excerpts(text: Column, spans: Column) -> Column:
     """
 
     def cut(encoded: Column, span: Column) -> Column:
-        part = F.substring(encoded, (4 * span["start"] + 1).cast("int"), (4 * (span["end"] - span["start"])).cast("int"))
+        start, end = (4 * span[side].cast("int") for side in ("start", "end"))
+        part = F.substring(encoded, start + 1, end - start)
         # The decoder swallows one leading byte order mark; this one protects any that belongs to the text.
         return F.decode(F.concat(F.lit(_UTF32_BYTE_ORDER_MARK), part), "UTF-32")
 

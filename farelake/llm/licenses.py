@@ -31,7 +31,7 @@ TOKEN = r"\p{L}+|\d+(?:\.\d+)?"
 def scan_licenses(
     files: DataFrame, templates: Sequence[tuple[str, str]] = DEFAULT_TEMPLATES, min_cosine: float = MIN_COSINE
 ) -> DataFrame:
-    """`files` (`path`, `text`) with the `license` of each, its `cosine`, its `origin` and the `license_path` stating it.
+    """`files` (`path`, `text`) with each one's `license`, its `cosine`, its `origin` and the `license_path`.
 
     The origin is `license_file` or `header` if the file states a licence itself. Otherwise it is `inherited` from the
     recognized licence file in the nearest folder at or above the file, or all four columns are null. Of several notices

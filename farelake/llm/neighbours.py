@@ -26,7 +26,7 @@ MIN_SHARDS = 4
 
 @dataclass(frozen=True)
 class GraphSettings:
-    """About `shard_rows` rows go into one graph, each linked to `degree` of the `beam` nearest that its insertion finds."""
+    """About `shard_rows` rows go into one graph, each linked to `degree` of the `beam` nearest found for it."""
 
     shard_rows: int = 4096
     degree: int = 16
@@ -152,7 +152,8 @@ def _best_rows(
     """Each query's best `k` rows under its nodes. Only a node's first k + 1 ids can be among them."""
     places = id_starts[nodes][:, :, None] + np.arange(k + 1)
     ids = vec_ids.take(places, mode="clip")
-    real = (nodes != NO_NODE)[:, :, None] & (places < id_starts[nodes + 1][:, :, None]) & (ids != query_ids[:, None, None])
+    ends = np.where(nodes == NO_NODE, 0, id_starts[nodes + 1])
+    real = (places < ends[:, :, None]) & (ids != query_ids[:, None, None])
     ids, scores = (values.reshape(len(nodes), -1) for values in (ids, np.where(real, scores[:, :, None], -np.inf)))
     order = np.lexsort((ids, -scores))[:, :k]
     ids, scores = (np.take_along_axis(values, order, axis=1) for values in (ids, scores))

@@ -1,4 +1,4 @@
-"""A quality classifier: a byte-level network is fitted on a bounded sample of labelled texts, then scores all of them."""
+"""A quality classifier: a byte-level network, fitted on a bounded sample of labelled texts, scores every text."""
 
 from dataclasses import dataclass
 

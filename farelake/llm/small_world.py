@@ -60,7 +60,9 @@ class SmallWorld:
                 layer[new, : chosen.shape[1]] = chosen
                 self._link_back(layer, np.repeat(new, chosen.shape[1]), chosen.ravel())
 
-    def _explore(self, layer: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int) -> tuple[np.ndarray, ...]:
+    def _explore(
+        self, layer: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Best-first search of a layer: each query expands its nearest unexpanded node until its beam has none."""
         nodes = np.full((len(queries), beam), NO_NODE, np.int32)
         scores = np.full(nodes.shape, -np.inf)
@@ -95,8 +97,8 @@ class SmallWorld:
         by_count = np.argsort(counts, kind="stable")
         for group in (by_count[first : first + BATCH // 4] for first in range(0, len(targets), BATCH // 4)):
             steps = np.arange(counts[group].max())
-            added = np.where(steps < counts[group, None], sources.take(firsts[group, None] + steps, mode="clip"), NO_NODE)
-            links = np.hstack([layer[targets[group]], added])
+            added = sources.take(firsts[group, None] + steps, mode="clip")
+            links = np.hstack([layer[targets[group]], np.where(steps < counts[group, None], added, NO_NODE)])
             scores, links = _best(2 * places, self._similarities(self.vectors[targets[group]], links), links)
             full = links[:, places] != NO_NODE
             links[full, :places] = self._diverse(scores[full], links[full], places)

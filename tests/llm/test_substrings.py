@@ -50,7 +50,8 @@ def test_odd_and_random_rows_against_a_dictionary_of_all_runs(spark, window, voc
 
 def test_what_stays_keeps_its_spacing_and_runs_are_judged_on_the_input(spark):
     rows = [(1, "a b c"), (2, " x\ta  b\nc d\n\né"), (3, "b c d y")]
-    result = {row.doc_id: (row.text, list(map(tuple, row.spans))) for row in remove_repeats(documents(spark, rows), 3).collect()}
+    cut = remove_repeats(documents(spark, rows), window=3).collect()
+    result = {row.doc_id: (row.text, list(map(tuple, row.spans))) for row in cut}
     assert result == {1: ("a b c", []), 2: (" x\td\n\né", [(1, 4)]), 3: ("y", [(0, 3)])}
 
 
