@@ -3,7 +3,15 @@
 RESERVED = "LicenseRef-All-Rights-Reserved"
 
 # The ways in which a one-line notice names a licence.
-PHRASES = ("{}", "Licensed under the {}", "Released under the {}", "Distributed under the terms of the {}")
+PHRASES = (
+    "{}",
+    "Licensed under the {}",
+    "Released under the {}",
+    "This work is licensed under the {}",
+    "This project is available under the {}",
+    "This software is distributed under the terms of the {}",
+    "This file is subject to the {}",
+)
 
 NAMES = {
     "AGPL-3.0": ("GNU Affero General Public License, version 3", "GNU AGPL v3"),

@@ -26,6 +26,8 @@ SENTENCE_END = r"\n|(?<=[.;])\s"
 PARAGRAPH_END = r"\n[ \t\r]*\n"
 COMMENT_BLOCK = r"(?m)(?:^[ \t]*(?://|/?\*|#|--|;|%).*\R?)++"
 TOKEN = r"\p{L}+|\d+(?:\.\d+)?"
+# Notices use articles, and the zero in a version such as 3.0, or leave them out as they please.
+OPTIONAL = r"\b(?:the|an?)\b|(?<=\d)\.0\b"
 
 
 def scan_licenses(
@@ -132,13 +134,13 @@ def _passages(text: Column, is_license_file: Column) -> Column:
 
 
 def _term_frequencies(texts: DataFrame) -> DataFrame:
-    """The damped `frequency` of each `term` under each `id`. Spellings of "licence" and of versions are unified."""
+    """The damped `frequency` of each `term` under each `id`. Both spellings of "licence" count as one."""
 
     def with_pairs(words: Column) -> Column:
         pairs = F.transform(words, lambda word, at: F.concat(word, F.lit(" "), F.get(words, at + 1)))
         return F.concat(words, F.array_compact(pairs))
 
-    unified = F.regexp_replace(F.replace(F.lower("text"), F.lit("licenc"), F.lit("licens")), r"(?<=\d)\.0\b", "")
+    unified = F.regexp_replace(F.replace(F.lower("text"), F.lit("licenc"), F.lit("licens")), OPTIONAL, "")
     terms = let(F.regexp_extract_all(unified, F.lit(TOKEN), 0), with_pairs)
     counted = texts.select("id", F.explode(terms).alias("term")).groupBy("id", "term")
     return counted.agg((1 + F.ln(F.count("*"))).alias("frequency"))

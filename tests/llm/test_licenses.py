@@ -48,6 +48,8 @@ def test_notices_are_recognized_anywhere_in_a_text_and_mere_mentions_are_not(spa
         "This work is licensed under the GNU General Public Licence, version 2.0.": "GPL-2.0",
         "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
         "Licensed under CC BY 4.0.": "CC-BY-4.0",
+        "This project is licensed under the terms of the MIT license.": "MIT",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 License.": "CC-BY-SA-4.0",
         "All rights reserved. Licensed under the Apache License, Version 2.0.": "Apache-2.0",
         "Copyright 2020 Nobody Inc. All rights reserved.": RESERVED,
         "// SPDX-License-Identifier: BSD-2-Clause\nint main() {}": "BSD-2-Clause",
@@ -55,6 +57,7 @@ def test_notices_are_recognized_anywhere_in_a_text_and_mere_mentions_are_not(spa
         "# a comment on a licence\n" * 20_000: None,
         "She renewed her driving licence under the new rules.": None,
         "Licensed under the Frobnicator License.": None,
+        "This work is licensed under the Frobnicator License.": None,
         **dict.fromkeys(ODD_TEXTS),
     }
     result = scan_licenses(files(spark, [(f"file-{number}", text) for number, text in enumerate(expected)]))
