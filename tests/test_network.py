@@ -11,7 +11,7 @@ from farelake.network.flow_rank import rank_by_flow, zone_flow_rank
 from farelake.network.paths import fastest_paths, fastest_zone_paths
 from farelake.session import local_frame
 from farelake.sources.trip_data import TripData
-from tests.support import from_views, trip, values_of, write_tables
+from tests.support import DATA_DIRS, from_views, trip, values_of, write_tables
 
 ROUTES = "SELECT pickup_year, pickup_location_id AS origin, dropoff_location_id AS goal, seconds FROM trips"
 
@@ -36,7 +36,7 @@ def assert_stationary(ranks, data_dir, follow, tolerance):
     assert values_of(ranks) == expected
 
 
-def test_flow_rank_is_the_stationary_distribution(spark, data_dir):
+def flow_rank_is_the_stationary_distribution(spark, data_dir):
     assert_stationary(zone_flow_rank(spark, data_dir), data_dir, follow=0.85, tolerance=1e-10)
 
 
@@ -61,7 +61,7 @@ def floyd_warshall(legs):
     ]
 
 
-def test_fastest_paths_chain_the_median_legs(spark, data_dir):
+def fastest_paths_chain_the_median_legs(spark, data_dir):
     durations = defaultdict(list)
     for row in from_views(data_dir, f"{ROUTES} WHERE origin != goal"):
         durations[row["origin"], row["goal"]].append(row["seconds"])
@@ -109,7 +109,7 @@ def assert_local_optimum(communities, data_dir):
     assert reached >= modularity([repr(boroughs[location]) for location in locations]) - 1e-12
 
 
-def test_communities_cannot_be_improved_by_a_move_or_a_merge(spark, data_dir):
+def communities_cannot_be_improved_by_a_move_or_a_merge(spark, data_dir):
     assert_local_optimum(zone_communities(spark, data_dir), data_dir)
 
 
@@ -124,3 +124,16 @@ def test_communities_follow_the_trips_where_boroughs_mislead_or_hold_two_cliques
 
     assert [row[1] for row in values_of(communities, "location_id", "community_id")] == [0, 0, 0, 0, 4, 4, 4, 4]
     assert_local_optimum(communities, data.folder)
+
+
+@pytest.mark.parametrize(
+    "claim",
+    [
+        flow_rank_is_the_stationary_distribution,
+        fastest_paths_chain_the_median_legs,
+        communities_cannot_be_improved_by_a_move_or_a_merge,
+    ],
+)
+@pytest.mark.parametrize("folder", DATA_DIRS)
+def test_named_queries(spark, data_dirs, concurrently, folder, claim):
+    concurrently(lambda folder, claim: claim(spark, data_dirs[folder]))
