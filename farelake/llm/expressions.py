@@ -1,5 +1,6 @@
 """Column expressions that several corpus operators share."""
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -44,6 +45,12 @@ def excerpts(text: Column, spans: Column) -> Column:
     return let(F.encode(text, "UTF-32"), lambda encoded: F.transform(spans, lambda span: cut(encoded, span)))
 
 
+def left_join_on(rows: DataFrame, key: Column, other: DataFrame, other_key: Column) -> DataFrame:
+    """A left join on a computed `key`. Computed in the condition, it would take the text along through the shuffle."""
+    name = f"key_{uuid.uuid4().hex}"
+    return rows.withColumn(name, key).join(other, F.col(name) == other_key, "left").drop(name)
+
+
 def columns_with(rows: DataFrame, **added: Column) -> list[Column]:
     """The columns of `rows` and the `added` ones, to select after a join. An added one replaces its namesake."""
     own = {name.lower(): rows["`" + name.replace("`", "``") + "`"] for name in rows.columns}

@@ -12,7 +12,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farelake.llm.expressions import columns_with, let, row_key, text_of
+from farelake.llm.expressions import columns_with, left_join_on, let, row_key, text_of
 from farelake.llm.license_templates import DEFAULT_TEMPLATES, RESERVED
 from farelake.operators.joins import as_lookup
 from farelake.session import local_frame, materialize, release
@@ -49,14 +49,9 @@ def scan_licenses(
     notice = F.coalesce(own["own_notice"], inherited["inherited_notice"])
     own_origin = F.when(files["path"].rlike(LICENSE_FILE), "license_file").otherwise("header")
     origin = F.when(own["own_notice"].isNotNull(), own_origin).when(notice.isNotNull(), "inherited")
-    return (
-        files.join(own, row_key(files, "path") == own["own_key"], "left")
-        .join(inherited, _folder(files["path"]) == inherited["folder"], "left")
-        .select(
-            columns_with(
-                files, license=notice["license"], cosine=notice["cosine"], origin=origin, license_path=notice["path"]
-            )
-        )
+    with_own = left_join_on(files, row_key(files, "path"), own, own["own_key"])
+    return left_join_on(with_own, _folder(files["path"]), inherited, inherited["folder"]).select(
+        columns_with(files, license=notice.license, cosine=notice.cosine, origin=origin, license_path=notice.path)
     )
 
 

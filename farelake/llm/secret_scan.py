@@ -13,7 +13,7 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farelake.llm.expressions import columns_with, excerpts, text_of
+from farelake.llm.expressions import columns_with, excerpts, left_join_on, text_of
 from farelake.operators.joins import as_lookup
 from farelake.session import local_frame, materialize, release, shuffles_released
 from farelake.sources.files import Files
@@ -121,7 +121,7 @@ class SecretLedger:
             .groupBy("blob_id")
             .agg(secrets.cast(SECRETS_TYPE).alias("secrets"))
         )
-        return versions.join(findings, _blob_id(versions) == findings["blob_id"], "left").select(
+        return left_join_on(versions, _blob_id(versions), findings, findings["blob_id"]).select(
             columns_with(versions, secrets=F.coalesce(findings["secrets"], F.array()))
         )
 
