@@ -10,10 +10,11 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelake.session import materialize
+
 # Equally long arrays by field name, and the fields' NumPy types.
 Records = dict[str, np.ndarray]
 Fields = Mapping[str, type]
@@ -24,6 +25,8 @@ RECORDS_PER_BUCKET = 750_000
 
 BYTES_PER_WORD = 6
 
+_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+
 
 def estimate_words(documents: DataFrame) -> int:
     """Roughly how many words the texts hold, to choose a number of buckets."""
@@ -43,15 +46,45 @@ def slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.Record
 
 
 def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of every word of the texts, in order, and the number of words in each text."""
-    split = pc.ascii_split_whitespace(texts)
-    words = split.flatten()
-    real = pc.binary_length(words).to_numpy() > 0
-    coded = words.dictionary_encode()
-    distinct = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-    counts = np.bincount(pc.list_parent_indices(split).to_numpy()[real], minlength=len(texts))
-    return hashes[coded.indices.to_numpy()[real]], counts
+    """A 64-bit hash of every word of the texts, in order, and the number of words in each text.
+
+    A word is read eight bytes at a time, and each part is hashed together with the number of bytes from there on.
+    """
+    spaced = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts), pa.scalar(" ", texts.type))[0]
+    codes = np.frombuffer(b"".join([b" ", spaced.as_buffer(), b" " * 8]), np.uint8)
+    blank = is_blank(codes)
+    starts, ends = (np.flatnonzero(blank[1:] != blank[:-1]) + 1).reshape(-1, 2).T
+    parts = (ends - starts + 7) >> 3
+    firsts = np.cumsum(parts) - parts
+    word = np.repeat(np.arange(len(parts)), parts)
+    offsets = (starts - 8 * firsts)[word] + np.arange(0, 8 * len(word), 8)
+    remaining = ends[word] - offsets
+    values = np.ndarray(len(codes) - 7, "<u8", codes, strides=1)[offsets] & _LOW_BYTES.take(remaining, mode="clip")
+    hashes = np.diff(np.cumsum(combine(remaining, values))[firsts + parts - 1], prepend=np.uint64(0))
+    text_ends = np.cumsum(pc.binary_length(texts).to_numpy() + 1, dtype=np.int64)
+    return hashes, np.diff(np.searchsorted(starts, text_ends), prepend=0)
+
+
+def is_blank(codes: np.ndarray) -> np.ndarray:
+    """Which bytes are ASCII white space."""
+    return (codes == 0x20) | ((codes >= 0x09) & (codes <= 0x0D))
+
+
+def group_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts 64-bit hashes, and where in that order each distinct one begins.
+
+    Sorting plain numbers is several times faster than `argsort`, so each hash carries its place in its lowest bits. The
+    few that differ only in those bits are put right afterwards.
+    """
+    place_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    tagged = hashes & ~place_bits | np.arange(len(hashes), dtype=np.uint64)
+    tagged.sort()
+    order = (tagged & place_bits).view(np.int64)
+    ordered = hashes[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        order = order[np.argsort(ordered, kind="stable")]
+        ordered = hashes[order]
+    return order, run_starts(ordered)
 
 
 def combine(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -85,9 +118,15 @@ def parcel_schema(fields: Fields) -> str:
     return ", ".join(["bucket long", *(f"{name} binary" for name in fields)])
 
 
+def store_packed(rows: DataFrame) -> DataFrame:
+    """`materialize` for columns of packed numbers, of which Spark's usual codec would leave far more."""
+    return materialize(rows, compression="zstd")
+
+
 def pack(records: Records, fields: Fields, buckets: np.ndarray) -> pa.RecordBatch:
     """One parcel for each bucket that has records. They keep their order, which lets runs of equal values compress."""
-    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
+    buckets = buckets.astype(np.min_scalar_type(buckets.max(initial=0)))
+    order = np.argsort(buckets, kind="stable")
     starts = run_starts(buckets[order])
     cells = {name: as_cells(records[name].astype(kind, copy=False)[order], starts) for name, kind in fields.items()}
     return pa.record_batch({"bucket": buckets[order[starts]].astype(np.int64), **cells})

@@ -23,17 +23,18 @@ from farelake.llm.batches import (
     buckets_for,
     combine,
     estimate_words,
+    group_hashes,
     hashed_words,
     pack,
     parcel_schema,
     positions_in_runs,
-    run_starts,
     slices,
+    store_packed,
     unpack,
 )
 from farelake.llm.expressions import text_of
 from farelake.llm.ngram_tables import STATISTICS, NgramTable
-from farelake.session import materialize, release, shuffles_released
+from farelake.session import release, shuffles_released
 from farelake.sources.files import Files
 
 # These stand in for word hashes before and after a text. The start is only ever a context.
@@ -112,7 +113,8 @@ class LanguageModel:
             discounts = np.array([0, *tally.discounts()])
             kept = (statistics[1] - discounts[np.minimum(statistics[1], 3)])[columns]
             total, set_aside = contexts[0][context_of], (discounts[1:] @ contexts[1:])[context_of]
-            np.divide(kept + set_aside * probabilities, total, out=probabilities, where=(total > 0) & (places >= history))
+            has_context = (total > 0) & (places >= history)
+            np.divide(kept + set_aside * probabilities, total, out=probabilities, where=has_context)
             contexts, context_of = statistics[2:], np.roll(columns, 1)
         return counts, probabilities
 
@@ -144,7 +146,7 @@ def train_language_model(
             table = _table(files.uri(folder), length, shard_bits)
             corrections = reduce(DataFrame.union, [step.where("tally IS NULL").drop("tally") for step in above], blanks)
             parts = passes if length > 1 else 1
-            counted = [materialize(_count(texts, corrections, table, length, part, parts)) for part in range(parts)]
+            counted = [store_packed(_count(texts, corrections, table, length, part, parts)) for part in range(parts)]
             sums = [F.sum(F.col("tally")[place]) for place in range(len(Tally._fields))]
             tallies.insert(0, list(reduce(DataFrame.union, counted).agg(*sums).first()))
             release(*above)
@@ -163,8 +165,9 @@ def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
 def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Score the whole `text` of every row, whatever its `doc_id`. A null text is empty; other columns are ignored.
 
-    Columns: `doc_id`; `n_tokens`, the end included; `n_known`, those seen in training; `score`, the log10 probability of
-    the text; its `perplexity` per token; and as a yardstick `base_score`, that of a unigram model with half a count added.
+    Columns: `doc_id`; `n_tokens`, the end included; `n_known`, those seen in training; `score`, the log10 probability
+    of the text; its `perplexity` per token; and as a yardstick `base_score`, the score under a unigram model that adds
+    one half to every count.
     """
     texts = documents.select("doc_id", text_of(documents).alias("text"))
     scored = texts.mapInArrow(model.score, f"doc_id {texts.dtypes[0][1]}, {SCORE_SCHEMA}")
@@ -197,8 +200,10 @@ def _ngrams(tokens: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.nda
         prefixes, suffixes = np.roll(keys, 1), keys
 
 
-def _count(texts: DataFrame, corrections: DataFrame, table: NgramTable, length: int, part: int, parts: int) -> DataFrame:
-    """Write one part of the table's shards. Returns their corrections for the order below, and a `tally` row for each."""
+def _count(
+    texts: DataFrame, corrections: DataFrame, table: NgramTable, length: int, part: int, parts: int
+) -> DataFrame:
+    """Write one part of the table's shards. Returns their corrections for the order below, and a `tally` of each."""
 
     def write_shard(key: tuple, occurrences: pa.Table, own_corrections: pa.Table) -> pa.Table:
         return _write_shard(table, length, key[0].as_py(), occurrences, own_corrections)
@@ -219,9 +224,8 @@ def _occurrences(
         tokens, places = _tokens(batch["text"])
         prefixes, suffixes, keys = next(islice(_ngrams(tokens), length - 1, None))
         chosen = np.flatnonzero((places >= length - 1) & (table.shard_of(keys) % parts == part))
-        chosen = chosen[np.argsort(keys[chosen])]
-        starts = run_starts(keys[chosen])
-        distinct, counts = chosen[starts], np.diff(starts, append=len(chosen))
+        order, starts = group_hashes(keys[chosen])
+        distinct, counts = chosen[order[starts]], np.diff(starts, append=len(chosen))
         records = {"prefix": prefixes[distinct], "suffix": suffixes[distinct], "count": counts}
         yield pack(records, OCCURRENCE, table.shard_of(keys[distinct]))
 
@@ -250,7 +254,7 @@ def _write_shard(table: NgramTable, length: int, shard: int, occurrences: pa.Tab
 def _corrections(
     table: NgramTable, prefixes: np.ndarray, suffixes: np.ndarray, count: np.ndarray, adjusted: np.ndarray
 ) -> pa.RecordBatch:
-    """An n-gram that occurs `count` times is one neighbour, where the order below takes it for that many unique ones."""
+    """An n-gram that occurs `count` times is one neighbour, but the order below takes it for so many unique ones."""
     nothing = np.zeros_like(count)
     to_prefix = [nothing, adjusted - count, (adjusted == 1) - count, adjusted == 2, adjusted > 2]
     to_suffix = [1 - count, nothing, nothing, nothing, nothing]
@@ -262,6 +266,5 @@ def _corrections(
 
 def _sum_by_key(keys: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each distinct key in rising order: one place where it stands, and the sum of its columns of `amounts`."""
-    order = np.argsort(keys)
-    starts = run_starts(keys[order])
+    order, starts = group_hashes(keys)
     return order[starts], np.add.reduceat(amounts.take(order, axis=1), starts, axis=1, dtype=np.int64)

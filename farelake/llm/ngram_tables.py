@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem, LocalFileSystem
 
-from farelake.llm.batches import combine, run_starts
+from farelake.llm.batches import combine, group_hashes, run_starts
 
 # What is known of an n-gram: how often it occurs; its adjusted count; and as a context, the sum of the adjusted counts
 # of its extensions and how many of those have an adjusted count of one, of two, and of more.
@@ -56,7 +56,9 @@ class NgramTable:
 
     def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A column of statistics for each distinct key, zeros for an unknown one, and the column of each of `keys`."""
-        distinct, columns = np.unique(keys, return_inverse=True)
+        order, firsts = group_hashes(keys)
+        distinct, columns = keys[order[firsts]], np.empty_like(order)
+        columns[order] = np.repeat(np.arange(len(firsts)), np.diff(firsts, append=len(order)))
         found = np.zeros((len(STATISTICS), len(distinct)), np.int64)
         shards = self.shard_of(distinct)
         starts = run_starts(shards)
