@@ -1,4 +1,4 @@
-"""Removal of passages that an earlier document has too, found by level-wise doubling (Karp, Miller and Rosenberg, 1972).
+"""Removal of passages that an earlier document has too, by level-wise doubling (Karp, Miller and Rosenberg, 1972).
 
 A window of words can only repeat if both its halves do. So only the shortest windows are taken from the texts. At each
 level, the windows that occur in two or more documents survive, and two survivors side by side make a candidate of twice
@@ -26,13 +26,16 @@ from farelake.llm.batches import (
     combine,
     estimate_words,
     from_cells,
+    group_hashes,
     hashed_words,
+    is_blank,
     pack,
     parcel_schema,
     pick,
     positions_in_runs,
     run_starts,
     slices,
+    store_packed,
     unpack,
 )
 from farelake.llm.expressions import text_of
@@ -62,18 +65,19 @@ def remove_repeats(
     `spans` in words from 0, and `longest_repeat`: the length of the last level at which the document had a copied
     window, so its longest copied run is at least that and less than twice that; 0 without any.
 
-    Runs are judged on the input and compared exactly as written; repeats inside one document stay. A null text is empty.
-    A null id is neither smaller nor larger than any other, so such a row takes no part and stays whole. Rows that share
-    an id don't remove from each other, and each is answered. Other columns are ignored.
+    Runs are judged on the input and compared exactly as written; repeats inside one document stay. A null text is
+    empty. A null id is neither smaller nor larger than any other, so such a row takes no part and stays whole. Rows
+    that share an id don't remove from each other, and each is answered. Other columns are ignored.
 
     The first level, which alone sees every word, is shuffled in `passes` parts, one after the other, to bound the disk.
     """
     if min(window, first_length, passes) < 1:
         raise ValueError("window, first_length and passes must be positive")
     texts = _with_variants(documents)
-    copied = []
+    # Where a window is sent depends on its batch, so a task that is run again must see the same batches.
+    numbered, copied = texts.where("doc_id IS NOT NULL").sortWithinPartitions("doc_id", "variant"), []
     with shuffles_released(documents.sparkSession):
-        for length, level in _levels(texts.where("doc_id IS NOT NULL"), window, first_length, passes, records_per_bucket):
+        for length, level in _levels(numbered, window, first_length, passes, records_per_bucket):
             if length >= window:
                 spans = F.col("spans") if length == window else F.lit(None).cast(SPANS_TYPE)
                 marks = level.where(F.size("spans") > 0).select("doc_id", "variant", spans.alias("spans"))
@@ -86,7 +90,8 @@ def remove_repeats(
     release(*copied)
     return (
         texts.join(cuts, ["doc_id", "variant"], "left")
-        .withColumns({"spans": F.coalesce("spans", F.array()), "longest_repeat": F.coalesce("longest_repeat", F.lit(0))})
+        .withColumn("spans", F.coalesce("spans", F.array()))
+        .fillna(0, ["longest_repeat"])
         .mapInArrow(_cut_texts, RESULT_SCHEMA)
     )
 
@@ -109,12 +114,12 @@ def _levels(
     def store(survivors: DataFrame, length: int) -> DataFrame:
         step = step_from(length)
         by_document = survivors.groupBy("bucket")
-        return materialize(by_document.applyInArrow(lambda parcels: _extend(parcels, length, step), LEVEL_SCHEMA))
+        return store_packed(by_document.applyInArrow(lambda parcels: _extend(parcels, length, step), LEVEL_SCHEMA))
 
     length = min(first_length, window)
     buckets = buckets_for(estimate_words(texts) // passes, records_per_bucket)
     parts = [
-        materialize(_survivors(texts, partial(_text_windows, length=length, part=part, parts=passes), buckets))
+        store_packed(_survivors(texts, partial(_text_windows, length=length, part=part, parts=passes), buckets))
         for part in range(passes)
     ]
     level = store(reduce(DataFrame.union, parts), length)
@@ -180,9 +185,8 @@ def _owners(batch: pa.RecordBatch, rows: np.ndarray) -> Records:
 
 def _settle(windows: Records) -> Records:
     """Raise each window's `state` by what the windows of the same name among these show."""
-    order = np.argsort(windows["name"])
+    order, starts = group_hashes(windows["name"])
     doc_ids = windows["doc_id"][order]
-    starts = run_starts(windows["name"][order])
     sizes = np.diff(starts, append=len(order))
     first, last = (np.repeat(extreme.reduceat(doc_ids, starts), sizes) for extreme in (np.minimum, np.maximum))
     state = np.empty(len(order), np.uint8)
@@ -219,7 +223,7 @@ def _covered_spans(places: np.ndarray, length: int, owners: int) -> pa.Array:
     """For each owner, the runs of words under windows at these sorted places, which are owner * 2 ** 32 + start."""
     opening = places[np.diff(places, prepend=-length - 1) > length]
     closing = places[np.diff(places, append=np.iinfo(np.int64).max) > length]
-    spans = pa.StructArray.from_arrays([opening.astype(np.int32), (closing + length).astype(np.int32)], ["start", "end"])
+    spans = pa.StructArray.from_arrays([opening.astype(np.int32), closing.astype(np.int32) + length], ["start", "end"])
     return pa.ListArray.from_arrays(np.searchsorted(opening >> 32, np.arange(owners + 1)).astype(np.int32), spans)
 
 
@@ -241,8 +245,7 @@ def _cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _cut_text(text: bytes, spans: list[dict]) -> tuple[bytes, int]:
     """The text without the words in `spans` and the spacing after them, and the number of words that it had."""
-    codes = np.frombuffer(b" " + text, np.uint8)
-    blank = (codes == 0x20) | ((codes >= 0x09) & (codes <= 0x0D))
+    blank = is_blank(np.frombuffer(b" " + text, np.uint8))
     offsets = np.append(np.flatnonzero(blank[:-1] & ~blank[1:]), len(text))
     bounds = [0, *(offsets[span[side]] for span in spans for side in ("start", "end")), len(text)]
     return b"".join(text[start:end] for start, end in zip(bounds[::2], bounds[1::2])), len(offsets) - 1
