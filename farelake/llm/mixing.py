@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from farelake.llm.expressions import WORD, let, row_key, text_of
 from farelake.llm.hypergeometric import multivariate_hypergeometric
-from farelake.operators.joins import join_null_safe
+from farelake.operators.joins import broadcast_if_small, join_null_safe
 from farelake.operators.running import with_running
 from farelake.session import materialize
 
@@ -30,7 +30,7 @@ LAYOUT_BITS = 12
 
 @dataclass(frozen=True)
 class Recipe:
-    """`budget` is the size of the mix as a multiple of all words; no source is repeated more than `max_repeats` times."""
+    """The mix holds `budget` times all words, and no source more than `max_repeats` times over."""
 
     budget: float = 1.0
     max_repeats: float = 2.0
@@ -73,7 +73,7 @@ class Mix:
         )
 
     def texts(self, documents: DataFrame) -> DataFrame:
-        """The pieces with their `text`, cut from the `documents` that were planned; each shard together and in order."""
+        """The pieces with their `text`, cut from the `documents` that were planned, shard by shard in order."""
         place = ("shard", "position", "offset")
         cuts = self.pieces.groupBy("row", "key", "source").agg(
             F.collect_list(F.struct(*place, "epoch", "first_word", "n_words")).alias("cuts")
@@ -121,12 +121,14 @@ def mix_sources(documents: DataFrame, weights: DataFrame, recipe: Recipe) -> Mix
         )
     )
     sources = materialize(_with_quotas(_targets(sized, weights, recipe), recipe.block_words))
-    blocks = _draw_blocks(deal_quotas(sources, recipe).join(sources.drop("source"), "source_no"), recipe)
+    shares = deal_quotas(sources, recipe).join(broadcast_if_small(sources.drop("source")), "source_no")
+    blocks = _draw_blocks(shares, recipe)
     begins = F.greatest("start", "block_start")
     ends = F.least(F.col("start") + F.col("size"), F.col("block_start") + F.col("block_size"))
     pieces = (
         _lay_out(join_null_safe(sized, sources.select("source", "source_no"), ["source"]), recipe)
-        .join(blocks, ["source_no", "block"])
+        # Spark judges the blocks' size by the few counts that they unfold from, and would broadcast them.
+        .join(blocks.hint("merge"), ["source_no", "block"])
         .where(begins < ends)
         .select(
             *("shard", "position", (begins - F.col("block_start")).cast("int").alias("offset"), "epoch"),
@@ -139,7 +141,7 @@ def mix_sources(documents: DataFrame, weights: DataFrame, recipe: Recipe) -> Mix
 
 
 def deal_quotas(sources: DataFrame, recipe: Recipe) -> DataFrame:
-    """Split each `source_no`'s `quota` among equally large shards: a `shard` gets `count` draws from `first_draw` on."""
+    """Split each `source_no`'s `quota` among equal shards: a `shard` gets `count` draws from `first_draw` on."""
     total = sources.agg(F.sum("quota")).first()[0] or 0
     shards = max(recipe.min_shards, -(-total // recipe.blocks_per_shard))
     low, high, shares = F.col("low"), F.col("high"), F.col("shares")
@@ -197,12 +199,12 @@ def _targets(sized: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
 
 def _with_quotas(targets: DataFrame, block_words: int) -> DataFrame:
     """Add the `words` to take, the `blocks` of one pass over the source, and the `quota` of draws."""
+    last_pass = f"(words % source_size + {block_words - 1}) div {block_words}"
     return targets.selectExpr(
         "*",
         "bigint(round(target)) AS words",
         f"(source_size + {block_words - 1}) div {block_words} AS blocks",
-        f"""IF(source_size = 0, 0,
-               words div source_size * blocks + (words % source_size + {block_words - 1}) div {block_words}) AS quota""",
+        f"IF(source_size = 0, 0, words div source_size * blocks + {last_pass}) AS quota",
     )
 
 
