@@ -12,10 +12,12 @@ from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import islice
 from typing import NamedTuple
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,9 +84,15 @@ class LanguageModel:
     def train_tokens(self) -> int:
         return self.tallies[0].occurrences
 
+    @property
+    def is_mounted(self) -> bool:
+        """Whether workers can map the tables where they lie. From other stores, Spark copies them to each executor."""
+        return self.uri.startswith("file:")
+
     def score(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The rows of `score_documents` for batches of `doc_id` and `text`."""
-        tables = [_table(self.uri, order, self.shard_bits) for order in range(1, len(self.tallies) + 1)]
+        folder = self.uri if self.is_mounted else SparkFiles.get(unquote(self.uri.rpartition("/")[2]))
+        tables = [_table(folder, order, self.shard_bits) for order in range(1, len(self.tallies) + 1)]
         base_total = self.train_tokens + 0.5 * (self.tallies[0].distinct + 1)
         for batch in slices(batches, "text"):
             tokens, places = _tokens(batch["text"])
@@ -169,6 +177,8 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     of the text; its `perplexity` per token; and as a yardstick `base_score`, the score under a unigram model that adds
     one half to every count.
     """
+    if not model.is_mounted:
+        documents.sparkSession.sparkContext.addFile(model.uri, recursive=True)
     texts = documents.select("doc_id", text_of(documents).alias("text"))
     scored = texts.mapInArrow(model.score, f"doc_id {texts.dtypes[0][1]}, {SCORE_SCHEMA}")
     return scored.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))

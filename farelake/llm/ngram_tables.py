@@ -12,7 +12,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem, LocalFileSystem
+from pyarrow.fs import FileSystem
 
 from farelake.llm.batches import combine, group_hashes, run_starts
 
@@ -26,8 +26,8 @@ MAX_MAPPED_SHARDS = 8192
 class NgramTable:
     """The 2 ** `shard_bits` shards under `uri`.
 
-    A folder that the workers have mounted is mapped, so they share one copy in the page cache and touch only the pages
-    they need. From any other store that Arrow can reach, each shard is read again whenever it is needed.
+    They can be written to any store that Arrow reaches. Looking up needs them on a file system that the machine has
+    mounted; its workers then share one copy in the page cache, and touch only the pages that they need.
     """
 
     uri: str
@@ -81,10 +81,8 @@ class NgramTable:
     def _read(self, shard: int) -> np.ndarray:
         if shard in self._mapped:
             return self._mapped[shard]
-        system, folder = FileSystem.from_uri(self.uri)
-        mounted = isinstance(system, LocalFileSystem)
-        with (pa.memory_map if mounted else system.open_input_file)(f"{folder}/{shard}.bin") as file:
+        with pa.memory_map(f"{FileSystem.from_uri(self.uri)[1]}/{shard}.bin") as file:
             content = np.frombuffer(file.read_buffer(), np.uint64)
-        if mounted and len(self._mapped) < MAX_MAPPED_SHARDS:
+        if len(self._mapped) < MAX_MAPPED_SHARDS:
             self._mapped[shard] = content
         return content

@@ -85,7 +85,8 @@ def test_scores_of_odd_rows_equal_the_textbook_model(spark, tmp_path, order, pas
     training = [*ODD_TEXTS, *(prose(seed % 25, seed, vocabulary=12) for seed in range(60)), "same " * 3000]
     folder = str(tmp_path / "a model")
     train_language_model(documents(spark, enumerate(training)), folder, order, passes)
-    rows = [*enumerate([*training, "W1 w2 never seen w3", prose("new", 30_000, vocabulary=14)]), (None, "w1"), (3, "w2")]
+    unseen = ["W1 w2 never seen w3", prose("new", 30_000, vocabulary=14)]
+    rows = [*enumerate(training + unseen), (None, "w1"), (3, "w2")]
     scored = score_documents(with_clashing_columns(documents(spark, rows), "score"), load_language_model(spark, folder))
     textbook = TextbookModel(training, order)
     for (doc_id, text), row in zip(rows, scored.collect(), strict=True):
@@ -94,6 +95,16 @@ def test_scores_of_odd_rows_equal_the_textbook_model(spark, tmp_path, order, pas
         train_language_model(documents(spark, []), folder)
 
 
+def test_a_model_in_a_store_that_only_spark_can_read_scores_alike(spark, tmp_path):
+    rows = documents(spark, [(1, "a b a c")])
+    mounted = train_language_model(rows, str(tmp_path / "far-model"), order=1)
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.models.link./all", tmp_path.as_uri())
+
+    remote = load_language_model(spark, "viewfs://models/all/far-model")
+
+    assert not remote.is_mounted and score_documents(rows, remote).collect() == score_documents(rows, mounted).collect()
+
+
 def test_empty_tables(spark, tmp_path):
     model = train_language_model(documents(spark, []), str(tmp_path / "model"), order=2, passes=1)
     assert score_documents(documents(spark, []), model).collect() == []

@@ -25,9 +25,11 @@ def test_cosines_equal_those_of_dense_vectors(spark):
     def counts(text):
         return Counter([*text.split(), *pairwise(text.split())])
 
+    def idf(term):
+        return math.log((len(templates) + 2) / (1 + sum(term in counts(text) for _, text in templates)))
+
     def vector(text):
-        idf = {t: math.log((len(templates) + 2) / (1 + sum(t in counts(x) for _, x in templates))) for t in counts(text)}
-        weights = {term: (1 + math.log(count)) * idf[term] for term, count in counts(text).items()}
+        weights = {term: (1 + math.log(count)) * idf(term) for term, count in counts(text).items()}
         return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
 
     templates = [(f"T{seed}", lettered(seed, 5 + 3 * seed)) for seed in range(5)]
