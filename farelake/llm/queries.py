@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.llm.byte_network import ByteNetwork
-from farelake.llm.chat import DEFAULT_TEMPLATE, content_part, format_conversations
+from farelake.llm.chat import DEFAULT_TEMPLATE, TURNS_PER_RECORD, content_part, format_conversations
 from farelake.llm.decontamination import contamination_report
 from farelake.llm.language_model import score_documents, train_language_model
 from farelake.llm.mixing import Mix, Recipe, cycled_weights, mix_sources
@@ -15,6 +15,7 @@ from farelake.llm.quality import THRESHOLD, train_classifier, with_quality
 from farelake.llm.secret_scan import BASE_RULES, scan_secrets
 from farelake.llm.simhash import near_duplicate_groups
 from farelake.llm.substrings import remove_repeats
+from farelake.operators.joins import as_lookup, join_null_safe
 from farelake.session import scratch_path
 
 LANGUAGE_MODEL_FOLDS = 5
@@ -121,35 +122,38 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
     Equal digests of the input prove that formatting lost nothing and that the loss mask covers the right text. A digest
     runs over a whole conversation, so this check, unlike the formatting, needs each one to fit into a row.
     """
+    conversations = conversations.select("conv_id", "turn", "role", "text")
+    in_first_record = F.col("turn").between(0, TURNS_PER_RECORD - 1).eqNullSafe(True)
+    cut_up = as_lookup(conversations.where(~in_first_record).select("conv_id").distinct())
+    single, several = (
+        _read_back(join_null_safe(conversations, cut_up, ["conv_id"], how)) for how in ("left_anti", "left_semi")
+    )
+    in_order = F.sort_array(F.collect_list(F.struct(F.col("record").isNull(), "record", "turns", "loss")))
+    rejoined = several.groupBy("conv_id").agg(
+        *(F.array_join(in_order[name], "").alias(name) for name in ("turns", "loss")),
+        *(F.sum(name).alias(name) for name in ("n_turns", "formatted_chars")),
+    )
+    return single.unionByName(rejoined, allowMissingColumns=True).select(
+        "conv_id",
+        "n_turns",
+        F.sha2("turns", 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
 
-    def whole(field: str) -> Column:
-        return F.array_join(F.col("records")[field], "")
 
-    parts = F.array(content_part("text", text=F.col("text")))
-    records = format_conversations(conversations.withColumn("parts", parts))
+def _read_back(turns: DataFrame) -> DataFrame:
+    """The records of plain turns, with the `turns` and the `loss` text that their formatted text gives back."""
+    records = format_conversations(turns.withColumn("parts", F.array(content_part("text", text=F.col("text")))))
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    read_back = F.struct(
-        F.col("record").isNull(),
+    return records.withColumn("turns", DEFAULT_TEMPLATE.read_turns(F.col("text"))).select(
+        "conv_id",
         "record",
+        F.size("turns").alias("n_turns"),
         F.array_join(lines, "").alias("turns"),
         F.array_join(DEFAULT_TEMPLATE.read_loss_texts(F.col("text"), F.col("loss_spans")), "").alias("loss"),
-    )
-    return (
-        records.withColumn("turns", DEFAULT_TEMPLATE.read_turns(F.col("text")))
-        .groupBy("conv_id")
-        .agg(
-            F.sort_array(F.collect_list(read_back)).alias("records"),
-            F.sum(F.size("turns")).alias("n_turns"),
-            F.sum(F.length("text")).alias("formatted_chars"),
-        )
-        .select(
-            "conv_id",
-            "n_turns",
-            F.sha2(whole("turns"), 256).alias("turns_sha256"),
-            F.length(whole("loss")).cast("long").alias("loss_chars"),
-            F.sha2(whole("loss"), 256).alias("loss_sha256"),
-            "formatted_chars",
-        )
+        F.length("text").alias("formatted_chars"),
     )
 
 
