@@ -7,6 +7,8 @@ In every stage a null text counts as empty, rows with a null or repeated id are
 table gives an empty table. All but the last return the columns that they were given, further ones included.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,3 +69,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             earlier, docs = docs, materialize(stage(spark, docs, sf_dir))
             release(earlier)
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn raw documents into a shuffled training mix.")
+    parser.add_argument("--data", required=True, help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="new folder for the mix, with one subfolder per shard")
+    args = parser.parse_args()
+    mix = run(SparkSession.builder.appName("corpus pipeline").getOrCreate(), args.data)
+    mix.sortWithinPartitions("shard", "position", "offset").write.partitionBy("shard").parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
