@@ -25,6 +25,7 @@ PART_FIELDS = {
     "seconds": "double",
     "pages": "int",
 }
+TURNS_PER_RECORD = 1024
 PART_SEPARATOR = "\n"
 PLACEHOLDER_START, PLACEHOLDER_END = "<|", "|>"
 
@@ -151,7 +152,7 @@ def format_conversations(
     turns: DataFrame,
     template: ChatTemplate = DEFAULT_TEMPLATE,
     visitor: PartVisitor = DEFAULT_VISITOR,
-    turns_per_record: int = 1024,
+    turns_per_record: int = TURNS_PER_RECORD,
 ) -> DataFrame:
     """Training records from turns (`conv_id`, `turn`, `role`, and `parts`, an array of content parts).
 
