@@ -67,15 +67,14 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame, family: SeedFamily
     item_seeds = _seeds(items, family).where(F.col("n_words") >= family.min_words)
     candidates = _probably_among(_seeds(documents.select(row_key(documents).alias("key"), "text"), family), item_seeds)
     around = F.slice("stretch", F.col("offset") + 1, 2 * family.window - 1)
-    hits = candidates.select("seed", "key", "word", around.alias("around")).join(
-        item_seeds.select(
-            "seed",
-            F.col("key").alias("item_id"),
-            F.least("n_words", F.lit(family.window)).alias("length"),
-            around.alias("item_around"),
-        ),
+    surroundings = item_seeds.select(
         "seed",
+        F.col("key").alias("item_id"),
+        F.least("n_words", F.lit(family.window)).alias("length"),
+        around.alias("item_around"),
     )
+    # These are a hundred times the size of the benchmark's files, by which Spark would decide to broadcast them.
+    hits = candidates.select("seed", "key", "word", around.alias("around")).join(surroundings.hint("merge"), "seed")
     starts, length = F.col("starts"), F.col("length")
     covered = F.transform(starts, lambda start, index: F.least(length, F.get(starts, index + 1) - start))
     return (
