@@ -22,7 +22,9 @@ def row_key(rows: DataFrame, name: str = "doc_id") -> Column:
 
     As a struct it is never null, equals itself where the name is null, and tells apart rows that share only a name.
     """
-    return F.struct(rows[name].alias(name), F.xxhash64(text_of(rows)).alias("text_hash"))
+    # Stored keys have nullable fields. A key without them would be cast in the join, and then shuffled a second time.
+    as_stored = f"struct<{name}: {rows.select(name).dtypes[0][1]}, text_hash: bigint>"
+    return F.struct(rows[name], F.xxhash64(text_of(rows))).cast(as_stored)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
