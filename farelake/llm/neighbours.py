@@ -149,11 +149,17 @@ def _nearest(
 def _best_rows(
     query_ids: np.ndarray, nodes: np.ndarray, scores: np.ndarray, vec_ids: np.ndarray, id_starts: np.ndarray, k: int
 ) -> pa.RecordBatch:
-    """Each query's best `k` rows under its nodes. Only a node's first k + 1 ids can be among them."""
+    """Each query's best `k` rows under its nodes.
+
+    They lie under the `k` nodes with the best first candidates, and among the first k + 1 ids of each.
+    """
+    first = id_starts[nodes] + (vec_ids.take(id_starts[nodes], mode="clip") == query_ids[:, None])
+    scores = np.where((nodes != NO_NODE) & (first < id_starts[nodes + 1]), scores, -np.inf)
+    best = np.lexsort((vec_ids.take(first, mode="clip"), -scores))[:, :k]
+    nodes, scores = (np.take_along_axis(values, best, axis=1) for values in (nodes, scores))
     places = id_starts[nodes][:, :, None] + np.arange(k + 1)
     ids = vec_ids.take(places, mode="clip")
-    ends = np.where(nodes == NO_NODE, 0, id_starts[nodes + 1])
-    real = (places < ends[:, :, None]) & (ids != query_ids[:, None, None])
+    real = (places < id_starts[nodes + 1][:, :, None]) & (ids != query_ids[:, None, None])
     ids, scores = (values.reshape(len(nodes), -1) for values in (ids, np.where(real, scores[:, :, None], -np.inf)))
     order = np.lexsort((ids, -scores))[:, :k]
     ids, scores = (np.take_along_axis(values, order, axis=1) for values in (ids, scores))

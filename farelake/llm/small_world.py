@@ -3,15 +3,24 @@
 Nodes come in random order, and each layer holds the first 1 / degree of the nodes of the layer below, so a layer is a
 plain matrix of neighbour numbers and node 0 is the entry point. Many searches advance in step, which lets NumPy do the
 inner loops; for the same reason nodes are inserted a batch at a time, each seeing its batch as well as the graph.
+
+The graph is walked by squared Euclidean distance in single precision. For unit vectors that is the order of the cosine,
+and being a sum of differences it still tells near copies apart, whose single-precision cosines would all be 1.
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
 NO_NODE = -1
 BATCH = 256
 
+# A candidate is one 64-bit integer: the bits of its distance, its node, and whether its links are yet to be followed.
+# Floats that aren't negative sort like their bits, so one plain sort ranks candidates, with nothing to gather after it.
+UNEXPANDED = 1
+NO_CANDIDATE = np.iinfo(np.int64).max - UNEXPANDED
+
 
 @dataclass(frozen=True)
 class SmallWorld:
@@ -41,50 +50,54 @@ class SmallWorld:
     def search(self, queries: np.ndarray, beam: int) -> np.ndarray:
         """The `beam` nearest nodes found for each unit query, filled up with NO_NODE."""
         *upper, bottom = self.layers()
-        nearest = np.zeros((len(queries), 1), np.int32)
+        points = queries.astype(np.float32)
+        nearest = self._entry(points)
         for layer in upper:
-            nearest, _ = self._explore(layer, queries, nearest, 1)
-        return self._explore(bottom, queries, nearest, beam)[0]
+            nearest = self._explore(layer, points, nearest, 1)
+        return _nodes(self._explore(bottom, points, nearest, beam))
+
+    @cached_property
+    def _points(self) -> np.ndarray:
+        return self.vectors.astype(np.float32)
+
+    def _entry(self, points: np.ndarray) -> np.ndarray:
+        return self._candidates(points, np.zeros((len(points), 1), np.int32))
 
     def _insert(self, new: np.ndarray, beam: int) -> None:
-        vectors = self.vectors[new]
-        among_new = vectors @ vectors.T
-        np.fill_diagonal(among_new, -np.inf)
-        nearest = np.zeros((len(new), 1), np.int32)
+        points = self._points[new]
+        apart = np.maximum(2 - 2 * self.vectors[new] @ self.vectors[new].T, 0)
+        among_new = _packed(apart.astype(np.float32), new)
+        np.fill_diagonal(among_new, NO_CANDIDATE)
+        nearest = self._entry(points)
         for layer in self.layers():
             belongs = new[0] < len(layer)
-            nearest, scores = self._explore(layer, vectors, nearest, beam if belongs else 1)
+            nearest = self._explore(layer, points, nearest, beam if belongs else 1)
             if belongs:
-                candidates = np.hstack([nearest, np.broadcast_to(new, among_new.shape)])
-                chosen = self._diverse(*_best(beam, np.hstack([scores, among_new]), candidates), self.degree)
+                chosen = self._diverse(points, _nodes(_best(beam, nearest, among_new)), self.degree)
                 layer[new, : chosen.shape[1]] = chosen
                 self._link_back(layer, np.repeat(new, chosen.shape[1]), chosen.ravel())
 
-    def _explore(
-        self, layer: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Best-first search of a layer: each query expands its nearest unexpanded node until its beam has none."""
-        nodes = np.full((len(queries), beam), NO_NODE, np.int32)
-        scores = np.full(nodes.shape, -np.inf)
-        unexpanded = np.zeros(nodes.shape, bool)
-        visited = np.zeros((len(queries), len(layer) + 1), bool)
-        visited[:, NO_NODE] = True
-        going, reached = np.arange(len(queries)), entries
+    def _explore(self, layer: np.ndarray, points: np.ndarray, entries: np.ndarray, beam: int) -> np.ndarray:
+        """Best-first search of a layer: each point expands its nearest unexpanded candidate until its beam has none."""
+        found = np.full((len(points), beam), NO_CANDIDATE)
+        # Each point has a stretch of `visited`, in which NO_NODE falls on the place before node 0.
+        stretches = np.arange(len(points))[:, None] * (len(layer) + 1) + 1
+        visited = np.zeros(len(points) * (len(layer) + 1), bool)
+        visited[stretches + _nodes(entries)] = True
+        going, beams = np.arange(len(points)), _best(beam, found, entries | (entries != NO_CANDIDATE))
         while len(going):
-            fresh = ~visited[going[:, None], reached]
-            visited[going[:, None], reached] = True
-            reached = np.where(fresh, reached, NO_NODE)
-            scores[going], nodes[going], unexpanded[going] = _best(
-                beam,
-                np.hstack([scores[going], self._similarities(queries[going], reached)]),
-                np.hstack([nodes[going], reached]),
-                np.hstack([unexpanded[going], fresh]),
-            )
-            going = np.flatnonzero(unexpanded.any(axis=1))
-            places = unexpanded[going].argmax(axis=1)
-            unexpanded[going, places] = False
-            reached = layer[nodes[going, places]]
-        return nodes, scores
+            nearest_open = np.arange(len(going)), (beams & UNEXPANDED).argmax(axis=1)
+            expanded = beams[nearest_open]
+            beams[nearest_open] = expanded & ~UNEXPANDED
+            if not (goes_on := (expanded & UNEXPANDED) > 0).all():
+                found[going[~goes_on]] = beams[~goes_on]
+                going, beams, expanded = going[goes_on], beams[goes_on], expanded[goes_on]
+            reached = layer[_nodes(expanded)]
+            marks = stretches[going] + reached
+            fresh = np.where(visited.take(marks), NO_NODE, reached)
+            visited[marks] = True
+            beams = _best(beam, beams, self._candidates(points[going], fresh))
+        return found
 
     def _link_back(self, layer: np.ndarray, sources: np.ndarray, targets: np.ndarray) -> None:
         """Add the reverse of each new link. A node that then has too many chooses among them again."""
@@ -95,32 +108,39 @@ class SmallWorld:
         places = layer.shape[1]
         # Nodes with about equally many new links go together, so that little of each matrix is filling.
         by_count = np.argsort(counts, kind="stable")
-        for group in (by_count[first : first + BATCH // 4] for first in range(0, len(targets), BATCH // 4)):
-            steps = np.arange(counts[group].max())
+        for group in (by_count[first : first + BATCH // 2] for first in range(0, len(targets), BATCH // 2)):
+            steps, points = np.arange(counts[group].max()), self._points[targets[group]]
             added = sources.take(firsts[group, None] + steps, mode="clip")
             links = np.hstack([layer[targets[group]], np.where(steps < counts[group, None], added, NO_NODE)])
-            scores, links = _best(2 * places, self._similarities(self.vectors[targets[group]], links), links)
+            links = _nodes(_best(2 * places, self._candidates(points, links)))
             full = links[:, places] != NO_NODE
-            links[full, :places] = self._diverse(scores[full], links[full], places)
+            links[full, :places] = self._diverse(points[full], links[full], places)
             layer[targets[group]] = links[:, :places]
 
-    def _diverse(self, scores: np.ndarray, candidates: np.ndarray, wanted: int) -> np.ndarray:
-        """Choose from candidates, nearest first, passing over any that is nearer to a chosen one than to the node.
+    def _diverse(self, points: np.ndarray, nodes: np.ndarray, wanted: int) -> np.ndarray:
+        """Choose from each point's nodes, nearest first, passing over any that is nearer to a chosen one than to it.
 
         This keeps links between clusters. Those passed over fill the places that are left.
         """
-        vectors = self.vectors[candidates]
-        shadows = vectors @ vectors.transpose(0, 2, 1) > scores[:, None, :]
-        absent = np.isneginf(scores)
-        passed_over = absent.copy()
-        for place in range(candidates.shape[1]):
-            passed_over[:, place + 1 :] |= shadows[:, place, place + 1 :] & ~passed_over[:, place, None]
-        order = np.argsort(passed_over, axis=1, kind="stable")[:, :wanted]
-        return np.take_along_axis(np.where(absent, NO_NODE, candidates), order, axis=1)
-
-    def _similarities(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        products = (self.vectors.take(nodes, axis=0) @ queries[:, :, None])[:, :, 0]
-        return np.where(nodes == NO_NODE, -np.inf, products)
+        offsets = self._points.take(nodes, axis=0)
+        offsets -= points[:, None]
+        products = offsets @ offsets.transpose(0, 2, 1).copy()
+        # Seen from the point, b is no nearer to a than to the point if a.b is at most half of a.a.
+        spares = products <= products.diagonal(axis1=1, axis2=2)[:, :, None] / 2
+        spares, chosen = spares.transpose(1, 2, 0).copy(), (nodes != NO_NODE).T.copy()
+        for place in range(len(chosen) - 1):
+            chosen[place + 1 :] &= spares[place, place + 1 :] | ~chosen[place]
+        return np.take_along_axis(nodes, np.argsort(~chosen.T, axis=1, kind="stable")[:, :wanted], axis=1)
+
+    def _candidates(self, points: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """Each point's row of nodes as unexpanded candidates. No distance is computed for NO_NODE."""
+        places = np.flatnonzero(nodes != NO_NODE)
+        present = nodes.take(places)
+        offsets = self._points.take(present, axis=0)
+        offsets -= points.take(places // nodes.shape[1], axis=0)
+        candidates = np.full(nodes.size, NO_CANDIDATE)
+        candidates[places] = _packed(np.einsum("ij,ij->i", offsets, offsets), present)
+        return candidates.reshape(nodes.shape)
 
 
 def _layer_shapes(nodes: int, degree: int) -> list[tuple[int, int]]:
@@ -130,7 +150,17 @@ def _layer_shapes(nodes: int, degree: int) -> list[tuple[int, int]]:
     return shapes
 
 
-def _best(count: int, scores: np.ndarray, *others: np.ndarray) -> list[np.ndarray]:
-    """The `count` highest scores of each row in falling order, and what the other matrices hold at those places."""
-    order = np.argsort(-scores, axis=1, kind="stable")[:, :count] + np.arange(len(scores))[:, None] * scores.shape[1]
-    return [values.take(order) for values in (scores, *others)]
+def _packed(distances: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    return distances.view(np.int32).astype(np.int64) << 32 | nodes << 1 | UNEXPANDED
+
+
+def _nodes(candidates: np.ndarray) -> np.ndarray:
+    """The candidates' nodes. The bits of NO_CANDIDATE read as NO_NODE."""
+    return candidates.astype(np.int32) >> 1
+
+
+def _best(count: int, *candidates: np.ndarray) -> np.ndarray:
+    """The `count` nearest candidates in each row of these matrices, nearest first."""
+    merged = np.concatenate(candidates, axis=1)
+    merged.sort(axis=1)
+    return merged[:, :count]

@@ -69,6 +69,15 @@ def test_odd_rows_and_ties(spark):
     )
 
 
+def test_ties_between_different_vectors_go_to_the_smaller_ids(spark):
+    table = embeddings(spark, [(vec_id, [2.0 ** (vec_id % 40), 0.0]) for vec_id in range(120)])
+    result = search(build_index(table), table.where("vec_id IN (0, 2, 119)"), 3)
+    nearest = {0: [1, 2, 3], 2: [0, 1, 3], 119: [0, 1, 2]}
+    assert by_rank(result) == {
+        (query, rank, other): 1.0 for query, ids in nearest.items() for rank, other in enumerate(ids, 1)
+    }
+
+
 def test_an_empty_table_and_a_single_row(spark):
     for rows in ([], [(0, [1.0])]):
         table = embeddings(spark, rows)
