@@ -15,6 +15,8 @@ import numpy as np
 
 NO_NODE = -1
 BATCH = 256
+# Distances are computed for this many components at a time, which stay in the processor's cache.
+CACHED_COMPONENTS = 32_768
 
 # A candidate is one 64-bit integer: the bits of its distance, its node, and whether its links are yet to be followed.
 # Floats that aren't negative sort like their bits, so one plain sort ranks candidates, with nothing to gather after it.
@@ -61,7 +63,7 @@ class SmallWorld:
         return self.vectors.astype(np.float32)
 
     def _entry(self, points: np.ndarray) -> np.ndarray:
-        return self._candidates(points, np.zeros((len(points), 1), np.int32))
+        return self._candidates(points, np.zeros((len(points), 1), np.int32), np.arange(len(points)))
 
     def _insert(self, new: np.ndarray, beam: int) -> None:
         points = self._points[new]
@@ -83,20 +85,20 @@ class SmallWorld:
         # Each point has a stretch of `visited`, in which NO_NODE falls on the place before node 0.
         stretches = np.arange(len(points))[:, None] * (len(layer) + 1) + 1
         visited = np.zeros(len(points) * (len(layer) + 1), bool)
-        visited[stretches + _nodes(entries)] = True
+        visited[stretches + NO_NODE] = visited[stretches + _nodes(entries)] = True
         going, beams = np.arange(len(points)), _best(beam, found, entries | (entries != NO_CANDIDATE))
         while len(going):
-            nearest_open = np.arange(len(going)), (beams & UNEXPANDED).argmax(axis=1)
+            nearest_open = np.arange(len(going)), (beams.astype(np.uint8) & UNEXPANDED).view(bool).argmax(axis=1)
             expanded = beams[nearest_open]
             beams[nearest_open] = expanded & ~UNEXPANDED
             if not (goes_on := (expanded & UNEXPANDED) > 0).all():
                 found[going[~goes_on]] = beams[~goes_on]
-                going, beams, expanded = going[goes_on], beams[goes_on], expanded[goes_on]
-            reached = layer[_nodes(expanded)]
+                going, points, beams, expanded = (values[goes_on] for values in (going, points, beams, expanded))
+            reached = layer.take(_nodes(expanded), axis=0)
             marks = stretches[going] + reached
-            fresh = np.where(visited.take(marks), NO_NODE, reached)
-            visited[marks] = True
-            beams = _best(beam, beams, self._candidates(points[going], fresh))
+            fresh = np.flatnonzero(~visited.take(marks))
+            visited[marks.take(fresh)] = True
+            beams = _best(beam, beams, self._candidates(points, reached, fresh))
         return found
 
     def _link_back(self, layer: np.ndarray, sources: np.ndarray, targets: np.ndarray) -> None:
@@ -112,7 +114,7 @@ class SmallWorld:
             steps, points = np.arange(counts[group].max()), self._points[targets[group]]
             added = sources.take(firsts[group, None] + steps, mode="clip")
             links = np.hstack([layer[targets[group]], np.where(steps < counts[group, None], added, NO_NODE)])
-            links = _nodes(_best(2 * places, self._candidates(points, links)))
+            links = _nodes(_best(2 * places, self._candidates(points, links, np.flatnonzero(links != NO_NODE))))
             full = links[:, places] != NO_NODE
             links[full, :places] = self._diverse(points[full], links[full], places)
             layer[targets[group]] = links[:, :places]
@@ -132,14 +134,16 @@ class SmallWorld:
             chosen[place + 1 :] &= spares[place, place + 1 :] | ~chosen[place]
         return np.take_along_axis(nodes, np.argsort(~chosen.T, axis=1, kind="stable")[:, :wanted], axis=1)
 
-    def _candidates(self, points: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        """Each point's row of nodes as unexpanded candidates. No distance is computed for NO_NODE."""
-        places = np.flatnonzero(nodes != NO_NODE)
-        present = nodes.take(places)
-        offsets = self._points.take(present, axis=0)
-        offsets -= points.take(places // nodes.shape[1], axis=0)
+    def _candidates(self, points: np.ndarray, nodes: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Each point's row of nodes as unexpanded candidates, at these `places` of the flattened matrix only."""
+        rows, chosen, distances = places // nodes.shape[1], nodes.take(places), np.empty(len(places), np.float32)
+        pairs = CACHED_COMPONENTS // points.shape[1] + 1
+        for part in (slice(first, first + pairs) for first in range(0, len(places), pairs)):
+            offsets = self._points.take(chosen[part], axis=0)
+            offsets -= points.take(rows[part], axis=0)
+            np.einsum("ij,ij->i", offsets, offsets, out=distances[part])
         candidates = np.full(nodes.size, NO_CANDIDATE)
-        candidates[places] = _packed(np.einsum("ij,ij->i", offsets, offsets), present)
+        candidates[places] = _packed(distances, chosen)
         return candidates.reshape(nodes.shape)
 
 
