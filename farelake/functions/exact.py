@@ -24,9 +24,11 @@ def exact_total(value: str, weight: str | None = None) -> str:
     fits = f"abs({value}{times}) < {DECIMALS_BELOW}"
     units = f"sum(({_micros(value)} DIV 1000000){times})"
     fractions = f"sum(({_micros(value)} % 1000000){times})"
-    large = f"try_sum(IF(abs({value}) >= {LONGS_BELOW} AND {fits}, try_cast({value} AS {DECIMAL}){times}, 0))"
+    is_large = f"abs({value}) >= {LONGS_BELOW} AND {fits}"
+    # Without the FILTER, each row would decode and encode the decimal sum. Without the IF, it could be cast beforehand.
+    large = f"try_sum(IF({is_large}, try_cast({value} AS {DECIMAL}){times}, 0)) FILTER (WHERE {is_large})"
     return record(
-        exact=f"try_add({units} + {fractions} * 0.000001BD, {large})",
+        exact=f"try_add({units} + {fractions} * 0.000001BD, IF(bool_or({is_large}), {large}, 0))",
         beyond=f"sum(IF({fits}, 0, {value}{times}))",
         rough=f"sum({value}{times})",
     )
