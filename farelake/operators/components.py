@@ -4,6 +4,7 @@ Beyond", 2014), which need a number of passes that grows with the logarithm of a
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelake.operators.joins import splittable
 from farelake.session import materialize, release
 
 
@@ -20,7 +21,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy(F.col("node").alias("centre")).agg(F.min("root").alias("lowest"))
+    return splittable(links.groupBy(F.col("node").alias("centre")).agg(F.min("root").alias("lowest")), "centre")
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -64,6 +64,15 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     return broadcast_if_small(materialize(rows))
 
 
+def splittable(aggregate: DataFrame, key: str) -> DataFrame:
+    """An aggregate by `key`, ready to be joined on it to rows among which one key may be hot.
+
+    Adaptive execution splits a hot partition only if both sides of the join come straight from a shuffle. An aggregate
+    is partitioned by its key already, so Spark would add none; making the key anew hides that.
+    """
+    return aggregate.withColumn(key, F.explode(F.array(key)))
+
+
 def _width(value: str, data_type: DataType) -> str:
     if isinstance(data_type, StructType):
         return " + ".join(["16L", *(_width(f"{value}.{field.name}", field.dataType) for field in data_type)])

@@ -1,6 +1,7 @@
 """Builders of small inputs, and comparisons of results."""
 
 import math
+import re
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -10,6 +11,7 @@ import pyarrow.parquet as pq
 
 from farelake.catalog import SHARED_VIEWS, plain_sql
 from farelake.schema import RAW_TYPES, TRIP_COLUMNS
+from farelake.session import settings
 from farelake.sources.trip_data import SOURCE_TYPES
 
 ARROW_TYPES = {
@@ -29,6 +31,16 @@ RAW_NAMES = {column.name: column.raw_name for column in TRIP_COLUMNS}
 # The fixtures that hold a folder of source tables.
 DATA_DIRS = ("sample_dir", "awkward_dir", "empty_dir")
 
+# With these, a few thousand rows are joined like billions: nothing is broadcast unasked, and a hot partition is split.
+LARGE_JOIN_SETTINGS = {
+    "spark.sql.shuffle.partitions": 16,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 1024,
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 1024,
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
+}
+
 ZONES = [
     {"locationid": 1, "borough": "North", "zone": "Harbour", "service_zone": "Core"},
     {"locationid": 2, "borough": "South", "zone": "Runway", "service_zone": "Airfield"},
@@ -147,6 +159,25 @@ def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def split_join_keys(frame):
+    """The left key of each join in which Spark splits a hot partition, when it treats the DataFrame as large."""
+    with settings(frame.sparkSession, LARGE_JOIN_SETTINGS):
+        return re.findall(r"Join\(skew=true\) \[(\w+)", physical_plan(frame.select("*")))
+
+
+def split_in_steps(monkeypatch, module):
+    """A list that gathers the `split_join_keys` of every step that a module materializes."""
+    keys, materialize = [], module.materialize
+
+    def watched(rows):
+        keys.extend(split_join_keys(rows))
+        with settings(rows.sparkSession, LARGE_JOIN_SETTINGS):
+            return materialize(rows)
+
+    monkeypatch.setattr(module, "materialize", watched)
+    return keys
+
+
 def _sortable(value):
     if value is None:
         return (0, 0)

@@ -8,7 +8,7 @@ import pytest
 
 from farelake.functions.columns import named
 from farelake.months import PICKUP_MONTH
-from farelake.operators import joins
+from farelake.operators import components, joins
 from farelake.operators.checks import evaluate_checks, row_check, trip_checks
 from farelake.operators.components import connected_components
 from farelake.operators.quantiles import median, rank_few_values, rank_values, value_at_percent
@@ -17,7 +17,7 @@ from farelake.operators.series import fill_with_zeros
 from farelake.operators.zones import RepeatedZoneError, checked_zones
 from farelake.session import local_frame
 from farelake.sources.trip_data import TripData
-from tests.support import trip, values_of, write_tables
+from tests.support import split_in_steps, trip, values_of, write_tables
 
 ZONE_SCHEMA = "location_id int, borough string, zone string, service_zone string"
 
@@ -108,6 +108,14 @@ def test_components_of_long_shuffled_chains(spark):
     assert values_of(roots) == sorted((node, min(chain)) for chain in chains for node in chain if node != min(chain))
 
 
+def test_the_links_of_a_hub_are_split_over_tasks(spark, monkeypatch):
+    split = split_in_steps(monkeypatch, components)
+    edges = spark.range(20_000, numPartitions=4).selectExpr("id AS a", "1L AS b")
+
+    assert values_of(connected_components(edges).groupBy("root").count()) == [(0, 19_999)]
+    assert "root" in split
+
+
 def test_zone_list_with_a_repeated_id_is_refused(spark):
     nameless = [(None, "a", "b", "c")] * 2
     assert checked_zones(local_frame(spark, [*nameless, (1, "a", "b", "c")], ZONE_SCHEMA)).count() == 1
