@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.llm.expressions import let, row_key, text_of
-from farelake.operators.joins import as_lookup
+from farelake.operators.joins import as_lookup, splittable
 
 TOKEN = r"[\p{L}\p{N}\p{M}]+"
 WORDS_PER_STRETCH = 512
@@ -106,7 +106,7 @@ def contamination_report(documents: DataFrame, benchmark: DataFrame, family: See
     )
     return (
         documents.select(row_key(documents).alias("key"))
-        .join(leaks, "key", "left")
+        .join(splittable(leaks, "key"), "key", "left")
         .select("key.doc_id", F.col("n_items").isNotNull().alias("contaminated"), "n_items", "overlap_words")
         .fillna(0, ["n_items", "overlap_words"])
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from farelake.llm.expressions import columns_with, left_join_on, let, row_key, text_of
 from farelake.llm.license_templates import DEFAULT_TEMPLATES, RESERVED
-from farelake.operators.joins import as_lookup
+from farelake.operators.joins import as_lookup, splittable
 from farelake.session import local_frame, materialize, release
 
 MIN_COSINE = 0.5
@@ -93,7 +93,8 @@ def _stated_licenses(files: DataFrame, templates: Sequence[tuple[str, str]], min
     # A notice that a third of all files share is scored once.
     matches = match_templates(passages.select("id", "text").distinct(), templates).where(F.col("cosine") >= min_cosine)
     notice = F.struct(F.col("license") == RESERVED, -F.col("dot"), "license", "cosine", "key.path")
-    stated = materialize(passages.drop("text").join(matches, "id").groupBy("key").agg(F.min(notice).alias("notice")))
+    recognized = passages.drop("text").join(splittable(matches, "id"), "id")
+    stated = materialize(recognized.groupBy("key").agg(F.min(notice).alias("notice")))
     release(passages)
     return stated
 
@@ -105,13 +106,14 @@ def _inherited_licenses(folders: DataFrame, stated: DataFrame) -> DataFrame:
         .groupBy(_folder(F.col("key.path")).alias("ancestor"))
         .agg(F.min("notice").alias("notice"))
     )
-    return (
+    nearest = (
         folders.withColumn("depth", F.explode(F.sequence(F.lit(0), F.array_size("folder"))))
         .withColumn("ancestor", F.slice("folder", 1, F.col("depth")))
-        .join(licensed, "ancestor")
+        .join(splittable(licensed, "ancestor"), "ancestor")
         .groupBy("folder")
         .agg(F.max_by("notice", "depth").alias("inherited_notice"))
     )
+    return splittable(nearest, "folder")
 
 
 def _folder(path: Column) -> Column:

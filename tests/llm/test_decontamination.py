@@ -15,6 +15,7 @@ from farelake.llm.decontamination import (
 from farelake.llm.queries import benchmark_contamination
 from farelake.session import local_frame
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_rows, uses_python, with_clashing_columns
+from tests.support import split_join_keys
 
 ITEM = prose("item", 13)
 
@@ -108,3 +109,11 @@ def test_the_query_finds_every_verbatim_leak_in_the_samples_without_python(spark
     report = benchmark_contamination(spark, sample_dir)
     assert verbatim and verbatim <= (found := flagged(report)) and len(found) <= len(verbatim) + 3
     assert not uses_python(report)
+
+
+def test_a_much_repeated_row_is_split_over_tasks(spark):
+    copies = spark.range(20_000, numPartitions=4).selectExpr(
+        "IF(id = 0, 0L, NULL) AS doc_id", f"IF(id = 0, '{ITEM}', '') AS text"
+    )
+    report = contamination_report(copies, benchmark(spark, (1, ITEM)))
+    assert "key" in split_join_keys(report)

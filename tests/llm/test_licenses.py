@@ -4,10 +4,12 @@ from itertools import pairwise
 
 import pytest
 
+from farelake.llm import licenses
 from farelake.llm.license_templates import NOTICES, RESERVED
 from farelake.llm.licenses import match_templates, scan_licenses
 from farelake.session import local_frame
 from tests.llm.corpus import ODD_TEXTS, prose, uses_python, with_clashing_columns
+from tests.support import split_in_steps, split_join_keys
 
 # The holders named in these notices are made up for the tests.
 MIT_FILE = f"Copyright (c) 2020 Nobody Inc.\n\n{NOTICES['MIT']}"
@@ -42,6 +44,19 @@ def test_cosines_equal_those_of_dense_vectors(spark):
         assert row.cosine == pytest.approx(max(cosines.values())) == cosines[row.license]
 
 
+def test_a_hot_notice_folder_and_ancestor_are_split_over_tasks(spark, monkeypatch):
+    split = split_in_steps(monkeypatch, licenses)
+    crowd = spark.range(6000, numPartitions=4).selectExpr(
+        "IF(id = 0, 'all/LICENSE', concat('all/', md5(string(id)), IF(id % 3 = 0, '', '/file'))) AS path",
+        "IF(id % 2 = 0, 'Licensed under the MIT License.', '') AS text",
+    )
+    scanned = scan_licenses(crowd)
+    # The join on the folder has a key of a random name.
+    assert "id" in split and split_join_keys(scanned)[1:] == ["ancestor"]
+    origins = scanned.where("license = 'MIT'").groupBy("origin").count()
+    assert dict(origins.collect()) == {"license_file": 1, "header": 2999, "inherited": 3000}
+
+
 def test_notices_are_recognized_anywhere_in_a_text_and_mere_mentions_are_not(spark):
     commented = "".join(f"# {line}\n" for line in NOTICES["LGPL-2.1"].splitlines())
     expected = {
