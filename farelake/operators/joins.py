@@ -64,13 +64,13 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     return broadcast_if_small(materialize(rows))
 
 
-def splittable(aggregate: DataFrame, key: str) -> DataFrame:
-    """An aggregate by `key`, ready to be joined on it to rows among which one key may be hot.
+def splittable(rows: DataFrame, key: str) -> DataFrame:
+    """The same rows, to stand between an aggregate by `key` and a join on it in which one key may be hot.
 
-    Adaptive execution splits a hot partition only if both sides of the join come straight from a shuffle. An aggregate
-    is partitioned by its key already, so Spark would add none; making the key anew hides that.
+    Adaptive execution splits a hot partition only if the join shares its partitioning with no step before or after it.
+    Making the key anew keeps Spark from letting the two share one.
     """
-    return aggregate.withColumn(key, F.explode(F.array(key)))
+    return rows.withColumn(key, F.explode(F.array(key)))
 
 
 def _width(value: str, data_type: DataType) -> str:
