@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from farelake.llm.batches import buckets_for
 from farelake.llm.expressions import row_key, text_of
 from farelake.operators.components import connected_components
+from farelake.operators.joins import broadcast_if_small, splittable
 from farelake.session import materialize, release, shuffles_released
 
 BITS = 64
@@ -86,12 +87,17 @@ def near_duplicate_groups(documents: DataFrame, method: SimHash = DEFAULT_SIMHAS
 def drop_near_duplicates(documents: DataFrame, method: SimHash = DEFAULT_SIMHASH) -> DataFrame:
     """One row of each group of `near_duplicate_groups`, with all its columns: that of the smallest id, null last.
 
-    Of rows that agree in both id and text, any one stays.
+    Of rows that agree in both id and text, any one stays. Only these are grouped, after each task has thinned its own.
     """
-    preference = F.struct(F.col("key.doc_id").isNull(), "key")
-    keepers = _members(documents, method).groupBy("root").agg(F.min(preference)["key"].alias("key"))
+    preference = F.struct(F.col("key.doc_id").isNull(), "key", "count")
+    counted = _members(documents, method).groupBy("root", "key").count()
+    keepers = materialize(counted.groupBy("root").agg(F.min(preference).alias("best")).select("best.key", "best.count"))
     whole_rows = documents.select(row_key(documents).alias("key"), F.struct("*").alias("row"))
-    return whole_rows.join(keepers, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+    single, repeated = (
+        whole_rows.join(broadcast_if_small(keepers.where(condition).select("key")), "key", "left_semi")
+        for condition in ("count = 1", "count > 1")
+    )
+    return single.union(splittable(repeated, "key").dropDuplicates(["key"])).select("row.*")
 
 
 def fingerprint(text: Column, shingle_words: int) -> Column:

@@ -7,8 +7,10 @@ import xxhash
 
 from farelake.llm.queries import simhash_groups
 from farelake.llm.simhash import SimHash, drop_near_duplicates, link_fingerprints, near_duplicate_groups
+from farelake.operators import joins
 from farelake.session import local_frame
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, documents, prose, sample_rows, with_clashing_columns, words_of
+from tests.support import split_join_keys
 
 
 def plain_fingerprint(text):
@@ -69,7 +71,16 @@ def test_odd_rows(spark):
     assert Counter(map(tuple, drop_near_duplicates(table).collect())) == Counter((*row, *["mine"] * 4) for row in kept)
 
 
+def test_a_much_repeated_row_is_split_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    ids = spark.range(12_000, numPartitions=4).selectExpr("least(id, 2) AS doc_id", "id AS arrival")
+    kept = drop_near_duplicates(ids.selectExpr("*", "md5(string(doc_id)) AS text"))
+    assert split_join_keys(kept) == ["key", "key"]
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 1, 2]
+
+
 def test_an_empty_table(spark):
+    assert drop_near_duplicates(documents(spark, [])).collect() == []
     assert near_duplicate_groups(documents(spark, [])).collect() == []
 
 
