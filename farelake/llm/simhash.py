@@ -93,10 +93,9 @@ def drop_near_duplicates(documents: DataFrame, method: SimHash = DEFAULT_SIMHASH
     counted = _members(documents, method).groupBy("root", "key").count()
     keepers = materialize(counted.groupBy("root").agg(F.min(preference).alias("best")).select("best.key", "best.count"))
     whole_rows = documents.select(row_key(documents).alias("key"), F.struct("*").alias("row"))
-    single, repeated = (
-        whole_rows.join(broadcast_if_small(keepers.where(condition).select("key")), "key", "left_semi")
-        for condition in ("count = 1", "count > 1")
-    )
+    # These keys grow with the corpus, and in memory take many times the size of the files by which Spark judges them.
+    single = whole_rows.join(keepers.where("count = 1").hint("merge"), "key", "left_semi")
+    repeated = whole_rows.join(broadcast_if_small(keepers.where("count > 1")), "key", "left_semi")
     return single.union(splittable(repeated, "key").dropDuplicates(["key"])).select("row.*")
 
 
