@@ -1,13 +1,15 @@
 """Licence scans: notices are matched to templates by TF-IDF cosine, and files without one inherit from their folders.
 
-Notices are looked for in the whole text: in each sentence and comment block that speaks of licensing, and for a licence
-file (LICENSE, COPYING and the like) also in its paragraphs and in the file as one piece. Vectors are sparse, one row
-for each word or pair of words, and meet the templates in a join on the term.
+Notices are looked for in the whole text: in each sentence and comment block, and for a licence
+file (LICENSE, COPYING and the like) also in its paragraphs and in the file as one piece.
+
+Vectors are sparse, one row for each word or pair of words, and meet the templates in a join on the term. A passage is
+spared that join only if an upper bound on its cosine shows that it can match no template.
 """
 
+import math
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,9 +20,8 @@ from farelake.operators.joins import as_lookup, splittable
 from farelake.session import local_frame, materialize, release
 
 MIN_COSINE = 0.5
+COSINE_DIGITS = 9
 
-# Every licence notice says one of these, in lower case.
-CUES = ("licen", "copyright", "rights reserved", "public domain", "redistribut", "permission", "ed under", "cc by")
 LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]+)?(\.(txt|md|rst|lesser))?$"
 SENTENCE_END = r"\n|(?<=[.;])\s"
 PARAGRAPH_END = r"\n[ \t\r]*\n"
@@ -62,12 +63,50 @@ def match_templates(passages: DataFrame, templates: Sequence[tuple[str, str]] =
     A term weighs 1 + ln(its count), times its inverse frequency among the templates. So the result for a passage
     doesn't depend on which other passages are scanned with it.
     """
-    vocabulary = as_lookup(_template_terms(passages.sparkSession, templates))
+    return _nearest_templates(passages, as_lookup(_template_terms(passages.sparkSession, templates)), len(templates))
+
+
+@dataclass(frozen=True)
+class _Wording:
+    """The `terms` of the templates, and among them the `cues`, of which a passage needs one to reach `min_cosine`."""
+
+    terms: list[str]
+    cues: list[str]
+    min_share: float
+
+    @classmethod
+    def of(cls, vocabulary: DataFrame, min_cosine: float) -> "_Wording":
+        """The terms that two vectors share hold at least the squared cosine's share of either one's squared norm.
+
+        So each template can do without terms that together hold less, and its others are cues. Any choice is exact;
+        leaving out short and common terms lets the fewest other texts through.
+        """
+        min_share = max(min_cosine - 10**-COSINE_DIGITS, 0.0) ** 2
+        commonest_first = Window.partitionBy("template").orderBy(F.length("term") * F.col("idf"), "term")
+        share = F.sum((F.col("weight") / F.col("norm")) ** 2).over(commonest_first)
+        rows = vocabulary.select("term", "idf", F.inline("postings")).select("term", share >= min_share).collect()
+        return cls(sorted({term for term, _ in rows}), sorted({term for term, is_cue in rows if is_cue}), min_share)
+
+    def has_cue(self, terms: Column) -> Column:
+        return F.exists(terms, lambda term: term.isin(self.cues))
+
+    def may_match(self, terms: Column) -> Column:
+        """False only for the terms of a passage that reaches `min_cosine` with no template."""
+
+        def enough_known(unknown: Column) -> Column:
+            # (1 + ln(count))² is at most 4/e times the count, and no term has a higher idf than an unknown one.
+            known = (F.size(terms) - F.size(unknown)) * (4 / math.e)
+            return known >= (known + F.size(F.array_distinct(unknown))) * self.min_share
+
+        return self.has_cue(terms) & let(F.filter(terms, lambda term: ~term.isin(self.terms)), enough_known)
+
+
+def _nearest_templates(passages: DataFrame, vocabulary: DataFrame, templates: int) -> DataFrame:
     # A posting of no template carries each term into the passage's own norm.
     postings = F.array_append(F.coalesce("postings", F.array()), F.lit(None))
-    weight = F.col("frequency") * F.coalesce("idf", _idf(F.lit(0), len(templates)))
+    weight = F.col("frequency") * F.coalesce("idf", _idf(F.lit(0), templates))
     squared_norm = F.max(F.when(F.col("template").isNull(), F.col("dot"))).over(Window.partitionBy("id"))
-    cosine = F.round(F.col("dot") / F.col("norm") / F.sqrt(squared_norm), 9)
+    cosine = F.round(F.col("dot") / F.col("norm") / F.sqrt(squared_norm), COSINE_DIGITS)
     return (
         _term_frequencies(passages.repartition("id"))
         .join(vocabulary, "term", "left")
@@ -84,14 +123,17 @@ def match_templates(passages: DataFrame, templates: Sequence[tuple[str, str]] =
 
 def _stated_licenses(files: DataFrame, templates: Sequence[tuple[str, str]], min_cosine: float) -> DataFrame:
     """The `key` and best `notice` of each file that has one. Notices are structs that sort best first."""
-    found = let(F.lower(text_of(files)), lambda text: _passages(text, files["path"].rlike(LICENSE_FILE)))
+    vocabulary = as_lookup(_template_terms(files.sparkSession, templates))
+    wording = _Wording.of(vocabulary, min_cosine)
+    found = let(F.lower(text_of(files)), lambda text: _passages(text, files["path"].rlike(LICENSE_FILE), wording))
     passages = materialize(
         files.select(row_key(files, "path").alias("key"), F.explode(found).alias("text")).withColumn(
             "id", F.unhex(F.md5("text"))
         )
     )
     # A notice that a third of all files share is scored once.
-    matches = match_templates(passages.select("id", "text").distinct(), templates).where(F.col("cosine") >= min_cosine)
+    nearest = _nearest_templates(passages.select("id", "text").distinct(), vocabulary, len(templates))
+    matches = nearest.where(F.col("cosine") >= min_cosine)
     notice = F.struct(F.col("license") == RESERVED, -F.col("dot"), "license", "cosine", "key.path")
     recognized = passages.drop("text").join(splittable(matches, "id"), "id")
     stated = materialize(recognized.groupBy("key").agg(F.min(notice).alias("notice")))
@@ -121,25 +163,30 @@ def _folder(path: Column) -> Column:
     return F.regexp_extract_all(path, F.lit("([^/]++)/"), 1)
 
 
-def _passages(text: Column, is_license_file: Column) -> Column:
-    def has_cue(passage: Column) -> Column:
-        return reduce(or_, (passage.contains(cue) for cue in CUES))
-
+def _passages(text: Column, is_license_file: Column, wording: _Wording) -> Column:
     as_a_file = F.when(is_license_file, F.array_append(F.split(text, PARAGRAPH_END), text)).otherwise(F.array())
     pieces = F.concat(F.split(text, SENTENCE_END), F.regexp_extract_all(text, F.lit(COMMENT_BLOCK), 0), as_a_file)
-    return F.when(has_cue(text), F.array_distinct(F.filter(pieces, has_cue)))
+    candidates = F.filter(F.array_distinct(pieces), lambda piece: let(_terms(piece), wording.may_match))
+    return F.when(wording.has_cue(_terms(text)), candidates)
 
 
-def _term_frequencies(texts: DataFrame) -> DataFrame:
-    """The damped `frequency` of each `term` under each `id`. Both spellings of "licence" count as one."""
+def _words(text: Column) -> Column:
+    """The words of a text in lower case. Both spellings of "licence" count as one."""
+    unified = F.regexp_replace(F.replace(text, F.lit("licenc"), F.lit("licens")), OPTIONAL, "")
+    return F.regexp_extract_all(unified, F.lit(TOKEN), 0)
+
 
-    def with_pairs(words: Column) -> Column:
-        pairs = F.transform(words, lambda word, at: F.concat(word, F.lit(" "), F.get(words, at + 1)))
-        return F.concat(words, F.array_compact(pairs))
+def _pairs(words: Column) -> Column:
+    return F.array_compact(F.transform(words, lambda word, at: F.concat(word, F.lit(" "), F.get(words, at + 1))))
 
-    unified = F.regexp_replace(F.replace(F.lower("text"), F.lit("licenc"), F.lit("licens")), OPTIONAL, "")
-    terms = let(F.regexp_extract_all(unified, F.lit(TOKEN), 0), with_pairs)
-    counted = texts.select("id", F.explode(terms).alias("term")).groupBy("id", "term")
+
+def _terms(text: Column) -> Column:
+    return let(_words(text), lambda words: F.concat(words, _pairs(words)))
+
+
+def _term_frequencies(texts: DataFrame) -> DataFrame:
+    """The damped `frequency` of each `term` under each `id`."""
+    counted = texts.select("id", F.explode(_terms(F.lower("text"))).alias("term")).groupBy("id", "term")
     return counted.agg((1 + F.ln(F.count("*"))).alias("frequency"))
 
 

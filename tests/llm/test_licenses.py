@@ -1,11 +1,12 @@
 import math
+import random
 from collections import Counter
 from itertools import pairwise
 
 import pytest
 
 from farelake.llm import licenses
-from farelake.llm.license_templates import NOTICES, RESERVED
+from farelake.llm.license_templates import DEFAULT_TEMPLATES, NOTICES, RESERVED
 from farelake.llm.licenses import match_templates, scan_licenses
 from farelake.session import local_frame
 from tests.llm.corpus import ODD_TEXTS, prose, uses_python, with_clashing_columns
@@ -83,6 +84,35 @@ def test_notices_are_recognized_anywhere_in_a_text_and_mere_mentions_are_not(spa
     assert not uses_python(result)
 
 
+def test_every_template_is_recognized_as_itself(spark):
+    rows = [(f"{spdx}/{at}.py", f"# {' '.join(text.split())}") for at, (spdx, text) in enumerate(DEFAULT_TEMPLATES)]
+    found = {row.path: (row.license, row.cosine) for row in scan_licenses(files(spark, rows)).collect()}
+    assert found == {path: (path.partition("/")[0], 1.0) for path, _ in rows}
+
+
+def test_a_licence_file_is_recognized_by_its_title_alone(spark):
+    title = "Creative Commons Legal Code\n\nCC0 1.0 Universal"
+    rows = [("LICENSE", MIT_FILE), ("data/LICENSE", f"{title}\n\n{prose(1, 200)}"), ("data/trips.csv", "")]
+    found = {row.path: row.license for row in scan_licenses(files(spark, rows)).collect()}
+    assert found == {"LICENSE": "MIT", "data/LICENSE": "CC0-1.0", "data/trips.csv": "CC0-1.0"}
+
+
+@pytest.mark.parametrize("min_cosine", [0.2, 0.5, 1.0])
+def test_a_scan_with_other_templates_finds_what_scoring_every_passage_finds(spark, min_cosine):
+    # These terms of use and their garbled copies are made up for the test.
+    templates = [("Frei", "nutzung für alle zwecke frei"), ("Intern", "nur für den dienstgebrauch nur im haus")]
+    numbers = random.Random(1)
+    texts = [text for _, text in templates]
+    for _ in range(300):
+        words = numbers.choice(templates)[1].split()[numbers.randrange(4) :][: numbers.randrange(1, 8)]
+        texts.append(" ".join(words * numbers.randrange(1, 5) + numbers.choices("bcdefghijk", k=numbers.randrange(12))))
+    scored = match_templates(local_frame(spark, enumerate(texts), "id int, text string"), templates).collect()
+    expected = {str(row.id): (row.license, row.cosine) for row in scored if row.cosine >= min_cosine}
+    result = scan_licenses(files(spark, [(str(at), text) for at, text in enumerate(texts)]), templates, min_cosine)
+    assert 2 <= len(expected) < len(texts)
+    assert {row.path: (row.license, row.cosine) for row in result.collect() if row.license} == expected
+
+
 def test_files_inherit_from_the_nearest_recognized_licence_file(spark):
     expected = [
         ("app/LICENSE", MIT_FILE, "MIT", "license_file", "app/LICENSE"),
