@@ -1,7 +1,9 @@
 """Licence scans: notices are matched to templates by TF-IDF cosine, and files without one inherit from their folders.
 
-Notices are looked for in the whole text: in each sentence and comment block, and for a licence
-file (LICENSE, COPYING and the like) also in its paragraphs and in the file as one piece.
+Notices are looked for in the whole text: in each sentence or line, comment block and paragraph, and in each run of
+adjacent lines or paragraphs that are worded like the templates, so that it doesn't matter how a notice is wrapped. A
+licence file (LICENSE, COPYING and the like) is also scored line by line and as one piece. A single word amid other
+text, such as a German "Mit." or `version = 2.1`, is no sentence: it is scored with its run and its paragraph.
 
 Vectors are sparse, one row for each word or pair of words, and meet the templates in a join on the term. A passage is
 spared that join only if an upper bound on its cosine shows that it can match no template.
@@ -24,9 +26,12 @@ COSINE_DIGITS = 9
 
 LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]+)?(\.(txt|md|rst|lesser))?$"
 SENTENCE_END = r"\n|(?<=[.;])\s"
-PARAGRAPH_END = r"\n[ \t\r]*\n"
+# A line without letters or digits, or either end of a block comment or docstring.
+PARAGRAPH_END = r"\n[^\p{L}\d\n]*+\n|/\*|\*/|<!--|-->|\"{3}|'{3}"
 COMMENT_BLOCK = r"(?m)(?:^[ \t]*(?://|/?\*|#|--|;|%).*\R?)++"
 TOKEN = r"\p{L}+|\d+(?:\.\d+)?"
+LETTERS = r"^\p{L}+$"
+TWO_WORDS = r"\p{L} [\d. ]*+\p{L}"
 # Notices use articles, and the zero in a version such as 3.0, or leave them out as they please.
 OPTIONAL = r"\b(?:the|an?)\b|(?<=\d)\.0\b"
 
@@ -39,7 +44,8 @@ def scan_licenses(
     The origin is `license_file` or `header` if the file states a licence itself. Otherwise it is `inherited` from the
     recognized licence file in the nearest folder at or above the file, or all four columns are null. Of several notices
     in a file or a folder, a named licence beats a bare "all rights reserved", and then the one that shares most with
-    its template wins; remaining ties go by identifier and path. `templates` are pairs of identifier and text.
+    its template wins; remaining ties go by identifier and path. The cosine is the best that a passage of the stating
+    file reaches for that licence. `templates` are pairs of identifier and text.
 
     A null or empty text states nothing, and a null path neither inherits nor passes on. Every row is answered, repeated
     ones too, and keeps its other columns unless they bear one of the four names.
@@ -63,15 +69,20 @@ def match_templates(passages: DataFrame, templates: Sequence[tuple[str, str]] =
     A term weighs 1 + ln(its count), times its inverse frequency among the templates. So the result for a passage
     doesn't depend on which other passages are scanned with it.
     """
-    return _nearest_templates(passages, as_lookup(_template_terms(passages.sparkSession, templates)), len(templates))
+    vocabulary = as_lookup(_template_terms(passages.sparkSession, templates))
+    return _nearest_templates(passages.select("id", _words(F.lower("text")).alias("words")), vocabulary, len(templates))
 
 
 @dataclass(frozen=True)
 class _Wording:
-    """The `terms` of the templates, and among them the `cues`, of which a passage needs one to reach `min_cosine`."""
+    """The `terms` of the templates. A passage needs one of the `cues` among them to reach `min_cosine`.
+
+    The `lone` terms are those of templates that are a single word.
+    """
 
     terms: list[str]
     cues: list[str]
+    lone: list[str]
     min_share: float
 
     @classmethod
@@ -82,13 +93,15 @@ class _Wording:
         leaving out short and common terms lets the fewest other texts through.
         """
         min_share = max(min_cosine - 10**-COSINE_DIGITS, 0.0) ** 2
-        commonest_first = Window.partitionBy("template").orderBy(F.length("term") * F.col("idf"), "term")
+        template = Window.partitionBy("template")
+        commonest_first = template.orderBy(F.length("term") * F.col("idf"), "term")
         share = F.sum((F.col("weight") / F.col("norm")) ** 2).over(commonest_first)
-        rows = vocabulary.select("term", "idf", F.inline("postings")).select("term", share >= min_share).collect()
-        return cls(sorted({term for term, _ in rows}), sorted({term for term, is_cue in rows if is_cue}), min_share)
-
-    def has_cue(self, terms: Column) -> Column:
-        return F.exists(terms, lambda term: term.isin(self.cues))
+        n_words = F.count_if(F.col("term").rlike(LETTERS)).over(template)
+        postings = vocabulary.select("term", "idf", F.inline("postings"))
+        kinds = postings.select("term", F.when(share >= min_share, F.col("term")), F.when(n_words < 2, F.col("term")))
+        rows = kinds.collect()
+        terms, cues, lone = (sorted({row[kind] for row in rows} - {None}) for kind in range(3))
+        return cls(terms, cues, lone, min_share)
 
     def may_match(self, terms: Column) -> Column:
         """False only for the terms of a passage that reaches `min_cosine` with no template."""
@@ -98,7 +111,18 @@ class _Wording:
             known = (F.size(terms) - F.size(unknown)) * (4 / math.e)
             return known >= (known + F.size(F.array_distinct(unknown))) * self.min_share
 
-        return self.has_cue(terms) & let(F.filter(terms, lambda term: ~term.isin(self.terms)), enough_known)
+        return F.exists(terms, lambda term: term.isin(self.cues)) & let(self._unknown(terms), enough_known)
+
+    def is_sentence(self, words: Column) -> Column:
+        """Whether there are two words besides numbers, or one that is a template by itself."""
+        return F.array_join(words, " ").rlike(TWO_WORDS) | F.exists(words, lambda word: word.isin(self.lone))
+
+    def continues_notice(self, pairs: Column) -> Column:
+        """Whether enough of a piece's word pairs are the templates'. So a blank line or a clause's number does too."""
+        return F.size(self._unknown(pairs)) <= F.size(pairs) * (1 - self.min_share)
+
+    def _unknown(self, terms: Column) -> Column:
+        return F.filter(terms, lambda term: ~term.isin(self.terms))
 
 
 def _nearest_templates(passages: DataFrame, vocabulary: DataFrame, templates: int) -> DataFrame:
@@ -132,11 +156,12 @@ def _stated_licenses(files: DataFrame, templates: Sequence[tuple[str, str]], min
         )
     )
     # A notice that a third of all files share is scored once.
-    nearest = _nearest_templates(passages.select("id", "text").distinct(), vocabulary, len(templates))
-    matches = nearest.where(F.col("cosine") >= min_cosine)
+    distinct = passages.select("id", "text").distinct().select("id", F.split("text", " ").alias("words"))
+    matches = _nearest_templates(distinct, vocabulary, len(templates)).where(F.col("cosine") >= min_cosine)
     notice = F.struct(F.col("license") == RESERVED, -F.col("dot"), "license", "cosine", "key.path")
     recognized = passages.drop("text").join(splittable(matches, "id"), "id")
-    stated = materialize(recognized.groupBy("key").agg(F.min(notice).alias("notice")))
+    by_license = recognized.groupBy("key", "license").agg(F.max("dot").alias("dot"), F.max("cosine").alias("cosine"))
+    stated = materialize(by_license.groupBy("key").agg(F.min(notice).alias("notice")))
     release(passages)
     return stated
 
@@ -164,10 +189,32 @@ def _folder(path: Column) -> Column:
 
 
 def _passages(text: Column, is_license_file: Column, wording: _Wording) -> Column:
-    as_a_file = F.when(is_license_file, F.array_append(F.split(text, PARAGRAPH_END), text)).otherwise(F.array())
-    pieces = F.concat(F.split(text, SENTENCE_END), F.regexp_extract_all(text, F.lit(COMMENT_BLOCK), 0), as_a_file)
-    candidates = F.filter(F.array_distinct(pieces), lambda piece: let(_terms(piece), wording.may_match))
-    return F.when(wording.has_cue(_terms(text)), candidates)
+    """The distinct passages of a text that may match a template, each as its words with spaces between them."""
+
+    def pieces(by_paragraph: Column) -> Column:
+        sentences, paragraphs = F.flatten(by_paragraph), F.transform(by_paragraph, F.flatten)
+        as_a_file = F.array_append(F.transform(F.split(text, "\n"), _words), F.flatten(sentences))
+        return F.concat(
+            F.filter(F.concat(sentences, _runs(sentences, wording)), wording.is_sentence),
+            paragraphs,
+            _runs(paragraphs, wording),
+            F.transform(F.regexp_extract_all(text, F.lit(COMMENT_BLOCK), 0), _words),
+            F.when(is_license_file, as_a_file).otherwise(F.array()),
+        )
+
+    nested = F.transform(F.split(text, PARAGRAPH_END), lambda one: F.transform(F.split(one, SENTENCE_END), _words))
+    candidates = F.filter(let(nested, pieces), lambda words: let(_terms(words), wording.may_match))
+    return F.array_distinct(F.transform(candidates, lambda words: F.array_join(words, " ")))
+
+
+def _runs(pieces: Column, wording: _Wording) -> Column:
+    """The words of each run of adjacent pieces that are worded like a notice, however long it is."""
+
+    def kept(words: Column) -> Column:
+        return F.when(let(_pairs(words), wording.continues_notice), words).otherwise(F.array(F.lit("\n")))
+
+    one_run_a_line = F.array_join(F.flatten(F.transform(pieces, kept)), " ")
+    return F.transform(F.regexp_extract_all(one_run_a_line, F.lit(r"\S(?:.*\S)?"), 0), lambda run: F.split(run, " "))
 
 
 def _words(text: Column) -> Column:
@@ -180,13 +227,13 @@ def _pairs(words: Column) -> Column:
     return F.array_compact(F.transform(words, lambda word, at: F.concat(word, F.lit(" "), F.get(words, at + 1))))
 
 
-def _terms(text: Column) -> Column:
-    return let(_words(text), lambda words: F.concat(words, _pairs(words)))
+def _terms(words: Column) -> Column:
+    return F.concat(words, _pairs(words))
 
 
 def _term_frequencies(texts: DataFrame) -> DataFrame:
-    """The damped `frequency` of each `term` under each `id`."""
-    counted = texts.select("id", F.explode(_terms(F.lower("text"))).alias("term")).groupBy("id", "term")
+    """The damped `frequency` of each `term` in the `words` of each `id`."""
+    counted = texts.select("id", F.explode(_terms(F.col("words"))).alias("term")).groupBy("id", "term")
     return counted.agg((1 + F.ln(F.count("*"))).alias("frequency"))
 
 
@@ -194,8 +241,9 @@ def _template_terms(spark: SparkSession, templates: Sequence[tuple[str, str]]) -
     """The templates as an inverted index: each `term`, its `idf` and its `postings`."""
     rows = [(number, *template) for number, template in enumerate(templates)]
     texts = local_frame(spark, rows, "template int, license string, text string").coalesce(1)
+    words = texts.select(F.struct("template", "license").alias("id"), _words(F.lower("text")).alias("words"))
     return (
-        _term_frequencies(texts.select(F.struct("template", "license").alias("id"), "text"))
+        _term_frequencies(words)
         .withColumn("idf", _idf(F.count("*").over(Window.partitionBy("term")), len(templates)))
         .withColumn("weight", F.col("frequency") * F.col("idf"))
         .withColumn("norm", F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("id"))))

@@ -1,5 +1,7 @@
 import math
 import random
+import re
+import textwrap
 from collections import Counter
 from itertools import pairwise
 
@@ -84,6 +86,57 @@ def test_notices_are_recognized_anywhere_in_a_text_and_mere_mentions_are_not(spa
     assert not uses_python(result)
 
 
+def test_hard_wrapped_headers_are_recognized_in_any_layout(spark):
+    def paragraphs(notice):
+        return re.split(r"(?<=[.:]) (?=This program is d|Redistributions|Neither|TH|The above|Anyone)", notice)
+
+    code = textwrap.fill(prose(1, 1000), 78)
+    rows = []
+    for spdx, notice in NOTICES.items():
+        notice = " ".join(notice.split())
+        wrapped = textwrap.fill(notice, 78)
+        spaced = "\n\n".join(textwrap.fill(paragraph, 78) for paragraph in paragraphs(notice))
+        header = f"Copyright (c) 2020 Nobody Inc.\nAll rights reserved.\n\n{spaced}"
+        layouts = {
+            "paragraph": f"{wrapped}\n\n{code}",
+            "paragraphs": f"{header}\n\n{code}",
+            "windows": f"{header}\n\n{code}".replace("\n", "\r\n"),
+            "docstring": f'"""{header}"""\n{code}',
+            "block": f"/*\n{textwrap.indent(header, '   ')}\n*/\n{code}",
+            "no blank line": f"{code}\n{wrapped}\n{code}",
+            "double spaced": wrapped.replace("\n", "\n\n"),
+        }
+        rows += [(f"{spdx}/{layout}", text) for layout, text in layouts.items()]
+    result = scan_licenses(files(spark, rows)).collect()
+    assert {row.path: row.license for row in result} == {path: path.partition("/")[0] for path, _ in rows}
+    assert min(row.cosine for row in result) > 0.9
+
+
+def test_a_header_with_numbered_clauses_and_a_line_of_its_own_words_is_one_notice(spark):
+    # The holder is made up for the test.
+    holder = "\nNobody Institute for Imaginary Taxi Research, Nowhere Campus, Building Nine\n"
+    notice = " ".join(NOTICES["BSD-3-Clause"].split()).replace(" the copyright holder ", holder)
+    for number, start in enumerate(["Redistributions of", "Redistributions in", "Neither"], 1):
+        notice = notice.replace(start, f"\n\n{number}. {start}")
+    header = "\n".join(textwrap.fill(line, 78) for line in notice.replace("THIS", "\n\nTHIS").split("\n"))
+    row = scan_licenses(files(spark, [("x.c", f"/* All rights reserved.\n\n{header} */\n{prose(1, 500)}")])).first()
+    assert row.license == "BSD-3-Clause" and row.cosine > 0.85
+
+
+def test_a_single_word_is_a_notice_only_where_it_stands_apart_or_is_a_whole_template(spark):
+    expected = [
+        ("a/README.md", "A tool.\n\n## Terms of use\n\nMIT\n", "MIT"),
+        ("b/x.py", "# MIT\nimport os", "MIT"),
+        ("c/LICENSE", "MIT\nHeld by Nobody Inc.", "MIT"),
+        ("d/memo.txt", "Plans for next year\nConfidential\nBuy more cabs", "Internal"),
+        ("e/story.txt", "Kaffee ohne Milch, fragte er. Mit. Und Zucker.", None),
+        ("f/setup.py", "setup(name='cabs',\n    version='2.1',\n    zip_safe=False)", None),
+    ]
+    table = files(spark, [row[:2] for row in expected])
+    result = scan_licenses(table, [*DEFAULT_TEMPLATES, ("Internal", "Confidential")])
+    assert sorted(map(tuple, result.select("path", "text", "license").collect())) == expected
+
+
 def test_every_template_is_recognized_as_itself(spark):
     rows = [(f"{spdx}/{at}.py", f"# {' '.join(text.split())}") for at, (spdx, text) in enumerate(DEFAULT_TEMPLATES)]
     found = {row.path: (row.license, row.cosine) for row in scan_licenses(files(spark, rows)).collect()}
