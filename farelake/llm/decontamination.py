@@ -27,25 +27,37 @@ FILTER_CELLS = 1 << 20
 class SeedFamily:
     """Masks in which 1 is a word that counts and 0 a word that is ignored, and the overlaps that they must find.
 
-    An item shorter than `window` has to occur whole and unchanged. One shorter than `min_words` is no evidence.
+    An item shorter than `window` has to occur whole, with one substitution at most, and is also searched with the
+    `short_masks`. One shorter than `min_words` is no evidence.
     """
 
     masks: tuple[str, ...] = ("1101111", "110010111")
     window: int = 13
     substitutions: int = 2
     min_words: int = 8
+    short_masks: tuple[str, ...] = ("111101",)
 
     def __post_init__(self) -> None:
-        if not self._hits(self.min_words, ()) or max(self.min_words, *map(len, self.masks)) > self.window:
+        if not self._hits(self.min_words, ()) or max(self.min_words, *map(len, self.all_masks)) > self.window:
             raise ValueError("one mask must fit into min_words, and min_words and all masks into the window")
-        for changed in combinations(range(self.window), self.substitutions):
-            if not self._hits(self.window, changed):
-                raise ValueError(f"no mask finds a window with substitutions at {changed}")
+        for length in range(self.min_words, self.window + 1):
+            allowed = self.substitutions if length == self.window else self.short_substitutions
+            for changed in combinations(range(length), allowed):
+                if not self._hits(length, changed):
+                    raise ValueError(f"no mask finds a window of {length} words with substitutions at {changed}")
+
+    @property
+    def all_masks(self) -> tuple[str, ...]:
+        return (*self.masks, *self.short_masks)
+
+    @property
+    def short_substitutions(self) -> int:
+        return min(self.substitutions, 1)
 
     def _hits(self, length: int, changed: tuple[int, ...]) -> bool:
         return any(
             all(shift + offset not in changed for offset in _selected(mask))
-            for mask in self.masks
+            for mask in (self.all_masks if length < self.window else self.masks)
             for shift in range(length - len(mask) + 1)
         )
 
@@ -64,7 +76,9 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame, family: SeedFamily
     windows, `overlap_words` inside them, and the fewest `substitutions` in any of them.
     """
     items = benchmark.select(F.col("item_id").alias("key"), "text")
-    item_seeds = _seeds(items, family).where(F.col("n_words") >= family.min_words)
+    # On a longer item, the short masks would only add chance hits.
+    needed = (F.col("mask") < len(family.masks)) | (F.col("n_words") < family.window)
+    item_seeds = _seeds(items, family).where((F.col("n_words") >= family.min_words) & needed)
     candidates = _probably_among(_seeds(documents.select(row_key(documents).alias("key"), "text"), family), item_seeds)
     around = F.slice("stretch", F.col("offset") + 1, 2 * family.window - 1)
     surroundings = item_seeds.select(
@@ -119,7 +133,7 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, family: SeedFa
 
 
 def _seeds(texts: DataFrame, family: SeedFamily) -> DataFrame:
-    """The `seed` of each mask at each `word`, beside a short `stretch` of hashed words that holds all windows there.
+    """The `seed` of each `mask` at each `word`, beside a short `stretch` of hashed words that holds all windows there.
 
     Those windows lie in the stretch from `offset` on. Nulls stand for the words before the text begins.
     """
@@ -143,11 +157,12 @@ def _seeds(texts: DataFrame, family: SeedFamily) -> DataFrame:
     words = F.transform(F.regexp_extract_all(F.lower(text_of(texts)), F.lit(TOKEN), 0), lambda word: F.xxhash64(word))
     padded = F.concat(F.array_repeat(F.lit(None).cast("long"), margin), words)
     offsets = F.sequence(F.lit(0), F.least(F.lit(WORDS_PER_STRETCH - 1), F.col("n_words") - F.col("first")))
+    seeds = F.array(*(seed(number, mask) for number, mask in enumerate(family.all_masks)))
     return (
         texts.select("key", F.inline(let(padded, stretches)))
         .withColumn("offset", F.explode(offsets))
         .withColumn("word", F.col("first") + F.col("offset"))
-        .withColumn("seed", F.explode(F.array(*(seed(number, mask) for number, mask in enumerate(family.masks)))))
+        .select("*", F.posexplode(seeds).alias("mask", "seed"))
     )
 
 
@@ -163,7 +178,7 @@ def _probably_among(seeds: DataFrame, wanted: DataFrame) -> DataFrame:
 def _verified_windows(family: SeedFamily) -> Column:
     """The windows around a hit that lie inside both texts and differ in few enough words."""
     length = F.col("length")
-    allowed = F.when(length == family.window, family.substitutions).otherwise(0)
+    allowed = F.when(length == family.window, family.substitutions).otherwise(family.short_substitutions)
 
     def windows(differences: Column) -> Column:
         # A word outside either text differs by null, which makes the window's total null.

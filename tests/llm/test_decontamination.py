@@ -72,9 +72,23 @@ def test_a_leak_is_found_anywhere_in_a_long_text_whatever_its_case_and_punctuati
 
 def test_a_short_item_must_occur_whole_and_a_very_short_one_is_no_evidence(spark):
     short, very_short = prose("short", 8), prose("very short", 7)
-    rows = [(1, f"a {short} b"), (2, short), (3, short.rsplit(" ", 1)[0] + " other"), (4, f"a {very_short} b")]
+    cut_off = short.rsplit(" ", 1)[0]
+    rows = [(1, f"a {short} b"), (2, short), (3, f"{cut_off} other"), (4, f"a {very_short} b"), (5, cut_off)]
     report = contamination_report(documents(spark, rows), benchmark(spark, (1, short), (2, very_short)))
-    assert flagged(report) == {1, 2}
+    assert flagged(report) == {1, 2, 3}
+
+
+def test_any_one_substitution_in_a_short_item_is_tolerated_and_no_two(spark):
+    items = {length: prose(f"short {length}", length) for length in range(8, 13)}
+    changes = [(length, places) for length in items for n in (1, 2) for places in combinations(range(length), n)]
+    texts = [
+        " ".join("other" if at in places else word for at, word in enumerate(items[length].split()))
+        for length, places in changes
+    ]
+    found = find_overlaps(documents(spark, enumerate(texts)), benchmark(spark, *items.items())).collect()
+    assert sorted((row.key.doc_id, row.item_id, row.overlap_words, row.substitutions) for row in found) == [
+        (number, length, length, 1) for number, (length, places) in enumerate(changes) if len(places) == 1
+    ]
 
 
 def test_odd_rows_are_each_judged_by_their_own_text(spark):
@@ -96,6 +110,10 @@ def test_empty_tables(spark):
 def test_masks_that_could_miss_a_window_are_refused():
     with pytest.raises(ValueError, match="no mask finds"):
         SeedFamily(masks=("111111",))
+    with pytest.raises(ValueError, match="no mask finds a window of 8 words"):
+        SeedFamily(short_masks=())
+    with pytest.raises(ValueError, match="no mask finds a window of 13 words"):
+        SeedFamily(substitutions=3)
 
 
 def test_the_query_finds_every_verbatim_leak_in_the_samples_without_python(spark, sample_dir):
