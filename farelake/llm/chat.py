@@ -88,8 +88,9 @@ class ChatTemplate:
 class PartVisitor:
     """Says for each type of part what stands in the text and how many tokens it expands to.
 
-    The methods build expressions, so a subclass can describe another model without leaving the JVM. A size that is
-    missing, not positive or not finite counts as the largest image, the longest clip or a single page.
+    The methods build expressions, so a subclass can describe another model without leaving the JVM. A known size counts
+    in full. One that is missing, not positive or beyond any 64-bit count of tokens (so also one that is not finite)
+    counts as `max_image_tokens`, `max_audio_tokens` or a single page.
     """
 
     patch_pixels: int = 28
@@ -114,11 +115,12 @@ class PartVisitor:
 
     def visit_image(self, part: Column) -> Column:
         across, down = (F.ceil(_positive(part[side]) / self.patch_pixels) for side in ("width", "height"))
-        return piece("image", uri=part["uri"], tokens=F.least(across * down, F.lit(self.max_image_tokens)))
+        return piece("image", uri=part["uri"], tokens=F.coalesce(across * down, F.lit(self.max_image_tokens)))
 
     def visit_audio(self, part: Column) -> Column:
         frames = _positive(part["seconds"]) * self.audio_tokens_per_second
-        return piece("audio", uri=part["uri"], tokens=F.ceil(F.least(frames, F.lit(self.max_audio_tokens))))
+        tokens = F.when(frames < 2.0**63, F.ceil(frames)).otherwise(self.max_audio_tokens)
+        return piece("audio", uri=part["uri"], tokens=tokens)
 
     def visit_document(self, part: Column) -> Column:
         pages = F.coalesce(_positive(part["pages"]), F.lit(1)).cast("long")
@@ -163,7 +165,7 @@ def format_conversations(
 
     Turns go by number, null last and in a record numbered null, then by role and content; repeated rows all appear. A
     null role, text or list of parts is empty, a part without a type is text, and a null `conv_id` is a conversation
-    like any other. Other columns are ignored.
+    like any other. `attachment_tokens` is null if the sum doesn't fit 64 bits. Other columns are ignored.
     """
     record = ("conv_id", "record")
     in_order = Window.partitionBy(*record).orderBy(F.asc_nulls_last("turn"), "role", "visited")
@@ -195,7 +197,7 @@ def format_conversations(
         F.array_join(ordered(F.lit(True), "start", "text")["text"], "").alias("text"),
         ordered(trained, "start", "end").alias("loss_spans"),
         ordered(F.col("tokens").isNotNull(), "number", "type", "uri", "tokens", "start", "end").alias("attachments"),
-        F.coalesce(F.sum("tokens"), F.lit(0)).alias("attachment_tokens"),
+        F.try_sum(F.coalesce("tokens", F.lit(0))).alias("attachment_tokens"),
     )
 
 

@@ -87,10 +87,24 @@ def test_parts_without_sizes_or_of_unknown_types(spark):
     ]
     table = local_frame(spark, [(1, 0, "user", parts), (1, 1, "user", None)], f"{TURN}, parts {PARTS}")
     record = format_conversations(table).first()
-    assert [attachment.tokens for attachment in record.attachments] == [4096, 4096, 45_000, 256, 1]
+    assert [attachment.tokens for attachment in record.attachments] == [4096, 76_695_845**2, 45_000, 256, 1]
     assert record.text.endswith("<|unknown_5|>\n</s><s>user<|sep|></s>")
 
 
+def test_known_sizes_count_in_full_and_absurd_ones_fail_no_job(spark):
+    large = [{"type": "audio", "seconds": 7200.0}, {"type": "image", "width": 5600, "height": 2800}]
+    invalid = [{"type": "audio", "seconds": seconds} for seconds in (None, 0.0, float("inf"), 1e300)]
+    overflowing = [{"type": "audio", "seconds": 2.0**58}] * 2
+    rows = [(conv_id, 0, "user", parts) for conv_id, parts in enumerate([large, invalid, overflowing, []])]
+    records = sorted(format_conversations(local_frame(spark, rows, f"{TURN}, parts {PARTS}")).collect())
+    assert [([one.tokens for one in row.attachments], row.attachment_tokens) for row in records] == [
+        ([180_000, 20_000], 200_000),
+        ([45_000] * 4, 180_000),
+        ([25 * 2**58] * 2, None),
+        ([], 0),
+    ]
+
+
 def test_another_template_and_visitor_and_records_of_bounded_length(spark):
     class Captions(PartVisitor):
         def visit_image(self, part):
