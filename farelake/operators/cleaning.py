@@ -44,18 +44,20 @@ def details_deciding(*wanted: str) -> tuple[str, ...]:
     return TRIP_DETAILS[: max((TRIP_DETAILS.index(name) + 1 for name in wanted), default=0)]
 
 
-def one_per_trip(records: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def one_per_trip(records: DataFrame, carry: Sequence[str] = (), placed_by: Sequence[str] = ()) -> DataFrame:
     """One row per trip key, with the `carry` columns of the copy whose details are least, so that reruns agree.
 
-    Copies collapse inside each task before the shuffle, however many one trip has.
+    Copies collapse inside each task before the shuffle, however many one trip has. There is no shuffle if the records
+    are already partitioned by the columns `placed_by`, whose values must follow from the trip key.
     """
     if not carry:
-        return records.groupBy(*SORTABLE_KEY).count().select(*TRIP_KEY)
+        return records.groupBy(*SORTABLE_KEY, *placed_by).count().select(*TRIP_KEY)
     details = [name for name in carry if name in TRIP_DETAILS]
-    return first_per_trip(records.select(*TRIP_KEY, *carry), *map(F.asc_nulls_last, details or carry))
+    order = map(F.asc_nulls_last, details or carry)
+    return first_per_trip(records.select(*TRIP_KEY, *carry, *placed_by), *order, placed_by=placed_by).drop(*placed_by)
 
 
-def first_per_trip(records: DataFrame, *order: Column) -> DataFrame:
+def first_per_trip(records: DataFrame, *order: Column, placed_by: Sequence[str] = ()) -> DataFrame:
     """Of the records with the same trip key, the first in `order`. Spark applies that limit before the shuffle too."""
-    place = F.row_number().over(Window.partitionBy(*SORTABLE_KEY).orderBy(*order))
+    place = F.row_number().over(Window.partitionBy(*SORTABLE_KEY, *placed_by).orderBy(*order))
     return records.withColumn("_place", place).where("_place = 1").drop("_place")

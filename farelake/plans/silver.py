@@ -1,31 +1,37 @@
 """Bronze to silver: conformed, cleaned, one row per trip, with the zone names of both ends."""
 
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.catalog import query
-from farelake.months import DEFAULT_PERIOD, PICKUP_MONTH, Month, count_by_month, falls_in
+from farelake.months import DEFAULT_PERIOD, PICKUP_MONTH, Month, count_by_month, falls_in, in_months
 from farelake.operators.cleaning import clean, one_per_trip
 from farelake.operators.conform import CALENDAR_COLUMNS, conform, missing_columns, with_calendar
 from farelake.operators.joins import is_broadcast
 from farelake.operators.zones import checked_zones, with_zone_names
 from farelake.plans.bronze import load_bronze, new_batch_id, to_bronze
 from farelake.plans.outcomes import NO_DATA, MonthOutcome, StageReport, Status, isolate_failures, unavailable
-from farelake.schema import LINEAGE_TYPES, PICKUP_MONTH_TYPES, RAW_TYPES, SILVER_TYPES, TRIP_DETAILS, in_utc
+from farelake.schema import LINEAGE_TYPES, PICKUP_MONTH_TYPES, RAW_TYPES, SILVER_TYPES, TRIP_DETAILS, TRIP_KEY, in_utc
 from farelake.session import shuffles_sized_for
 from farelake.sources.lake import Lake
 from farelake.sources.landing import LandingTable
-from farelake.sources.monthly_table import ROW_POSITION, MonthlyTable, MonthSizes, Notes
+from farelake.sources.monthly_table import FILE_NUMBER, ROW_POSITION, MonthlyTable, MonthSizes, Notes
 from farelake.sources.trip_data import TripData
 
 # Months that share a schema, and their rows.
 Scan = tuple[Sequence[Month], DataFrame]
 
+# Partitions rows by a FILE_NUMBER, which it adds and which follows from the trip key.
+Place = Callable[[DataFrame], DataFrame]
+
+# Up to this share of a month, even copies that are all of one trip less than double the load of one of four tasks.
+MAX_SHARE_OF_COPIES = 0.25
+
 
 def as_silver(trips: DataFrame, zones: DataFrame, *keep: str) -> DataFrame:
     """Distinct trips with lineage, completed to the silver layout and followed by the columns in `keep`."""
@@ -33,9 +39,16 @@ def as_silver(trips: DataFrame, zones: DataFrame, *keep: str) -> DataFrame:
     return named_trips.withColumn("silver_processed_timestamp", F.current_timestamp()).selectExpr(*SILVER_TYPES, *keep)
 
 
-def to_silver(records: DataFrame, zones: DataFrame) -> DataFrame:
-    """The silver rows of conformed records with lineage."""
-    return as_silver(_distinct_trips(records), zones)
+def to_silver(records: DataFrame, zones: DataFrame, place: Place | None = None) -> DataFrame:
+    """The silver rows of conformed records with lineage, in the tasks to which `place` sends them if it is given.
+
+    Copies of a trip go to the same file, so the shuffle that places the rows also serves to remove the copies.
+    """
+    usable = clean(records)
+    if place and is_broadcast(zones):
+        return as_silver(_distinct_trips(place(_thinned(usable)), FILE_NUMBER), zones)
+    trips = as_silver(_distinct_trips(usable), zones)
+    return place(trips).drop(FILE_NUMBER) if place else trips
 
 
 def store_silver(lake: Lake, records: DataFrame, zones: DataFrame, sizes: MonthSizes, notes: Notes) -> None:
@@ -43,11 +56,9 @@ def store_silver(lake: Lake, records: DataFrame, zones: DataFrame, sizes: MonthS
 
     Names and calendar columns would double a row's width, so they are added only in the tasks that write the files.
     """
-    if not is_broadcast(zones):
-        lake.silver.replace(to_silver(records, zones), sizes, notes=notes)
-        return
-    trips = _distinct_trips(records).withColumns({name: F.expr(CALENDAR_COLUMNS[name]) for name in PICKUP_MONTH})
-    lake.silver.replace(trips, sizes, lambda placed: as_silver(placed, zones), notes)
+    silver = lake.silver
+    place = partial(silver.place, sizes=sizes) if sizes and not silver.layout.max_rows_per_file else None
+    silver.replace(to_silver(records, zones, place), sizes, notes=notes, in_place=True)
 
 
 def scan_bronze(bronze: MonthlyTable, groups: Sequence[Sequence[Month]]) -> list[Scan]:
@@ -132,8 +143,24 @@ def silver_transformation(spark: SparkSession, data_dir: str) -> DataFrame:
     return scratch_bronze_and_silver(TripData(spark, data_dir)).silver.read()
 
 
-def _distinct_trips(records: DataFrame) -> DataFrame:
-    return one_per_trip(clean(records), (*TRIP_DETAILS, *LINEAGE_TYPES))
+def _distinct_trips(records: DataFrame, *placed_by: str) -> DataFrame:
+    return one_per_trip(records, (*TRIP_DETAILS, *LINEAGE_TYPES), placed_by)
+
+
+def _thinned(records: DataFrame) -> DataFrame:
+    """Clean records with their month, less the copies of months that have enough of them to overload a file's task.
+
+    The estimate only decides where copies are removed, never whether.
+    """
+    month = {name: F.expr(CALENDAR_COLUMNS[name]) for name in PICKUP_MONTH}
+    dated = records.select(*TRIP_KEY, *TRIP_DETAILS, *LINEAGE_TYPES).withColumns(month)
+    trips = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*TRIP_KEY)))
+    shares = dated.groupBy(*PICKUP_MONTH).agg(1 - trips / F.count("*")).collect()
+    crowded = [Month(year, number) for year, number, share in shares if share > MAX_SHARE_OF_COPIES]
+    if not crowded:
+        return dated
+    collapsed = _distinct_trips(dated.where(in_months(crowded))).withColumns(month)
+    return dated.where(f"NOT {in_months(crowded)}").unionByName(collapsed)
 
 
 def _reconciled(lake: Lake, month: Month, bronze_rows: int, silver_rows: int) -> MonthOutcome:

@@ -26,6 +26,9 @@ from farelake.sources.month_folders import FolderContent, Inventory, find_month_
 # The position of a row in its source file. It spreads identical rows evenly over files and is not stored.
 ROW_POSITION = "_row_position"
 
+# The file to which a row has been sent. A window that is also partitioned by it needs no shuffle. It is not stored.
+FILE_NUMBER = "_file_number"
+
 # The months that a write concerns, each with about how many rows it gets.
 MonthSizes = Mapping[Month, int]
 
@@ -167,12 +170,16 @@ class MonthlyTable:
             attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
             self._writer(self.as_written(rows, sizes)).options(**attempt).mode("append").parquet(self.path)
 
+    def place(self, rows: DataFrame, sizes: MonthSizes) -> DataFrame:
+        """The rows of the months in `sizes` in the tasks that will write them. Equal keys share a FILE_NUMBER."""
+        return self._spread_over_files(rows.where(in_months(sizes, self.month_columns)), sizes)
+
     def as_written(
         self, rows: DataFrame, sizes: MonthSizes, finish: Finish | None = None, in_place: bool = False
     ) -> DataFrame:
         """What goes to the writer: `rows` moved to their files' tasks unless `in_place`, then finished and sorted."""
-        placed = rows.where(in_months(sizes, self.month_columns))
-        placed = (placed if in_place else self._spread_over_files(placed, sizes)).drop(ROW_POSITION)
+        placed = rows.where(in_months(sizes, self.month_columns)) if in_place else self.place(rows, sizes)
+        placed = placed.drop(ROW_POSITION, FILE_NUMBER)
         if finish:
             placed = finish(placed)
         return placed.sortWithinPartitions(*self.order) if self.order else placed
@@ -222,4 +229,4 @@ class MonthlyTable:
             file_number += f" + pmod(hash({', '.join(map(identifier, spread))}), {for_month(counts)})"
         busy_tasks = sum(sizes.values()) // self.layout.min_rows_per_file
         tasks = min(sum(counts), max(busy_tasks, self.spark.sparkContext.defaultParallelism))
-        return rows.repartitionById(tasks, F.expr(file_number))
+        return rows.withColumn(FILE_NUMBER, F.expr(file_number)).drop(ROW_POSITION).repartitionById(tasks, FILE_NUMBER)

@@ -56,16 +56,18 @@ class VersionedTable(MonthlyTable):
         finish: Finish | None = None,
         notes: Notes | None = None,
         store_empty: bool = True,
+        *,
+        in_place: bool = False,
     ) -> list[Month]:
         """Make `rows`, which may come from this table, the content of the months in `sizes`; return those replaced.
 
         A month without rows is stored empty, or without `store_empty` left as it is. The months get `notes`, or by
-        default keep theirs. In a layout by rows per file, each task writes what it holds and nothing is shuffled.
+        default keep theirs. With `in_place` or a layout by rows per file, each task writes what it holds.
         """
         self.recover()
         if not sizes:
             return []
-        written = self.as_written(rows, sizes, finish, in_place=bool(self.layout.max_rows_per_file))
+        written = self.as_written(rows, sizes, finish, in_place or bool(self.layout.max_rows_per_file))
         with self._staged(written) as staged:
             filled = staged.stored_months()
             months = sorted(sizes if store_empty else filled)
