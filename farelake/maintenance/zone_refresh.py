@@ -1,6 +1,7 @@
 """Giving stored silver the names of a new zone list, without loading the trips again."""
 
 from collections.abc import Iterable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +12,7 @@ from farelake.operators.joins import is_broadcast
 from farelake.operators.zones import checked_zones, with_zone_names
 from farelake.plans.silver import scratch_silver
 from farelake.schema import ROUTE, TRIP_ENDS, ZONE_NAMES
-from farelake.session import local_frame
+from farelake.session import local_frame, one_task_per_file
 from farelake.sources.lake import Lake
 from farelake.sources.trip_data import TripData
 from farelake.sources.zone_lists import latest_release
@@ -51,10 +52,15 @@ def refresh_zone_names(lake: Lake, zones: DataFrame, months: Iterable[Month] | N
     def renamed(trips: DataFrame) -> DataFrame:
         return with_zone_names(trips, zones).select(stored.columns)
 
-    if is_broadcast(zones):
+    file_counts = [content.file_count for month, content in silver.stored_months().items() if month in stale]
+    if not is_broadcast(zones):
+        silver.replace(renamed(stored), stale)
+    elif max(file_counts, default=0) > silver.layout.files_per_month:
         silver.replace(stored, stale, finish=renamed)
     else:
-        silver.replace(renamed(stored), stale)
+        # Names decide neither a row's file nor its position, so each file is copied without a shuffle or a sort.
+        with one_task_per_file(lake.spark):
+            replace(silver, order=()).replace(stored, stale, finish=renamed, in_place=True)
     return local_frame(lake.spark, lines, changes.schema.toDDL())
 
 

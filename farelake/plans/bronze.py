@@ -11,9 +11,9 @@ from farelake.catalog import query
 from farelake.months import DEFAULT_PERIOD, LANDING_MONTH, PICKUP_MONTH, Month, falls_in
 from farelake.operators.conform import conversions
 from farelake.plans.outcomes import NO_DATA, MonthOutcome, StageReport, Status, isolate_failures, unavailable
-from farelake.session import side_by_side
+from farelake.session import side_by_side, unions_kept_apart
 from farelake.sources.lake import Lake
-from farelake.sources.landing import Landing
+from farelake.sources.landing import Landing, LandingFolder
 from farelake.sources.monthly_table import MonthlyTable
 from farelake.sources.trip_data import TripData
 
@@ -86,14 +86,19 @@ def load_bronze(
     lake.bronze.recover()
     kept = superseded_months(lake, months) - {*overrule, *deliveries}
     notes = next_notes(lake, months, deliveries)
+    may_gather = isinstance(landing, LandingFolder) and not lake.bronze.layout.max_rows_per_file
 
     def load(group: Sequence[Month]) -> list[MonthOutcome]:
         sizes = dict.fromkeys(group, landing.stored_bytes(group) // len(group) // BYTES_PER_LANDED_ROW)
-        loaded = lake.bronze.replace(to_bronze(landing.read(group), batch_id), sizes, notes=notes, store_empty=False)
+        rows = to_bronze(landing.read(group), batch_id)
+        if gathered := may_gather and lake.bronze.worth_gathering(sizes):
+            rows = lake.bronze.gather(rows, sizes)
+        loaded = lake.bronze.replace(rows, sizes, notes=notes, store_empty=False, in_place=gathered)
         return outcomes_of_load(lake.bronze, group, lake.bronze.row_counts(loaded))
 
     inventory = landing.inventory(month for month in months if month not in kept)
-    outcomes = side_by_side(lake.spark, lambda group: isolate_failures(group, load), inventory.groups)
+    with unions_kept_apart(lake.spark):
+        outcomes = side_by_side(lake.spark, lambda group: isolate_failures(group, load), inventory.groups)
     if kept:
         unchanged = outcomes_of_load(lake.bronze, kept, lake.bronze.row_counts(kept))
         outcomes.append([MonthOutcome(held.month, facts={**held.facts, "superseded": True}) for held in unchanged])

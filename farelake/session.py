@@ -29,6 +29,9 @@ SHUFFLE_WIDTH_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionN
 STORED_BYTES_PER_PARTITION = 16 * 1024 * 1024
 MAX_SHUFFLE_WIDTH = 100_000
 
+SCAN_SIZE_SETTING = "spark.sql.files.maxPartitionBytes"
+LARGER_THAN_ANY_FILE = 1 << 40
+
 SESSION_SETTINGS = {
     # Trip times carry no zone and mean UTC.
     "spark.sql.session.timeZone": "UTC",
@@ -84,6 +87,16 @@ def shuffles_released(spark: SparkSession) -> AbstractContextManager[None]:
     return settings(spark, {SHUFFLE_CLEANUP_SETTING: True})
 
 
+def one_task_per_file(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block, scans neither split a file nor combine several."""
+    return settings(spark, dict.fromkeys((SCAN_SIZE_SETTING, "spark.sql.files.openCostInBytes"), LARGER_THAN_ANY_FILE))
+
+
+def unions_kept_apart(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block, each part of a union keeps its tasks. Otherwise parts of one task each all share a task."""
+    return settings(spark, {"spark.sql.unionOutputPartitioning": False})
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path that nothing has used yet, inside the folder that all executors share."""
     context = spark.sparkContext

@@ -10,7 +10,7 @@ import math
 import secrets
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from farelake.functions.columns import identifier
 from farelake.months import PICKUP_MONTH, Month, MonthColumns, count_by_month, in_months, month_serial
 from farelake.schema import ddl
-from farelake.session import local_frame, side_by_side
+from farelake.session import STORED_BYTES_PER_PARTITION, local_frame, side_by_side
 from farelake.sources.files import Files
 from farelake.sources.month_folders import FolderContent, Inventory, find_month_folders, take_inventory
 
@@ -174,6 +174,21 @@ class MonthlyTable:
         """The rows of the months in `sizes` in the tasks that will write them. Equal keys share a FILE_NUMBER."""
         return self._spread_over_files(rows.where(in_months(sizes, self.month_columns)), sizes)
 
+    def worth_gathering(self, sizes: MonthSizes) -> bool:
+        """Whether there are so many rows that shuffling them costs more than planning a scan for each month."""
+        return sum(sizes.values()) >= self.layout.min_rows_per_file
+
+    def gather(self, rows: DataFrame, sizes: MonthSizes) -> DataFrame:
+        """For `rows` that are read from month folders: one task for each file to be written, without a shuffle.
+
+        Write the result `in_place` and inside `unions_kept_apart`.
+        """
+        months = [
+            rows.where(in_months([month], self.month_columns)).coalesce(self.layout.files_for(size))
+            for month, size in sizes.items()
+        ]
+        return reduce(DataFrame.union, months)
+
     def as_written(
         self, rows: DataFrame, sizes: MonthSizes, finish: Finish | None = None, in_place: bool = False
     ) -> DataFrame:
@@ -213,6 +228,8 @@ class MonthlyTable:
         texts = [name for name, sql_type in written.dtypes if sql_type == "string"]
         no_statistics = {f"parquet.column.statistics.enabled#{name}": False for name in texts}
         writer = written.write.partitionBy(*self.month_columns).options(**no_statistics)
+        # Readers can split a file only between its row groups.
+        writer = writer.option("parquet.block.size", STORED_BYTES_PER_PARTITION)
         return writer.option("maxRecordsPerFile", self.layout.max_rows_per_file or 0)
 
     def _spread_over_files(self, rows: DataFrame, sizes: MonthSizes) -> DataFrame:

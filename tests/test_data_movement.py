@@ -6,6 +6,7 @@ from collections import defaultdict
 import pyarrow.parquet as pq
 import pytest
 
+from farelake.maintenance.catch_up import catch_up
 from farelake.months import Month
 from farelake.plans.partial_run import load_usable_months
 from farelake.sources.lake import Lake
@@ -70,3 +71,14 @@ def test_a_month_full_of_copies_loses_them_before_they_meet_in_one_task(lake, la
 
     assert [shuffles for shuffles, _ in moves[lake.silver.path]] == [2]
     assert values_of(lake.silver.read(), "pickup_month", "tip_amount") == [(1, 1.0)] + [(2, 1.0)] * 20
+
+
+def test_the_daily_job_shuffles_neither_landed_months_nor_those_that_it_renames(lake, landing, zones, moves):
+    for zone_list in (zones, zones.replace("Harbour", "Quay")):
+        for stage in catch_up(lake, landing, zone_list, MONTHS):
+            stage.raise_if_failed()
+
+    assert (moves[lake.bronze.path], moves[lake.silver.path]) == ([(0, 0)], [(1, 1), (0, 0)])
+    assert lake.bronze.row_counts() == dict.fromkeys(MONTHS, 24)
+    assert values_of(lake.silver.read(), "pickup_zone") == ["Quay"] * 40
+    assert_laid_out(lake.silver)
