@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from farelake.maintenance.totals import silver_totals
 from farelake.months import PICKUP_MONTH, Month
-from farelake.session import local_frame
+from farelake.session import local_frame, unions_kept_apart
 from farelake.sources.monthly_table import MonthlyTable
 
 
@@ -24,7 +24,12 @@ def compact(table: MonthlyTable, spare_files: int = 0) -> list[Month]:
     fragmented = {
         month: rows for month, rows in sizes.items() if file_counts[month] > per_task * table.layout.files_for(rows)
     }
-    table.rewrite(table.read_for_rewrite(fragmented), fragmented)
+    stored = table.read_for_rewrite(fragmented)
+    if table.worth_gathering(fragmented) and not table.layout.max_rows_per_file:
+        with unions_kept_apart(table.spark):
+            table.rewrite(table.gather(stored, fragmented), fragmented, in_place=True)
+    else:
+        table.rewrite(stored, fragmented)
     return list(fragmented)
 
 

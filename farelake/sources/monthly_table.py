@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from farelake.functions.columns import identifier
 from farelake.months import PICKUP_MONTH, Month, MonthColumns, count_by_month, in_months, month_serial
 from farelake.schema import ddl
-from farelake.session import STORED_BYTES_PER_PARTITION, local_frame, side_by_side
+from farelake.session import STORED_BYTES_PER_PARTITION, local_frame, one_task_per_file, side_by_side
 from farelake.sources.files import Files
 from farelake.sources.month_folders import FolderContent, Inventory, find_month_folders, take_inventory
 
@@ -133,20 +133,26 @@ class MonthlyTable:
         self.recover()
         self._replace(rows, sizes)
 
-    def rewrite(self, rows: DataFrame, sizes: MonthSizes) -> None:
+    def rewrite(self, rows: DataFrame, sizes: MonthSizes, *, in_place: bool = False) -> None:
         """Like `replace`, for rows that come from this very table and so could not be computed again after a stop.
 
         Spark commits a replaced month by dropping its folder and moving the new one in. The rows are therefore
-        staged in full beforehand, and `recover` publishes them if the job stops between the two.
+        staged in full beforehand, and `recover` publishes them if the job stops between the two. With `in_place`, each
+        task stages what it holds as finished files, which are then copied one for one.
         """
         if not sizes:
             return
         notes = {month: note for month, note in self.notes().items() if month in sizes}
         with self.files.staging_area(f"{self.staging}/rewrites") as (folder, manifest):
-            rows.write.parquet(folder)
+            (self._writer(self.as_written(rows, sizes, in_place=True)) if in_place else rows.write).parquet(folder)
             months = [[*month, size, notes.get(month)] for month, size in sizes.items()]
             self.files.write_json(manifest, {"months": months})
-            self._replace(self.spark.read.schema(rows.schema).parquet(folder), sizes)
+            staged = self.spark.read.schema(rows.schema).parquet(folder)
+            if in_place:
+                with one_task_per_file(self.spark):
+                    self._overwrite(staged, sizes)
+            else:
+                self._replace(staged, sizes)
             self._store_notes(notes, sizes)
 
     def recover(self) -> None:
@@ -204,9 +210,11 @@ class MonthlyTable:
         return [folder for folder in folders if not self.files.exists(f"{folder}.published")]
 
     def _replace(self, rows: DataFrame, sizes: MonthSizes) -> None:
-        if not sizes:
-            return
-        before, written = self.stored_months(), self.as_written(rows, sizes)
+        if sizes:
+            self._overwrite(self.as_written(rows, sizes), sizes)
+
+    def _overwrite(self, written: DataFrame, sizes: MonthSizes) -> None:
+        before = self.stored_months()
         self._writer(written).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
         after = self.stored_months()
         # File names are unique to a write, so a month that lists as before is one that got no rows.

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from farelake.maintenance.catch_up import catch_up
+from farelake.maintenance.compaction import compact
 from farelake.months import Month
 from farelake.plans.partial_run import load_usable_months
 from farelake.sources.lake import Lake
@@ -82,3 +83,45 @@ def test_the_daily_job_shuffles_neither_landed_months_nor_those_that_it_renames(
     assert lake.bronze.row_counts() == dict.fromkeys(MONTHS, 24)
     assert values_of(lake.silver.read(), "pickup_zone") == ["Quay"] * 40
     assert_laid_out(lake.silver)
+
+
+@pytest.fixture(params=[2, 15], ids=["several files a month", "one file a month"])
+def fragmented(request, lake, landing, zones, tmp_path):
+    """A copy of the lake's silver table in files of two trips."""
+    load_usable_months(lake, landing, zones, MONTHS).raise_if_failed()
+    table = Lake(lake.spark, str(tmp_path / "fragmented"), FileLayout(min_rows_per_file=request.param)).silver
+    lake.silver.read().write.partitionBy(*table.month_columns).option("maxRecordsPerFile", 2).parquet(table.path)
+    return table
+
+
+def test_compaction_gives_each_file_a_task_without_a_shuffle(lake, fragmented, moves, monkeypatch):
+    staged_files, overwrite = [], MonthlyTable._overwrite
+
+    def recording(table, written, sizes):
+        staged_files.extend(written.inputFiles())
+        overwrite(table, written, sizes)
+
+    monkeypatch.setattr(MonthlyTable, "_overwrite", recording)
+
+    assert (compact(fragmented), compact(fragmented)) == (list(MONTHS), [])
+
+    assert moves[fragmented.path] == [(0, 1), (0, 0)]
+    assert len({re.search(r"/part-(\d+)", file)[1] for file in staged_files}) == len(data_files(fragmented.path))
+    assert values_of(fragmented.read()) == values_of(lake.silver.read())
+    assert_laid_out(fragmented)
+
+
+def test_a_compaction_without_a_shuffle_loses_no_row_in_a_stop(lake, fragmented, monkeypatch):
+    overwrite = MonthlyTable._overwrite
+
+    def lose_the_months_and_stop(table, written, sizes):
+        overwrite(table, written.where("false"), sizes)
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(MonthlyTable, "_overwrite", lose_the_months_and_stop)
+        compact(fragmented)
+    compact(fragmented)
+
+    assert values_of(fragmented.read()) == values_of(lake.silver.read())
+    assert_laid_out(fragmented)
