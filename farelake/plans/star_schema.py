@@ -6,6 +6,7 @@ that share both, because a bare 64-bit hash would begin to collide at billions o
 """
 
 from collections.abc import Iterable, Mapping
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from farelake.catalog import query
 from farelake.functions.columns import fingerprint, named
+from farelake.functions.times import date_of
 from farelake.months import DEFAULT_PERIOD, PICKUP_MONTH, Month, count_by_month, month_of, month_serial
 from farelake.operators.cleaning import SORTABLE_KEY
 from farelake.operators.joins import join_null_safe
@@ -22,7 +24,7 @@ from farelake.plans.silver import scratch_silver
 from farelake.schema import CHARGES, ROUTE, SILVER_TYPES, TRIP_ENDS, TRIP_KEY, ZONE_NAMES, ddl
 from farelake.session import local_frame, materialize, release
 from farelake.sources.lake import Lake
-from farelake.sources.monthly_table import MonthlyTable
+from farelake.sources.monthly_table import FILE_NUMBER, MonthlyTable
 from farelake.sources.trip_data import TripData
 
 CODES = ("vendor_id", "rate_code_id", "payment_type", "store_and_forward_flag")
@@ -77,20 +79,21 @@ def publish_star(lake: Lake, zones: DataFrame, months: Iterable[Month] = DEFAULT
     """
     inventory = lake.silver.inventory(months)
     loadable, facts = inventory.readable, fact_table(lake)
+    facts.recover()
     trips, sizes = lake.silver.read(loadable), dict.fromkeys(loadable, 0) | lake.silver.row_counts(loadable)
     _extend_dates(lake, trips)
     _extend_zones(lake, trips, checked_zones(zones))
     _extend_codes(lake, trips)
 
-    keyed = _with_trip_keys(trips, joined_facts(lake, loadable).select("trip_key", *TRIP_KEY))
-    rows = (
-        join_null_safe(keyed, TRIP_CODES.read(lake), CODES)
-        .withColumns({f"{end}_date_key": F.expr(_date_key(f"{end}_date")) for end in TRIP_ENDS})
-        .withColumns({f"{end}_zone_key": F.col(f"{end}_location_id").cast("bigint") for end in TRIP_ENDS})
-        .select(*FACT_TYPES)
-    )
-    # Keys that were given out before exist only in the stored facts, and must survive a stop.
-    (facts.rewrite if facts.stored_months().keys() & sizes.keys() else facts.replace)(rows, sizes)
+    coded = join_null_safe(trips, TRIP_CODES.read(lake), CODES).withColumn("trip_key", F.lit(None).cast("bigint"))
+    if facts.stored_months().keys() & sizes.keys():
+        # Keys that were given out before exist only in the stored facts, and must survive a stop.
+        known = joined_facts(lake, loadable).select("trip_key", *TRIP_KEY)
+        facts.rewrite(_as_facts(_with_trip_keys(coded.unionByName(known, allowMissingColumns=True))), sizes)
+    elif sizes:
+        # The trips of a slot share a file, so they can be numbered in the task that writes it.
+        placed = replace(facts, key=("slot",)).place(_with_slot(coded), sizes)
+        facts.replace(_as_facts(_with_trip_keys(placed, FILE_NUMBER)), sizes, in_place=True)
     return StageReport("warehouse", unavailable(inventory) + _checked(lake, sizes))
 
 
@@ -149,18 +152,29 @@ def _extend_codes(lake: Lake, trips: DataFrame) -> None:
     TRIP_CODES.write(lake, unseen.withColumn("code_key", code_key), "append")
 
 
-def _with_trip_keys(trips: DataFrame, known: DataFrame) -> DataFrame:
-    """Give each trip the `trip_key` that `known` has for it, or else one above all that its slot has given out."""
+def _as_facts(keyed: DataFrame) -> DataFrame:
+    return (
+        keyed.withColumns({f"{end}_date_key": F.expr(_date_key(date_of(f"{end}_datetime"))) for end in TRIP_ENDS})
+        .withColumns({f"{end}_zone_key": F.col(f"{end}_location_id").cast("bigint") for end in TRIP_ENDS})
+        .select(*FACT_TYPES)
+    )
+
+
+def _with_slot(trips: DataFrame) -> DataFrame:
     month = month_serial(month_of("pickup_datetime"))
     slot = f"shiftleft({month}, {HASH_BITS}) + pmod({fingerprint(*TRIP_KEY)}, {1 << HASH_BITS})"
-    in_slot = Window.partitionBy("slot").orderBy(*SORTABLE_KEY)
+    return trips.withColumn("slot", F.expr(slot))
+
+
+def _with_trip_keys(rows: DataFrame, *placed_by: str) -> DataFrame:
+    """The rows that lack a `trip_key`, given that of a row of the same trip, or else one above all in their slot."""
+    in_slot = Window.partitionBy("slot", *placed_by).orderBy(*SORTABLE_KEY)
     own = F.max("trip_key").over(in_slot.rangeBetween(Window.currentRow, Window.currentRow))
     highest = F.max("trip_key").over(in_slot.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     new = F.coalesce(highest, F.shiftleft("slot", NUMBER_BITS)) + F.row_number().over(in_slot)
     return (
-        trips.withColumn("is_loaded", F.lit(True))
-        .unionByName(known, allowMissingColumns=True)
-        .withColumn("slot", F.expr(slot))
+        _with_slot(rows)
+        .withColumn("is_loaded", F.col("trip_key").isNull())
         .withColumn("trip_key", F.coalesce(own, new))
         .where("is_loaded")
     )

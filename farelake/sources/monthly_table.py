@@ -128,10 +128,13 @@ class MonthlyTable:
         """Rows per month that has any. No data column is read."""
         return count_by_month(self.read(months), self.month_columns)
 
-    def replace(self, rows: DataFrame, sizes: MonthSizes) -> None:
-        """Make `rows` the content of the months in `sizes` and touch no other. One without rows is stored empty."""
+    def replace(self, rows: DataFrame, sizes: MonthSizes, *, in_place: bool = False) -> None:
+        """Make `rows` the content of the months in `sizes` and touch no other. One without rows is stored empty.
+
+        With `in_place`, each task writes what it holds.
+        """
         self.recover()
-        self._replace(rows, sizes)
+        self._replace(rows, sizes, in_place)
 
     def rewrite(self, rows: DataFrame, sizes: MonthSizes, *, in_place: bool = False) -> None:
         """Like `replace`, for rows that come from this very table and so could not be computed again after a stop.
@@ -209,9 +212,9 @@ class MonthlyTable:
         folders = [manifest.removesuffix(".json") for manifest in self.files.glob(f"{self.staging}/rewrites/*.json")]
         return [folder for folder in folders if not self.files.exists(f"{folder}.published")]
 
-    def _replace(self, rows: DataFrame, sizes: MonthSizes) -> None:
+    def _replace(self, rows: DataFrame, sizes: MonthSizes, in_place: bool = False) -> None:
         if sizes:
-            self._overwrite(self.as_written(rows, sizes), sizes)
+            self._overwrite(self.as_written(rows, sizes, in_place=in_place), sizes)
 
     def _overwrite(self, written: DataFrame, sizes: MonthSizes) -> None:
         before = self.stored_months()

@@ -10,6 +10,7 @@ from farelake.maintenance.catch_up import catch_up
 from farelake.maintenance.compaction import compact
 from farelake.months import Month
 from farelake.plans.partial_run import load_usable_months
+from farelake.plans.star_schema import fact_table, publish_star
 from farelake.sources.lake import Lake
 from farelake.sources.landing import LandingFolder
 from farelake.sources.monthly_table import FileLayout, MonthlyTable
@@ -125,3 +126,14 @@ def test_a_compaction_without_a_shuffle_loses_no_row_in_a_stop(lake, fragmented,
 
     assert values_of(fragmented.read()) == values_of(lake.silver.read())
     assert_laid_out(fragmented)
+
+
+def test_new_facts_get_their_keys_in_the_shuffle_that_makes_their_files(lake, landing, zones, moves):
+    load_usable_months(lake, landing, zones, MONTHS).raise_if_failed()
+    facts = fact_table(lake)
+
+    publish_star(lake, zones, MONTHS).raise_if_failed()
+
+    assert moves[facts.path] == [(1, 2)]
+    assert len(set(values_of(facts.read(), "trip_key"))) == 40
+    assert_laid_out(facts)
