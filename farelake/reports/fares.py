@@ -7,9 +7,12 @@ from farelake.catalog import query
 from farelake.functions.columns import named, one_row_each, text
 from farelake.functions.exact import exact_total, to_cents
 from farelake.months import PICKUP_MONTH
+from farelake.operators.joins import is_broadcast
 from farelake.operators.quantiles import median, rank_values
 from farelake.operators.zones import AIRPORT_SERVICE_ZONE, checked_zones, with_pickup_names
 from farelake.schema import CHARGES, TRIP_DETAILS
+from farelake.session import materialize, shuffles_sized_for
+from farelake.sources.files import Files
 from farelake.sources.trip_data import TripData
 
 # Where the distance bands start, in miles.
@@ -84,6 +87,10 @@ def fares_by_distance(trips: DataFrame) -> DataFrame:
 def airport_traffic(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Per month, airport and direction: trips, revenue, duration and airport fees. A trip may count at both ends."""
     airports = checked_zones(zones.where(F.col("service_zone") == AIRPORT_SERVICE_ZONE))
+    if is_broadcast(airports):
+        # Both locations are part of a trip's key, so Spark applies this before it sorts and shuffles to remove copies.
+        listed = airports.select("location_id")
+        trips = trips.where(F.col("pickup_location_id").isin(listed) | F.col("dropoff_location_id").isin(listed))
     ends = [
         {"airport_location_id": "pickup_location_id", "direction": "'FROM'"},
         {"airport_location_id": "dropoff_location_id", "direction": "'TO'"},
@@ -128,4 +135,5 @@ def distance_band_fares(spark: SparkSession, data_dir: str) -> DataFrame:
 def airport_trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report monthly trips, revenue and airport fees to and from each airport."""
     data = TripData(spark, data_dir)
-    return airport_traffic(data.trips("airport_fee"), data.zones())
+    with shuffles_sized_for(spark, Files(spark).size(data.path("landing_trips"))):
+        return materialize(airport_traffic(data.trips("airport_fee"), data.zones()))

@@ -30,6 +30,8 @@ STORED_BYTES_PER_PARTITION = 16 * 1024 * 1024
 MAX_SHUFFLE_WIDTH = 100_000
 
 SCAN_SIZE_SETTING = "spark.sql.files.maxPartitionBytes"
+# A task that removes copies sorts all that it scans, and trips take ten times as much in memory as in Parquet.
+SCANNED_BYTES_PER_TASK = 32 * 1024 * 1024
 LARGER_THAN_ANY_FILE = 1 << 40
 
 SESSION_SETTINGS = {
@@ -50,9 +52,11 @@ _step_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings that the library relies on to a session made elsewhere."""
+    """Apply the settings that the library relies on to a session made elsewhere. A scan size of its own stands."""
     for name, value in SESSION_SETTINGS.items():
         spark.conf.set(name, value)
+    if spark.conf.get(SCAN_SIZE_SETTING, None) is None:
+        spark.conf.set(SCAN_SIZE_SETTING, SCANNED_BYTES_PER_TASK)
     return spark
 
 

@@ -17,8 +17,9 @@ from farelake.operators.summaries import DAILY, summarize
 from farelake.plans.full_run import FullRun
 from farelake.plans.partial_run import load_usable_months
 from farelake.plans.silver import scratch_silver
+from farelake.reports.fares import airport_traffic
 from farelake.schema import FEED_TYPES
-from farelake.session import settings
+from farelake.session import SCAN_SIZE_SETTING, configure, settings
 from farelake.sources.lake import Lake
 from farelake.sources.landing import LandingFolder
 from farelake.sources.monthly_table import FileLayout, MonthlyTable
@@ -131,3 +132,21 @@ def test_stored_rows_are_narrowed_only_while_the_keys_fit_a_broadcast(spark, mon
     wanted = spark.sql("SELECT explode(array(NULL, double('-0.0'))) AS fare")
 
     assert values_of(narrowed_to(stored, wanted, ["fare"], wanted_at_most), "fare") == kept
+
+
+def test_only_trips_that_touch_an_airport_are_sorted_for_its_report(spark, awkward_dir):
+    data = TripData(spark, awkward_dir)
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        plan = physical_plan(airport_traffic(data.trips("airport_fee"), data.zones()))
+
+    assert re.search(r"Exchange .*\n.*WindowGroupLimit .* Partial", plan)
+    assert re.split(r"\bSort ", plan)[-1].count("BroadcastHashJoin") == 2
+
+
+@pytest.mark.parametrize(("own", "in_force"), [({}, "33554432"), ({SCAN_SIZE_SETTING: "1m"}, "1m")])
+def test_a_task_scans_no_more_than_it_can_sort_unless_the_session_says_otherwise(spark, own, in_force):
+    session = spark.newSession()
+
+    with settings(session, own):
+        assert configure(session).conf.get(SCAN_SIZE_SETTING) == in_force
