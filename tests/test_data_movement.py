@@ -2,19 +2,22 @@
 
 import re
 from collections import defaultdict
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
 
 from farelake.maintenance.catch_up import catch_up
 from farelake.maintenance.compaction import compact
+from farelake.maintenance.reissues import apply_deliveries, review_deliveries
 from farelake.months import Month
 from farelake.plans.partial_run import load_usable_months
 from farelake.plans.star_schema import fact_table, publish_star
+from farelake.schema import REISSUE_TYPES
 from farelake.sources.lake import Lake
 from farelake.sources.landing import LandingFolder
 from farelake.sources.monthly_table import FileLayout, MonthlyTable
-from tests.support import data_files, land, physical_plan, trip, values_of
+from tests.support import data_files, land, physical_plan, trip, values_of, write_parquet
 
 MONTHS = JANUARY, FEBRUARY = Month(2024, 1), Month(2024, 2)
 DAYS = range(20, 0, -1)
@@ -137,3 +140,19 @@ def test_new_facts_get_their_keys_in_the_shuffle_that_makes_their_files(lake, la
     assert moves[facts.path] == [(1, 2)]
     assert len(set(values_of(facts.read(), "trip_key"))) == 40
     assert_laid_out(facts)
+
+
+def reissue_january(lake, zones, **values):
+    delivery = {"landing_year": 2024, "landing_month": 1, "delivered_at": datetime(2024, 3, 1)}
+    rows = [trip(f"{JANUARY}-{day:02d}", **delivery, **values) for day in DAYS]
+    reissued = lake.spark.read.parquet(write_parquet(f"{lake.root}/reissued.parquet", rows, REISSUE_TYPES))
+    apply_deliveries(lake, reissued, zones, review_deliveries(reissued, MONTHS), refresh_gold=False)
+
+
+def test_a_reissued_month_reaches_silver_in_one_shuffle(lake, landing, zones, moves):
+    load_usable_months(lake, landing, zones, MONTHS).raise_if_failed()
+
+    reissue_january(lake, zones, tip_amount=3.0)
+
+    assert moves[lake.silver.path] == [(1, 1)] * 2
+    assert values_of(lake.silver.read(), "pickup_month", "tip_amount") == [(1, 3.0)] * 20 + [(2, 1.0)] * 20
