@@ -10,6 +10,7 @@ import pytest
 from farelake.maintenance.catch_up import catch_up
 from farelake.maintenance.compaction import compact
 from farelake.maintenance.reissues import apply_deliveries, review_deliveries
+from farelake.maintenance.rollback import roll_back
 from farelake.months import Month
 from farelake.plans.partial_run import load_usable_months
 from farelake.plans.star_schema import fact_table, publish_star
@@ -156,3 +157,14 @@ def test_a_reissued_month_reaches_silver_in_one_shuffle(lake, landing, zones, mo
 
     assert moves[lake.silver.path] == [(1, 1)] * 2
     assert values_of(lake.silver.read(), "pickup_month", "tip_amount") == [(1, 3.0)] * 20 + [(2, 1.0)] * 20
+
+
+def test_a_version_takes_one_shuffle_to_build_and_none_to_restore(lake, landing, zones, moves):
+    load_usable_months(lake, landing, zones, MONTHS).raise_if_failed()
+    first_files = data_files(lake.silver.path)
+    reissue_january(lake, zones, trip_distance=0.0)
+
+    assert roll_back(lake, MONTHS) == [JANUARY]
+
+    assert moves[lake.silver.path] == [(1, 1)] * 2
+    assert data_files(lake.silver.path) == first_files
