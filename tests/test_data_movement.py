@@ -12,6 +12,7 @@ from farelake.maintenance.compaction import compact
 from farelake.maintenance.reissues import apply_deliveries, review_deliveries
 from farelake.maintenance.rollback import roll_back
 from farelake.months import Month
+from farelake.plans.full_run import FullRun, run_overview
 from farelake.plans.partial_run import load_usable_months
 from farelake.plans.star_schema import fact_table, publish_star
 from farelake.schema import REISSUE_TYPES
@@ -168,3 +169,12 @@ def test_a_version_takes_one_shuffle_to_build_and_none_to_restore(lake, landing,
 
     assert moves[lake.silver.path] == [(1, 1)] * 2
     assert data_files(lake.silver.path) == first_files
+
+
+def test_a_full_run_shuffles_whole_trips_once(lake, landing, zones, moves):
+    run = FullRun(lake, landing, zones, MONTHS)
+
+    run.execute()
+
+    assert (moves[lake.bronze.path], moves[lake.silver.path]) == ([(0, 0)], [(1, 1)])
+    assert values_of(run_overview(run), "bronze_rows", "silver_rows", "daily_rows") == [(24, 20, 20)] * 2
