@@ -178,3 +178,20 @@ def test_a_full_run_shuffles_whole_trips_once(lake, landing, zones, moves):
 
     assert (moves[lake.bronze.path], moves[lake.silver.path]) == ([(0, 0)], [(1, 1)])
     assert values_of(run_overview(run), "bronze_rows", "silver_rows", "daily_rows") == [(24, 20, 20)] * 2
+
+
+def test_a_resumed_run_shuffles_the_remaining_months_once(lake, landing, zones, moves, monkeypatch):
+    run, step = FullRun(lake, landing, zones, MONTHS, months_per_step=1), FullRun._step
+
+    def stop_before_february(self, name, stage, months):
+        if (name, months) == ("silver", [FEBRUARY]):
+            raise KeyboardInterrupt
+        return step(self, name, stage, months)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(FullRun, "_step", stop_before_february)
+        run.load()
+    FullRun(lake, landing, zones, MONTHS, run.run_id).load()
+
+    assert (moves[lake.bronze.path], moves[lake.silver.path]) == ([(0, 0)] * 2, [(1, 1)] * 2)
+    assert values_of(lake.silver.read(), "batch_id") == [run.run_id] * 40
