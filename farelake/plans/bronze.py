@@ -4,17 +4,17 @@ import uuid
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.catalog import query
-from farelake.months import DEFAULT_PERIOD, LANDING_MONTH, PICKUP_MONTH, Month, falls_in
+from farelake.months import DEFAULT_PERIOD, LANDING_MONTH, PICKUP_MONTH, Month, falls_in, month_serial
 from farelake.operators.conform import conversions
 from farelake.plans.outcomes import NO_DATA, MonthOutcome, StageReport, Status, isolate_failures, unavailable
 from farelake.session import side_by_side, unions_kept_apart
 from farelake.sources.lake import Lake
-from farelake.sources.landing import Landing, LandingFolder
-from farelake.sources.monthly_table import MonthlyTable
+from farelake.sources.landing import Landing, LandingFolder, LandingTable
+from farelake.sources.monthly_table import MonthlyTable, MonthSizes
 from farelake.sources.trip_data import TripData
 
 # In a month's note: the time of the reissued file that the month holds, in microseconds since 1970.
@@ -86,13 +86,10 @@ def load_bronze(
     lake.bronze.recover()
     kept = superseded_months(lake, months) - {*overrule, *deliveries}
     notes = next_notes(lake, months, deliveries)
-    may_gather = isinstance(landing, LandingFolder) and not lake.bronze.layout.max_rows_per_file
 
     def load(group: Sequence[Month]) -> list[MonthOutcome]:
         sizes = dict.fromkeys(group, landing.stored_bytes(group) // len(group) // BYTES_PER_LANDED_ROW)
-        rows = to_bronze(landing.read(group), batch_id)
-        if gathered := may_gather and lake.bronze.worth_gathering(sizes):
-            rows = lake.bronze.gather(rows, sizes)
+        rows, gathered = _gather_if_cheaper(lake.bronze, landing, to_bronze(landing.read(group), batch_id), sizes)
         loaded = lake.bronze.replace(rows, sizes, notes=notes, store_empty=False, in_place=gathered)
         return outcomes_of_load(lake.bronze, group, lake.bronze.row_counts(loaded))
 
@@ -111,3 +108,23 @@ def bronze_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.scratch(spark)
     load_bronze(lake, TripData(spark, data_dir).landing()).raise_if_failed(tolerate=NO_DATA)
     return lake.bronze.read()
+
+
+def _gather_if_cheaper(
+    bronze: MonthlyTable, landing: Landing, rows: DataFrame, sizes: MonthSizes
+) -> tuple[DataFrame, bool]:
+    """The rows, and whether they are now read month by month in the tasks that will write them."""
+    if bronze.layout.max_rows_per_file or not bronze.worth_gathering(sizes):
+        return rows, False
+    if isinstance(landing, LandingFolder):
+        return bronze.gather(rows, sizes), True
+    if isinstance(landing, LandingTable) and (found := landing.files_by_month(list(sizes))):
+        counted = {month: sum(files.values()) for month, files in found.items()}
+        return bronze.gather(rows, counted, {month: _pick(month, files) for month, files in found.items()}), True
+    return rows, False
+
+
+def _pick(month: Month, files: Iterable[str]) -> Column:
+    # Unlike a number, an array is no part of the generated code, which all months can therefore share.
+    in_month = F.expr(f"array_contains(array({month.serial}L), {month_serial(PICKUP_MONTH)})")
+    return in_month & F.col("source_file").isin(*files)

@@ -1,5 +1,6 @@
 """Landed trip files. Both forms give the raw columns plus landing_year, landing_month and where each row was read."""
 
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from typing import Protocol
 
@@ -15,6 +16,9 @@ from farelake.sources.monthly_table import ROW_POSITION
 FOLDER_COLUMNS = ("year", "month")
 MONTH_IN_PATH = r"/(?:landing_)?year=(\d+)/(?:landing_)?month=(\d+)/"
 
+# Up to this many months in a file, reading it once for each of them is cheaper than shuffling its rows.
+MAX_MONTHS_PER_FILE = 6
+
 
 class Landing(Protocol):
     def inventory(self, months: Iterable[Month]) -> Inventory:
@@ -95,6 +99,21 @@ class LandingTable:
     def read_all(self) -> list[DataFrame]:
         return [self._rows]
 
+    def files_by_month(self, months: Sequence[Month]) -> dict[Month, dict[str, int]]:
+        """For each of `months` that has rows, how many of them lie in which file. Only the month columns are read.
+
+        Empty if the files mix so many months that it doesn't pay to scan each month apart.
+        """
+        counts = self.read(months).groupBy("source_file", *LANDING_MONTH).count()
+        files = counts.groupBy("source_file").agg(F.sum("count"), F.collect_list(F.struct(*LANDING_MONTH, "count")))
+        lines, found = files.collect(), defaultdict(dict)
+        if sum(rows * (len(parts) - MAX_MONTHS_PER_FILE) for _, rows, parts in lines) > 0:
+            return {}
+        for file, _, parts in lines:
+            for year, month, rows in parts:
+                found[Month(int(year), int(month))][file] = rows
+        return dict(sorted(found.items()))
+
 
 def open_landing(spark: SparkSession, path: str) -> Landing:
     """The landing at `path`: a table if it is a file or directly holds Parquet data, else a folder of months."""

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from functools import cached_property, reduce
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions.columns import identifier
@@ -187,15 +187,14 @@ class MonthlyTable:
         """Whether there are so many rows that shuffling them costs more than planning a scan for each month."""
         return sum(sizes.values()) >= self.layout.min_rows_per_file
 
-    def gather(self, rows: DataFrame, sizes: MonthSizes) -> DataFrame:
+    def gather(self, rows: DataFrame, sizes: MonthSizes, picks: Mapping[Month, Column] | None = None) -> DataFrame:
         """For `rows` that are read from month folders: one task for each file to be written, without a shuffle.
 
+        Other rows need `picks`: for each month, a test for its rows that also skips the files that hold none of them.
         Write the result `in_place` and inside `unions_kept_apart`.
         """
-        months = [
-            rows.where(in_months([month], self.month_columns)).coalesce(self.layout.files_for(size))
-            for month, size in sizes.items()
-        ]
+        picks = picks or {month: in_months([month], self.month_columns) for month in sizes}
+        months = [rows.where(picks[month]).coalesce(self.layout.files_for(size)) for month, size in sizes.items()]
         return reduce(DataFrame.union, months)
 
     def as_written(

@@ -12,12 +12,13 @@ from farelake.maintenance.compaction import compact
 from farelake.maintenance.reissues import apply_deliveries, review_deliveries
 from farelake.maintenance.rollback import roll_back
 from farelake.months import Month
+from farelake.plans.bronze import load_bronze
 from farelake.plans.full_run import FullRun, run_overview
 from farelake.plans.partial_run import load_usable_months
 from farelake.plans.star_schema import fact_table, publish_star
-from farelake.schema import REISSUE_TYPES
+from farelake.schema import LANDING_TYPES, REISSUE_TYPES
 from farelake.sources.lake import Lake
-from farelake.sources.landing import LandingFolder
+from farelake.sources.landing import LandingFolder, open_landing
 from farelake.sources.monthly_table import FileLayout, MonthlyTable
 from tests.support import data_files, land, physical_plan, trip, values_of, write_parquet
 
@@ -195,3 +196,37 @@ def test_a_resumed_run_shuffles_the_remaining_months_once(lake, landing, zones,
 
     assert (moves[lake.bronze.path], moves[lake.silver.path]) == ([(0, 0)] * 2, [(1, 1)] * 2)
     assert values_of(lake.silver.read(), "batch_id") == [run.run_id] * 40
+
+
+def landing_table(spark, folder, files):
+    for number, rows in enumerate(files):
+        write_parquet(folder / f"part-{number}.parquet", rows, LANDING_TYPES)
+    return open_landing(spark, str(folder))
+
+
+@pytest.fixture
+def table_of_files(spark, tmp_path):
+    """A landing table in files of three rows, one of them of both months, with a repeated trip and a stray."""
+    rows = [trip(f"{month}-{day:02d}") for month in MONTHS for day in DAYS]
+    rows += [rows[-1], trip("2024-03-01", landing_month=2)]
+    return landing_table(spark, tmp_path / "landed 100% é", [rows[at : at + 3] for at in range(0, len(rows), 3)])
+
+
+def test_a_landing_table_and_its_reissues_reach_bronze_without_a_shuffle(lake, table_of_files, zones, moves):
+    report = load_usable_months(lake, table_of_files, zones, [*MONTHS, Month(2024, 3)])
+    assert (report.good_months, lake.bronze.row_counts()) == (list(MONTHS), {JANUARY: 20, FEBRUARY: 21})
+
+    reissue_january(lake, zones, tip_amount=3.0)
+
+    assert moves[lake.bronze.path] == [(0, 0)] * 2
+    assert values_of(lake.bronze.read(), "pickup_month", "tip_amount") == [(1, 3.0)] * 20 + [(2, 0.0)] * 21
+    assert 1 < lake.bronze.stored_months()[FEBRUARY].file_count <= 4
+
+
+def test_files_that_mix_many_months_are_shuffled_instead_of_read_for_each(lake, tmp_path, moves):
+    year = [Month(2024, number) for number in range(1, 13)]
+    mixed = landing_table(lake.spark, tmp_path / "mixed", [[trip(f"{month}-01") for month in year]] * 2)
+
+    load_bronze(lake, mixed, year).raise_if_failed()
+
+    assert (moves[lake.bronze.path], lake.bronze.row_counts()) == ([(1, 0)], dict.fromkeys(year, 2))
