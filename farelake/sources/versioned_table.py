@@ -16,7 +16,7 @@ from datetime import UTC, datetime
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from farelake.months import Month
@@ -27,6 +27,8 @@ from farelake.sources.monthly_table import NOTE, Finish, MonthlyTable, MonthSize
 # Writes may run side by side in threads. Without this, one could take the moves of another for those of a stopped job.
 _PUBLISHING = threading.Lock()
 
+CODEC_SETTING = "spark.sql.parquet.compression.codec"
+
 
 class Version(NamedTuple):
     """One version of a month. Its number is in the month's note, and is 1 if the note has none."""
@@ -129,6 +131,10 @@ class VersionedTable(MonthlyTable):
             parts.append(reader.parquet(*kept).selectExpr(*self.types, "version"))
         return reduce(DataFrame.unionByName, parts)
 
+    def _writer(self, written: DataFrame) -> DataFrameWriter:
+        """Every version is kept, so files are packed tighter than by default. A codec that the session sets stands."""
+        return super()._writer(written).option("compression", self.spark.conf.get(CODEC_SETTING, None) or "zstd")
+
     @contextmanager
     def _staged(self, written: DataFrame) -> Iterator[MonthlyTable]:
         """The rows as a table of their own, which is removed again unless moves out of it are still pending."""

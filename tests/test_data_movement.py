@@ -17,6 +17,7 @@ from farelake.plans.full_run import FullRun, run_overview
 from farelake.plans.partial_run import load_usable_months
 from farelake.plans.star_schema import fact_table, publish_star
 from farelake.schema import LANDING_TYPES, REISSUE_TYPES
+from farelake.session import settings
 from farelake.sources.lake import Lake
 from farelake.sources.landing import LandingFolder, open_landing
 from farelake.sources.monthly_table import FileLayout, MonthlyTable
@@ -230,3 +231,20 @@ def test_files_that_mix_many_months_are_shuffled_instead_of_read_for_each(lake,
     load_bronze(lake, mixed, year).raise_if_failed()
 
     assert (moves[lake.bronze.path], lake.bronze.row_counts()) == ([(1, 0)], dict.fromkeys(year, 2))
+
+
+def codecs_in(*folders):
+    footers = [pq.read_metadata(f"{folder}/{file}") for folder in folders for file in data_files(folder)]
+    return {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows}
+
+
+def test_kept_versions_are_packed_tightly_unless_the_session_names_a_codec(lake, landing, zones):
+    load_usable_months(lake, landing, zones, MONTHS).raise_if_failed()
+    with settings(lake.spark, {"spark.sql.parquet.compression.codec": "snappy"}):
+        reissue_january(lake, zones, trip_distance=0.0)
+
+    assert roll_back(lake, MONTHS) == [JANUARY]
+
+    assert codecs_in(lake.bronze.path, lake.silver.path) == {"ZSTD"}
+    assert codecs_in(lake.bronze.history) == {"SNAPPY"}
+    assert values_of(lake.bronze.read_versions(lake.bronze.versions([JANUARY])), "version") == [1] * 24 + [2] * 20
