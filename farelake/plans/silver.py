@@ -4,6 +4,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import replace
 from functools import partial, reduce
+from os.path import commonprefix
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,9 @@ Place = Callable[[DataFrame], DataFrame]
 # Up to this share of a month, even copies that are all of one trip less than double the load of one of four tasks.
 MAX_SHARE_OF_COPIES = 0.25
 
+# Long texts that begin alike in the rows of a load.
+LINEAGE_TEXTS = ("source_file",)
+
 
 def as_silver(trips: DataFrame, zones: DataFrame, *keep: str) -> DataFrame:
     """Distinct trips with lineage, completed to the silver layout and followed by the columns in `keep`."""
@@ -46,7 +50,7 @@ def to_silver(records: DataFrame, zones: DataFrame, place: Place | None = None)
     """
     usable = clean(records)
     if place and is_broadcast(zones):
-        return as_silver(_distinct_trips(place(_thinned(usable)), FILE_NUMBER), zones)
+        return as_silver(_placed_trips(usable, place), zones)
     trips = as_silver(_distinct_trips(usable), zones)
     return place(trips).drop(FILE_NUMBER) if place else trips
 
@@ -147,22 +151,38 @@ def _distinct_trips(records: DataFrame, *placed_by: str) -> DataFrame:
     return one_per_trip(records, (*TRIP_DETAILS, *LINEAGE_TYPES), placed_by)
 
 
-def _thinned(records: DataFrame) -> DataFrame:
+def _placed_trips(records: DataFrame, place: Place) -> DataFrame:
+    """The distinct trips of clean records, in the tasks to which `place` sends them.
+
+    The start that all values of a lineage text share is left out while the rows are shuffled and sorted.
+    """
+    dated = _with_month(records.select(*TRIP_KEY, *TRIP_DETAILS, *LINEAGE_TYPES))
+    copies = 1 - F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*TRIP_KEY))) / F.count("*")
+    extremes = [F.array_compact(F.array(F.min(name), F.max(name))).alias(name) for name in LINEAGE_TEXTS]
+    months = dated.groupBy(*PICKUP_MONTH).agg(copies.alias("copies"), *extremes).collect()
+
+    crowded = [Month(*month[:2]) for month in months if month.copies > MAX_SHARE_OF_COPIES]
+    starts = {name: commonprefix([text for month in months for text in month[name]]) for name in LINEAGE_TEXTS}
+    narrow = dated.withColumns({name: F.substr(name, F.lit(len(start) + 1)) for name, start in starts.items()})
+    trips = _distinct_trips(place(_thinned(narrow, crowded)), FILE_NUMBER)
+    return trips.withColumns({name: F.concat(F.lit(start), name) for name, start in starts.items()})
+
+
+def _thinned(dated: DataFrame, crowded: Sequence[Month]) -> DataFrame:
     """Clean records with their month, less the copies of months that have enough of them to overload a file's task.
 
     The estimate only decides where copies are removed, never whether.
     """
-    month = {name: F.expr(CALENDAR_COLUMNS[name]) for name in PICKUP_MONTH}
-    dated = records.select(*TRIP_KEY, *TRIP_DETAILS, *LINEAGE_TYPES).withColumns(month)
-    trips = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*TRIP_KEY)))
-    shares = dated.groupBy(*PICKUP_MONTH).agg(1 - trips / F.count("*")).collect()
-    crowded = [Month(year, number) for year, number, share in shares if share > MAX_SHARE_OF_COPIES]
     if not crowded:
         return dated
-    collapsed = _distinct_trips(dated.where(in_months(crowded))).withColumns(month)
+    collapsed = _with_month(_distinct_trips(dated.where(in_months(crowded))))
     return dated.where(f"NOT {in_months(crowded)}").unionByName(collapsed)
 
 
+def _with_month(records: DataFrame) -> DataFrame:
+    return records.withColumns({name: F.expr(CALENDAR_COLUMNS[name]) for name in PICKUP_MONTH})
+
+
 def _reconciled(lake: Lake, month: Month, bronze_rows: int, silver_rows: int) -> MonthOutcome:
     counts = {"bronze_rows": bronze_rows, "silver_rows": silver_rows, "rejected_rows": bronze_rows - silver_rows}
     return MonthOutcome(month, facts={**counts, "output_path": lake.silver.month_path(month)})

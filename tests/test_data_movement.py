@@ -12,11 +12,14 @@ from farelake.maintenance.compaction import compact
 from farelake.maintenance.reissues import apply_deliveries, review_deliveries
 from farelake.maintenance.rollback import roll_back
 from farelake.months import Month
+from farelake.operators.conform import conform
+from farelake.operators.zones import checked_zones
 from farelake.plans.bronze import load_bronze
 from farelake.plans.full_run import FullRun, run_overview
 from farelake.plans.partial_run import load_usable_months
+from farelake.plans.silver import store_silver
 from farelake.plans.star_schema import fact_table, publish_star
-from farelake.schema import LANDING_TYPES, REISSUE_TYPES
+from farelake.schema import LANDING_TYPES, LINEAGE_TYPES, RAW_TYPES, REISSUE_TYPES
 from farelake.session import settings
 from farelake.sources.lake import Lake
 from farelake.sources.landing import LandingFolder, open_landing
@@ -248,3 +251,36 @@ def test_kept_versions_are_packed_tightly_unless_the_session_names_a_codec(lake,
     assert codecs_in(lake.bronze.path, lake.silver.path) == {"ZSTD"}
     assert codecs_in(lake.bronze.history) == {"SNAPPY"}
     assert values_of(lake.bronze.read_versions(lake.bronze.versions([JANUARY])), "version") == [1] * 24 + [2] * 20
+
+
+@pytest.fixture
+def shuffled(monkeypatch):
+    """Per table path, the frames that were sent to the tasks of its files."""
+    frames, place = defaultdict(list), MonthlyTable.place
+
+    def recording(table, rows, sizes):
+        frames[table.path].append(rows)
+        return place(table, rows, sizes)
+
+    monkeypatch.setattr(MonthlyTable, "place", recording)
+    return frames
+
+
+def test_a_full_run_stores_whole_paths_but_shuffles_only_what_differs(lake, table_of_files, zones, shuffled):
+    FullRun(lake, table_of_files, zones, MONTHS).execute()
+
+    [trips] = shuffled[lake.silver.path]
+    assert set(values_of(trips, "source_file")) == {f"{number}.parquet" for number in range(14)}
+    landed = set(values_of(lake.bronze.read(), "tpep_pickup_datetime", "source_file"))
+    assert values_of(lake.silver.read(), "pickup_datetime", "source_file") == sorted(landed)
+
+
+@pytest.mark.parametrize("texts", [[None, None], [None, "a"], ["", "a"], ["a", "ab"], ["é/🚕/à", "é/🚕/á"]])
+def test_any_lineage_comes_out_of_the_shuffle_as_it_went_in(lake, zones, tmp_path, texts):
+    rows = [trip(vendor_id=number, source_file=text, batch_id=text) for number, text in enumerate(texts)]
+    types = RAW_TYPES | LINEAGE_TYPES | {"ingestion_timestamp": "timestamp_ntz"}
+    records = conform(lake.spark.read.parquet(write_parquet(tmp_path / "rows", rows, types)), *LINEAGE_TYPES)
+
+    store_silver(lake, records, checked_zones(zones), {JANUARY: 2}, notes={})
+
+    assert values_of(lake.silver.read(), "source_file", "batch_id") == [(text, text) for text in texts]
