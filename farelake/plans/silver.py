@@ -34,7 +34,7 @@ Place = Callable[[DataFrame], DataFrame]
 MAX_SHARE_OF_COPIES = 0.25
 
 # Long texts that begin alike in the rows of a load.
-LINEAGE_TEXTS = ("source_file",)
+LINEAGE_TEXTS = ("source_file", "batch_id")
 
 
 def as_silver(trips: DataFrame, zones: DataFrame, *keep: str) -> DataFrame:

@@ -284,3 +284,14 @@ def test_any_lineage_comes_out_of_the_shuffle_as_it_went_in(lake, zones, tmp_pat
     store_silver(lake, records, checked_zones(zones), {JANUARY: 2}, notes={})
 
     assert values_of(lake.silver.read(), "source_file", "batch_id") == [(text, text) for text in texts]
+
+
+def test_a_resumed_run_stores_its_id_in_every_trip_without_shuffling_it(lake, table_of_files, zones, moves, shuffled):
+    begun = FullRun(lake, table_of_files, zones, [JANUARY])
+    begun.load()
+
+    FullRun(lake, table_of_files, zones, MONTHS, begun.run_id).load()
+
+    assert moves[lake.bronze.path] == [(0, 0)] * 2
+    assert [set(values_of(trips, "batch_id")) for trips in shuffled[lake.silver.path]] == [{""}] * 2
+    assert values_of(lake.silver.read(), "batch_id") == [begun.run_id] * 40
